@@ -8,7 +8,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airshed.functions.logic import as_column, first_match, translate
+from airshed.functions.logic import as_column, first_match, reusable, translate
 from airshed.functions.numbers import round_half_even
 
 
@@ -48,6 +48,7 @@ INDEX_COLORS = {50: "green", 100: "yellow", 200: "orange"}
 ALARM_COLOR = "red"
 
 
+@reusable
 def aqi_value(pm25: Column | str) -> Column:
     """The index, linear within each band and rounded to two decimals; null outside the bands."""
     pm25 = as_column(pm25)
@@ -59,11 +60,13 @@ def aqi_value(pm25: Column | str) -> Column:
     return round_half_even(_by_band(pm25, on_line), 2)
 
 
+@reusable
 def aqi_category(pm25: Column | str) -> Column:
     """The name of a concentration's band; null outside the bands."""
     return _by_band(as_column(pm25), lambda band: band.category)
 
 
+@reusable
 def health_risk(pm25: Column | str) -> Column:
     """The health risk of a concentration; ``UNKNOWN`` outside the bands."""
     return _by_band(as_column(pm25), lambda band: band.risk, UNKNOWN)
@@ -85,16 +88,19 @@ def aqi_color(aqi: Column | str) -> Column:
     return first_match(((aqi < limit, color) for limit, color in INDEX_COLORS.items()), ALARM_COLOR)
 
 
+@reusable
 def aqi_hundredths(aqi: Column | str = "aqi_value") -> Column:
     """An index as a whole number of hundredths, which add up exactly in any order."""
     return F.rint(as_column(aqi) * 100).cast("long")
 
 
+@reusable
 def mean_aqi(aqi: Column | str = "aqi_value") -> Column:
     """Aggregate: the mean index, equal to the last bit however the rows are partitioned."""
     return F.try_divide(F.sum(aqi_hundredths(aqi)), F.count(aqi) * 100)
 
 
+@reusable
 def dominant_risk(risk: Column | str = "health_risk") -> Column:
     """Aggregate: the most frequent known risk, the more severe on a tie; else ``UNKNOWN``."""
     risk = as_column(risk)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airshed.functions.logic import as_column
+from airshed.functions.logic import as_column, reusable
 
 EARTH_RADIUS_KM = 6371.0
 
 
+@reusable
 def has_valid_position() -> Column:
     """Whether ``latitude`` and ``longitude`` are on the globe and not the (0, 0) placeholder."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
@@ -17,6 +18,7 @@ def has_valid_position() -> Column:
     return on_globe & ((latitude != 0) | (longitude != 0))
 
 
+@reusable
 def great_circle_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     """The haversine distance between two positions, given as names of columns in degrees."""
     north = F.sin(F.radians(F.col(lat_b) - F.col(lat_a)) / 2)

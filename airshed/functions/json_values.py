@@ -10,29 +10,35 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airshed.functions.logic import reusable
+from airshed.functions.times import parse_iso
 
-def kind(value: Column, path: str) -> Column:
+
+def kind(value: Column | str, path: str) -> Column:
     """Spark's name for the type at a path: null if the key is absent, ``VOID`` for a JSON null."""
     return F.schema_of_variant(F.try_variant_get(value, path, "variant"))
 
 
-def is_absent(value: Column, path: str) -> Column:
+def is_absent(value: Column | str, path: str) -> Column:
     """Whether the key is missing altogether."""
     return F.try_variant_get(value, path, "variant").isNull()
 
 
-def has_value(value: Column, path: str) -> Column:
+@reusable
+def has_value(value: Column | str, path: str) -> Column:
     """Whether the key is present and not a JSON null."""
     field = F.try_variant_get(value, path, "variant")
     return field.isNotNull() & ~F.is_variant_null(field)
 
 
-def is_object(value: Column, path: str) -> Column:
-    """Whether the path holds a JSON object."""
-    return kind(value, path).startswith("OBJECT")
+@reusable
+def is_object(value: Column | str, path: str) -> Column:
+    """Whether the path holds a JSON object; never null."""
+    return F.try_variant_get(value, path, "map<string, variant>").isNotNull()
 
 
-def text(value: Column, path: str, if_absent: str | None = None) -> Column:
+@reusable
+def text(value: Column | str, path: str, if_absent: str | None = None) -> Column:
     """The text at a path. ``if_absent`` stands in for a missing key, never for an explicit null."""
     found = F.try_variant_get(value, path, "string")
     if if_absent is None:
@@ -40,12 +46,20 @@ def text(value: Column, path: str, if_absent: str | None = None) -> Column:
     return F.when(is_absent(value, path), if_absent).otherwise(found)
 
 
-def integer(value: Column, path: str) -> Column:
+@reusable
+def integer(value: Column | str, path: str) -> Column:
     """The 64-bit integer at a path; null for anything else, fractions and digits in quotes too."""
     return F.when(kind(value, path) == "BIGINT", F.try_variant_get(value, path, "bigint"))
 
 
-def number(value: Column, path: str) -> Column:
+@reusable
+def number(value: Column | str, path: str) -> Column:
     """The JSON number at a path as a double; null for anything else."""
     merely_castable = kind(value, path).isin("STRING", "BOOLEAN")
     return F.when(~merely_castable, F.try_variant_get(value, path, "double"))
+
+
+@reusable
+def timestamp(value: Column | str, path: str) -> Column:
+    """The ISO-8601 text at a path as an instant; null if it is missing or unreadable."""
+    return parse_iso(text(value, path))

@@ -1,14 +1,31 @@
-"""Conditional expressions built from tables of cases."""
+"""Helpers for building expressions: reuse, and conditions from tables of cases."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from functools import lru_cache, wraps
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember the expressions that a function builds from column names and constants.
+
+    Every operator on a Column costs several calls into the JVM, which adds up to a noticeable
+    part of a short job. Columns are immutable, so one can serve any number of plans.
+    """
+    remembered = lru_cache(maxsize=128)(build)
+
+    @wraps(build)
+    def expression(*args: Any, **options: Any) -> Column:
+        plain = all(isinstance(value, Hashable) for value in (*args, *options.values()))
+        return (remembered if plain else build)(*args, **options)
+
+    return expression
+
+
 def as_column(column: Column | str) -> Column:
     """A column given as an expression or by name."""
     return F.col(column) if isinstance(column, str) else column

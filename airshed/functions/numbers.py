@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airshed.functions.logic import as_column
+from airshed.functions.logic import as_column, reusable
 
 
 def is_finite(value: Column | str) -> Column:
@@ -15,6 +15,7 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < math.inf
 
 
+@reusable
 def finite_or_null(value: Column | str) -> Column:
     """The value, with NaN and the infinities turned into null."""
     return F.when(is_finite(value), as_column(value))

@@ -11,6 +11,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airshed.functions.logic import reusable
+
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
@@ -37,6 +39,7 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit((as_utc(moment) - EPOCH) // MICROSECOND))
 
 
+@reusable
 def shifted(time: Column | str, step: timedelta, count: Column | int = 1) -> Column:
     """The time ``count`` steps later."""
     return F.timestamp_micros(F.unix_micros(time) + _micros(step) * count)
@@ -47,6 +50,7 @@ def elapsed(start: Column | str, end: Column | str, unit: timedelta = SECOND) ->
     return (F.unix_micros(end) - F.unix_micros(start)) / (unit // MICROSECOND)
 
 
+@reusable
 def slot(time: Column | str, step: timedelta) -> Column:
     """The number of whole steps from the epoch to a time, rounded down."""
     return F.call_function("div", _floored_micros(time, step), _micros(step))
@@ -57,16 +61,19 @@ def slot_start(number: Column, step: timedelta) -> Column:
     return F.timestamp_micros(number * _micros(step))
 
 
+@reusable
 def floor_time(time: Column | str, step: timedelta) -> Column:
     """The time rounded down to a multiple of ``step``."""
     return F.timestamp_micros(_floored_micros(time, step))
 
 
+@reusable
 def date_of(time: Column | str, zone: str = "UTC") -> Column:
     """The calendar date of an instant in a time zone."""
     return F.date_from_unix_date(slot(_wall_clock(time, zone), DAY).cast("int"))
 
 
+@reusable
 def hour_of(time: Column | str, zone: str = "UTC") -> Column:
     """The hour of the day, 0 to 23, of an instant in a time zone."""
     return F.pmod(slot(_wall_clock(time, zone), HOUR), F.lit(24)).cast("int")
@@ -85,6 +92,7 @@ def parse_iso(text: Column) -> Column:
     return readable.try_cast("timestamp_ltz")
 
 
+@reusable
 def _micros(step: timedelta) -> Column:
     return F.lit(step // MICROSECOND).cast("long")
 

@@ -85,7 +85,8 @@ def _monitor_hours(silver: DataFrame) -> DataFrame:
     placed = has_valid_position()
     return (
         silver.withColumn("value", F.when(F.col("pm25") >= 0, F.log1p("pm25")))
-        .groupBy("feed", "monitor_id", slot("recorded_at", HOUR).alias("hour"))
+        .withColumn("is_device", F.isnull("station"))
+        .groupBy("is_device", "monitor_id", slot("recorded_at", HOUR).alias("hour"))
         .agg(
             F.count("*").alias("readings"),
             F.count(value).alias("valid"),
@@ -113,5 +114,5 @@ def _beside_neighbours(hours: DataFrame) -> DataFrame:
         .agg(F.sum("total").alias("total"), F.sum("monitors").alias("monitors"))
     )
     others = F.try_divide(F.col("total") - F.col("level"), F.col("monitors") - 1)
-    devices = hours.where(F.col("feed") == "device")
+    devices = hours.where("is_device")
     return lookup(devices, neighbourhoods, _CELL_HOUR, "left").withColumn("neighbour_level", others)

@@ -24,7 +24,6 @@ from airshed.functions.times import elapsed
 from airshed.models import history
 from airshed.models.history import HORIZON_HOURS, Z_80
 from airshed.models.quantiles import ratio_quantile
-from airshed.operators.joins import lookup
 from airshed.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -65,13 +64,13 @@ def forecast(
     fitted = points.where(F.col("y").isNotNull())
     cities = history.fittable(summaries)
     solved = (
-        _binned(lookup(fitted, cities, "city"))
+        _binned(fitted.join(cities, "city"))
         .groupBy("city")
         .applyInArrow(lambda bins: _fit_city(bins, flexibility), _TREND)
     )
     trends = materialize(solved.join(cities, "city"))
     noise = (
-        lookup(fitted, trends, "city")
+        fitted.join(trends, "city")
         .groupBy("city")
         .agg(ratio_quantile(F.abs(F.col("y") - _trend()), 0.8).alias("noise"))
     )

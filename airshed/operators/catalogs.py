@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions import json_values as json
 from airshed.operators import responses
+from airshed.operators.responses import ITEM
 from airshed.operators.sequences import equal_runs, newest, numbered_in_time
 from airshed.sources.scratch import materialize
 
@@ -25,18 +26,18 @@ STATION_ATTRIBUTES = ("station_name", "city", "latitude", "longitude")
 PUBLICATION_ORDER = ("fetched_at", "response_id", "position")
 
 
-def station_name(item: Column) -> Column:
+def station_name(item: Column | str = ITEM) -> Column:
     """A listed station's name. Only a missing key gets the default; a null name stays null."""
     return json.text(item, "$.name", if_absent=UNKNOWN_STATION)
 
 
-def station_city(item: Column) -> Column:
+def station_city(item: Column | str = ITEM) -> Column:
     """The first of a listed station's locality and city that is neither null nor empty."""
     places = [F.nullif(json.text(item, path), F.lit("")) for path in ("$.locality", "$.city")]
     return F.coalesce(*places, F.lit(UNKNOWN_CITY))
 
 
-def parameter_columns(item: Column) -> list[Column]:
+def parameter_columns(item: Column | str = ITEM) -> list[Column]:
     """What an item measures. Only a missing unit becomes empty text; a null unit stays null."""
     return [
         json.text(item, "$.parameter.name").alias("pollutant_type"),
@@ -56,20 +57,19 @@ def has_sensor_id() -> Column:
 
 def listed_stations(pages: DataFrame) -> DataFrame:
     """Every item of the station pages, typed, with the ``reason`` if it cannot be used."""
-    item = F.col("item")
     faults = {
         "no_id": F.col("location_id").isNull(),
-        "no_coordinates": ~json.is_object(item, "$.coordinates").eqNullSafe(True),
+        "no_coordinates": ~json.is_object(ITEM, "$.coordinates"),
     }
     return (
         responses.unnest(responses.parsed(pages))
-        .withColumn("location_id", json.integer(item, "$.id"))
+        .withColumn("location_id", json.integer(ITEM, "$.id"))
         .select(
             "location_id",
-            station_name(item).alias("station_name"),
-            station_city(item).alias("city"),
-            json.number(item, "$.coordinates.latitude").alias("latitude"),
-            json.number(item, "$.coordinates.longitude").alias("longitude"),
+            station_name().alias("station_name"),
+            station_city().alias("city"),
+            json.number(ITEM, "$.coordinates.latitude").alias("latitude"),
+            json.number(ITEM, "$.coordinates.longitude").alias("longitude"),
             *PUBLICATION_ORDER,
             responses.reason(faults),
         )
@@ -101,12 +101,11 @@ def station_versions(listed: DataFrame) -> DataFrame:
 
 def listed_sensors(sensor_lists: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:
     """Every item of the stations' sensor lists, typed, with the ``reason`` if it is not wanted."""
-    item = F.col("item")
     faults = {"other_pollutant": ~is_wanted_pollutant(pollutants), "no_id": ~has_sensor_id()}
     typed = responses.unnest(responses.parsed(sensor_lists)).select(
-        json.integer(item, "$.id").alias("sensor_id"),
+        json.integer(ITEM, "$.id").alias("sensor_id"),
         "location_id",
-        *parameter_columns(item),
+        *parameter_columns(),
         *PUBLICATION_ORDER,
         "outcome",
     )

@@ -12,7 +12,7 @@ from airshed.functions.geo import has_valid_position
 from airshed.functions.numbers import is_concentration
 from airshed.functions.times import HOUR, shifted
 from airshed.operators import stations
-from airshed.operators.joins import asof_join, lookup
+from airshed.operators.joins import asof_join
 from airshed.operators.proximity import nearest_within
 from airshed.operators.sequences import equal_runs, newest
 from airshed.sources.scratch import materialize
@@ -85,8 +85,10 @@ def station_pairs(
 ) -> DataFrame:
     """Each device reading beside the latest value of the device's nearest station."""
     neighbours = materialize(_stations_in_reach(positions(devices), bronze, radius_km))
-    readings = lookup(settled_readings(devices), neighbours, "device_id").select(
-        "device_id", "recorded_at", F.col("pm25").alias("device_pm25"), "location_id"
+    readings = (
+        settled_readings(devices)
+        .join(neighbours, "device_id")
+        .select("device_id", "recorded_at", F.col("pm25").alias("device_pm25"), "location_id")
     )
     watched = bronze.join(neighbours, "location_id", "left_semi")
     values = stations.settled_pm25(watched).withColumnsRenamed(

@@ -25,9 +25,13 @@ def lookup(
 
 
 def without_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows that equal no row of ``others`` in the columns ``on``, nulls being equal."""
-    others = others.select(F.struct(*on).alias("_other"))
-    return rows.join(others, F.struct(*on) == F.col("_other"), "left_anti")
+    """The rows that equal no row of ``others`` in the columns ``on``, nulls being equal.
+
+    A hash of all the columns leads the join keys, so sorting rarely has to look at the rest.
+    """
+    theirs = [f"_other_{name}" for name in on]
+    same = [F.xxhash64(*on) == F.xxhash64(*theirs), *map(F.equal_null, on, theirs)]
+    return rows.join(others.select(*on).toDF(*theirs), same, "left_anti")
 
 
 def asof_join(

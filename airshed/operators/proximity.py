@@ -67,7 +67,7 @@ def linked_groups(
     search_keys = ["id", "latitude", "longitude", "start"]
     found = _search(searches, search_keys, places, radius_km, edge, cube_size)
     components = connected_components(found.select("id", "target_id").distinct())
-    grouped = lookup(members, components, "node", "left")
+    grouped = members.join(components, "node", "left")
     return grouped.select("id", F.coalesce("component", "node").alias("group_id"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions import json_values as json
-from airshed.functions.times import DAY, parse_iso, shifted
+from airshed.functions.times import DAY, shifted
 from airshed.operators import responses
 from airshed.operators.catalogs import (
     POLLUTANTS,
@@ -24,6 +24,7 @@ from airshed.operators.catalogs import (
     parameter_columns,
 )
 from airshed.operators.joins import lookup
+from airshed.operators.responses import ITEM
 from airshed.schemas import BRONZE
 
 REJECTIONS = (
@@ -49,13 +50,12 @@ class CrawlRules:
 
 def latest_items(latest: DataFrame) -> DataFrame:
     """The typed items of latest-value responses, and one empty row per response without any."""
-    item = F.col("item")
     return responses.unnest(responses.parsed(latest)).select(
         "*",
-        json.has_value(item, "$.parameter").alias("has_parameter"),
-        *parameter_columns(item),
-        json.number(item, "$.latest.value").alias("pollutant_value"),
-        parse_iso(json.text(item, "$.latest.datetime")).alias("recorded_at"),
+        json.has_value(ITEM, "$.parameter").alias("has_parameter"),
+        *parameter_columns(),
+        json.number(ITEM, "$.latest.value").alias("pollutant_value"),
+        json.timestamp(ITEM, "$.latest.datetime").alias("recorded_at"),
     )
 
 
@@ -64,23 +64,20 @@ def history_items(measurements: DataFrame, rules: CrawlRules = CrawlRules()) ->
 
     ``over_limit`` marks the items that come after the last one which the request asked for.
     """
-
-    def time_of(item: Column) -> Column:
-        return parse_iso(json.text(item, "$.datetime"))
-
-    in_period = F.transform("results", lambda item, n: F.when(is_requested(time_of(item), rules), n))
+    in_period = F.transform(
+        "results", lambda item, n: F.when(is_requested(json.timestamp(item, "$.datetime"), rules), n)
+    )
     last_requested = F.when(
         F.size("results") > rules.history_items,
         F.get(F.array_compact(in_period), rules.history_items - 1),
     )
     parsed = responses.parsed(measurements).withColumn("_last", last_requested)
-    item = F.col("item")
     return (
         responses.unnest(parsed)
         .select(
             "*",
-            json.number(item, "$.value").alias("pollutant_value"),
-            time_of(item).alias("recorded_at"),
+            json.number(ITEM, "$.value").alias("pollutant_value"),
+            json.timestamp(ITEM, "$.datetime").alias("recorded_at"),
             (F.col("position") > F.col("_last")).eqNullSafe(True).alias("over_limit"),
         )
         .drop("_last")
@@ -160,11 +157,10 @@ def rejected(verdicts: DataFrame) -> DataFrame:
 
 def published_values(measurements: DataFrame) -> DataFrame:
     """Every past value with a readable time, in the form that :func:`newest_values` folds."""
-    item = F.col("item")
     values = responses.items(measurements).select(
         "sensor_id",
-        parse_iso(json.text(item, "$.datetime")).alias("recorded_at"),
-        json.number(item, "$.value").alias("value"),
+        json.timestamp(ITEM, "$.datetime").alias("recorded_at"),
+        json.number(ITEM, "$.value").alias("value"),
         F.col("fetched_at").alias("first_fetched_at"),
         *PUBLICATION_ORDER,
     )

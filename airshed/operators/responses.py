@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions import json_values as json
-from airshed.functions.logic import first_match
+from airshed.functions.logic import first_match, reusable
 from airshed.functions.times import date_of
 
+ITEM = "item"
 HTTP_OK = 200
 GOOD = "ok"
 FAILURES = ("no_answer", "http_error", "bad_json", "no_results", "empty")
@@ -24,19 +25,10 @@ def parsed(responses: DataFrame) -> DataFrame:
     """
     # JSON may repeat a key. Spark rejects such a document unless told to keep the last value.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    status, document, results = F.col("status_code"), F.col("_document"), F.col("results")
-    symptoms = (
-        status.isNull(),
-        status != HTTP_OK,
-        document.isNull(),
-        results.isNull(),
-        F.size(results) == 0,
-    )
     return (
-        responses.withColumn("_sealed", F.when(status == HTTP_OK, _parse_sealed(F.col("body"))))
-        .withColumn("_document", _unseal(F.col("_sealed"), F.col("body")))
-        .withColumn("results", document["results"])
-        .withColumn("outcome", first_match(zip(symptoms, FAILURES), GOOD))
+        responses.withColumn("_sealed", _sealed_body())
+        .withColumn("_document", _document())
+        .withColumns({"results": F.col("_document.results"), "outcome": _outcome()})
         .drop("status_code", "body", "_sealed", "_document")
     )
 
@@ -46,7 +38,7 @@ def unnest(parsed_responses: DataFrame) -> DataFrame:
 
     A response without items stays as one row with neither, so that it can be counted.
     """
-    item = F.posexplode_outer("results").alias("position", "item")
+    item = F.posexplode_outer("results").alias("position", ITEM)
     return parsed_responses.select("*", item).drop("results")
 
 
@@ -93,17 +85,36 @@ def audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _parse_sealed(body: Column) -> Column:
-    """Parse ``[body, checksum]``.
+@reusable
+def _sealed_body() -> Column:
+    """``[body, checksum]`` of a successful response, parsed.
 
     Spark stops reading after the first JSON value, and so would accept a body with text after
     it. The checksum is the second element only if the body was exactly one value.
     """
-    seal = F.crc32(body.cast("binary")).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
+    sealed = F.concat(F.lit("["), "body", F.lit(","), _checksum().cast("string"), F.lit("]"))
+    return F.when(F.col("status_code") == HTTP_OK, F.try_parse_json(sealed))
 
 
-def _unseal(sealed: Column, body: Column) -> Column:
+@reusable
+def _document() -> Column:
     """The body as a struct, or null unless it is one JSON object."""
-    intact = json.integer(sealed, "$[1]") == F.crc32(body.cast("binary"))
-    return F.when(intact, F.try_variant_get(sealed, "$[0]", "struct<results: array<variant>>"))
+    body = F.try_variant_get("_sealed", "$[0]", "struct<results: array<variant>>")
+    return F.when(json.integer("_sealed", "$[1]") == _checksum(), body)
+
+
+@reusable
+def _outcome() -> Column:
+    status, document, results = map(F.col, ("status_code", "_document", "_document.results"))
+    symptoms = (
+        status.isNull(),
+        status != HTTP_OK,
+        document.isNull(),
+        results.isNull(),
+        F.size(results) == 0,
+    )
+    return first_match(zip(symptoms, FAILURES), GOOD)
+
+
+def _checksum() -> Column:
+    return F.crc32(F.col("body").cast("binary"))

@@ -20,13 +20,10 @@ IDENTITY = (*ORIGIN.names, "city", "recorded_at", "pm25", "co2_ppm", "latitude",
 
 
 def from_stations(bronze: DataFrame) -> DataFrame:
-    """The PM2.5 rows of bronze as readings, copies included, with their ``arrived_at``."""
-    return bronze.where(F.col("pollutant_type") == "pm25").select(
-        F.lit("station").alias("feed"),
+    """The PM2.5 rows of bronze that have a time, as readings with their ``arrived_at``."""
+    return bronze.where((F.col("pollutant_type") == "pm25") & F.isnotnull("recorded_at")).select(
         F.col("location_id").alias("monitor_id"),
-        "station_name",
-        "country_code",
-        "unit",
+        F.struct(*ORIGIN["station"].dataType.names).alias("station"),
         "city",
         "recorded_at",
         finite_or_null("pollutant_value").alias("pm25"),
@@ -36,9 +33,8 @@ def from_stations(bronze: DataFrame) -> DataFrame:
 
 
 def from_devices(devices: DataFrame) -> DataFrame:
-    """Device rows as readings, copies included, with their ``arrived_at``."""
-    return devices.select(
-        F.lit("device").alias("feed"),
+    """The device rows that have a time, as readings with their ``arrived_at``."""
+    return devices.where(F.isnotnull("recorded_at")).select(
         F.col("device_id").alias("monitor_id"),
         "city",
         "recorded_at",
@@ -48,15 +44,19 @@ def from_devices(devices: DataFrame) -> DataFrame:
 
 
 def arrivals(bronze: DataFrame, devices: DataFrame | None = None) -> DataFrame:
-    """The readings of both feeds in one frame or stream, copies and rows without a time included."""
-    return _union(from_stations(bronze), None if devices is None else from_devices(devices))
+    """The readings of both feeds in one frame or stream, copies included."""
+    readings = from_stations(bronze).withColumn("co2_ppm", F.lit(None).cast("double"))
+    if devices is None:
+        return readings
+    return readings.unionByName(from_devices(devices), allowMissingColumns=True)
 
 
 def without_copies(readings: DataFrame) -> DataFrame:
-    """Each reading that has a time, once, with its earliest ``arrived_at``."""
-    identity = [name for name in IDENTITY if name in readings.columns]
-    timed = readings.where(F.col("recorded_at").isNotNull())
-    return timed.groupBy(identity).agg(F.min("arrived_at").alias("arrived_at"))
+    """Each of some :func:`arrivals` once, with its earliest ``arrived_at``.
+
+    Copies collapse within each task before the shuffle, however many there are of one reading.
+    """
+    return readings.groupBy(*IDENTITY).agg(F.min("arrived_at").alias("arrived_at"))
 
 
 def classify(readings: DataFrame, pm25: str = "pm25") -> DataFrame:
@@ -67,14 +67,9 @@ def classify(readings: DataFrame, pm25: str = "pm25") -> DataFrame:
 
 
 def build(bronze: DataFrame, devices: DataFrame | None = None) -> DataFrame:
-    """Silver's rows, followed by their origin columns and their first ``arrived_at``.
-
-    Each feed sheds its copies on its own columns, which keeps the larger device feed narrow in
-    the shuffle. The index is computed afterwards, once per reading.
-    """
-    of_devices = None if devices is None else without_copies(from_devices(devices))
-    readings = _union(without_copies(from_stations(bronze)), of_devices)
-    return classify(readings).select(*SILVER.names, *ORIGIN.names, "arrived_at")
+    """Silver's rows, followed by their origin columns and their first ``arrived_at``."""
+    readings = classify(without_copies(arrivals(bronze, devices)))
+    return readings.select(*SILVER.names, *ORIGIN.names, "arrived_at")
 
 
 def recent(silver: DataFrame, as_of: datetime, window: timedelta = RECENT) -> DataFrame:
@@ -94,10 +89,3 @@ def with_index(silver: DataFrame) -> DataFrame:
     the scan of the raw feeds.
     """
     return silver.where(F.col("health_risk") != aqi.UNKNOWN)
-
-
-def _union(of_stations: DataFrame, of_devices: DataFrame | None) -> DataFrame:
-    of_stations = of_stations.withColumn("co2_ppm", F.lit(None).cast("double"))
-    if of_devices is None:
-        return of_stations
-    return of_stations.unionByName(of_devices, allowMissingColumns=True)

@@ -14,17 +14,31 @@ from airshed.operators.silver import in_cities, with_index
 # 2^14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 
+# A quantile sketch of this size is off by about 0.15% of the rows at worst, and exact below it.
+KLL_SIZE = 2000
 
-def aqi_percentiles(
-    silver: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
-) -> DataFrame:
-    """Percentiles of the index per city and day, and per city with a null ``report_date``."""
-    periods = F.array(date_of("recorded_at"), F.lit(None))
+
+def aqi_percentiles(silver: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Percentiles of the index per city and day, and per city with a null ``report_date``.
+
+    A city's overall sketch is merged from its daily ones, so the readings are passed over once.
+    """
     return (
         with_index(in_cities(silver))
-        .withColumn("report_date", F.explode(periods))
+        .groupBy("city", date_of("recorded_at").alias("day"))
+        .agg(F.kll_sketch_agg_double("aqi_value", KLL_SIZE).alias("sketch"))
+        .withColumn("report_date", F.explode(F.array("day", F.lit(None))))
         .groupBy("city", "report_date")
-        .agg(F.count("*").alias("reading_count"), *_percentiles("aqi_value", percents, rank_error))
+        .agg(F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"))
+        .select(
+            "city",
+            "report_date",
+            F.kll_sketch_get_n_double("sketch").alias("reading_count"),
+            *[
+                F.kll_sketch_get_quantile_double("sketch", F.lit(p / 100)).alias(f"p{p}")
+                for p in percents
+            ],
+        )
     )
 
 

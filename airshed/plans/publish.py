@@ -8,19 +8,24 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.numbers import finite_or_null
 from airshed.functions.times import instant
 from airshed.operators import dashboard
-from airshed.sources.warehouse import Warehouse
+from airshed.operators.silver import recent
+from airshed.schemas import GOLD, SILVER
+from airshed.sources.database import Database
+from airshed.sources.scratch import materialize
+from airshed.sources.warehouse import OPTIONAL_GOLD_COLUMNS, Warehouse
 
 
-def dashboard_views(gold: DataFrame, recent: DataFrame) -> dict[str, DataFrame]:
-    """Everything that the home and map pages show, by table name."""
+def dashboard_views(gold: DataFrame, readings: DataFrame) -> dict[str, DataFrame]:
+    """What the home and map pages show, by table name, from gold and the recent readings."""
     return {
         "dashboard_kpis": dashboard.kpis(gold),
         "city_livability_chart": dashboard.livability_chart(gold),
-        "aqi_trend_10min": dashboard.trend(recent),
-        "alert_feed": dashboard.alert_feed(recent),
-        "map_markers": dashboard.map_markers(recent),
+        "aqi_trend_10min": dashboard.trend(readings),
+        "alert_feed": dashboard.alert_feed(readings),
+        "map_markers": dashboard.map_markers(readings),
     }
 
 
@@ -30,7 +35,21 @@ def publish_views(source: Warehouse, output: Warehouse, as_of: datetime) -> Data
     Silver and gold are listed once, so all views are computed from the same files. If a refresh
     replaces some of them meanwhile, the job fails rather than mix two states.
     """
-    views = dashboard_views(source.read_gold(), source.read_recent_silver(as_of))
+    return _publish(source.read_gold(), source.read_recent_silver(as_of), output, as_of)
+
+
+def publish_from_database(
+    database: Database, silver_table: str, gold_table: str, output: Warehouse, as_of: datetime
+) -> DataFrame:
+    """Like :func:`publish_views`, from silver and gold tables that another system maintains."""
+    gold = database.read(gold_table, GOLD, "report_date", optional=OPTIONAL_GOLD_COLUMNS)
+    readings = recent(database.read(silver_table, SILVER, "recorded_at"), as_of)
+    readings = readings.withColumn("aqi_value", finite_or_null("aqi_value"))
+    return _publish(materialize(gold), materialize(readings), output, as_of)
+
+
+def _publish(gold: DataFrame, readings: DataFrame, output: Warehouse, as_of: datetime) -> DataFrame:
+    views = dashboard_views(gold, readings)
     stored = {name: output.store(name, view).read() for name, view in views.items()}
     sizes = (
         rows.select(F.lit(name).alias("view_name"), F.count("*").alias("row_count"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -43,7 +45,10 @@ class Tally:
         Spark discards a part of a plan that produced nothing, together with its counters, and
         only then are the rows counted again.
         """
-        return dict(self._observation.get) or self._recount.first().asDict()
+        with suppress(Py4JJavaError):
+            if observed := self._observation.get:
+                return observed
+        return self._recount.first().asDict()
 
     def total(self) -> int:
         return self.counts()["rows"]

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators import catalogs
 from airshed.operators.gold import city_daily
-from airshed.operators.silver import RECENT, build, recent
+from airshed.operators.silver import arrivals, build, classify, recent
 from airshed.schemas import SILVER
 from airshed.sources.landing import DEVICES, LOCATIONS, STATIONS, Landing
 from airshed.sources.scratch import scratch_folder
@@ -33,22 +33,27 @@ def listed_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogs.listed_stations(Landing(spark, data_dir).read(LOCATIONS))
 
 
-def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver: the stored table if the folder is also a warehouse, else derived from the feeds."""
+def silver(spark: SparkSession, data_dir: str, copies_matter: bool = True) -> DataFrame:
+    """Silver: the stored table if the folder is also a warehouse, else derived from the feeds.
+
+    A query that only picks newest readings is not affected by copies, and can spare the shuffle
+    that removes them.
+    """
     warehouse, landing = Warehouse(spark, data_dir), Landing(spark, data_dir)
     if warehouse.silver.exists():
         return warehouse.read_silver()
-    return build(landing.read(STATIONS), landing.read_optional(DEVICES))
+    feeds = landing.read(STATIONS), landing.read_optional(DEVICES)
+    return build(*feeds) if copies_matter else classify(arrivals(*feeds))
 
 
 def recent_silver(
-    spark: SparkSession, data_dir: str, as_of: datetime, window: timedelta = RECENT
+    spark: SparkSession, data_dir: str, as_of: datetime, copies_matter: bool = True
 ) -> DataFrame:
     """The silver columns of the readings that the live views show."""
     warehouse = Warehouse(spark, data_dir)
     if warehouse.silver.exists():
-        return warehouse.read_recent_silver(as_of, window)
-    return recent(silver(spark, data_dir), as_of, window).select(SILVER.names)
+        return warehouse.read_recent_silver(as_of)
+    return recent(silver(spark, data_dir, copies_matter), as_of).select(SILVER.names)
 
 
 def gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def approx_aqi_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_playback_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's newest reading and colour at every full hour of history."""
-    return maps.hourly_playback(inputs.silver(spark, data_dir))
+    return maps.hourly_playback(inputs.silver(spark, data_dir, copies_matter=False))
 
 
 def aqi_grid_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,4 +18,4 @@ WITH verdicts AS (
     LEFT JOIN sensor_catalog sensor USING (sensor_id)
     LEFT JOIN station_catalog station ON station.location_id = sensor.location_id
 )
-SELECT * FROM verdicts WHERE reason IS NOT NULL
+SELECT DISTINCT * FROM verdicts WHERE reason IS NOT NULL

@@ -34,12 +34,14 @@ def alert_feed(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> D
 
 def latest_per_city(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each city's newest whole reading of the last six hours."""
-    return dashboard.latest_per_city(inputs.recent_silver(spark, data_dir, as_of))
+    recent = inputs.recent_silver(spark, data_dir, as_of, copies_matter=False)
+    return dashboard.latest_per_city(recent)
 
 
 def map_markers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The live map's markers, with position, colour, popup and tooltip."""
-    return dashboard.map_markers(inputs.recent_silver(spark, data_dir, as_of))
+    recent = inputs.recent_silver(spark, data_dir, as_of, copies_matter=False)
+    return dashboard.map_markers(recent)
 
 
 def forecast_readiness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

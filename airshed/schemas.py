@@ -79,8 +79,9 @@ SILVER = declare(
 )
 
 # Stored beside each silver row, to tell a copy of it from an equal reading of another monitor.
+# ``station`` is null for the readings of devices.
 ORIGIN = declare(
-    feed=STRING, monitor_id=BIGINT, station_name=STRING, country_code=STRING, unit=STRING
+    monitor_id=BIGINT, station=declare(station_name=STRING, country_code=STRING, unit=STRING)
 )
 
 GOLD = declare(

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -58,12 +59,13 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> Database:
         """A Derby database inside the session's own process, for trials without a server."""
-        if not runs_in_one_process(spark):
+        place = urlparse(folder)
+        if not runs_in_one_process(spark) or place.scheme not in ("", "file"):
             raise DatabaseSettingsError(
-                f"executors cannot reach an embedded database; set {URL_SETTING}"
+                f"an embedded database needs a local session and folder; set {URL_SETTING}"
             )
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-        return cls(spark, f"jdbc:derby:memory:{uuid4().hex};create=true", connections=1)
+        spark._jvm.System.setProperty("derby.stream.error.file", f"{place.path}/derby.log")
+        return cls(spark, f"jdbc:derby:{place.path}/derby;create=true", connections=1)
 
     def append(self, rows: DataFrame, table: str) -> int:
         """Add all rows to a table, creating it if need be, or add none and raise.
@@ -88,11 +90,16 @@ class Database:
             log.warning("a batch for %s was staged twice; staging the load again", table)
         raise RuntimeError(f"could not stage exactly {expected} rows for {table}")
 
-    def read(self, table: str, schema: StructType, split_on: str) -> DataFrame:
-        """The declared columns of a table, fetched in parallel ranges of ``split_on``."""
+    def read(
+        self, table: str, schema: StructType, split_on: str, optional: Collection[str] = ()
+    ) -> DataFrame:
+        """The declared columns of a table, fetched in parallel ranges of ``split_on``.
+
+        A missing column is an error, unless it is ``optional``, in which case it is left out.
+        """
         reader = self._reader(table)
         stored = reader.load()
-        require_columns(stored.columns, schema.names, table)
+        require_columns(stored.columns, [n for n in schema.names if n not in optional], table)
         if self.connections > 1:
             name = self._quote(next(name for name in stored.columns if name.lower() == split_on))
             extent = self._select(f"SELECT MIN({name}) AS low, MAX({name}) AS high FROM {table}")
@@ -100,7 +107,8 @@ class Database:
             if low is not None:
                 ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
                 stored = reader.options(partitionColumn=name, **ranges).load()
-        return self._decode(lowercase_columns(stored), schema)
+        stored = lowercase_columns(stored)
+        return self._decode(stored, StructType([f for f in schema if f.name in stored.columns]))
 
     def _encode(self, rows: DataFrame) -> DataFrame:
         """Hold instants as epoch microseconds where timestamp columns have no time zone.

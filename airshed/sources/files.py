@@ -28,6 +28,19 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def has_partitions(self) -> bool:
+        """Whether the folder has subfolders named ``column=value``."""
+        return len(self._fs.globStatus((self / "*=*")._path) or ()) > 0
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def move_to(self, target: Location) -> None:
+        """Give the file or folder a new path on the same file system."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def read_text(self) -> str | None:
         """The content of a small file, or None if there is no such file."""
         if not self.exists():
@@ -51,7 +64,7 @@ class OwnFolder(Location):
 
     def __init__(self, parent: Location, prefix: str) -> None:
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
-        self._fs.mkdirs(self._path)
+        self.make_folder()
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

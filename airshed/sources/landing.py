@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from airshed import schemas
 from airshed.sources.files import Location
-from airshed.sources.parquet import read_declared
+from airshed.sources.parquet import read_declared, stream_declared
 
 
 class Feed(NamedTuple):
@@ -58,8 +58,16 @@ class Landing:
         return Location(self.spark, self.path(feed)).exists()
 
     def read(self, feed: Feed) -> DataFrame:
-        """All rows that have landed. A missing table or column is an error."""
-        return read_declared(self.spark, self.path(feed), feed.schema)
+        """All rows that have landed. A missing table or column is an error.
+
+        JSON compresses so well that a file of a few megabytes holds many seconds of parsing.
+        Responses are therefore dealt out to all cores if their files would leave some idle.
+        """
+        rows = read_declared(self.spark, self.path(feed), feed.schema)
+        cores = self.spark.sparkContext.defaultParallelism
+        if "body" in feed.schema.names and rows.rdd.getNumPartitions() < cores / 2:
+            return rows.repartition(cores)
+        return rows
 
     def read_optional(self, feed: Feed) -> DataFrame | None:
         """Like :meth:`read`, or None for a feed that the network does not have."""
@@ -67,11 +75,7 @@ class Landing:
 
     def stream(self, feed: Feed) -> DataFrame:
         """The feed as a stream of newly landed files, checked like :meth:`read` at the start."""
-        self.read(feed)
-        reader = self.spark.readStream.schema(feed.schema).option("recursiveFileLookup", "true")
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path(feed))
+        return stream_declared(self.spark, self.path(feed), feed.schema, self.files_per_batch)
 
     def stream_optional(self, feed: Feed) -> DataFrame | None:
         """Like :meth:`stream`, or None for a feed that the network does not have."""

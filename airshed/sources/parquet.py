@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from airshed.schemas import require_columns
+from airshed.sources.files import Location
 
 
 def lowercase_columns(frame: DataFrame) -> DataFrame:
@@ -31,15 +32,44 @@ def read_declared(
     Spark would fill a missing column with nulls. Here that is an error, unless the column is
     ``optional``, in which case it is left out. A folder without data files is an empty table.
     """
+    options = _layout_options(spark, path)
+    stored = _as_stored(spark, path, schema, optional, options)
+    rows = spark.read.schema(stored).options(**options).parquet(path)
+    return lowercase_columns(rows.select(stored.names))
+
+
+def stream_declared(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """Like :func:`read_declared`, as a stream of the files that appear in a folder."""
+    options = _layout_options(spark, path)
+    stored = _as_stored(spark, path, schema, (), options)
+    reader = spark.readStream.schema(stored).options(**options)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return lowercase_columns(reader.parquet(path).select(stored.names))
+
+
+def _layout_options(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Spark skips subfolders that are not partitions unless it is told to look into them."""
+    return {"recursiveFileLookup": not Location(spark, path).has_partitions()}
+
+
+def _as_stored(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    optional: Collection[str],
+    options: dict[str, bool],
+) -> StructType:
+    """The declared types under the names that the files use."""
     try:
-        stored = spark.read.parquet(path).columns
+        stored = spark.read.options(**options).parquet(path).columns
     except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+        if "Unable to infer schema" not in str(error):
             raise
-        return empty_frame(spark, schema)
+        return schema
     require_columns(stored, [name for name in schema.names if name not in optional], path)
     spelling = {name.lower(): name for name in stored}
-    declared = StructType(
-        [StructField(spelling[f.name], f.dataType) for f in schema if f.name in spelling]
-    )
-    return lowercase_columns(spark.read.schema(declared).parquet(path).select(declared.names))
+    present = [field for field in schema if field.name in spelling]
+    return StructType([StructField(spelling[field.name], field.dataType) for field in present])

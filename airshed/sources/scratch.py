@@ -6,6 +6,8 @@ What is written here outlives any executor, and is removed when the application
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that lasts as long as the application."""
-    folder = OwnFolder(Location(spark, shared_folder(spark)), f"airshed-{purpose}")
+    folder = _new_folder(spark, purpose)
     folder.remove_at_exit()
     return folder.path
 
@@ -40,7 +42,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint. It also gives the planner the true size of the rows,
     so a later join broadcasts them only if they really are small.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stored(frame, scratch_folder(frame.sparkSession, "step"))
+
+
+@contextmanager
+def briefly_materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize` for the length of a block, so that a stream leaves nothing behind."""
+    folder = _new_folder(frame.sparkSession, "batch")
+    try:
+        yield _stored(frame, folder.path)
+    finally:
+        folder.remove()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return OwnFolder(Location(spark, shared_folder(spark)), f"airshed-{purpose}")
+
+
+def _stored(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from airshed.operators.joins import without_matches
 from airshed.sources.files import Location, OwnFolder
 from airshed.sources.parquet import empty_frame, read_declared
+from airshed.sources.scratch import briefly_materialized
 
 # The names that Spark gives to the partition of null dates and to a streaming sink's file log.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -87,15 +88,12 @@ class Table:
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Store ``combine(stored, changes)``, reading and writing only the dates of the changes."""
-        changes = changes.select(self.schema.names).persist()
-        try:
+        with briefly_materialized(changes.select(self.schema.names)) as new:
             if self.date_column is None:
-                if changes.count():
-                    self.revise(lambda stored: combine(stored, changes))
-            elif touched := self.dates_in(changes):
-                self.revise(lambda stored: combine(stored, changes), lambda day: day in touched)
-        finally:
-            changes.unpersist()
+                if not new.isEmpty():
+                    self.revise(lambda stored: combine(stored, new))
+            elif touched := self.dates_in(new):
+                self.revise(lambda stored: combine(stored, new), lambda day: day in touched)
 
     def revise(
         self,
@@ -115,6 +113,10 @@ class Table:
             return
         replaced = {day for day in self.dates() if covers(day)}
         stored = self.read_dates(replaced) if self.date_column else self.read_or_empty()
+        if change_id is None and not self.exists():
+            # There is nothing to lose yet, and a repeat takes in whatever part was written.
+            self.append(revision(stored))
+            return
         staging = OwnFolder(self._journal / "staged", "change")
         self._staged(staging).append(revision(stored))
         plan = {"change_id": change_id, "replaced": [_partition_name(day) for day in replaced]}

@@ -72,7 +72,7 @@ def start_station_list(
 
 def distinct_device_readings(landing: Landing) -> DataFrame:
     """The stream of timely device readings, each once, classified."""
-    readings = silver.from_devices(timely_stream(landing, DEVICES)).drop("feed", "arrived_at")
+    readings = silver.from_devices(timely_stream(landing, DEVICES)).drop("arrived_at")
     return silver.classify(readings.dropDuplicates()).withColumnRenamed("monitor_id", "device_id")
 
 

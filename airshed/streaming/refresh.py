@@ -13,12 +13,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.times import DAY
+from airshed.functions.times import DAY, date_of
 from airshed.operators import gold, silver
 from airshed.operators.gold import GoldRules
 from airshed.operators.joins import without_matches
 from airshed.sources.landing import DEVICES, STATIONS, Landing
-from airshed.sources.warehouse import READING_DATE, Warehouse, with_reading_date
+from airshed.sources.warehouse import Warehouse, with_reading_date
 from airshed.streaming.runs import finish, start_updating
 
 log = logging.getLogger(__name__)
@@ -44,10 +44,9 @@ def apply_arrivals(
     Each step compares with what is stored rather than trusting the step before it, so applying
     the same arrivals again, after a stop at any point, gives the same tables.
     """
-    timed = with_reading_date(arrivals.where(F.col("recorded_at").isNotNull()))
-    calendar = timed.select(READING_DATE, rules.report_date()).distinct().collect()
+    calendar = arrivals.select(date_of("recorded_at"), rules.report_date()).distinct().collect()
     held = warehouse.silver.read_dates({reading_date for reading_date, _ in calendar})
-    new = without_matches(silver.without_copies(timed), held, silver.IDENTITY)
+    new = without_matches(silver.without_copies(arrivals), held, silver.IDENTITY)
     warehouse.silver.append(with_reading_date(silver.classify(new)))
 
     stale = _stale_days(warehouse, {report_date for _, report_date in calendar}, rules)

@@ -4,55 +4,59 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.times import MINUTE, floor_time
+from airshed.functions.times import MINUTE, slot
+from airshed.sources.files import Location
 from airshed.sources.landing import Feed, Landing
 from airshed.sources.scratch import scratch_folder
 
 SLICES = 3
 
 
-def arrival_slices(
-    landing: Landing, feeds: Sequence[Feed], slices: int = SLICES
-) -> Iterator[Mapping[Feed, DataFrame]]:
-    """Cut feeds at common points in time, earliest slice first.
-
-    Every slice gets about the same number of the minutes in which something arrived. There are
-    fewer slices only when there are fewer such minutes.
-    """
-    tables = {feed: landing.read(feed) for feed in feeds}
-    minutes = reduce(
-        DataFrame.union,
-        (rows.select(F.unix_micros(floor_time(f.arrival, MINUTE))) for f, rows in tables.items()),
-    ).toDF("minute")
-    shares = [(n + 1) / slices for n in range(slices)]
-    last_minutes = sorted(set(minutes.distinct().approxQuantile("minute", shares, 0.001)))
-    cuts = [int(minute + MINUTE.total_seconds() * 1e6) for minute in last_minutes[:-1]]
-    for start, end in pairwise([None, *cuts, None]):
-        yield {feed: _between(rows, feed.arrival, start, end) for feed, rows in tables.items()}
+def loads(landing: Landing, feed: Feed, slices: int = SLICES) -> Iterator[DataFrame]:
+    """A feed's rows as successive loads, earliest first."""
+    rows = landing.read(feed)
+    cuts = _cuts({feed: rows}, slices)
+    return (rows.where(_slice_number(feed, cuts) == n) for n in range(len(cuts) + 1))
 
 
 def replay(landing: Landing, feeds: Sequence[Feed], slices: int = SLICES) -> Iterator[Landing]:
-    """Land ``feeds`` again in scratch space, yielding after each slice.
+    """Land ``feeds`` again in scratch space, cut at common times, and yield after each slice.
 
     The yielded landing holds the slices so far, and every other feed in full.
     """
-    folder = scratch_folder(landing.spark, "replay")
-    paths = {**landing.paths, **{feed.table: f"{folder}/{feed.table}" for feed in feeds}}
-    partial = Landing(landing.spark, landing.root, paths)
-    for arrived in arrival_slices(landing, feeds, slices):
-        for feed, rows in arrived.items():
-            rows.write.mode("append").parquet(partial.path(feed))
-        yield partial
-
-
-def _between(rows: DataFrame, arrival: str, start: int | None, end: int | None) -> DataFrame:
-    if start is not None:
-        rows = rows.where(F.col(arrival) >= F.timestamp_micros(F.lit(start)))
-    if end is not None:
-        rows = rows.where(F.col(arrival) < F.timestamp_micros(F.lit(end)))
-    return rows
+    folder = Location(landing.spark, scratch_folder(landing.spark, "replay"))
+    waiting, landed = folder / "waiting", folder / "landed"
+    tables = {feed: landing.read(feed) for feed in feeds}
+    cuts = _cuts(tables, slices)
+    for feed, rows in tables.items():
+        sliced = rows.withColumn("slice", _slice_number(feed, cuts))
+        sliced.write.partitionBy("slice").parquet((waiting / feed.table).path)
+        (landed / feed.table).make_folder()
+
+    paths = {feed.table: (landed / feed.table).path for feed in feeds}
+    for number in range(len(cuts) + 1):
+        for feed in feeds:
+            files = waiting / f"{feed.table}/slice={number}"
+            if files.exists():
+                files.move_to(landed / f"{feed.table}/{number}")
+        yield Landing(landing.spark, landing.root, {**landing.paths, **paths})
+
+
+def _cuts(tables: Mapping[Feed, DataFrame], slices: int) -> list[int]:
+    """The last minute of every slice but the final one.
+
+    Each slice gets about as many of the minutes in which something arrived. There are fewer
+    slices only if there are fewer such minutes.
+    """
+    arrivals = (rows.select(slot(feed.arrival, MINUTE)) for feed, rows in tables.items())
+    minutes = reduce(DataFrame.union, arrivals).toDF("minute").distinct()
+    ends = minutes.approxQuantile("minute", [(n + 1) / slices for n in range(slices)], 0.001)
+    return sorted({int(minute) for minute in ends})[:-1]
+
+
+def _slice_number(feed: Feed, cuts: Sequence[int]) -> Column:
+    return sum(((slot(feed.arrival, MINUTE) > cut).cast("int") for cut in cuts), F.lit(0))

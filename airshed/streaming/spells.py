@@ -26,6 +26,7 @@ from airshed.functions.times import HOUR, date_of, instant, slot
 from airshed.operators.sequences import merge_intervals
 from airshed.schemas import BIGINT, DATE, DOUBLE, TIMESTAMP, declare
 from airshed.sources.landing import DEVICES, Landing
+from airshed.sources.scratch import briefly_materialized
 from airshed.sources.tables import Table
 from airshed.sources.warehouse import Warehouse
 from airshed.streaming.lateness import timely_stream
@@ -66,13 +67,12 @@ class Spells:
         """Merge one batch of readings into the table, unless it was the last one merged."""
         # Readings in one slot of the gap's length always share a spell, so even the busiest
         # device shrinks to one row per slot before anything is sorted.
-        pieces = readings.groupBy("device_id", slot("recorded_at", self.max_gap).alias("slot")).agg(
+        slots = readings.groupBy("device_id", slot("recorded_at", self.max_gap).alias("slot")).agg(
             F.min("recorded_at").alias(self.start),
             F.max("recorded_at").alias(self.end),
             *self._combined_measures(),
         )
-        pieces = pieces.drop("slot").persist()
-        try:
+        with briefly_materialized(slots.drop("slot")) as pieces:
             oldest = pieces.agg(date_of(F.min(self.start))).first()[0]
             if oldest is not None:
                 self.table(warehouse).revise(
@@ -80,8 +80,6 @@ class Spells:
                     covers=lambda day: day is None or day >= oldest,
                     change_id=batch_id,
                 )
-        finally:
-            pieces.unpersist()
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
         measures = self._combined_measures()

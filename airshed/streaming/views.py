@@ -59,9 +59,8 @@ def start_latest(
     landing: Landing, warehouse: Warehouse, interval: timedelta | None = None
 ) -> StreamingQuery:
     """Upsert each city's newest reading. The state is one row per city, and copies are harmless."""
-    readings = silver.classify(_arrivals(landing).where(F.col("recorded_at").isNotNull()))
+    changes = dashboard.latest_per_city(silver.classify(_arrivals(landing)))
     table, progress = latest_table(warehouse), warehouse.progress("live_latest")
-    changes = dashboard.latest_per_city(readings)
     return _start_upserting(changes, table, ["city"], progress, interval)
 
 
