@@ -182,6 +182,13 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     publish.publish_views(source, output, args.as_of).show(truncate=False)
 
 
+@command("forecast", WAREHOUSE | OUTPUT | AS_OF)
+def _forecast(spark: SparkSession, args: Namespace) -> None:
+    """Store every city's six-hour forecast, and the list of cities that could not be fitted."""
+    source, output = Warehouse(spark, args.warehouse), Warehouse(spark, args.output)
+    publish.publish_forecast(source, output, args.as_of)
+
+
 @command(
     "publish-database",
     OUTPUT | AS_OF | dict.fromkeys(("--silver-table", "--gold-table"), {"required": True}),

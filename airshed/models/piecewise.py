@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.aqi import aqi_hundredths
+from airshed.functions.aqi import mean_aqi
+from airshed.functions.numbers import is_finite
 from airshed.functions.times import elapsed
 from airshed.models import history
 from airshed.models.history import HORIZON_HOURS, Z_80
 from airshed.models.quantiles import ratio_quantile
+from airshed.operators.joins import lookup
 from airshed.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -37,7 +39,13 @@ FLEXIBILITY = 0.25
 
 _REWEIGHTINGS = 50
 _NEGLIGIBLE_CHANGE = 1e-7
-_TREND = "city string, intercept double, slope double, knots array<double>, changes array<double>"
+
+# A fitted trend. Both arrays are padded with zeros to their full length, so that Spark can compile
+# the sum of the hinges instead of interpreting a loop for every row.
+_FIT = "city string, intercept double, slope double, knots array<double>, changes array<double>"
+_TREND = "intercept + slope * t + " + " + ".join(
+    f"changes[{n}] * greatest(t - knots[{n}], 0)" for n in range(MAX_CHANGEPOINTS)
+)
 
 
 class Forecast(NamedTuple):
@@ -47,6 +55,19 @@ class Forecast(NamedTuple):
     skipped: DataFrame
 
 
+class _Bins(NamedTuple):
+    """The moments of time ``t`` and index ``y`` in each of a city's bins, in time order."""
+
+    n: np.ndarray
+    first_t: np.ndarray
+    mean_t: np.ndarray
+    var_t: np.ndarray
+    mean_y: np.ndarray
+    var_y: np.ndarray
+    covar: np.ndarray
+    max_y: np.ndarray
+
+
 def forecast(
     recent: DataFrame, horizon: int = HORIZON_HOURS, flexibility: float = FLEXIBILITY
 ) -> Forecast:
@@ -56,82 +77,95 @@ def forecast(
     further slope changes that are as frequent and as large as those of the past.
     """
     points = materialize(history.series(recent))
-    summaries = materialize(history.summarise(points))
-    skipped = summaries.where(F.col("obstacle").isNotNull()).select("city", "obstacle")
-    for obstacle, count in skipped.groupBy("obstacle").count().collect():
-        log.info("no forecast for %d cities: %s", count, obstacle)
-
     fitted = points.where(F.col("y").isNotNull())
-    cities = history.fittable(summaries)
-    solved = (
-        _binned(fitted.join(cities, "city"))
-        .groupBy("city")
-        .applyInArrow(lambda bins: _fit_city(bins, flexibility), _TREND)
-    )
-    trends = materialize(solved.join(cities, "city"))
+    cities = materialize(_with_fits(fitted, history.summarise(points), flexibility))
+    skipped = cities.where(F.col("obstacle").isNotNull()).select("city", "obstacle")
+    for row in skipped.groupBy("obstacle").agg(F.count("*"), F.max("city")).collect():
+        log.warning("%s: no forecast for %d cities, such as %r", *row)
+
+    trends, trend = history.fittable(cities), F.expr(_TREND)
     noise = (
-        fitted.join(trends, "city")
+        _with_progress(fitted.join(trends, "city"))
+        .withColumn("residual", F.abs(F.col("y") - trend))
         .groupBy("city")
-        .agg(ratio_quantile(F.abs(F.col("y") - _trend()), 0.8).alias("noise"))
+        .agg(ratio_quantile(F.col("residual"), 0.8).alias("noise"))
     )
-    times = history.frame(points, trends.join(noise, "city"), horizon)
-    margin = F.hypot("noise", Z_80 * F.sqrt(_trend_variance()))
-    return Forecast(history.banded(times, _trend(), margin), skipped)
+    # A slope that wanders with variance q per unit of time adds q * h^3 / 3 to the trend's.
+    wander = F.aggregate("changes", F.lit(0.0), lambda total, change: total + change * change)
+    models = trends.withColumn("wander", wander).join(noise, "city")
+    variance = F.col("wander") * F.pow(F.greatest(F.col("t") - 1, F.lit(0.0)), 3) / 3
+    times = _with_progress(history.frame(points, models, horizon))
+    return Forecast(history.banded(times, trend, F.hypot("noise", Z_80 * F.sqrt(variance))), skipped)
 
 
-def _progress() -> Column:
-    """Time on a scale from 0 at a city's first fitted reading to 1 at its last."""
-    return elapsed("fit_from", "ds") / elapsed("fit_from", "fit_to")
+def _with_progress(rows: DataFrame) -> DataFrame:
+    """Add ``t``: time on a scale from 0 at a city's first fitted reading to 1 at its last."""
+    return rows.withColumn("t", elapsed("fit_from", "ds") / elapsed("fit_from", "fit_to"))
 
 
-def _binned(readings: DataFrame) -> DataFrame:
+def _with_fits(fitted: DataFrame, summaries: DataFrame, flexibility: float) -> DataFrame:
+    """Add each fittable city's trend. A city whose fit fails gets an obstacle instead."""
     t, y = F.col("t"), F.col("y")
-    return (
-        readings.withColumn("t", _progress())
+    fits = (
+        _with_progress(lookup(fitted, history.fittable(summaries), "city"))
         .groupBy("city", F.floor(t * BINS).alias("bin"))
         .agg(
             F.count("*").alias("n"),
             F.min(t).alias("first_t"),
             F.avg(t).alias("mean_t"),
             F.var_pop(t).alias("var_t"),
-            (F.sum(aqi_hundredths(y)) / F.count("*") / 100).alias("mean_y"),
+            mean_aqi("y").alias("mean_y"),
             F.var_pop(y).alias("var_y"),
             F.covar_pop(t, y).alias("covar"),
             F.max(y).alias("max_y"),
         )
+        .groupBy("city")
+        .applyInArrow(lambda bins: _fit_city(bins, flexibility), _FIT)
+    )
+    obstacle = F.coalesce("obstacle", F.when(~is_finite("slope"), "no_solution"))
+    return summaries.join(fits, "city", "left").withColumn("obstacle", obstacle)
+
+
+def _fit_city(rows: pa.Table, flexibility: float) -> pa.Table:
+    rows = rows.sort_by("bin")
+    bins = _Bins(*(rows[name].to_numpy() for name in _Bins._fields))
+    knots = _changepoints(bins)
+    try:
+        weights = _most_probable_weights(bins, knots, flexibility)
+    except np.linalg.LinAlgError:
+        weights = np.full(2 + len(knots), np.nan)
+    padding = (0, MAX_CHANGEPOINTS - len(knots))
+    return pa.table(
+        {
+            "city": rows["city"][:1],
+            "intercept": weights[:1],
+            "slope": weights[1:2],
+            "knots": [np.pad(knots, padding)],
+            "changes": [np.pad(weights[2:], padding)],
+        }
     )
 
 
-def _trend() -> Column:
-    t = _progress()
-    bends = F.zip_with("knots", "changes", lambda knot, change: change * F.greatest(t - knot, F.lit(0.0)))
-    return F.aggregate(bends, F.col("intercept") + F.col("slope") * t, lambda total, bend: total + bend)
-
-
-def _trend_variance() -> Column:
-    """A slope that wanders with variance q per unit of time moves the trend by q * h^3 / 3."""
-    wander = F.aggregate("changes", F.lit(0.0), lambda total, change: total + change * change)
-    return wander * F.pow(F.greatest(_progress() - 1, F.lit(0.0)), 3) / 3
-
+def _changepoints(bins: _Bins) -> np.ndarray:
+    """First times of bins, spread evenly over the early readings and away from both ends."""
+    earlier = np.cumsum(bins.n) - bins.n
+    last_allowed = int(CHANGEPOINT_SHARE * bins.n.sum()) - 1
+    wanted = np.linspace(0, last_allowed, MAX_CHANGEPOINTS + 1)[1:]
+    knots = np.unique(bins.first_t[np.searchsorted(earlier, wanted, side="right") - 1])
+    return knots[(knots > 0) & (knots < 1)]
 
-def _fit_city(bins: pa.Table, flexibility: float) -> pa.Table:
-    """The most probable trend of one city, by iteratively reweighted ridge regression."""
-    bins = bins.sort_by("bin")
-    n, first_t, mean_t, var_t, mean_y, var_y, covar, max_y = (
-        bins[name].to_numpy()
-        for name in ("n", "first_t", "mean_t", "var_t", "mean_y", "var_y", "covar", "max_y")
-    )
-    knots = _changepoints(first_t, n)
 
+def _most_probable_weights(bins: _Bins, knots: np.ndarray, flexibility: float) -> np.ndarray:
+    """The intercept, slope and slope changes, by iteratively reweighted ridge regression."""
     # Within a bin every term is a straight line, given by its height at the mean time and its rise.
-    starts = np.concatenate([[0.0], knots])
-    started = (first_t[:, None] >= starts).astype(float)
-    height = np.column_stack([np.ones(len(n)), started * (mean_t[:, None] - starts)])
+    n, starts = bins.n, np.concatenate([[0.0], knots])
+    started = (bins.first_t[:, None] >= starts).astype(float)
+    height = np.column_stack([np.ones(len(n)), started * (bins.mean_t[:, None] - starts)])
     rise = np.column_stack([np.zeros(len(n)), started])
-    unit = max(max_y.max(), 1.0)
-    gram = (height.T * n) @ height + (rise.T * n * var_t) @ rise
-    moments = (height.T @ (n * mean_y) + rise.T @ (n * covar)) / unit
-    squares = n @ (mean_y**2 + var_y) / unit**2
+    unit = max(bins.max_y.max(), 1.0)
+    gram = (height.T * n) @ height + (rise.T * n * bins.var_t) @ rise
+    moments = (height.T @ (n * bins.mean_y) + rise.T @ (n * bins.covar)) / unit
+    squares = n @ (bins.mean_y**2 + bins.var_y) / unit**2
 
     # Starting from a loose fit avoids the local optimum in which a real bend counts as noise.
     ridge = np.concatenate([[0.0, 0.0], np.full(len(knots), 1e-3)])
@@ -139,24 +173,5 @@ def _fit_city(bins: pa.Table, flexibility: float) -> pa.Table:
         weights = np.linalg.solve(gram + np.diag(ridge), moments)
         variance = max((squares - weights @ (2 * moments - gram @ weights)) / n.sum(), 1e-8)
         ridge[2:] = variance / (flexibility * (np.abs(weights[2:]) + _NEGLIGIBLE_CHANGE / 100))
-
-    kept = np.abs(weights[2:]) > _NEGLIGIBLE_CHANGE
-    doubles = pa.list_(pa.float64())
-    return pa.table(
-        {
-            "city": bins["city"][:1],
-            "intercept": [weights[0] * unit],
-            "slope": [weights[1] * unit],
-            "knots": pa.array([knots[kept]], doubles),
-            "changes": pa.array([weights[2:][kept] * unit], doubles),
-        }
-    )
-
-
-def _changepoints(first_t: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """First times of bins, spread evenly over the early readings and away from both ends."""
-    earlier = np.cumsum(n) - n
-    last_allowed = int(CHANGEPOINT_SHARE * n.sum()) - 1
-    wanted = np.linspace(0, last_allowed, MAX_CHANGEPOINTS + 1)[1:]
-    knots = np.unique(first_t[np.searchsorted(earlier, wanted, side="right") - 1])
-    return knots[(knots > 0) & (knots < 1)]
+    weights[2:][np.abs(weights[2:]) < _NEGLIGIBLE_CHANGE] = 0.0
+    return weights * unit

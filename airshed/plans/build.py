@@ -12,17 +12,16 @@ from airshed.operators import gold, silver
 from airshed.operators.gold import GoldRules
 from airshed.operators.records import CrawlRules
 from airshed.plans.ingest import ingest
-from airshed.plans.reports import StageReport, Tally
+from airshed.plans.reports import StageReport
 from airshed.sources.landing import DEVICES, Landing
 from airshed.sources.warehouse import Warehouse, with_reading_date
 
 
 def build_silver(bronze: DataFrame, devices: DataFrame | None, warehouse: Warehouse) -> StageReport:
     """Replace stored silver. Copies, other pollutants and rows without a time count as rejected."""
-    readings = Tally(silver.build(bronze, devices))
-    warehouse.silver.overwrite(with_reading_date(readings.rows))
+    warehouse.silver.overwrite(with_reading_date(silver.build(bronze, devices)))
     read = bronze.count() + (0 if devices is None else devices.count())
-    written = readings.total()
+    written = warehouse.silver.read().count()
     return StageReport("silver", read, read - written, written).logged()
 
 

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from airshed.functions.numbers import finite_or_null
 from airshed.functions.times import instant
+from airshed.models import piecewise
 from airshed.operators import dashboard
 from airshed.operators.silver import recent
 from airshed.schemas import GOLD, SILVER
+from airshed.session import side_by_side
 from airshed.sources.database import Database
 from airshed.sources.scratch import materialize
 from airshed.sources.warehouse import OPTIONAL_GOLD_COLUMNS, Warehouse
@@ -50,9 +52,17 @@ def publish_from_database(
 
 def _publish(gold: DataFrame, readings: DataFrame, output: Warehouse, as_of: datetime) -> DataFrame:
     views = dashboard_views(gold, readings)
-    stored = {name: output.store(name, view).read() for name, view in views.items()}
-    sizes = (
-        rows.select(F.lit(name).alias("view_name"), F.count("*").alias("row_count"))
-        for name, rows in stored.items()
-    )
+
+    def store(name: str) -> DataFrame:
+        stored = output.store(name, views[name]).read()
+        return stored.select(F.lit(name).alias("view_name"), F.count("*").alias("row_count"))
+
+    sizes = side_by_side(output.spark, store, views)
     return reduce(DataFrame.union, sizes).withColumn("as_of", instant(as_of))
+
+
+def publish_forecast(source: Warehouse, output: Warehouse, as_of: datetime) -> None:
+    """Replace the forecast page's tables: the predictions, and the cities that have none."""
+    forecast = piecewise.forecast(source.read_recent_silver(as_of))
+    output.store("forecast", forecast.predictions)
+    output.store("forecast_skipped", forecast.skipped)

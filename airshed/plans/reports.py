@@ -30,25 +30,27 @@ class StageReport:
 
 
 class Tally:
-    """Counts the rows that pass through ``rows`` during its first action, without a second scan."""
+    """Counts the rows that pass through ``rows`` during its first action, without a second scan.
+
+    A stage that is run again after an executor was lost counts again, so tallies go into reports
+    and never into decisions.
+    """
 
     def __init__(self, rows: DataFrame, conditions: Mapping[str, Column] | None = None) -> None:
-        tests = {"rows": F.lit(True), **(conditions or {})}
-        counts = [F.count_if(test).alias(name) for name, test in tests.items()]
-        self._recount = rows.agg(*counts)
+        self._tests = {"rows": F.lit(True), **(conditions or {})}
+        self._counts = F.array(*map(F.count_if, self._tests.values())).alias("counts")
+        self._unobserved = rows
         self._observation = Observation()
-        self.rows = rows.observe(self._observation, *counts)
+        self.rows = rows.observe(self._observation, self._counts)
 
     def counts(self) -> dict[str, int]:
-        """All ``rows``, and those that met each condition. Call it after the action.
-
-        Spark discards a part of a plan that produced nothing, together with its counters, and
-        only then are the rows counted again.
-        """
-        with suppress(Py4JJavaError):
-            if observed := self._observation.get:
-                return observed
-        return self._recount.first().asDict()
+        """All ``rows``, and those that met each condition. Call it after the action."""
+        try:
+            counts = self._observation.get["counts"]
+        except (KeyError, Py4JJavaError):
+            # Spark discards a part of a plan that produced nothing, together with its counters.
+            counts = self._unobserved.agg(self._counts).first()[0]
+        return dict(zip(self._tests, counts))
 
     def total(self) -> int:
         return self.counts()["rows"]

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators.silver import recent
+from airshed.plans.ingest import read_catalogs
 from airshed.queries.inputs import AS_OF, scratch_warehouse
 from airshed.schemas import RECORD
 from airshed.sources.landing import DEVICES, LATEST, LOCATIONS, MEASUREMENTS, STATIONS, Landing
@@ -23,9 +24,10 @@ from airshed.streaming.runs import finish
 
 def stream_ingest_to_bronze(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
     """Bronze, appended to as latest-value and history responses land."""
-    warehouse = scratch_warehouse(spark)
-    for landed in replay(Landing(spark, data_dir), [LATEST, MEASUREMENTS], slices):
-        finish(ingest.start_bronze(landed, warehouse))
+    landing, warehouse = Landing(spark, data_dir), scratch_warehouse(spark)
+    known = read_catalogs(landing).frozen()
+    for landed in replay(landing, [LATEST, MEASUREMENTS], slices):
+        finish(ingest.start_bronze(landed, warehouse, known=known))
     return warehouse.bronze.read_or_empty().select(RECORD.names)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airshed.operators import catalogs, records, responses, silver
 from airshed.operators.records import CrawlRules
-from airshed.plans.ingest import read_catalogs
+from airshed.plans.ingest import Catalogs, read_catalogs
 from airshed.schemas import BIGINT, DEVICE_READING, DOUBLE, INT, SILVER, STRING, TIMESTAMP, declare
 from airshed.sources.landing import DEVICES, LATEST, LOCATIONS, MEASUREMENTS, Landing
 from airshed.sources.scratch import materialize
@@ -37,13 +37,14 @@ def start_bronze(
     warehouse: Warehouse,
     rules: CrawlRules = CrawlRules(),
     interval: timedelta | None = None,
+    known: Catalogs | None = None,
 ) -> StreamingQuery:
     """Append the records of latest-value and history responses to bronze as they land.
 
-    Stations and sensors are those known when the job starts, so restart it after each crawl of
-    the lists. It keeps no state, and no response is too old.
+    Stations and sensors are the ``known`` ones, by default those listed when the job starts, so
+    restart it after each crawl of the lists. It keeps no state, and no response is too old.
     """
-    stations, sensors = map(materialize, read_catalogs(landing, rules))
+    stations, sensors = known or read_catalogs(landing, rules).frozen()
     latest, measurements = landing.stream(LATEST), landing.stream(MEASUREMENTS)
     rows = records.accepted(records.judge(latest, measurements, stations, sensors, rules))
     progress = warehouse.progress("bronze")

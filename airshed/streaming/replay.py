@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.times import MINUTE, slot
+from airshed.session import side_by_side
 from airshed.sources.files import Location
 from airshed.sources.landing import Feed, Landing
 from airshed.sources.scratch import scratch_folder
@@ -32,11 +33,13 @@ def replay(landing: Landing, feeds: Sequence[Feed], slices: int = SLICES) -> Ite
     waiting, landed = folder / "waiting", folder / "landed"
     tables = {feed: landing.read(feed) for feed in feeds}
     cuts = _cuts(tables, slices)
-    for feed, rows in tables.items():
-        sliced = rows.withColumn("slice", _slice_number(feed, cuts))
+
+    def prepare(feed: Feed) -> None:
+        sliced = tables[feed].withColumn("slice", _slice_number(feed, cuts))
         sliced.write.partitionBy("slice").parquet((waiting / feed.table).path)
         (landed / feed.table).make_folder()
 
+    side_by_side(landing.spark, prepare, feeds)
     paths = {feed.table: (landed / feed.table).path for feed in feeds}
     for number in range(len(cuts) + 1):
         for feed in feeds:
