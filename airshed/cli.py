@@ -72,6 +72,15 @@ LANDING: Options = {
 WAREHOUSE: Options = {"--warehouse": {"required": True, "help": "folder of the stored tables"}}
 AS_OF: Options = {"--as-of": {**_AS_OF, "required": True}}
 OUTPUT: Options = {"--output": {"required": True, "help": "folder for the views"}}
+TABLE: Options = {"--table": {"required": True, "help": "bronze table in the database"}}
+SOURCE_TABLES: Options = {
+    "--silver-table": {"required": True, "help": "silver table in the database"},
+    "--gold-table": {"required": True, "help": "gold table in the database"},
+}
+DATES: Options = {
+    "--first": {"type": date.fromisoformat, "required": True, "help": "first date to rebuild"},
+    "--last": {"type": date.fromisoformat, "required": True, "help": "last date to rebuild"},
+}
 CRAWL: Options = {
     "--country": {"default": CrawlRules.country_code, "help": "country code of the records"},
     "--pollutants": {"nargs": "+", "default": CrawlRules.pollutants, "help": "parameters to keep"},
@@ -131,7 +140,14 @@ def _import_bronze(spark: SparkSession, args: Namespace) -> None:
     ingest.append_bronze(_landing(spark, args).read(STATIONS), Warehouse(spark, args.warehouse))
 
 
-@command("ingest-database", LANDING | CRAWL | {"--table": {"required": True}})
+@command("import-database", TABLE | WAREHOUSE | AS_OF)
+def _import_database(spark: SparkSession, args: Namespace) -> None:
+    """Append the records of a database table to bronze."""
+    database, warehouse = Database.from_settings(spark), Warehouse(spark, args.warehouse)
+    ingest.import_from_database(database, args.table, warehouse, args.as_of)
+
+
+@command("ingest-database", LANDING | CRAWL | TABLE)
 def _ingest_database(spark: SparkSession, args: Namespace) -> None:
     """Append the records of all landed responses to a database table."""
     database = Database.from_settings(spark)
@@ -159,14 +175,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     refresh.refresh(*_folders(spark, args), args.as_of, GoldRules(args.time_zone))
 
 
-@command(
-    "backfill",
-    LANDING
-    | WAREHOUSE
-    | AS_OF
-    | GOLD
-    | dict.fromkeys(("--first", "--last"), {"type": date.fromisoformat, "required": True}),
-)
+@command("backfill", LANDING | WAREHOUSE | AS_OF | GOLD | DATES)
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild a range of dates in gold, both ends included."""
     landing, warehouse = _folders(spark, args)
@@ -189,10 +198,7 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
     publish.publish_forecast(source, output, args.as_of)
 
 
-@command(
-    "publish-database",
-    OUTPUT | AS_OF | dict.fromkeys(("--silver-table", "--gold-table"), {"required": True}),
-)
+@command("publish-database", SOURCE_TABLES | OUTPUT | AS_OF)
 def _publish_database(spark: SparkSession, args: Namespace) -> None:
     """Store the dashboard's views from silver and gold tables in a database."""
     database, output = Database.from_settings(spark), Warehouse(spark, args.output)

@@ -30,8 +30,8 @@ _ANY_ISO = (
 
 
 def as_utc(moment: datetime) -> datetime:
-    """A datetime with its zone; one without is taken as UTC."""
-    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    """The same instant in UTC. A datetime without a zone is taken to be UTC already."""
+    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
 def instant(moment: datetime) -> Column:

@@ -92,9 +92,13 @@ def _with_image(observations: DataFrame, state: DataFrame) -> DataFrame:
         .groupBy(_CITY_HOUR)
         .agg(F.avg("direction").alias("level"))
     )
-    pulls = lookup(observations, levels, _CITY_HOUR).groupBy("device_id")
+    pulls = (
+        lookup(observations, levels, _CITY_HOUR)
+        .groupBy("device_id")
+        .agg(F.sum("level").alias("pull"))
+    )
     image = (F.col("hours") + 1) * F.col("direction") - F.col("pull")
-    return state.join(pulls.agg(F.sum("level").alias("pull")), "device_id").withColumn("image", image)
+    return state.join(pulls, "device_id").withColumn("image", image)
 
 
 def _block_solutions(observations: DataFrame, state: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.aqi import mean_aqi
@@ -85,7 +85,7 @@ def forecast(
 
     trends, trend = history.fittable(cities), F.expr(_TREND)
     noise = (
-        _with_progress(fitted.join(trends, "city"))
+        _with_progress(lookup(fitted, trends, "city"))
         .withColumn("residual", F.abs(F.col("y") - trend))
         .groupBy("city")
         .agg(ratio_quantile(F.col("residual"), 0.8).alias("noise"))
@@ -95,7 +95,8 @@ def forecast(
     models = trends.withColumn("wander", wander).join(noise, "city")
     variance = F.col("wander") * F.pow(F.greatest(F.col("t") - 1, F.lit(0.0)), 3) / 3
     times = _with_progress(history.frame(points, models, horizon))
-    return Forecast(history.banded(times, trend, F.hypot("noise", Z_80 * F.sqrt(variance))), skipped)
+    margin = F.hypot("noise", Z_80 * F.sqrt(variance))
+    return Forecast(history.banded(times, trend, margin), skipped)
 
 
 def _with_progress(rows: DataFrame) -> DataFrame:

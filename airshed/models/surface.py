@@ -11,7 +11,6 @@ the nearest neighbour, set the width of the intervals, so no noise model has to
 from __future__ import annotations
 
 import math
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,13 +73,13 @@ def _monitored(silver: DataFrame, cells_per_degree: int) -> DataFrame:
 
 
 def _interpolated(monitored: DataFrame, cells_per_degree: int, reach: int) -> DataFrame:
-    steps = range(-reach, reach + 1)
-    offsets = [F.struct(F.lit(y).alias("dy"), F.lit(x).alias("dx")) for y, x in product(steps, steps)]
+    steps = F.lit(list(range(-reach, reach + 1)))
     dy, dx, measured, readings = map(F.col, ("dy", "dx", "measured", "readings"))
     narrowing = F.cos(F.radians((F.col("y") + 0.5) / cells_per_degree))
     lent = (
         monitored.withColumn("narrowing", narrowing)
-        .select("*", F.inline(F.array(*offsets)))
+        .withColumn("dy", F.explode(steps))
+        .withColumn("dx", F.explode(steps))
         .withColumns(
             {
                 "cell_y": F.col("y") + dy,

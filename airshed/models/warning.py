@@ -71,8 +71,8 @@ class WarningModel:
         if critical in (0, total):
             odds = (critical + 1) / (total - critical + 1)
             return cls(math.log(odds), dict.fromkeys(FEATURES, 0.0))
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
-        labelled = vectors.select("features", F.col("critical").cast("double").alias("label"))
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        labelled = assembler.transform(training).withColumn("label", F.col("critical").cast("int"))
         fitted = LogisticRegression(regParam=_REGULARISATION).fit(labelled)
         # Rounding removes the last bits, which vary with the order in which tasks finish.
         weights = [round(float(weight), 8) for weight in fitted.coefficients]

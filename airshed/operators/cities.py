@@ -6,6 +6,7 @@ or ten minutes of a city, however many monitors the city has.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 from functools import reduce
 
@@ -23,6 +24,16 @@ from airshed.operators.silver import classify, in_cities, with_index
 # Pakistan Standard Time.
 LOCAL_ZONE = "+05:00"
 
+# The WHO's 2021 levels for the 24-hour mean of PM2.5, in micrograms per cubic metre.
+DAILY_LIMITS = {
+    "who_guideline": 15.0,
+    "who_interim_4": 25.0,
+    "who_interim_3": 37.5,
+    "who_interim_2": 50.0,
+    "who_interim_1": 75.0,
+}
+MIN_HOURS_PER_DAY = 18
+
 
 def spelling_variants(*tables: DataFrame) -> DataFrame:
     """Map each ``city`` text to the commonest one that differs only in case or outer spaces."""
@@ -210,6 +221,35 @@ def gap_filled_trend(
     )
 
 
+def limit_exceedances(
+    silver: DataFrame, limits: Mapping[str, float] = DAILY_LIMITS, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """On how many local days each city's mean PM2.5 was above each limit.
+
+    A day's mean is that of its hourly means, and a day counts only if enough hours have one.
+    """
+    days = (
+        in_cities(silver)
+        .where(F.col("pm25") >= 0)
+        .groupBy("city", date_of("recorded_at", zone).alias("day"), hour_of("recorded_at", zone))
+        .agg(F.avg("pm25").alias("pm25"))
+        .groupBy("city", "day")
+        .agg(F.round(F.avg("pm25"), 6).alias("pm25"), F.count("*").alias("hours"))
+        .where(F.col("hours") >= MIN_HOURS_PER_DAY)
+    )
+    by_name = F.create_map(*[F.lit(part) for item in limits.items() for part in item])
+    over = F.col("pm25") > F.col("daily_limit")
+    return (
+        days.select("*", F.explode(by_name).alias("standard", "daily_limit"))
+        .groupBy("city", "standard", "daily_limit")
+        .agg(
+            F.count("*").alias("days_measured"),
+            F.count_if(over).alias("days_over"),
+            F.max(F.when(over, F.col("day"))).alias("last_day_over"),
+        )
+    )
+
+
 def co2_correlation(silver: DataFrame) -> DataFrame:
     """Per city, the correlation of CO2 with PM2.5 and the slope of CO2 on PM2.5."""
     pairs = in_cities(silver).where(F.col("co2_ppm").isNotNull() & (F.col("pm25") >= 0))

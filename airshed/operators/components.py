@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
         label = F.coalesce("component", "leader").alias("component")
         labels = materialize(followed.select("node", label))
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-    return lookup(labels, smallest, "component").select("node", F.col("smallest").alias("component"))
+    return lookup(labels, smallest, "component").select("node", "smallest").toDF(*labels.columns)
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -12,7 +12,7 @@ from airshed.functions.geo import has_valid_position
 from airshed.functions.numbers import is_concentration
 from airshed.functions.times import HOUR, shifted
 from airshed.operators import stations
-from airshed.operators.joins import asof_join
+from airshed.operators.joins import asof_join, lookup
 from airshed.operators.proximity import nearest_within
 from airshed.operators.sequences import equal_runs, newest
 from airshed.sources.scratch import materialize
@@ -20,6 +20,9 @@ from airshed.sources.scratch import materialize
 # A crawl reaches back one day, so a reading is on time if it arrives within a day and an hour.
 MAX_DELAY = timedelta(hours=25)
 
+DEVICES_PER_LANE = 2000
+MAX_LANES = 64
+
 
 def classified(devices: DataFrame) -> DataFrame:
     """Every device row with its index, category and health risk."""
@@ -81,20 +84,33 @@ def nearest_station(devices: DataFrame, bronze: DataFrame, radius_km: float = 5.
 
 
 def station_pairs(
-    devices: DataFrame, bronze: DataFrame, radius_km: float = 1.0, max_age: timedelta = HOUR
+    devices: DataFrame,
+    bronze: DataFrame,
+    radius_km: float = 1.0,
+    max_age: timedelta = HOUR,
+    lane_size: int = DEVICES_PER_LANE,
 ) -> DataFrame:
-    """Each device reading beside the latest value of the device's nearest station."""
+    """Each device reading beside the latest value of the device's nearest station.
+
+    The devices of a crowded station are dealt into lanes, and each lane gets its own copy of the
+    station's values.
+    """
     neighbours = materialize(_stations_in_reach(positions(devices), bronze, radius_km))
-    readings = (
-        settled_readings(devices)
-        .join(neighbours, "device_id")
-        .select("device_id", "recorded_at", F.col("pm25").alias("device_pm25"), "location_id")
+    lane_count = F.least(F.ceil(F.count("*") / lane_size), F.lit(MAX_LANES))
+    watched = neighbours.groupBy("location_id").agg(lane_count.alias("lanes"))
+    seats = lookup(neighbours, watched, "location_id").select(
+        "device_id", "location_id", F.pmod(F.xxhash64("device_id"), "lanes").alias("lane")
     )
-    watched = bronze.join(neighbours, "location_id", "left_semi")
-    values = stations.settled_pm25(watched).withColumnsRenamed(
-        {"recorded_at": "station_recorded_at", "pm25": "station_pm25"}
+    readings = lookup(settled_readings(devices), seats, "device_id")
+    values = lookup(stations.settled_pm25(bronze), watched, "location_id").select(
+        "location_id",
+        F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"),
+        F.col("recorded_at").alias("station_recorded_at"),
+        F.col("pm25").alias("station_pm25"),
     )
-    return asof_join(readings, values, "location_id", "recorded_at", "station_recorded_at", max_age)
+    keys, times = ["location_id", "lane"], ("recorded_at", "station_recorded_at")
+    pairs = asof_join(readings, values, keys, *times, max_age)
+    return pairs.withColumnRenamed("pm25", "device_pm25").drop("lane")
 
 
 def _stations_in_reach(placed: DataFrame, bronze: DataFrame, radius_km: float) -> DataFrame:

@@ -16,12 +16,31 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a table with one or a few rows per key.
 
-    Nothing is broadcast by hint: Spark does so when it measures ``details`` as small, and
-    otherwise splits the partition of a hot key over many tasks. It can split only when both sides
-    come straight from a shuffle, which a side that was just grouped by the key would not. So
-    ``details`` is rebalanced first.
+    Nothing is broadcast by hint: Spark does so when it finds ``details`` small, and otherwise
+    splits the partition of a hot key over many tasks. It gives up that split whenever the join
+    shares its shuffle with a grouping by the same key, before or after it. Joining on the key's
+    hash as well gives the join a shuffle of its own.
     """
-    return rows.join(details.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, details))
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
+
+
+def new_rows(rows: DataFrame, held: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each combination of ``on`` that ``rows`` has and ``held`` lacks, once, nulls being equal.
+
+    Any other column of ``rows`` keeps its smallest value. One aggregation does the work of a
+    distinct and an anti join, and reduces the copies on both sides before its shuffle.
+    """
+    rest = [F.min(name).alias(name) for name in rows.columns if name not in on]
+    known = held.select(*on, F.lit(True).alias("_held"))
+    return (
+        rows.unionByName(known, allowMissingColumns=True)
+        .groupBy(*on)
+        .agg(F.max("_held").alias("_held"), *rest)
+        .where(F.isnull("_held"))
+        .select(rows.columns)
+    )
 
 
 def without_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -37,7 +56,7 @@ def without_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> Da
 def asof_join(
     rows: DataFrame,
     values: DataFrame,
-    key: str,
+    keys: Sequence[str],
     row_time: str,
     value_time: str,
     tolerance: timedelta,
@@ -48,10 +67,10 @@ def asof_join(
     sides are merged into one timeline per key and block of time, where each row picks up the last
     value before it. No pairs are formed, and a hot key is spread over its blocks.
     """
-    carried = [name for name in values.columns if name != key]
+    carried = [name for name in values.columns if name not in keys]
     block = slot(value_time, tolerance)
     offers = values.select(
-        key,
+        *keys,
         F.col(value_time).alias(row_time),
         F.struct(*carried).alias("_value"),
         F.explode(F.array(block, block + 1)).alias("_block"),
@@ -60,7 +79,7 @@ def asof_join(
         offers, allowMissingColumns=True
     )
     so_far = (
-        Window.partitionBy(key, "_block")
+        Window.partitionBy(*keys, "_block")
         .orderBy(row_time, "_is_row")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -56,7 +56,7 @@ def linked_groups(
     edge = (chord - SLACK_KM) / math.sqrt(3)
     placed = _in_space(points).withColumn("home", _cube(edge))
     nodes = placed.groupBy("home").agg(F.min("id").alias("node"))
-    members = materialize(lookup(placed, nodes, "home").select("id", "node", "latitude", "longitude"))
+    members = materialize(lookup(placed, nodes, "home").drop("home", *AXES))
 
     places = _distinct_places(members.select(F.col("node").alias("id"), "latitude", "longitude"))
     searches = (

@@ -64,9 +64,11 @@ def history_items(measurements: DataFrame, rules: CrawlRules = CrawlRules()) ->
 
     ``over_limit`` marks the items that come after the last one which the request asked for.
     """
-    in_period = F.transform(
-        "results", lambda item, n: F.when(is_requested(json.timestamp(item, "$.datetime"), rules), n)
-    )
+
+    def position_if_requested(item: Column, position: Column) -> Column:
+        return F.when(is_requested(json.timestamp(item, "$.datetime"), rules), position)
+
+    in_period = F.transform("results", position_if_requested)
     last_requested = F.when(
         F.size("results") > rules.history_items,
         F.get(F.array_compact(in_period), rules.history_items - 1),

@@ -60,29 +60,54 @@ def usable(judged: DataFrame) -> DataFrame:
 
 def audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Responses, surplus copies and items per named feed, UTC day and outcome."""
+    return (
+        _attempts(feeds)
+        .groupBy("feed", date_of("fetched_at").alias("fetch_date"), "outcome")
+        .agg(
+            F.count("*").alias("responses"),
+            F.sum(F.col("copies") - 1).alias("extra_copies"),
+            F.sum("items").alias("item_count"),
+        )
+    )
+
+
+def failed_requests(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The pages, stations and sensors whose last request failed: what a crawl should ask again.
+
+    An empty list is an answer. ``last_answered_at`` is null if there has never been one.
+    """
+    answered = F.col("outcome").isin(GOOD, "empty")
+    last_failure = F.max(F.when(~answered, F.struct("fetched_at", "response_id", "outcome")))
+    return (
+        _attempts(feeds)
+        .groupBy("feed", "subject")
+        .agg(
+            last_failure["outcome"].alias("outcome"),
+            last_failure["fetched_at"].alias("failed_at"),
+            F.max(F.when(answered, F.col("fetched_at"))).alias("last_answered_at"),
+            F.count_if(~answered).alias("failures"),
+        )
+        .where(F.isnull("last_answered_at") | (F.col("failed_at") > F.col("last_answered_at")))
+    )
+
+
+def _attempts(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Each response once, without its body. A feed's second column says what was asked for."""
     deliveries = reduce(
-        DataFrame.unionByName,
+        DataFrame.union,
         (
             parsed(responses).select(
                 F.lit(name).alias("feed"),
+                F.col(responses.columns[1]).cast("long").alias("subject"),
                 "response_id",
-                date_of("fetched_at").alias("fetch_date"),
+                "fetched_at",
                 "outcome",
                 F.coalesce(F.array_size("results"), F.lit(0)).alias("items"),
             )
             for name, responses in feeds.items()
         ),
     )
-    return (
-        deliveries.groupBy(deliveries.columns)
-        .agg(F.count("*").alias("copies"))
-        .groupBy("feed", "fetch_date", "outcome")
-        .agg(
-            F.count("*").alias("responses"),
-            F.sum(F.col("copies") - 1).alias("extra_copies"),
-            F.sum("items").alias("item_count"),
-        )
-    )
+    return deliveries.groupBy(deliveries.columns).agg(F.count("*").alias("copies"))
 
 
 @reusable

@@ -42,7 +42,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_daily_cycle(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Forecasts with a daily cycle, issued every six hours of the last two days, and the outcome."""
+    """Forecasts with a daily cycle, issued every six hours of the last two days, with outcomes."""
     origins = [as_of - HOUR * hours for hours in range(48, 0, -HORIZON_HOURS)]
     return daily_cycle.forecast(inputs.silver(spark, data_dir), origins)
 

@@ -53,6 +53,11 @@ def trend_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.gap_filled_trend(inputs.silver(spark, data_dir))
 
 
+def limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how many days each city was above the WHO's levels for daily PM2.5."""
+    return cities.limit_exceedances(inputs.silver(spark, data_dir))
+
+
 def co2_pm25_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely CO2 follows PM2.5 in each city."""
     return cities.co2_correlation(inputs.silver(spark, data_dir))

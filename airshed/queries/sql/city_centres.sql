@@ -1,5 +1,6 @@
 -- uses: recent_silver
-SELECT DISTINCT city, coalesce(north, 30)::DOUBLE AS latitude, coalesce(east, 70)::DOUBLE AS longitude
+SELECT DISTINCT city,
+       coalesce(north, 30)::DOUBLE AS latitude, coalesce(east, 70)::DOUBLE AS longitude
 FROM recent_silver
 -- The latitude and longitude of the five cities that have their own spot on the map.
 LEFT JOIN (VALUES

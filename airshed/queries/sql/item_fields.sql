@@ -1,7 +1,8 @@
 -- uses: response_items
 -- The fields that latest values, sensors and past values have in common.
 WITH readings AS (
-    SELECT *, CASE WHEN feed = 'latest' THEN json_extract(item, '$.latest') ELSE item END AS reading,
+    SELECT *,
+           CASE WHEN feed = 'latest' THEN json_extract(item, '$.latest') ELSE item END AS reading,
            json_extract_string(reading, '$.datetime') AS time_text
     FROM response_items
 )

@@ -9,4 +9,5 @@ SELECT city, frame_at, recorded_at, aqi_value, health_risk,
             WHEN aqi_value < 200 THEN 'orange' ELSE 'red' END AS color
 FROM frames
 WHERE recorded_at BETWEEN frame_at - INTERVAL 6 HOUR AND frame_at
-QUALIFY row_number() OVER (PARTITION BY city, frame_at ORDER BY recorded_at DESC, aqi_value DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY city, frame_at ORDER BY recorded_at DESC, aqi_value DESC) = 1

@@ -10,6 +10,7 @@ WITH hourly AS (
     FROM hourly
     WINDOW past_day AS (PARTITION BY city ORDER BY hour RANGE 23 PRECEDING)
 )
-SELECT rolled.*, printf('%.2f', slope * (round(pm25_24h, 6) - low) + index_low)::DOUBLE AS aqi_value,
+SELECT rolled.*,
+       printf('%.2f', slope * (round(pm25_24h, 6) - low) + index_low)::DOUBLE AS aqi_value,
        coalesce(risk, 'UNKNOWN') AS health_risk
 FROM rolled LEFT JOIN aqi_bands ON round(pm25_24h, 6) BETWEEN low AND high

@@ -1,8 +1,8 @@
 -- uses: usable_station_readings
 WITH series_days AS (
     SELECT location_id, pollutant_type,
-           unnest((SELECT list(DISTINCT (loaded_at AT TIME ZONE 'UTC')::DATE) FROM station_readings))
-               AS report_date
+           unnest((SELECT list(DISTINCT (loaded_at AT TIME ZONE 'UTC')::DATE)
+                   FROM station_readings)) AS report_date
     FROM (SELECT DISTINCT location_id, pollutant_type FROM station_readings)
 ), covered AS (
     SELECT DISTINCT location_id, pollutant_type,

@@ -8,7 +8,9 @@ WITH buckets AS (
     FROM buckets
     WINDOW in_time AS (PARTITION BY city ORDER BY bucket)
 ), gaps AS (
-    SELECT *, unnest(range(bucket + 1, next_bucket)) AS gap FROM spans WHERE next_bucket - bucket <= 6
+    SELECT *, unnest(range(bucket + 1, next_bucket)) AS gap
+    FROM spans
+    WHERE next_bucket - bucket <= 6
 )
 SELECT city, to_timestamp(bucket * 600) AS time_bucket, mean AS aqi_value, false AS filled
 FROM buckets

@@ -62,7 +62,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run a few independent jobs at once, so that one's last tasks do not leave the cluster idle."""
+    """Run a few independent jobs at once, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor() as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [run.result() for run in runs]

@@ -65,7 +65,7 @@ class Database:
                 f"an embedded database needs a local session and folder; set {URL_SETTING}"
             )
         spark._jvm.System.setProperty("derby.stream.error.file", f"{place.path}/derby.log")
-        return cls(spark, f"jdbc:derby:{place.path}/derby;create=true", connections=1)
+        return cls(spark, f"jdbc:derby:{place.path}/derby;create=true", connections=4)
 
     def append(self, rows: DataFrame, table: str) -> int:
         """Add all rows to a table, creating it if need be, or add none and raise.
@@ -81,7 +81,7 @@ class Database:
             return 0
         for _ in range(STAGING_ATTEMPTS):
             with self._staging_table(table, rows.schema) as staging:
-                self._write(rows, staging)
+                self._write(rows.repartition(self.connections), staging)
                 # A task whose executor is lost just after its commit runs again, and stages its
                 # batch twice. The table has no key to catch that, but the count does.
                 if self._count(staging) == expected:

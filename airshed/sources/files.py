@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,16 @@ class Location:
         """Whether the folder has subfolders named ``column=value``."""
         return len(self._fs.globStatus((self / "*=*")._path) or ()) > 0
 
+    def first_data_file(self) -> str | None:
+        """Some file at or below this path that Spark would read, found without listing them all."""
+        root = self._fs.makeQualified(self._path).toString()
+        files = self._fs.listFiles(self._path, True)
+        while files.hasNext():
+            path = files.next().getPath().toString()
+            if not re.search(r"/[._]", path.removeprefix(root)):
+                return path
+        return None
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -55,7 +55,8 @@ class Landing:
         return self.paths.get(feed.table, f"{self.root}/{feed.table}.parquet")
 
     def has(self, feed: Feed) -> bool:
-        return Location(self.spark, self.path(feed)).exists()
+        """Whether the network has a feed. One that was given its own path is always expected."""
+        return feed.table in self.paths or Location(self.spark, self.path(feed)).exists()
 
     def read(self, feed: Feed) -> DataFrame:
         """All rows that have landed. A missing table or column is an error.

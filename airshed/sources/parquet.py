@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -12,6 +11,9 @@ from pyspark.sql.types import StructField, StructType
 from airshed.schemas import require_columns
 from airshed.sources.files import Location
 
+# The folder in which a streaming sink lists the files that it has committed.
+STREAM_LOG = "_spark_metadata"
+
 
 def lowercase_columns(frame: DataFrame) -> DataFrame:
     """The same rows under lower-case column names."""
@@ -25,16 +27,20 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_declared(
-    spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    optional: Collection[str] = (),
+    partitions: Sequence[str] = (),
 ) -> DataFrame:
     """Read the declared columns, whatever the letter case of their stored names.
 
     Spark would fill a missing column with nulls. Here that is an error, unless the column is
     ``optional``, in which case it is left out. A folder without data files is an empty table.
+    ``partitions`` restricts the read to some subfolders of the table.
     """
-    options = _layout_options(spark, path)
-    stored = _as_stored(spark, path, schema, optional, options)
-    rows = spark.read.schema(stored).options(**options).parquet(path)
+    stored, options = _inspect(Location(spark, path), schema, optional)
+    rows = spark.read.schema(stored).options(**options).parquet(*partitions or [path])
     return lowercase_columns(rows.select(stored.names))
 
 
@@ -42,34 +48,29 @@ def stream_declared(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Like :func:`read_declared`, as a stream of the files that appear in a folder."""
-    options = _layout_options(spark, path)
-    stored = _as_stored(spark, path, schema, (), options)
+    stored, options = _inspect(Location(spark, path), schema, optional=())
     reader = spark.readStream.schema(stored).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return lowercase_columns(reader.parquet(path).select(stored.names))
 
 
-def _layout_options(spark: SparkSession, path: str) -> dict[str, bool]:
-    """Spark skips subfolders that are not partitions unless it is told to look into them."""
-    return {"recursiveFileLookup": not Location(spark, path).has_partitions()}
-
-
-def _as_stored(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    optional: Collection[str],
-    options: dict[str, bool],
-) -> StructType:
-    """The declared types under the names that the files use."""
-    try:
-        stored = spark.read.options(**options).parquet(path).columns
-    except AnalysisException as error:
-        if "Unable to infer schema" not in str(error):
-            raise
-        return schema
-    require_columns(stored, [name for name in schema.names if name not in optional], path)
+def _inspect(
+    table: Location, schema: StructType, optional: Collection[str]
+) -> tuple[StructType, dict[str, str]]:
+    """The declared types under the names that the files use, and the options to read them with."""
+    # Spark skips subfolders that are not partitions unless it is told to look into them.
+    partitioned = table.has_partitions()
+    options = {"basePath": table.path} if partitioned else {"recursiveFileLookup": "true"}
+    # For a path that does not exist, it is left to Spark to expand a pattern or to complain.
+    sample = table.first_data_file() if table.exists() else table.path
+    if sample is None:
+        return schema, options
+    if (table / STREAM_LOG).exists():
+        # Only the stream's log knows which of its files are complete.
+        sample = table.path
+    stored = table.spark.read.options(**options).parquet(sample).columns
+    require_columns(stored, [name for name in schema.names if name not in optional], table.path)
     spelling = {name.lower(): name for name in stored}
-    present = [field for field in schema if field.name in spelling]
-    return StructType([StructField(spelling[field.name], field.dataType) for field in present])
+    fields = [StructField(spelling[f.name], f.dataType) for f in schema if f.name in spelling]
+    return StructType(fields), options

@@ -47,7 +47,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def briefly_materialized(frame: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize` for the length of a block, so that a stream leaves nothing behind."""
+    """Like :func:`materialize` for the length of a block, so that streams leave nothing behind."""
     folder = _new_folder(frame.sparkSession, "batch")
     try:
         yield _stored(frame, folder.path)

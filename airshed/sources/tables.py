@@ -8,16 +8,16 @@ from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airshed.operators.joins import without_matches
 from airshed.sources.files import Location, OwnFolder
-from airshed.sources.parquet import empty_frame, read_declared
+from airshed.sources.parquet import STREAM_LOG, empty_frame, read_declared
 from airshed.sources.scratch import briefly_materialized
 
-# The names that Spark gives to the partition of null dates and to a streaming sink's file log.
+# The name that Spark gives to the partition of null dates.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-STREAM_LOG = "_spark_metadata"
 
 Revision = Callable[[DataFrame], DataFrame]
 
@@ -48,6 +48,13 @@ class Table:
         """The stored rows. A missing table or required column is an error."""
         return read_declared(self.spark, self.path, self.schema, optional)
 
+    def read_since(self, first: date, optional: Collection[str] = ()) -> DataFrame:
+        """Like :meth:`read`, without listing the partitions before a date, if it has partitions."""
+        dates = self.dates()
+        paths = [self._partition_path(day) for day in dates if day is not None and day >= first]
+        rows = read_declared(self.spark, self.path, self.schema, optional, paths)
+        return rows if paths or not dates else rows.where(F.lit(False))
+
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none before the table's first write."""
         return self.read() if self.exists() else empty_frame(self.spark, self.schema)

@@ -6,15 +6,15 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airshed.functions.times import date_of, instant
+from airshed.functions.times import as_utc, date_of
 from airshed.operators.silver import RECENT, recent
 from airshed.schemas import BRONZE, DATE, GOLD, ORIGIN, SILVER, declare
 from airshed.sources.tables import Table
 
 READING_DATE = "reading_date"
+OPTIONAL_SILVER_COLUMNS = (*ORIGIN.names, READING_DATE)
 OPTIONAL_GOLD_COLUMNS = ("livability_score", "health_advisory")
 
 
@@ -61,15 +61,13 @@ class Warehouse:
 
     def read_silver(self) -> DataFrame:
         """Stored silver, with its origin columns if it has them."""
-        return self.silver.read(optional=[*ORIGIN.names, READING_DATE])
+        return self.silver.read(OPTIONAL_SILVER_COLUMNS)
 
     def read_recent_silver(self, as_of: datetime, window: timedelta = RECENT) -> DataFrame:
-        """Silver from ``window`` before ``as_of`` on. Earlier partitions are not scanned."""
-        silver = self.read_silver()
-        if READING_DATE in silver.columns:
-            silver = silver.where(F.col(READING_DATE) >= date_of(instant(as_of - window)))
+        """Silver from ``window`` before ``as_of`` on. Earlier partitions are not even listed."""
+        silver = self.silver.read_since((as_utc(as_of) - window).date(), OPTIONAL_SILVER_COLUMNS)
         return recent(silver, as_of, window).select(SILVER.names)
 
     def read_gold(self) -> DataFrame:
         """Stored gold, with its score and advisory if it has them."""
-        return self.gold.read(optional=OPTIONAL_GOLD_COLUMNS)
+        return self.gold.read(OPTIONAL_GOLD_COLUMNS)

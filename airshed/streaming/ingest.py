@@ -13,10 +13,9 @@ from airshed.operators.records import CrawlRules
 from airshed.plans.ingest import Catalogs, read_catalogs
 from airshed.schemas import BIGINT, DEVICE_READING, DOUBLE, INT, SILVER, STRING, TIMESTAMP, declare
 from airshed.sources.landing import DEVICES, LATEST, LOCATIONS, MEASUREMENTS, Landing
-from airshed.sources.scratch import materialize
 from airshed.sources.tables import Table
 from airshed.sources.warehouse import Warehouse, with_reading_date
-from airshed.streaming.lateness import timely_stream, untimely_reason
+from airshed.streaming.lateness import each_once, timely_stream, untimely_reason
 from airshed.streaming.runs import start_appending, start_updating
 
 CLEAN_DEVICE_READING = declare(declare(device_id=BIGINT), SILVER)
@@ -74,7 +73,7 @@ def start_station_list(
 def distinct_device_readings(landing: Landing) -> DataFrame:
     """The stream of timely device readings, each once, classified."""
     readings = silver.from_devices(timely_stream(landing, DEVICES)).drop("arrived_at")
-    return silver.classify(readings.dropDuplicates()).withColumnRenamed("monitor_id", "device_id")
+    return silver.classify(each_once(readings)).withColumnRenamed("monitor_id", "device_id")
 
 
 def clean_devices(warehouse: Warehouse) -> Table:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,15 +36,37 @@ def untimely_reason(arrival: str) -> Column:
 
 
 def timely_stream(landing: Landing, feed: Feed) -> DataFrame:
-    """A feed's timely rows as a watermarked stream. The others are counted in its progress.
+    """A feed's timely rows as a stream. The others are counted in its progress.
 
-    Timeliness is a property of the row, not of the watermark, so results do not depend on how the
+    Timeliness is a property of the row, not of a watermark, so results do not depend on how the
     stream is cut into batches.
     """
     reason = untimely_reason(feed.arrival)
-    return (
-        landing.stream(feed)
-        .observe(feed.table, *[F.count_if(reason == name).alias(name) for name in UNTIMELY])
-        .where(reason.isNull())
-        .withWatermark("recorded_at", interval_text(STATE_HORIZON))
+    counts = [F.count_if(reason == name).alias(name) for name in UNTIMELY]
+    return landing.stream(feed).observe(feed.table, *counts).where(reason.isNull())
+
+
+def each_once(*streams: DataFrame) -> DataFrame:
+    """The distinct rows of some timely streams, also across batches, watermarked on their time.
+
+    Each stream has its own watermark, so a feed that lags behind the others loses nothing.
+    """
+    horizon = interval_text(STATE_HORIZON)
+    marked = (
+        rows.mapInArrow(_thin_out, rows.schema).withWatermark("recorded_at", horizon)
+        for rows in streams
     )
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marked).dropDuplicates()
+
+
+def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the copies within each Arrow batch.
+
+    Unlike a batch ``distinct``, a stream's does nothing before its shuffle, and would send a flood
+    of copies of one reading to a single task. Salting would prevent that too, but double the state.
+    """
+    for batch in batches:
+        fields = pa.Table.from_batches([batch]).flatten()
+        numbered = fields.append_column("_row", pa.array(np.arange(len(batch))))
+        groups = numbered.group_by(fields.column_names, use_threads=False)
+        yield batch.take(groups.aggregate([("_row", "min")])["_row_min"].combine_chunks())

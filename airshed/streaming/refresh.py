@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from airshed.functions.times import DAY, date_of
 from airshed.operators import gold, silver
 from airshed.operators.gold import GoldRules
-from airshed.operators.joins import without_matches
+from airshed.operators.joins import new_rows
 from airshed.sources.landing import DEVICES, STATIONS, Landing
 from airshed.sources.warehouse import Warehouse, with_reading_date
 from airshed.streaming.runs import finish, start_updating
@@ -46,7 +46,7 @@ def apply_arrivals(
     """
     calendar = arrivals.select(date_of("recorded_at"), rules.report_date()).distinct().collect()
     held = warehouse.silver.read_dates({reading_date for reading_date, _ in calendar})
-    new = without_matches(silver.without_copies(arrivals), held, silver.IDENTITY)
+    new = new_rows(arrivals.select(*silver.IDENTITY), held, silver.IDENTITY)
     warehouse.silver.append(with_reading_date(silver.classify(new)))
 
     stale = _stale_days(warehouse, {report_date for _, report_date in calendar}, rules)

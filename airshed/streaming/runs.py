@@ -7,18 +7,18 @@ from collections import Counter
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from airshed.session import session_settings
-from airshed.sources.tables import STREAM_LOG, Table
+from airshed.session import runs_in_one_process, session_settings
+from airshed.sources.parquet import STREAM_LOG
+from airshed.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 POLL_SECONDS = 5
 
-# No job holds output back until the watermark moves, so a batch without rows would be wasted.
-_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def interval_text(length: timedelta) -> str:
@@ -33,10 +33,11 @@ def start_appending(
     entries = table.location.children()
     if entries and STREAM_LOG not in entries:
         raise ValueError(f"{table.path} was written in batches, and a stream would hide its rows")
-    writer = rows.select(table.schema.names).writeStream.format("parquet").option("path", table.path)
+    rows = rows.select(table.schema.names)
+    writer = rows.writeStream.format("parquet").option("path", table.path)
     if table.date_column:
         writer = writer.partitionBy(table.date_column)
-    return _start(rows, writer, progress, interval)
+    return _start(rows.sparkSession, writer, progress, interval)
 
 
 def start_updating(
@@ -45,14 +46,14 @@ def start_updating(
     progress: str,
     interval: timedelta | None,
 ) -> StreamingQuery:
-    """Call ``store`` with each batch's changed rows, and an id that a replay of the batch repeats."""
+    """Call ``store`` with each batch's changed rows, and an id that stays the same on a retry."""
 
     def handle(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         store(batch, f"{stream_id}/{number}")
 
     writer = changes.writeStream.outputMode("update").foreachBatch(handle)
-    return _start(changes, writer, progress, interval)
+    return _start(changes.sparkSession, writer, progress, interval)
 
 
 def finish(*queries: StreamingQuery) -> Counter[str]:
@@ -85,11 +86,20 @@ def finish(*queries: StreamingQuery) -> Counter[str]:
 
 
 def _start(
-    rows: DataFrame, writer: DataStreamWriter, progress: str, interval: timedelta | None
+    spark: SparkSession, writer: DataStreamWriter, progress: str, interval: timedelta | None
 ) -> StreamingQuery:
     if interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(interval))
-    with session_settings(rows.sparkSession, _STREAM_SETTINGS):
+    with session_settings(spark, _stream_settings(spark)):
         return writer.option("checkpointLocation", progress).start()
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    # No job holds output back until the watermark moves, so a batch without rows would be wasted.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    # Spark never merges small partitions of state, and one machine has no use for its default 200.
+    if runs_in_one_process(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        settings[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    return settings

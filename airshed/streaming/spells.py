@@ -29,7 +29,7 @@ from airshed.sources.landing import DEVICES, Landing
 from airshed.sources.scratch import briefly_materialized
 from airshed.sources.tables import Table
 from airshed.sources.warehouse import Warehouse
-from airshed.streaming.lateness import timely_stream
+from airshed.streaming.lateness import each_once, timely_stream
 from airshed.streaming.runs import start_updating
 
 
@@ -117,10 +117,9 @@ def start_critical_alerts(
         timely_stream(landing, DEVICES)
         .where(F.col("pm25").between(CRITICAL_BAND.pm25_low, CRITICAL_BAND.pm25_high))
         .select("device_id", "recorded_at", F.col("pm25").alias("peak_pm25"))
-        .dropDuplicates()
-        .withColumn("reading_count", F.lit(1))
     )
-    return ALERTS.follow(critical, warehouse, interval)
+    readings = each_once(critical).withColumn("reading_count", F.lit(1))
+    return ALERTS.follow(readings, warehouse, interval)
 
 
 def read_alerts(warehouse: Warehouse) -> DataFrame:

@@ -18,7 +18,7 @@ from airshed.sources.landing import DEVICES, STATIONS, Landing
 from airshed.sources.tables import Table
 from airshed.sources.warehouse import Warehouse, with_reading_date
 from airshed.streaming.ingest import distinct_device_readings
-from airshed.streaming.lateness import timely_stream
+from airshed.streaming.lateness import each_once, timely_stream
 from airshed.streaming.runs import interval_text, start_updating
 
 TREND = declare(time_bucket=TIMESTAMP, city=STRING, aqi_value=DOUBLE, reading_count=BIGINT)
@@ -37,10 +37,12 @@ def start_trend(
     landing: Landing, warehouse: Warehouse, interval: timedelta | None = None
 ) -> StreamingQuery:
     """Upsert the buckets that timely readings change. Copies count once, also across batches."""
-    devices = timely_stream(landing, DEVICES) if landing.has(DEVICES) else None
-    arrivals = silver.in_cities(silver.arrivals(timely_stream(landing, STATIONS), devices))
+    feeds = [silver.from_stations(timely_stream(landing, STATIONS))]
+    if landing.has(DEVICES):
+        feeds.append(silver.from_devices(timely_stream(landing, DEVICES)))
+    readings = each_once(*[silver.in_cities(feed).drop("arrived_at") for feed in feeds])
     buckets = (
-        silver.classify(arrivals.select(*silver.IDENTITY).dropDuplicates())
+        silver.classify(readings)
         .groupBy(F.window("recorded_at", interval_text(dashboard.TREND_BUCKET)), "city")
         .agg(aqi.mean_aqi().alias("aqi_value"), F.count("*").alias("reading_count"))
         .withColumn("time_bucket", F.col("window.start"))

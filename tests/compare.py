@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 
 from airshed.sources.landing import FEEDS
 
+INSTANT = pa.timestamp("us", "UTC")
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL over the raw tables of a data folder."""
@@ -43,7 +45,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     columns = {
-        name: column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
+        name: column.cast(INSTANT) if pa.types.is_timestamp(column.type) else column
         for name, column in zip(table.column_names, table.columns)
     }
     exact = {n: c for n, c in columns.items() if not pa.types.is_floating(c.type)}

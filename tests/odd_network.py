@@ -83,7 +83,8 @@ def land_odd_network(inbox: Inbox, seed: int = 7) -> None:
         )
 
     def some_time():
-        return sometimes(at(minutes=-15 * rng.randrange(-20, 80)), [None, "", "2024-01-30T20:00:00"])
+        usual = at(minutes=-15 * rng.randrange(-20, 80))
+        return sometimes(usual, [None, "", "2024-01-30T20:00:00"])
 
     def some_value():
         return sometimes(rng.randrange(300), [None, "n/a", "7", -1.5])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airshed.functions.times import HOUR
 from airshed.operators import proximity
 from airshed.operators.components import connected_components
-from airshed.operators.joins import asof_join, without_matches
+from airshed.operators.joins import asof_join, new_rows, without_matches
 from airshed.operators.ranking import with_position, with_rank
 from airshed.operators.sequences import equal_runs, merge_intervals, newest, numbered_in_time
 from airshed.session import session_settings
@@ -100,16 +100,17 @@ def test_asof_join(spark, tolerance):
         earlier = [v for v in values if v[0] == key and time - tolerance <= v[1] <= time]
         expected += [(key, time, *earlier[-1][1:])] if earlier else []
     right = frame(spark, values, "key bigint, since timestamp, level double")
-    result = asof_join(frame(spark, rows, TIMED), right, "key", "time", "since", tolerance)
+    result = asof_join(frame(spark, rows, TIMED), right, ["key"], "time", "since", tolerance)
     assert tuples(result, "key", "time", "since", "level") == expected
 
 
-def test_without_matches_tells_null_from_nan_and_from_a_neighbouring_column(spark):
+@pytest.mark.parametrize(("subtract", "ids"), [(without_matches, [2, 3, 6]), (new_rows, [2, 3])])
+def test_null_differs_from_nan_and_from_null_in_another_column(spark, subtract, ids):
     schema = "id int, a double, b double"
     rows = [(1, None, 1.0), (2, NAN, 1.0), (3, 1.0, None), (4, -0.0, 2.0), (5, NAN, NAN)]
-    others = [(0, None, 1.0), (0, 0.0, 2.0), (0, NAN, NAN)]
-    result = without_matches(frame(spark, rows, schema), frame(spark, others, schema), ["a", "b"])
-    assert tuples(result, "id") == [(2,), (3,)]
+    others = frame(spark, [(0, None, 1.0), (0, 0.0, 2.0), (0, NAN, NAN)], schema)
+    result = subtract(frame(spark, [*rows, (6, NAN, 1.0)], schema), others, ["a", "b"])
+    assert [row[0] for row in tuples(result)] == ids
 
 
 def test_positions_and_ranks_run_on_across_partitions(spark):

@@ -33,6 +33,8 @@ def test_load_refresh_backfill_publish_and_query(spark, small_dir, warehouse, tm
 
     run(f"publish --warehouse {warehouse.root} --output {tmp_path}/views --as-of 2024-01-31")
     assert spark.read.parquet(f"{tmp_path}/views/alert_feed").count() == 20
+    run(f"forecast --warehouse {warehouse.root} --output {tmp_path}/views --as-of 2024-01-31")
+    assert not spark.read.parquet(f"{tmp_path}/views/forecast").where("is_future").isEmpty()
 
 
 @pytest.mark.parametrize(

@@ -59,7 +59,8 @@ def test_the_chart_is_newest_first_and_needs_no_score(spark):
     gold = gold_of(spark, *[("Multan", day, 1.0, "LOW", 1) for day in (3, None, 9)])
     chart = dashboard.livability_chart(gold.drop("livability_score"))
     assert chart.columns == ["city", "report_date", "avg_aqi", "health_advisory"]
-    assert [row["report_date"] for row in dicts(chart)] == [None, date(2024, 1, 9), date(2024, 1, 3)]
+    dates = [row["report_date"] for row in dicts(chart)]
+    assert dates == [None, date(2024, 1, 9), date(2024, 1, 3)]
 
 
 def test_trend_keeps_a_bucket_without_an_index_and_drops_the_null_city(recent):

@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 import pytest
 
 from airshed.operators.gold import city_daily
+from airshed.plans.ingest import import_from_database
 from airshed.plans.publish import publish_from_database
 from airshed.schemas import RECORD, SILVER
 from airshed.session import session_settings
@@ -62,6 +63,13 @@ def test_appends_add_up_and_an_empty_one_adds_nothing(spark, database):
     assert len(stored(database, "growing")) == 2
 
 
+def test_a_database_table_can_be_imported_into_bronze(spark, database, warehouse):
+    records = frame(spark, [station(), station(None, location_id=2)], RECORD)
+    database.append(records, "legacy")
+    import_from_database(database, "legacy", warehouse, NOW)
+    assert tuples(warehouse.bronze.read(), *RECORD.names) == tuples(records)
+
+
 def test_a_failed_batch_raises_and_adds_none_of_the_load(spark, database):
     database.append(frame(spark, [station()], RECORD), "strict")
     unstorable = frame(spark, [*[station()] * 50, station(value=NAN)], RECORD).repartition(3)

@@ -51,7 +51,8 @@ def test_band_edges_give_their_index_category_risk_and_colours(spark):
     expected |= dict.fromkeys(outside, (None, None, "UNKNOWN", "red", "red"))
     index, category, risk = aqi.aqi_value("x"), aqi.aqi_category("x"), aqi.health_risk("x")
     labels = F.struct(index, category, risk, aqi.risk_color(risk), aqi.aqi_color(index))
-    assert [tuple(row.values()) for row in evaluate(spark, labels, expected)] == [*expected.values()]
+    results = [tuple(row.values()) for row in evaluate(spark, labels, expected)]
+    assert results == [*expected.values()]
     assert all(evaluate(spark, aqi.category_risk(category) == risk, expected))
 
 
@@ -95,7 +96,7 @@ def test_iso_times_in_all_their_spellings(spark):
         "2024-01-30T05:00:00.123456789Z": five + timedelta(microseconds=123456),
         "2024-01-30": five - timedelta(hours=5),
     }
-    unreadable = [None, "", "pending", "now", "2024", "2024-1-3", "05:00:00", "2024-01-30T05:00:00Zx"]
+    unreadable = [None, "", "pending", "now", "2024", "2024-1-3", "05:00:00", "2024-01-30T05:00Zx"]
     unreadable += ["2024-01-41T05:00:00Z", "2023-02-29T05:00:00Z", "2024-01-30T25:00:00Z"]
     expected |= dict.fromkeys(unreadable)
     assert evaluate(spark, times.parse_iso(F.col("x")), expected, "string") == [*expected.values()]
@@ -124,6 +125,7 @@ def test_positions_and_distances(spark):
     places = [(0, 1), (90, -180), (0, 0), (999, 999), (NAN, 1), (None, 1)]
     rows = frame(spark, places, "latitude double, longitude double")
     assert rows.where(geo.has_valid_position()).count() == 2
-    legs = frame(spark, [(0, 179.5, 0, -179.5), (90, 0, -90, 0)], "a double, b double, c double, d double")
+    ends = [(0, 179.5, 0, -179.5), (90, 0, -90, 0)]
+    legs = frame(spark, ends, "a double, b double, c double, d double")
     distances = [row[0] for row in legs.select(geo.great_circle_km(*"abcd")).collect()]
     assert distances == pytest.approx([111.19493, 20015.0868])

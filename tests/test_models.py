@@ -28,14 +28,15 @@ def test_calibration_brings_later_readings_closer_to_the_station(spark, sample_d
     is_training = pairs.recorded_at < at(days=-1)
     trained = is_training.groupby(pairs.device_id).transform("sum") >= 10
     assert len(rows) == (trained & ~is_training).sum() >= 1000
-    before, after = ((rows[n] - rows.station_pm25).abs() for n in ("device_pm25", "calibrated_pm25"))
-    assert after.median() <= 0.6 * before.median()
+    errors = rows[["device_pm25", "calibrated_pm25"]].sub(rows.station_pm25, axis=0).abs().median()
+    assert errors.calibrated_pm25 <= 0.6 * errors.device_pm25
 
 
 def test_a_gain_ignores_spikes_zeros_and_later_pairs(spark):
     values = [(1, 20.0, 10.0)] * 7 + [(1, 900.0, 10.0), (1, 0.0, 10.0), (1, 20.0, 0.0)]
     values += [(2, 0.0, 0.0)] * 10 + [(3, 5.0, 10.0)] * 9
-    rows = [(*pair, at(hours=-1)) for pair in values] + [(n, 8.0, 500.0, NOW) for n in (1, 2, 3)] * 20
+    rows = [(*pair, at(hours=-1)) for pair in values]
+    rows += [(n, 8.0, 500.0, NOW) for n in (1, 2, 3)] * 20
     schema = "device_id bigint, device_pm25 double, station_pm25 double, recorded_at timestamp"
     pairs = frame(spark, rows, schema)
     corrected = ratios.calibrate(pairs.where("device_pm25 = 8"), ratios.fit_gains(pairs, NOW))
@@ -55,7 +56,8 @@ def test_pm25_is_estimated_within_a_tenth_on_later_days(spark, sample_dir):
 
 def test_a_station_without_earlier_pm25_borrows_the_network_share(spark):
     rows = [(1, at(hours=-n), 30.0, 100.0) for n in (1, 2, 3)] + [(2, NOW, 49.0, 50.0)] * 3
-    pairs = frame(spark, rows, "location_id bigint, recorded_at timestamp, pm25 double, pm10 double")
+    schema = "location_id bigint, recorded_at timestamp, pm25 double, pm10 double"
+    pairs = frame(spark, rows, schema)
     for cutoff, expected in ((NOW, 15.0), (at(days=-1), 25.0)):
         estimates = ratios.estimate_pm25(pairs, ratios.fit_fine_shares(pairs, cutoff))
         assert tuples(estimates)[-1][-1] == pytest.approx(expected, rel=0.002)
@@ -65,7 +67,7 @@ def test_a_station_without_earlier_pm25_borrows_the_network_share(spark):
 def test_bias_factors_solve_the_ridge_problem(spark, block_size):
     rng = random.Random(2)
     readings = {
-        (number, city, hour): min(500.0, 1.2 ** (number % 7) * rng.lognormvariate(3 + hour % 2, 0.2))
+        (number, city, hour): 1.2 ** (number % 7) * rng.lognormvariate(3 + hour % 2, 0.2)
         for number in range(24)
         for city in (["a"] if number < 17 else ["a", "b"] if number == 17 else ["b"])
         for hour in rng.sample(range(number, number + 40), rng.randrange(1, 40))
@@ -169,4 +171,5 @@ def test_every_device_day_gets_a_finite_score(spark, data_dir):
     rows = as_pandas(predictions.device_anomaly_scores(spark, data_dir))
     assert not rows.duplicated(["device_id", "report_date"]).any()
     assert np.isfinite(rows.score).all() and (rows.score >= 0).all()
-    assert rows.reading_count.sum() == inputs.silver(spark, data_dir).where("station is null").count()
+    of_devices = inputs.silver(spark, data_dir).where("station is null")
+    assert rows.reading_count.sum() == of_devices.count()

@@ -11,12 +11,12 @@ from itertools import product
 import pytest
 
 from airshed.functions.times import EPOCH, HOUR
-from airshed.operators import maps, sketches, spikes
-from airshed.queries import monitors, reports
+from airshed.operators import devices, maps, sketches, spikes
+from airshed.queries import inputs, monitors, reports
 from airshed.queries.statements import statement
 from airshed.schemas import DEVICE_READING
 from airshed.session import session_settings
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 from tests.rows import NOW, at, device, dicts, frame, silver_of, tuples
 
 
@@ -45,6 +45,13 @@ def test_spikes_do_not_depend_on_block_or_batch_boundaries(spark, batch_rows):
         assert tuples(spikes.pm25_spikes(rows)) == expected
 
 
+def test_lanes_do_not_change_the_pairs_of_a_crowded_station(spark, odd_dir):
+    feeds = inputs.devices(spark, odd_dir), inputs.bronze(spark, odd_dir).where("location_id = 0")
+    in_one, in_many = (devices.station_pairs(*feeds, 50.0, lane_size=size) for size in (99, 2))
+    assert in_one.select("device_id").distinct().count() >= 10
+    assert_same_rows(in_many, in_one)
+
+
 def test_index_percentiles_are_within_their_rank_error(spark, data_dir):
     values = defaultdict(list)
     for row in run_sql(statement("indexed_city_readings"), data_dir).to_pylist():

@@ -49,9 +49,9 @@ def test_the_recent_window_and_the_city_reach_both_scans(spark, odd_dir, plan_of
 
 def test_views_of_a_warehouse_read_only_recent_partitions(spark, odd_dir, warehouse, plan_of):
     build.build_silver(inputs.bronze(spark, odd_dir), None, warehouse)
-    plan = plan_of(views.aqi_trend_10min(spark, warehouse.root, NOW))
-    assert re.search(r"PartitionFilters: \[.*reading_date#\d+ >= 2024-01-30", plan)
-    assert "ReadSchema: struct<city:string,recorded_at:timestamp,aqi_value:double>" in plan
+    trend = views.aqi_trend_10min(spark, warehouse.root, NOW)
+    assert min(re.findall(r"reading_date=([\d-]+)", " ".join(trend.inputFiles()))) == "2024-01-30"
+    assert "struct<city:string,recorded_at:timestamp,aqi_value:double>" in plan_of(trend)
 
 
 @pytest.mark.parametrize(
@@ -74,7 +74,8 @@ def test_each_body_is_parsed_once(spark, odd_dir, plan_of):
 
 def test_a_lookup_splits_the_partition_of_a_hot_key(spark, plan_of):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
-    rows = spark.range(60_000, numPartitions=6).select(key, F.sha1(F.col("id").cast("string")))
+    filler = F.sha1(F.col("id").cast("string")).alias("filler")
+    rows = spark.range(60_000, numPartitions=6).select(key, filler)
     small_partitions = {
         "spark.sql.shuffle.partitions": "40",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
@@ -82,5 +83,6 @@ def test_a_lookup_splits_the_partition_of_a_hot_key(spark, plan_of):
     }
     with session_settings(spark, NO_BROADCASTS | small_partitions):
         joined = lookup(rows, rows.groupBy("key").count(), "key")
-        assert len(joined.collect()) == 60_000
-        assert "skew=true" in plan_of(joined)
+        regrouped = joined.groupBy("key").agg(F.max("filler"), F.sum("count"))
+        assert len(regrouped.collect()) == 40_001
+        assert "skew=true" in plan_of(regrouped)

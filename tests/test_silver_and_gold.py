@@ -11,7 +11,7 @@ from airshed.operators import gold, silver
 from airshed.operators.gold import GoldRules
 from airshed.plans import build, upkeep
 from airshed.schemas import BRONZE, DEVICE_READING, SILVER, MissingColumnsError
-from airshed.sources.landing import DEVICES, LATEST, LOCATIONS, STATIONS, Landing
+from airshed.sources.landing import DEVICES, LATEST, LOCATIONS, RESPONSE_FEEDS, STATIONS, Landing
 from airshed.sources.tables import Table
 from airshed.streaming.refresh import refresh
 from tests.compare import assert_same_rows
@@ -80,7 +80,8 @@ def test_the_whole_flow_reports_each_stage_and_can_be_repeated(inbox, warehouse)
     inbox.land(LOCATIONS, [response(1, [listing(1)])])
     items = [latest_value(NOW), latest_value(NOW, name="pm10"), latest_value(NOW, name="o3")]
     inbox.land(LATEST, [response(1, items)])
-    no_devices = Landing(warehouse.spark, inbox.folder, {DEVICES.table: f"{inbox.folder}/absent"})
+    responses = {feed.table: inbox.landing.path(feed) for feed in RESPONSE_FEEDS.values()}
+    no_devices = Landing(warehouse.spark, f"{inbox.folder}/nothing_else", responses)
 
     def run():
         reports = build.load_and_build(no_devices, warehouse, NOW)
@@ -157,7 +158,8 @@ def test_refresh_recovers_from_a_stop_between_silver_and_gold(inbox, warehouse,
 def test_compaction_keeps_nan_apart_from_null(spark, warehouse):
     rows = [station(value=NAN, loaded_at=at(hours=n)) for n in (2, 1)] + [station(None, None)]
     table = upkeep.compact_bronze(frame(spark, [*rows, station(value=None)], BRONZE), warehouse)
-    assert tuples(table.read(), "copies", "first_loaded_at") == [(1, NOW), (1, NOW), (2, at(hours=1))]
+    stored = tuples(table.read(), "copies", "first_loaded_at")
+    assert stored == [(1, NOW), (1, NOW), (2, at(hours=1))]
 
 
 def test_screening_names_every_broken_rule(spark, warehouse):

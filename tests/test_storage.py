@@ -33,6 +33,10 @@ def dated(spark, warehouse) -> Table:
     return warehouse.store("facts", frame(spark, ROWS, SCHEMA), "day")
 
 
+def add_ten(rows):
+    return rows.withColumn("value", F.col("value") + 10)
+
+
 def test_reading_ignores_case_and_extra_columns_but_not_missing_ones(spark, tmp_path):
     path = str(tmp_path / "facts")
     frame(spark, [(1, "a", 0)], "VALUE int, Key string, extra int").write.parquet(path)
@@ -85,7 +89,7 @@ def test_a_revision_can_empty_a_date(dated):
 
 def test_a_named_revision_is_applied_once(table):
     for change_id in ("first", "first", "second"):
-        table.revise(lambda rows: rows.withColumn("value", F.col("value") + 10), change_id=change_id)
+        table.revise(add_ten, change_id=change_id)
     assert tuples(table.read(), "value") == [(21,), (22,), (23,), (24,)]
 
 
@@ -94,9 +98,6 @@ def test_a_stop_between_removing_and_adding_files_loses_nothing(table, monkeypat
         shutil.rmtree(self.path)
         raise KeyboardInterrupt
 
-    def add_ten(rows):
-        return rows.withColumn("value", F.col("value") + 10)
-
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Table, "overwrite", stop)
         patch.setattr(Table, "overwrite_dates", stop)

@@ -79,7 +79,8 @@ def test_an_earlier_page_never_overwrites_a_station(inbox, warehouse):
 
 def test_the_trend_takes_the_latest_timely_row_after_the_earliest_clock(inbox, warehouse):
     edge = at(hours=-25)
-    inbox.land(DEVICES, [device(edge, 12.0, received_at=NOW), device(at(hours=25), received_at=NOW)])
+    inbox.land(DEVICES, [device(edge, 12.0, received_at=NOW)])
+    inbox.land(DEVICES, [device(at(hours=25), received_at=NOW)])
     inbox.land(STATIONS, [station(at(hours=25), loaded_at=NOW)])
     finish(views.start_trend(inbox.landing, warehouse))
 
