@@ -6,6 +6,7 @@ import logging
 from collections import Counter
 from collections.abc import Callable
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,7 +19,18 @@ log = logging.getLogger(__name__)
 
 POLL_SECONDS = 5
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# One machine has no use for Spark's default of 200 partitions of state, and on a local disk the
+# default checkpoint manager starts several processes for every file that it renames.
+_LOCAL_DEFAULTS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+# A stream copies the session's settings as it starts, and they are changed just for that moment.
+_STARTING = Lock()
 
 
 def interval_text(length: timedelta) -> str:
@@ -92,14 +104,13 @@ def _start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(interval))
-    with session_settings(spark, _stream_settings(spark)):
+    with _STARTING, session_settings(spark, _stream_settings(spark)):
         return writer.option("checkpointLocation", progress).start()
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     # No job holds output back until the watermark moves, so a batch without rows would be wasted.
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    # Spark never merges small partitions of state, and one machine has no use for its default 200.
-    if runs_in_one_process(spark) and spark.conf.get(_PARTITIONS, None) is None:
-        settings[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    if runs_in_one_process(spark):
+        settings |= {k: v for k, v in _LOCAL_DEFAULTS.items() if spark.conf.get(k, None) is None}
     return settings
