@@ -164,7 +164,7 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 
 @command("run", LANDING | WAREHOUSE | AS_OF | CRAWL | GOLD)
 def _run(spark: SparkSession, args: Namespace) -> None:
-    """Ingest the landed responses, then rebuild silver and gold."""
+    """Ingest the landed responses, then rebuild silver and gold from the warehouse's bronze."""
     rules = _crawl_rules(args), GoldRules(args.time_zone)
     build.load_and_build(*_folders(spark, args), args.as_of, *rules)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -15,6 +13,7 @@ from airshed.sources.scratch import materialize
 
 HOURS = 24
 CITIES_PER_TASK = 50_000
+MIN_TASKS = 8
 SEEDS = range(20)
 
 
@@ -53,7 +52,7 @@ def _assigned(profiles: DataFrame, clusters: int) -> DataFrame:
         return profiles.withColumn("cluster", F.lit(0))
     # Seeding draws from each partition in turn, so a fixed layout makes it repeatable.
     points = (
-        profiles.repartition(math.ceil(cities / CITIES_PER_TASK), "city")
+        profiles.repartition(max(MIN_TASKS, cities // CITIES_PER_TASK), "city")
         .sortWithinPartitions("city")
         .withColumn("features", array_to_vector("profile"))
     )

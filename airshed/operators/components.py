@@ -1,12 +1,16 @@
 """Connected components of a graph of any size and diameter.
 
-The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020). Every node joins the member of its neighbourhood with the smallest hash,
-which removes a constant share of the nodes per pass, even from a long chain.
+The graph is contracted in passes, each of which gives every node a leader in its own component.
+The first pass unites the nodes within each stretch of the sorted edges, which does nearly all the
+work when neighbours have close numbers, as map cells do. Further passes use randomised contraction
+(Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020), which removes a
+constant share of the nodes of any graph, even a long chain.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,34 +19,51 @@ from pyspark.sql import functions as F
 from airshed.operators.joins import lookup
 from airshed.sources.scratch import materialize
 
-# Contraction stops once the remaining edges, counted after each pass, take at most 8 MB.
-REMAINDER_EDGES = 500_000
+# The most edges that are ever united at once. They take 8 MB.
+STRETCH_EDGES = 500_000
+
+_LEADERS = "node bigint, leader bigint"
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, stretch_edges: int = STRETCH_EDGES) -> DataFrame:
     """Label the nodes of undirected ``edges``, given as two BIGINT columns.
 
-    Returns ``node`` and ``component``, the component's smallest node, for each node that has an
-    edge to another.
+    Returns ``node`` and ``component``, the component's smallest node, for each node with an edge.
     """
-    edges = materialize(edges.toDF("a", "b").where(F.col("a") != F.col("b")))
+    stars = materialize(
+        edges.toDF("a", "b")
+        .repartitionByRange(F.least("a", "b"), F.greatest("a", "b"))
+        .sortWithinPartitions(F.least("a", "b"))
+        .mapInArrow(lambda batches: _unite_stretches(batches, stretch_edges), _LEADERS)
+    )
+    # A node that lies in several stretches links the leaders that it has in them.
+    firsts = stars.groupBy("node").agg(F.min("leader").alias("first"))
+    links = lookup(stars, firsts, "node").where(F.col("leader") != F.col("first"))
+    united = _contract(links.select("first", "leader").distinct().toDF("a", "b"), stretch_edges)
+    labelled = lookup(firsts, united.toDF("first", "component"), "first", "left")
+    return labelled.select("node", F.coalesce("component", "first").alias("component"))
+
+
+def _contract(edges: DataFrame, stretch_edges: int) -> DataFrame:
+    """Each ``node`` with the smallest node of its component as ``leader``."""
+    edges = materialize(edges)
     passes: list[DataFrame] = []
-    while edges.count() > remainder_edges:
-        passes.append(materialize(_leaders(edges, seed=len(passes))))
+    while edges.count() > stretch_edges:
+        passes.append(materialize(_random_leaders(edges, seed=len(passes))))
         edges = materialize(_between_leaders(edges, passes[-1]))
 
-    labels = edges.groupBy().applyInArrow(_label_remainder, "node bigint, component bigint")
+    # What is left has just been counted, and fits into one stretch.
+    labels = materialize(edges.groupBy().applyInArrow(_unite, _LEADERS))
     if not passes:
-        return materialize(labels)
+        return labels
     for leaders in reversed(passes):
-        followed = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
-        label = F.coalesce("component", "leader").alias("component")
-        labels = materialize(followed.select("node", label))
-    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-    return lookup(labels, smallest, "component").select("node", "smallest").toDF(*labels.columns)
+        followed = leaders.join(labels.toDF("leader", "root"), "leader", "left")
+        labels = materialize(followed.select("node", F.coalesce("root", "leader").alias("leader")))
+    smallest = labels.groupBy("leader").agg(F.min("node").alias("smallest"))
+    return lookup(labels, smallest, "leader").select("node", F.col("smallest").alias("leader"))
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _random_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the smallest hash among itself and its neighbours."""
     a_wins = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
     offers = edges.select(
@@ -67,7 +88,17 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _label_remainder(edges: pa.Table) -> pa.Table:
+def _unite_stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    pending = pa.table(dict.fromkeys("ab", pa.array([], pa.int64())))
+    for batch in batches:
+        pending = pa.concat_tables([pending, pa.table(batch.columns, pending.column_names)])
+        while len(pending) >= size:
+            yield from _unite(pending.slice(0, size)).to_batches()
+            pending = pending.slice(size)
+    yield from _unite(pending).to_batches()
+
+
+def _unite(edges: pa.Table) -> pa.Table:
     """Union-find on arrays: hook each larger root under a smaller one, then flatten the trees."""
     ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
     nodes, indexes = np.unique(ends, return_inverse=True)
@@ -79,4 +110,4 @@ def _label_remainder(edges: pa.Table) -> pa.Table:
             root = above
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
-    return pa.table({"node": nodes, "component": nodes[root]})
+    return pa.table({"node": nodes, "leader": nodes[root]})

@@ -177,7 +177,7 @@ def sites(catalog: DataFrame, link_km: float = 0.5) -> DataFrame:
     points = materialize(catalog.select(F.col("location_id").alias("id"), "latitude", "longitude"))
     groups = linked_groups(points.where(has_valid_position()), link_km)
     unplaced = points.where(~has_valid_position().eqNullSafe(True)).select("id", "id")
-    members = groups.union(unplaced).toDF("location_id", "site_id")
+    members = materialize(groups.union(unplaced).toDF("location_id", "site_id"))
     sizes = members.groupBy("site_id").agg(F.count("*").alias("site_size"))
     return lookup(members, sizes, "site_id").select("location_id", "site_id", "site_size")
 

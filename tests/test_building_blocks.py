@@ -127,13 +127,13 @@ def test_positions_and_ranks_run_on_across_partitions(spark):
     ]
 
 
-@pytest.mark.parametrize("remainder", [10**6, 60])
-def test_connected_components_of_a_chain_a_star_and_random_edges(spark, remainder):
+@pytest.mark.parametrize("stretch", [10**6, 60])
+def test_connected_components_of_a_chain_a_star_and_random_edges(spark, stretch):
     rng = random.Random(6)
     chain = rng.sample(range(-(10**12), 10**12), 400)
     edges = [*zip(chain, chain[1:]), *((5000, 5001 + leaf) for leaf in range(200))]
     edges += [tuple(rng.sample(range(300), 2)) for _ in range(150)]
-    result = connected_components(frame(spark, edges, "a bigint, b bigint"), remainder)
+    result = connected_components(frame(spark, edges, "a bigint, b bigint"), stretch)
     assert tuples(result) == smallest_connected({node for edge in edges for node in edge}, edges)
 
 
