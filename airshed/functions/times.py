@@ -6,7 +6,7 @@ the session or the host.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +39,11 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit((as_utc(moment) - EPOCH) // MICROSECOND))
 
 
+def date_literal(day: date) -> Column:
+    """A date literal. Unlike ``lit``, it also takes the years before 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 @reusable
 def shifted(time: Column | str, step: timedelta, count: Column | int = 1) -> Column:
     """The time ``count`` steps later."""
@@ -73,6 +78,15 @@ def date_of(time: Column | str, zone: str = "UTC") -> Column:
     return F.date_from_unix_date(slot(_wall_clock(time, zone), DAY).cast("int"))
 
 
+def within_calendar(day: Column | str) -> Column:
+    """A date moved into the years 1 to 9999, which are all that Python can hold.
+
+    A device that sends milliseconds for seconds dates its readings some 50,000 years ahead.
+    """
+    moved = F.least(F.greatest(day, date_literal(date.min)), date_literal(date.max))
+    return F.when(F.isnotnull(day), moved)
+
+
 @reusable
 def hour_of(time: Column | str, zone: str = "UTC") -> Column:
     """The hour of the day, 0 to 23, of an instant in a time zone."""

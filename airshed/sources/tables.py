@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airshed.functions.times import within_calendar
 from airshed.operators.joins import without_matches
 from airshed.sources.files import Location, OwnFolder
 from airshed.sources.parquet import STREAM_LOG, empty_frame, read_declared
@@ -20,6 +21,11 @@ from airshed.sources.scratch import briefly_materialized
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Revision = Callable[[DataFrame], DataFrame]
+DateTest = Callable[[date | None], bool]
+
+
+def _any_date(day: date | None) -> bool:
+    return True
 
 
 @dataclass(frozen=True)
@@ -38,22 +44,15 @@ class Table:
     def exists(self) -> bool:
         return self.location.exists()
 
-    def dates(self) -> set[date | None]:
-        """The dates that have a partition."""
-        prefix = f"{self.date_column}="
-        names = [n.removeprefix(prefix) for n in self.location.children() if n.startswith(prefix)]
-        return {_partition_date(name) for name in names}
-
     def read(self, optional: Collection[str] = ()) -> DataFrame:
         """The stored rows. A missing table or required column is an error."""
         return read_declared(self.spark, self.path, self.schema, optional)
 
     def read_since(self, first: date, optional: Collection[str] = ()) -> DataFrame:
         """Like :meth:`read`, without listing the partitions before a date, if it has partitions."""
-        dates = self.dates()
-        paths = [self._partition_path(day) for day in dates if day is not None and day >= first]
-        rows = read_declared(self.spark, self.path, self.schema, optional, paths)
-        return rows if paths or not dates else rows.where(F.lit(False))
+        names = self._partitions(lambda day: day is not None and day >= first)
+        rows = read_declared(self.spark, self.path, self.schema, optional, self._paths(names))
+        return rows if names or not self._partitions() else rows.where(F.lit(False))
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none before the table's first write."""
@@ -61,15 +60,12 @@ class Table:
 
     def read_dates(self, dates: Collection[date | None]) -> DataFrame:
         """The stored rows of some dates. Other partitions are not even listed."""
-        paths = [self._partition_path(day) for day in self.dates() if day in dates]
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(self.schema.names)
+        return self._read_partitions(self._partitions(lambda day: day in dates))
 
     def dates_in(self, rows: DataFrame) -> set[date | None]:
         """The partitions that some rows belong to: at most one for each day of the calendar."""
-        return {row[0] for row in rows.select(self.date_column).distinct().collect()}
+        days = rows.select(within_calendar(self.date_column)).distinct()
+        return {day for (day,) in days.collect()}
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Spark publishes the files only once every task has succeeded."""
@@ -103,10 +99,7 @@ class Table:
                 self.revise(lambda stored: combine(stored, new), lambda day: day in touched)
 
     def revise(
-        self,
-        revision: Revision,
-        covers: Callable[[date | None], bool] = lambda day: True,
-        change_id: str | None = None,
+        self, revision: Revision, covers: DateTest = _any_date, change_id: str | None = None
     ) -> None:
         """Replace the rows of the dates that ``covers`` accepts by ``revision`` of those rows.
 
@@ -118,15 +111,15 @@ class Table:
         self._finish_interrupted()
         if change_id is not None and change_id == (self._journal / "last_change").read_text():
             return
-        replaced = {day for day in self.dates() if covers(day)}
-        stored = self.read_dates(replaced) if self.date_column else self.read_or_empty()
+        replaced = self._partitions(covers)
+        stored = self._read_partitions(replaced) if self.date_column else self.read_or_empty()
         if change_id is None and not self.exists():
             # There is nothing to lose yet, and a repeat takes in whatever part was written.
             self.append(revision(stored))
             return
         staging = OwnFolder(self._journal / "staged", "change")
         self._staged(staging).append(revision(stored))
-        plan = {"change_id": change_id, "replaced": [_partition_name(day) for day in replaced]}
+        plan = {"change_id": change_id, "replaced": sorted(replaced)}
         (staging / "plan.json").write_text(json.dumps(plan))
         (staging / "ready").write_text("")
         self._publish(staging)
@@ -154,9 +147,9 @@ class Table:
             self.overwrite(rows)
         else:
             self.overwrite_dates(rows)
-            for day in {_partition_date(name) for name in plan["replaced"]} - staged.dates():
+            for path in self._paths(set(plan["replaced"]) - staged._partitions()):
                 no_rows = empty_frame(self.spark, self.schema).drop(self.date_column)
-                no_rows.write.mode("overwrite").parquet(self._partition_path(day))
+                no_rows.write.mode("overwrite").parquet(path)
         if plan["change_id"] is not None:
             (self._journal / "last_change").write_text(plan["change_id"])
         (staging / "published").write_text("")
@@ -168,13 +161,26 @@ class Table:
         # Rebalancing gathers a small date into one file and splits a large one over many tasks.
         return rows.hint("rebalance", self.date_column).write.partitionBy(self.date_column)
 
-    def _partition_path(self, day: date | None) -> str:
-        return f"{self.path}/{self.date_column}={_partition_name(day)}"
+    def _partitions(self, covers: DateTest = _any_date) -> set[str]:
+        """The folder names of the partitions whose date passes a test."""
+        prefix = f"{self.date_column}="
+        names = (name for name in self.location.children() if name.startswith(prefix))
+        return {name for name in names if covers(_partition_date(name.removeprefix(prefix)))}
 
+    def _paths(self, partitions: Collection[str]) -> list[str]:
+        return [f"{self.path}/{name}" for name in sorted(partitions)]
 
-def _partition_name(day: date | None) -> str:
-    return NULL_PARTITION if day is None else day.isoformat()
+    def _read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        if not partitions:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*self._paths(partitions)).select(self.schema.names)
 
 
-def _partition_date(name: str) -> date | None:
-    return None if name == NULL_PARTITION else date.fromisoformat(name)
+def _partition_date(value: str) -> date | None:
+    """A partition's date, moved into the calendar as :func:`within_calendar` does."""
+    if value == NULL_PARTITION:
+        return None
+    if value.startswith("+"):
+        return date.max
+    return date.min if value.startswith(("-", "0000")) else date.fromisoformat(value)

@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.times import DAY, date_of
+from airshed.functions.times import date_literal, date_of, within_calendar
 from airshed.operators import gold, silver
 from airshed.operators.gold import GoldRules
 from airshed.operators.joins import new_rows
@@ -44,7 +44,8 @@ def apply_arrivals(
     Each step compares with what is stored rather than trusting the step before it, so applying
     the same arrivals again, after a stop at any point, gives the same tables.
     """
-    calendar = arrivals.select(date_of("recorded_at"), rules.report_date()).distinct().collect()
+    dates = map(within_calendar, (date_of("recorded_at"), rules.report_date()))
+    calendar = arrivals.select(*dates).distinct().collect()
     held = warehouse.silver.read_dates({reading_date for reading_date, _ in calendar})
     new = new_rows(arrivals.select(*silver.IDENTITY), held, silver.IDENTITY)
     warehouse.silver.append(with_reading_date(silver.classify(new)))
@@ -59,7 +60,8 @@ def _stale_days(warehouse: Warehouse, days: Collection[date], rules: GoldRules)
     """The days whose counts in gold do not add up to silver's, which only ever grows."""
     in_silver = _silver_of(warehouse, days, rules).select(rules.report_date(), F.lit(1))
     in_gold = warehouse.gold.read_dates(days).select("report_date", -F.col("reading_count"))
-    balance = in_silver.union(in_gold).toDF("day", "rows").groupBy("day").sum("rows")
+    entries = in_silver.union(in_gold).toDF("day", "rows")
+    balance = entries.groupBy(within_calendar("day")).sum("rows")
     return {day for day, missing in balance.collect() if missing}
 
 
@@ -67,5 +69,7 @@ def _silver_of(warehouse: Warehouse, days: Collection[date], rules: GoldRules) -
     """The stored readings of some report dates. A local day can straddle two UTC partitions."""
     if rules.time_zone == "UTC":
         return warehouse.silver.read_dates(days)
-    around = {day + step * DAY for day in days for step in (-1, 0, 1)}
-    return warehouse.silver.read_dates(around).where(rules.report_date().isin(list(days)))
+    numbers = {day.toordinal() + step for day in days for step in (-1, 0, 1)}
+    around = {date.fromordinal(n) for n in numbers if 1 <= n <= date.max.toordinal()}
+    in_days = within_calendar(rules.report_date()).isin(*map(date_literal, days))
+    return warehouse.silver.read_dates(around).where(in_days)

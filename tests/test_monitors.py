@@ -67,8 +67,7 @@ def test_index_percentiles_are_within_their_rank_error(spark, data_dir):
 
 
 def test_arrival_delays_are_within_their_rank_error(spark, data_dir):
-    sql = """SELECT 'station' AS feed, loaded_at AS arrival, recorded_at FROM station_readings
-             UNION ALL SELECT 'device', received_at, recorded_at FROM device_readings"""
+    sql = statement("arrival_times")
     delays = defaultdict(list)
     for feed, arrival, recorded in (row.values() for row in run_sql(sql, data_dir).to_pylist()):
         if recorded:
@@ -92,9 +91,7 @@ def test_active_devices_count_a_device_once_per_week(spark):
 
 
 def test_smog_regions_equal_a_flood_fill(spark, data_dir):
-    sql = f"""SELECT hour, floor(latitude * 8)::INT, floor(longitude * 8)::INT, max(aqi_value)
-              FROM ({statement("dated_silver")}) WHERE is_placed AND aqi_value IS NOT NULL
-              GROUP BY ALL HAVING 2 * count(*) FILTER (aqi_value > 200) > count(*)"""
+    sql = statement("smoggy_cell_hours")
     cells = [tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist()]
     peaks = {cell[:3]: cell[3] for cell in cells}
     unseen, expected = set(peaks), []

@@ -155,6 +155,17 @@ def test_refresh_recovers_from_a_stop_between_silver_and_gold(inbox, warehouse,
     assert_up_to_date(inbox, warehouse, rules)
 
 
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Karachi"])
+def test_a_clock_that_is_millennia_off_does_not_stop_the_refresh(spark, inbox, warehouse, zone):
+    rows = frame(spark, [device(), device(at(days=-40_000))], DEVICE_READING)
+    off_scale = rows.withColumn("recorded_at", F.timestamp_seconds(F.unix_millis("recorded_at")))
+    for batch in (off_scale, off_scale.union(off_scale.withColumn("pm25", F.lit(1.0)))):
+        batch.write.mode("append").parquet(inbox.landing.path(DEVICES))
+        refresh(inbox.landing, warehouse, NOW, GoldRules(zone))
+    assert tuples(warehouse.read_gold(), "reading_count") == [(2,), (2,)]
+    assert_up_to_date(inbox, warehouse, GoldRules(zone))
+
+
 def test_compaction_keeps_nan_apart_from_null(spark, warehouse):
     rows = [station(value=NAN, loaded_at=at(hours=n)) for n in (2, 1)] + [station(None, None)]
     table = upkeep.compact_bronze(frame(spark, [*rows, station(value=None)], BRONZE), warehouse)
