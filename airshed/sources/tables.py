@@ -71,17 +71,18 @@ class Table:
         """Add rows. Spark publishes the files only once every task has succeeded."""
         if (self.location / STREAM_LOG).exists():
             raise ValueError(f"{self.path} belongs to a stream, which would hide appended rows")
+        self._finish_interrupted()
         self._writer(rows).mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
+        self._finish_interrupted()
+        self._replace(rows, whole=True)
 
     def overwrite_dates(self, rows: DataFrame) -> None:
         """Replace the partitions of the dates that occur in ``rows``, and no others."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        self._finish_interrupted()
+        self._replace(rows, whole=False)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Store ``changes`` in place of the rows with the same keys."""
@@ -104,8 +105,8 @@ class Table:
         """Replace the rows of the dates that ``covers`` accepts by ``revision`` of those rows.
 
         The new rows depend on the ones that they replace, so they are staged beside the table
-        first. If the job stops while publishing them, the next revision finishes that work
-        before it reads anything. A revision that must not be applied twice passes a
+        first. If the job stops while publishing them, the next write to the table finishes that
+        work before it does anything else. A revision that must not be applied twice passes a
         ``change_id``, and is skipped when that id was the last one published.
         """
         self._finish_interrupted()
@@ -121,7 +122,7 @@ class Table:
         self._staged(staging).append(revision(stored))
         plan = {"change_id": change_id, "replaced": sorted(replaced)}
         (staging / "plan.json").write_text(json.dumps(plan))
-        (staging / "ready").write_text("")
+        (staging / "state").write_text("ready")
         self._publish(staging)
         staging.remove()
 
@@ -135,24 +136,25 @@ class Table:
     def _finish_interrupted(self) -> None:
         parent = self._journal / "staged"
         for name in parent.children():
-            entries = set((parent / name).children())
-            if entries == {"rows", "plan.json", "ready"}:
+            if (parent / name / "state").read_text() == "ready":
                 self._publish(parent / name)
 
     def _publish(self, staging: Location) -> None:
         plan = json.loads((staging / "plan.json").read_text())
         staged = self._staged(staging)
         rows = self.spark.read.schema(self.schema).parquet(staged.path)
-        if self.date_column is None:
-            self.overwrite(rows)
-        else:
-            self.overwrite_dates(rows)
-            for path in self._paths(set(plan["replaced"]) - staged._partitions()):
-                no_rows = empty_frame(self.spark, self.schema).drop(self.date_column)
-                no_rows.write.mode("overwrite").parquet(path)
+        self._replace(rows, whole=self.date_column is None)
+        for path in self._paths(set(plan["replaced"]) - staged._partitions()):
+            no_rows = empty_frame(self.spark, self.schema).drop(self.date_column)
+            no_rows.write.mode("overwrite").parquet(path)
         if plan["change_id"] is not None:
             (self._journal / "last_change").write_text(plan["change_id"])
-        (staging / "published").write_text("")
+        (staging / "state").write_text("published")
+
+    def _replace(self, rows: DataFrame, whole: bool) -> None:
+        scope = "static" if whole else "dynamic"
+        writer = self._writer(rows).option("partitionOverwriteMode", scope)
+        writer.mode("overwrite").parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(self.schema.names)

@@ -32,8 +32,11 @@ def refresh(
     def store(batch: DataFrame, _: str) -> None:
         apply_arrivals(batch, warehouse, as_of, rules)
 
-    arrivals = silver.arrivals(landing.stream(STATIONS), landing.stream_optional(DEVICES))
-    finish(start_updating(arrivals, store, warehouse.progress("refresh"), interval=None))
+    devices = landing.stream_optional(DEVICES)
+    # A stream cannot gain a source, so a device feed that comes later starts a new one.
+    progress = warehouse.progress("refresh_stations" if devices is None else "refresh")
+    arrivals = silver.arrivals(landing.stream(STATIONS), devices)
+    finish(start_updating(arrivals, store, progress, interval=None))
 
 
 def apply_arrivals(

@@ -167,6 +167,21 @@ def test_planted_faults_are_named_and_healthy_devices_are_not(spark):
     assert tuples(second_day.where("device_id = 99"), "hours_compared", "bias") == [(0, None)]
 
 
+@pytest.mark.parametrize(
+    ("query", "estimate"),
+    [
+        (predictions.calibrate_devices, "calibrated_pm25"),
+        (predictions.estimate_pm25_from_pm10, "estimated_pm25"),
+        (predictions.device_bias_factors, "factor"),
+        (predictions.critical_warning_model, "probability"),
+        (predictions.pollution_surface, "pm25_lower"),
+    ],
+)
+def test_odd_rows_give_finite_estimates(spark, odd_dir, query, estimate):
+    values = as_pandas(query(spark, odd_dir))[estimate]
+    assert len(values) and np.isfinite(values).all() and (values >= 0).all()
+
+
 def test_every_device_day_gets_a_finite_score(spark, data_dir):
     rows = as_pandas(predictions.device_anomaly_scores(spark, data_dir))
     assert not rows.duplicated(["device_id", "report_date"]).any()

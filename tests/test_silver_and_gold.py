@@ -155,6 +155,16 @@ def test_refresh_recovers_from_a_stop_between_silver_and_gold(inbox, warehouse,
     assert_up_to_date(inbox, warehouse, rules)
 
 
+def test_refresh_takes_in_a_device_feed_that_starts_later(spark, inbox, warehouse):
+    inbox.land(STATIONS, [station()])
+    inbox.land(DEVICES, [device()])
+    only_stations = {STATIONS.table: inbox.landing.path(STATIONS)}
+    refresh(Landing(spark, f"{inbox.folder}/nothing_else", only_stations), warehouse, NOW)
+    assert warehouse.read_silver().count() == 1
+    refresh(inbox.landing, warehouse, NOW)
+    assert_up_to_date(inbox, warehouse)
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Karachi"])
 def test_a_clock_that_is_millennia_off_does_not_stop_the_refresh(spark, inbox, warehouse, zone):
     rows = frame(spark, [device(), device(at(days=-40_000))], DEVICE_READING)

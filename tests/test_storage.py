@@ -93,18 +93,30 @@ def test_a_named_revision_is_applied_once(table):
     assert tuples(table.read(), "value") == [(21,), (22,), (23,), (24,)]
 
 
-def test_a_stop_between_removing_and_adding_files_loses_nothing(table, monkeypatch):
-    def stop(self, rows):
+@pytest.fixture
+def interrupted(table, monkeypatch) -> Table:
+    """A table whose revision stopped after the old files were gone and before the new ones came."""
+
+    def stop(self, rows, whole):
         shutil.rmtree(self.path)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Table, "overwrite", stop)
-        patch.setattr(Table, "overwrite_dates", stop)
+        patch.setattr(Table, "_replace", stop)
         table.revise(add_ten, change_id="first")
+    return table
+
+
+def test_an_interrupted_revision_loses_nothing(interrupted):
     for change_id in ("first", "second"):
-        table.revise(add_ten, change_id=change_id)
-    assert tuples(table.read(), "value") == [(21,), (22,), (23,), (24,)]
+        interrupted.revise(add_ten, change_id=change_id)
+    assert tuples(interrupted.read(), "value") == [(21,), (22,), (23,), (24,)]
+
+
+def test_an_interrupted_revision_never_undoes_a_later_write(spark, interrupted):
+    interrupted.overwrite(frame(spark, [(MONDAY, "z", 90)], SCHEMA))
+    interrupted.revise(add_ten)
+    assert tuples(interrupted.read()) == [(MONDAY, "z", 100)]
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):

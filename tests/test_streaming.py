@@ -127,6 +127,15 @@ def test_device_rows_are_cleaned_once_or_set_aside(inbox, warehouse):
     assert tuples(aside, "reason") == [("no_time",), ("too_early",), ("too_late",)]
 
 
+def test_a_flood_of_copies_never_reaches_the_state(inbox, warehouse):
+    inbox.land(DEVICES, [device(pm25=300.0)] * 30_000)
+    query = spells.start_critical_alerts(inbox.landing, warehouse)
+    finish(query)
+    (state,) = query.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert tuples(spells.read_alerts(warehouse), "reading_count") == [(1,)]
+
+
 def test_a_late_reading_unites_two_alerts_once(inbox, warehouse, stop_after_storing):
     inbox.land(DEVICES, [device(at(hours=-1), 250.5), device(at(hours=1), 300.0), device(NOW, 9.0)])
     finish(spells.start_critical_alerts(inbox.landing, warehouse))
