@@ -143,6 +143,8 @@ def at_city_centres(rows: DataFrame, centres: Centres = CITY_CENTRES) -> DataFra
 
 def map_markers(recent: DataFrame, centres: Centres = CITY_CENTRES) -> DataFrame:
     """One marker per city, at the city's centre rather than at its newest reading."""
+    if "health_risk" not in recent.columns:
+        recent = recent.withColumn("health_risk", F.lit("N/A"))
     shown = in_cities(recent).select("city", "recorded_at", "aqi_value", "health_risk")
     latest = newest(shown, ["city"], ["recorded_at", "aqi_value"])
     index = F.coalesce(fixed_point("aqi_value"), F.lit("nan"))

@@ -57,7 +57,7 @@ def settled_readings(devices: DataFrame) -> DataFrame:
     """One possible ``pm25`` per device and time: the one received last, the larger on a tie."""
     usable = devices.where(F.col("recorded_at").isNotNull() & is_concentration("pm25"))
     usable = usable.select("device_id", "recorded_at", "pm25", "received_at")
-    return newest(usable, ["device_id", "recorded_at"], ["received_at", "pm25"]).drop("received_at")
+    return newest(usable, ["recorded_at", "device_id"], ["received_at", "pm25"]).drop("received_at")
 
 
 def stuck_periods(devices: DataFrame, min_readings: int = 6) -> DataFrame:

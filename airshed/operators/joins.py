@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from airshed.functions.times import shifted, slot
 
+# A table of this many 64-bit hashes takes about 60 MB on each executor.
+MAX_BROADCAST_HASHES = 1_000_000
+
 
 def lookup(
     rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -26,12 +29,18 @@ def lookup(
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
-def new_rows(rows: DataFrame, held: DataFrame, on: Sequence[str]) -> DataFrame:
+def new_rows(
+    rows: DataFrame, held: DataFrame, on: Sequence[str], row_count: int | None = None
+) -> DataFrame:
     """Each combination of ``on`` that ``rows`` has and ``held`` lacks, once, nulls being equal.
 
     Any other column of ``rows`` keeps its smallest value. One aggregation does the work of a
-    distinct and an anti join, and reduces the copies on both sides before its shuffle.
+    distinct and an anti join, and reduces the copies on both sides before its shuffle. If the
+    ``row_count`` is known and small, only held rows with the hash of a new one are shuffled.
     """
+    if row_count is not None and row_count <= MAX_BROADCAST_HASHES:
+        hashes = F.broadcast(rows.select(F.xxhash64(*on).alias("_hash")))
+        held = held.join(hashes, F.xxhash64(*on) == F.col("_hash"), "left_semi")
     rest = [F.min(name).alias(name) for name in rows.columns if name not in on]
     known = held.select(*on, F.lit(True).alias("_held"))
     return (

@@ -48,12 +48,13 @@ def apply_arrivals(
     the same arrivals again, after a stop at any point, gives the same tables.
     """
     dates = map(within_calendar, (date_of("recorded_at"), rules.report_date()))
-    calendar = arrivals.select(*dates).distinct().collect()
-    held = warehouse.silver.read_dates({reading_date for reading_date, _ in calendar})
-    new = new_rows(arrivals.select(*silver.IDENTITY), held, silver.IDENTITY)
+    calendar = arrivals.groupBy(*dates).count().toDF("utc_day", "report_day", "rows").collect()
+    held = warehouse.silver.read_dates({entry.utc_day for entry in calendar})
+    offered = sum(entry.rows for entry in calendar)
+    new = new_rows(arrivals.select(*silver.IDENTITY), held, silver.IDENTITY, offered)
     warehouse.silver.append(with_reading_date(silver.classify(new)))
 
-    stale = _stale_days(warehouse, {report_date for _, report_date in calendar}, rules)
+    stale = _stale_days(warehouse, {entry.report_day for entry in calendar}, rules)
     days = gold.city_daily(_silver_of(warehouse, stale, rules), as_of, rules)
     warehouse.gold.overwrite_dates(days)
     log.info("rebuilt gold for %s", ", ".join(map(str, sorted(stale))) or "no date")

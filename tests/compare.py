@@ -48,8 +48,9 @@ def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
         name: column.cast(INSTANT) if pa.types.is_timestamp(column.type) else column
         for name, column in zip(table.column_names, table.columns)
     }
-    exact = {n: c for n, c in columns.items() if not pa.types.is_floating(c.type)}
-    rounded = {n: pc.round(c, 5) for n, c in columns.items() if n not in exact}
-    keys = pa.table({**exact, **rounded})
-    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
+    exact = [column for column in columns.values() if not pa.types.is_floating(column.type)]
+    doubles = [column for column in columns.values() if pa.types.is_floating(column.type)]
+    keys = [*exact, *(pc.round(column, 5) for column in doubles), *doubles]
+    names = [str(number) for number in range(len(keys))]
+    order = pc.sort_indices(pa.table(keys, names), [(name, "ascending") for name in names])
     return pa.table(columns).take(order)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from datetime import timedelta
+from functools import partial
 from itertools import combinations, groupby
 
 import pytest
@@ -104,7 +105,10 @@ def test_asof_join(spark, tolerance):
     assert tuples(result, "key", "time", "since", "level") == expected
 
 
-@pytest.mark.parametrize(("subtract", "ids"), [(without_matches, [2, 3, 6]), (new_rows, [2, 3])])
+@pytest.mark.parametrize(
+    ("subtract", "ids"),
+    [(without_matches, [2, 3, 6]), (new_rows, [2, 3]), (partial(new_rows, row_count=6), [2, 3])],
+)
 def test_null_differs_from_nan_and_from_null_in_another_column(spark, subtract, ids):
     schema = "id int, a double, b double"
     rows = [(1, None, 1.0), (2, NAN, 1.0), (3, 1.0, None), (4, -0.0, 2.0), (5, NAN, NAN)]

@@ -86,6 +86,7 @@ def test_markers_stand_at_city_centres(recent):
         ("Lahore - nan", 31.5204, 74.3587, "red", "<b>Lahore</b><br>AQI: nan<br>Risk: UNKNOWN"),
         ("Quetta - 2", 30.0, 70.0, "green", "<b>Quetta</b><br>AQI: 2<br>Risk: LOW"),
     ]
+    assert dashboard.map_markers(recent.drop("health_risk")).first().popup.endswith("Risk: N/A")
 
 
 def test_city_list_and_series_come_in_order(recent):

@@ -5,15 +5,20 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from airshed.functions import aqi, geo, numbers, times
+from airshed.functions import aqi, geo, json_values, numbers, times
 from tests.rows import INF, NAN, dicts, frame
 
 UTC = timezone.utc
 
+# Each example is a Spark job over a long list, so there are few of them and they may be slow.
+few_examples = settings(
+    max_examples=15, deadline=None, database=None, suppress_health_check=list(HealthCheck)
+)
+
 
 def evaluate(spark, expression, values, kind="double"):
     rows = frame(spark, [(value,) for value in values], f"x {kind}")
@@ -68,13 +73,20 @@ def test_index_is_rounded_like_python_for_every_thousandth(spark):
 halves = st.integers(-(10**6), 10**6).map(lambda n: n / 200)
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@few_examples
 @given(st.lists(halves | st.floats(-1e6, 1e6), min_size=50), st.integers(0, 2))
 def test_rounding_equals_pythons(spark, values, decimals):
     rounded = evaluate(spark, numbers.round_half_even("x", decimals), values)
     assert rounded == [round(value, decimals) for value in values]
 
 
+@few_examples
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False) | st.integers(), min_size=100))
+def test_json_numbers_keep_their_exact_value(spark, values):
+    read = evaluate(spark, json_values.number(F.parse_json("x"), "$"), map(repr, values), "string")
+    assert read == [float(value) for value in values]
+
+
 def test_only_finite_numbers_survive_cleaning(spark):
     cleaned = evaluate(spark, numbers.finite_or_null("x"), [NAN, INF, -INF, None, -1.0, 1e308])
     assert cleaned == [None, None, None, None, -1.0, 1e308]
