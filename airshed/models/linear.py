@@ -13,6 +13,7 @@ from airshed.models import history
 from airshed.models.history import HORIZON_HOURS, Z_80
 from airshed.operators.dashboard import MIN_FORECAST_READINGS
 from airshed.operators.silver import in_cities, with_index
+from airshed.sources.scratch import materialize
 
 
 def forecast(recent: DataFrame, as_of: datetime, horizon: int = HORIZON_HOURS) -> DataFrame:
@@ -34,7 +35,7 @@ def forecast(recent: DataFrame, as_of: datetime, horizon: int = HORIZON_HOURS) -
     n, slope, sxx, offset = F.col("n"), F.col("slope"), F.col("sxx"), x - F.col("mean_x")
     noise = F.greatest(F.col("syy") - slope * slope * sxx, F.lit(0.0)) / (n - 2)
     return history.banded(
-        history.frame(points, history.fittable(lines), horizon),
+        history.frame(points, materialize(history.fittable(lines)), horizon),
         estimate=F.col("mean_y") + slope * offset,
         margin=Z_80 * F.sqrt(noise * (1 + 1 / n + offset * offset / sxx)),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators import catalogs, devices, stations
 from airshed.plans.reports import StageReport, Tally
+from airshed.session import side_by_side
 from airshed.sources.tables import Table
 from airshed.sources.warehouse import READING_DATE, Warehouse, with_reading_date
 
@@ -32,8 +33,10 @@ def screen_devices(readings: DataFrame, warehouse: Warehouse) -> tuple[Table, St
     passes = F.col("problems") == ""
     accepted = Tally(checked.where(passes).drop("problems"))
     faulty = Tally(checked.where(~passes), devices.validation_rules())
-    warehouse.store("devices_accepted", accepted.rows)
-    quarantine = warehouse.store("devices_quarantined", faulty.rows)
+    outputs = {"devices_accepted": accepted.rows, "devices_quarantined": faulty.rows}
+    _, quarantine = side_by_side(
+        warehouse.spark, lambda name: warehouse.store(name, outputs[name]), outputs
+    )
     per_rule = faulty.counts()
     rejected, written = per_rule.pop("rows"), accepted.total()
     report = StageReport("devices_accepted", rejected + written, rejected, written, per_rule)

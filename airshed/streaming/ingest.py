@@ -96,10 +96,11 @@ def start_device_cleaning(
         .withColumn("reason", untimely_reason(DEVICES.arrival))
         .where(F.col("reason").isNotNull())
     )
-    progress = warehouse.progress
-    return (
-        start_appending(clean, clean_devices(warehouse), progress("devices_clean"), interval),
-        start_appending(
-            untimely, untimely_devices(warehouse), progress("devices_untimely"), interval
-        ),
-    )
+    progress = warehouse.progress("devices_clean")
+    cleaning = start_appending(clean, clean_devices(warehouse), progress, interval)
+    try:
+        progress = warehouse.progress("devices_untimely")
+        return cleaning, start_appending(untimely, untimely_devices(warehouse), progress, interval)
+    except BaseException:
+        cleaning.stop()
+        raise

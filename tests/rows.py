@@ -107,6 +107,10 @@ def dicts(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def as_pandas(rows: DataFrame):
+    return rows.toArrow().to_pandas()
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as sorted tuples, nulls first."""
     values = [tuple(row.values()) for row in dicts(rows.select(*columns or "*"))]

@@ -13,17 +13,13 @@ from airshed.models import daily_cycle, history, linear, piecewise, warning
 from airshed.queries import inputs, predictions
 from airshed.schemas import SILVER
 from tests.compare import assert_same_rows
-from tests.rows import NOW, at, frame, tuples
+from tests.rows import NOW, as_pandas, at, frame, tuples
 
 
 def series(city, values, minutes=10):
     return [(city, at(hours=-6, minutes=3 + minutes * n), y) for n, y in enumerate(values)]
 
 
-def as_pandas(rows):
-    return rows.toArrow().to_pandas()
-
-
 def altered_from(silver, moment):
     """Silver in which every index from ``moment`` on is halved."""
     later = F.col("recorded_at") >= instant(moment)

@@ -15,11 +15,7 @@ from airshed.models import anomalies, bias, profiles, ratios, surface
 from airshed.queries import inputs, monitors, predictions
 from airshed.schemas import DEVICE_READING
 from tests.compare import assert_same_rows
-from tests.rows import NAN, NOW, at, device, dicts, frame, silver_of, station, tuples
-
-
-def as_pandas(rows):
-    return rows.toArrow().to_pandas()
+from tests.rows import NAN, NOW, as_pandas, at, device, dicts, frame, silver_of, station, tuples
 
 
 def test_calibration_brings_later_readings_closer_to_the_station(spark, sample_dir):
