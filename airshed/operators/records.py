@@ -1,7 +1,7 @@
 """From latest-value and history responses to flat bronze records.
 
-Every item gets a verdict instead of being filtered away. The records, the quarantine and the
-counts of a load are all views of those verdicts, so they cannot disagree. All rules look at one
+Every item gets a finding instead of being filtered away. The records, the quarantine and the
+counts of a load are all views of those findings, so they cannot disagree. All rules look at one
 response at a time, and therefore apply to streams as well.
 """
 
@@ -91,26 +91,26 @@ def is_requested(time: Column, rules: CrawlRules = CrawlRules()) -> Column:
     return time.between(shifted("fetched_at", -rules.history), F.col("fetched_at"))
 
 
-def judge_latest(
+def assess_latest(
     latest: DataFrame, stations: DataFrame, rules: CrawlRules = CrawlRules()
 ) -> DataFrame:
-    """The verdict on each latest value, joined to its station."""
+    """The finding on each latest value, joined to its station."""
     located = lookup(latest_items(latest), _station_details(stations), "location_id", "left")
     faults = {
         "no_parameter": ~F.col("has_parameter"),
         "other_pollutant": ~is_wanted_pollutant(rules.pollutants),
         "unknown_station": F.col("is_listed").isNull(),
     }
-    return _verdicts(located, "latest", faults, rules)
+    return _findings(located, "latest", faults, rules)
 
 
-def judge_history(
+def assess_history(
     measurements: DataFrame,
     stations: DataFrame,
     sensors: DataFrame,
     rules: CrawlRules = CrawlRules(),
 ) -> DataFrame:
-    """The verdict on each past value, joined to its sensor and station.
+    """The finding on each past value, joined to its sensor and station.
 
     The two catalogs are joined first, so that the far more numerous items are joined only once.
     """
@@ -124,34 +124,34 @@ def judge_history(
         "outside_24h": ~is_requested(F.col("recorded_at"), rules),
         "over_50": F.col("over_limit"),
     }
-    return _verdicts(located, "measurements", faults, rules)
+    return _findings(located, "measurements", faults, rules)
 
 
-def judge(
+def assess(
     latest: DataFrame,
     measurements: DataFrame,
     stations: DataFrame,
     sensors: DataFrame,
     rules: CrawlRules = CrawlRules(),
 ) -> DataFrame:
-    """The verdicts on both feeds, repeats included.
+    """The findings on both feeds, repeats included.
 
     ``reason`` is null for a record, one of :data:`REJECTIONS` for a rejected item, and the
     response's outcome on the one row of a response without items.
     """
-    history = judge_history(measurements, stations, sensors, rules)
-    return judge_latest(latest, stations, rules).unionByName(history)
+    history = assess_history(measurements, stations, sensors, rules)
+    return assess_latest(latest, stations, rules).unionByName(history)
 
 
-def accepted(verdicts: DataFrame) -> DataFrame:
-    """The bronze rows among some verdicts. A record counts as loaded when it was fetched."""
-    return responses.usable(verdicts).select(BRONZE.names)
+def accepted(findings: DataFrame) -> DataFrame:
+    """The bronze rows among some findings. A record counts as loaded when it was fetched."""
+    return responses.usable(findings).select(BRONZE.names)
 
 
-def rejected(verdicts: DataFrame) -> DataFrame:
+def rejected(findings: DataFrame) -> DataFrame:
     """The rejected items as JSON with their reasons, once however often a response landed."""
     return (
-        verdicts.where(F.col("reason").isin(*REJECTIONS))
+        findings.where(F.col("reason").isin(*REJECTIONS))
         .select("feed", "response_id", "position", "reason", F.to_json("item").alias("item"))
         .distinct()
     )
@@ -190,7 +190,7 @@ def _station_details(stations: DataFrame) -> DataFrame:
     return stations.select("location_id", *STATION_ATTRIBUTES, F.lit(True).alias("is_listed"))
 
 
-def _verdicts(
+def _findings(
     located: DataFrame, feed: str, faults: dict[str, Column], rules: CrawlRules
 ) -> DataFrame:
     return located.withColumns(

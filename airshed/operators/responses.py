@@ -53,9 +53,9 @@ def reason(faults: Mapping[str, Column]) -> Column:
     return first_match([failed, *((test, name) for name, test in faults.items())]).alias("reason")
 
 
-def usable(judged: DataFrame) -> DataFrame:
+def usable(assessed: DataFrame) -> DataFrame:
     """The rows without a :func:`reason`."""
-    return judged.where(F.col("reason").isNull()).drop("reason")
+    return assessed.where(F.col("reason").isNull()).drop("reason")
 
 
 def audit(feeds: Mapping[str, DataFrame]) -> DataFrame:

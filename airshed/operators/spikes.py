@@ -54,9 +54,9 @@ def pm25_spikes(devices: DataFrame, reach: timedelta = HOUR, factor: float = 4.0
 
 
 def _scan(batches: Iterator[pd.DataFrame], reach: int, factor: float) -> Iterator[pd.DataFrame]:
-    """Judge sorted readings as soon as all their neighbours have been seen."""
+    """Check sorted readings as soon as all their neighbours have been seen."""
     held: list[pd.DataFrame] = []
-    judged = 0
+    checked = 0
     for batch in batches:
         held.append(batch)
         # Waiting until the new rows outnumber the carried ones keeps the total work linear.
@@ -65,12 +65,12 @@ def _scan(batches: Iterator[pd.DataFrame], reach: int, factor: float) -> Iterato
         rows = pd.concat(held, ignore_index=True)
         clock = _clock(rows, reach)
         complete = int(np.searchsorted(clock, clock[-1] - reach))
-        yield _spikes_among(rows, clock, slice(judged, complete), reach, factor)
+        yield _spikes_among(rows, clock, slice(checked, complete), reach, factor)
         still_needed = int(np.searchsorted(clock, clock[complete] - reach))
-        held, judged = [rows.iloc[still_needed:]], complete - still_needed
+        held, checked = [rows.iloc[still_needed:]], complete - still_needed
     if sum(map(len, held)):
         rows = pd.concat(held, ignore_index=True)
-        yield _spikes_among(rows, _clock(rows, reach), slice(judged, None), reach, factor)
+        yield _spikes_among(rows, _clock(rows, reach), slice(checked, None), reach, factor)
 
 
 def _clock(rows: pd.DataFrame, reach: int) -> np.ndarray:

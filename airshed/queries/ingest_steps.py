@@ -70,23 +70,23 @@ def cap_history_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_latest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that latest values give, joined to their stations."""
     stations = catalogs.station_catalog(inputs.listed_stations(spark, data_dir))
-    verdicts = records.judge_latest(Landing(spark, data_dir).read(LATEST), stations)
-    return records.accepted(verdicts).select(RECORD.names)
+    findings = records.assess_latest(Landing(spark, data_dir).read(LATEST), stations)
+    return records.accepted(findings).select(RECORD.names)
 
 
 def join_history_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that past values give, joined to their sensors and stations."""
     landing = Landing(spark, data_dir)
-    verdicts = records.judge_history(landing.read(MEASUREMENTS), *ingest.read_catalogs(landing))
-    return records.accepted(verdicts).select(RECORD.names)
+    findings = records.assess_history(landing.read(MEASUREMENTS), *ingest.read_catalogs(landing))
+    return records.accepted(findings).select(RECORD.names)
 
 
 def union_latest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of both kinds, repeats included, each with the feed that it came from."""
     landing = Landing(spark, data_dir)
     latest, measurements = landing.read(LATEST), landing.read(MEASUREMENTS)
-    verdicts = records.judge(latest, measurements, *ingest.read_catalogs(landing))
-    return responses.usable(verdicts).select("feed", *RECORD.names)
+    findings = records.assess(latest, measurements, *ingest.read_catalogs(landing))
+    return responses.usable(findings).select("feed", *RECORD.names)
 
 
 def bronze_records(spark: SparkSession, data_dir: str) -> DataFrame:

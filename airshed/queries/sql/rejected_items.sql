@@ -1,6 +1,6 @@
 -- uses: item_fields, history_items, sensor_catalog, station_catalog
 -- The quarantine without the items' JSON text, whose formatting is free.
-WITH verdicts AS (
+WITH findings AS (
     SELECT feed, response_id, position,
            CASE WHEN coalesce(json_type(item, '$.parameter'), 'NULL') = 'NULL' THEN 'no_parameter'
                 WHEN coalesce(pollutant_type, '') NOT IN ('pm25', 'pm10') THEN 'other_pollutant'
@@ -18,4 +18,4 @@ WITH verdicts AS (
     LEFT JOIN sensor_catalog sensor USING (sensor_id)
     LEFT JOIN station_catalog station ON station.location_id = sensor.location_id
 )
-SELECT DISTINCT * FROM verdicts WHERE reason IS NOT NULL
+SELECT DISTINCT * FROM findings WHERE reason IS NOT NULL

@@ -45,7 +45,7 @@ def start_bronze(
     """
     stations, sensors = known or read_catalogs(landing, rules).frozen()
     latest, measurements = landing.stream(LATEST), landing.stream(MEASUREMENTS)
-    rows = records.accepted(records.judge(latest, measurements, stations, sensors, rules))
+    rows = records.accepted(records.assess(latest, measurements, stations, sensors, rules))
     progress = warehouse.progress("bronze")
     return start_appending(with_reading_date(rows), warehouse.bronze, progress, interval)
 
