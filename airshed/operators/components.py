@@ -99,15 +99,21 @@ def _unite_stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[p
 
 
 def _unite(edges: pa.Table) -> pa.Table:
-    """Union-find on arrays: hook each larger root under a smaller one, then flatten the trees."""
     ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
     nodes, indexes = np.unique(ends, return_inverse=True)
-    a, b = np.split(indexes, 2)
-    root = np.arange(len(nodes))
-    while len(a):
+    root = united_roots(np.arange(len(nodes)), *np.split(indexes, 2))
+    return pa.table({"node": nodes, "leader": nodes[root]})
+
+
+def united_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's smallest reachable node, once the edges ``a``-``b`` are added to ``root``.
+
+    This is union-find on arrays: hook each larger root under a smaller one, then flatten the trees.
+    """
+    root = root.copy()
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(root, above := root[root]):
             root = above
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
-    return pa.table({"node": nodes, "leader": nodes[root]})
+    return root
