@@ -16,6 +16,7 @@ from airshed.llm.arrays import ranges
 NO_NODE = -1
 
 _BATCH = 256
+_COSINE_RANGE = 2
 
 
 class Graph(NamedTuple):
@@ -101,20 +102,24 @@ def _nearness(vectors: np.ndarray, queries: np.ndarray, nodes: np.ndarray) -> np
     return np.where(nodes == NO_NODE, -np.inf, dots)
 
 
-def _diverse(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` candidates per node, each nearer to it than to any that was chosen before.
+def _diverse(
+    vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, count: int
+) -> np.ndarray:
+    """``count`` candidates per node, preferring those nearer to it than to any chosen before.
 
-    This keeps links in all directions, so a tight cluster stays connected to the rest.
+    The preference keeps links in all directions, so a tight cluster stays connected to the rest.
+    Filling up with the nearest others keeps noisy copies from linking only to their original.
     """
-    nearness = _nearness(vectors, vectors[nodes], candidates)
+    priority = _nearness(vectors, vectors[nodes], candidates)
     points = vectors.take(candidates, axis=0)
-    mutual, rows = points @ points.transpose(0, 2, 1), np.arange(len(nodes))
+    shadows = points @ points.transpose(0, 2, 1) > priority[:, None, :]
+    demoted, rows = priority - _COSINE_RANGE, np.arange(len(nodes))
     chosen = np.full((len(nodes), count), NO_NODE, np.int32)
     for slot in range(count):
-        best = nearness.argmax(axis=1)
-        chosen[:, slot] = np.where(nearness[rows, best] > -np.inf, candidates[rows, best], NO_NODE)
-        nearness[mutual[rows, best] > nearness] = -np.inf
-        nearness[rows, best] = -np.inf
+        best = priority.argmax(axis=1)
+        chosen[:, slot] = np.where(priority[rows, best] > -np.inf, candidates[rows, best], NO_NODE)
+        priority[rows, best] = demoted[rows, best] = -np.inf
+        priority = np.where(shadows[rows, best], demoted, priority)
     return chosen
 
 

@@ -23,7 +23,7 @@ SHARD_VECTORS = 8192
 MIN_SHARDS = 12
 DEGREE = 16
 BUILD_BREADTH = 64
-SEARCH_BREADTH = 96
+SEARCH_BREADTH = 160
 BLOCK_QUERIES = 4096
 
 _INDEX = (
