@@ -10,7 +10,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm import hnsw
@@ -24,8 +24,9 @@ MIN_SHARDS = 12
 DEGREE = 16
 BUILD_BREADTH = 64
 SEARCH_BREADTH = 160
-BLOCK_QUERIES = 4096
+BLOCK_QUERIES = 32_768
 
+_QUERIES_AT_ONCE = 1024
 _INDEX = (
     "shard bigint, dimensions int, degree int, node int, vec_ids array<bigint>, "
     "embedding array<double>, neighbours array<int>"
@@ -69,13 +70,10 @@ def search(
     only vectors of their own length. One that meets none has no rows.
     """
     blocks = max(1, ceil(queries.count() / block_queries))
-    last_shard = index.agg(F.zeroifnull(F.max("shard"))).first()[0]
-    asked = (
-        _vectors(queries)
-        .withColumn("block", hash_group(blocks, "vec_id"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(last_shard))))
-    )
-    offered = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1))))
+    shards = 1 + index.agg(F.zeroifnull(F.max("shard"))).first()[0]
+    asked = _vectors(queries).withColumn("block", hash_group(blocks, "vec_id"))
+    asked = asked.withColumn("shard", _each_number_below(shards))
+    offered = index.withColumn("block", _each_number_below(blocks))
 
     def visit(nodes: pa.Table, block: pa.Table) -> pa.Table:
         if not len(nodes) or not len(block):
@@ -92,6 +90,10 @@ def search(
     )
 
 
+def _each_number_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("bigint")))
+
+
 def _vectors(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "embedding").where(has_direction())
     return one_per_id(rows, "vec_id", "embedding").withColumn("dimensions", F.size("embedding"))
@@ -122,18 +124,24 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, breadth: int) -> p
     matrix, stored = as_matrix(nodes["embedding"]), flat(nodes["neighbours"])
     graph = hnsw.Graph(_directions(matrix), np.empty_like(stored), nodes["degree"][0].as_py())
     graph.neighbours[np.argsort(_slot_owners(graph), kind="stable")] = stored
+    ids, copies = flat(nodes["vec_ids"]), list_sizes(nodes["vec_ids"])
+
+    def matches(batch: pa.Table) -> pa.Table:
+        asked = as_matrix(batch["embedding"])
+        found = graph.search(_directions(asked), breadth)
+        query, slot = np.nonzero(found != hnsw.NO_NODE)
+        node = found[query, slot]
+        # Equal vectors tie, so only a node's smallest ids can be among the best.
+        taken = np.minimum(copies[node], k + 1)
+        query_ids = np.repeat(batch["vec_id"].to_numpy()[query], taken)
+        scores = np.repeat(cosines(asked, query, matrix, node), taken)
+        return _best(query_ids, ids[ranges(offsets(copies)[node], taken)], scores, k)
+
+    starts = range(0, len(queries), _QUERIES_AT_ONCE)
+    return pa.concat_tables(matches(queries.slice(start, _QUERIES_AT_ONCE)) for start in starts)
+
 
-    asked = as_matrix(queries["embedding"])
-    found = graph.search(_directions(asked), breadth)
-    query, slot = np.nonzero(found != hnsw.NO_NODE)
-    node = found[query, slot]
-    scores = cosines(asked, query, matrix, node)
-
-    # Equal vectors tie, so only a node's smallest ids can be among the best.
-    copies = list_sizes(nodes["vec_ids"])
-    taken = np.minimum(copies[node], k + 1)
-    vec_ids = flat(nodes["vec_ids"])[ranges(offsets(copies)[node], taken)]
-    query_ids, scores = np.repeat(queries["vec_id"].to_numpy()[query], taken), np.repeat(scores, taken)
+def _best(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> pa.Table:
     order = np.lexsort((vec_ids, -scores, query_ids))
     order = order[vec_ids[order] != query_ids[order]]
     best = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < k]
