@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by Euclidean p-stable hashing, with exact cosine checks.
 
-Unit vectors are projected on random Gaussian directions, and the quantised projections name a bucket
-in each of several tables (Datar, Immorlica, Indyk and Mirrokni, "Locality-sensitive hashing scheme
-based on p-stable distributions", SoCG 2004).
+Unit vectors are projected on random Gaussian directions, and the quantised projections name a
+bucket in each of several tables (Datar, Immorlica, Indyk and Mirrokni, "Locality-sensitive hashing
+scheme based on p-stable distributions", SoCG 2004).
 
 Equal vectors become one weighted point first. Only points that share a bucket are sent to it, and a
 crowded bucket is cut into tiles. A pair is checked in the first table where it meets, so tiles can
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from math import ceil, erf, exp, log, log1p, pi, sqrt
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ class StableHashing:
     seed: int = 0
 
     @classmethod
-    def sized_for(cls, vectors: int, min_cosine: float, miss_rate: float = MISS_RATE) -> StableHashing:
+    def sized_for(cls, vectors: int, min_cosine: float, miss_rate: float = MISS_RATE) -> Self:
         """Buckets that unrelated vectors rarely share, in enough tables for the ``miss_rate``.
 
         That rate holds for a pair right at ``min_cosine``. Closer pairs are missed far less often.
@@ -114,7 +115,8 @@ def _hashed_points(rows: DataFrame, hashing: StableHashing) -> DataFrame:
         for batch in batches:
             for first in range(0, len(batch), _POINTS_AT_ONCE):
                 for part in by_dimension(batch.slice(first, _POINTS_AT_ONCE)):
-                    buckets = hashing.buckets(as_matrix(part["embedding"]), part["scope"].to_numpy())
+                    matrix, scopes = as_matrix(part["embedding"]), part["scope"].to_numpy()
+                    buckets = hashing.buckets(matrix, scopes)
                     lists = as_lists(buckets.ravel(), np.full(len(part), hashing.tables))
                     yield part.append_column("buckets", lists)
 

@@ -60,13 +60,13 @@ class MachineTraining:
         frequency = np.sqrt(np.bincount(features, minlength=feature_count))
         rates = self.learning_rate, self.learning_rate, self.factor_learning_rate
         penalties = 0, self.sparsity * frequency, self.factor_sparsity
-        histories = [np.full(part.shape, self.batch_size**-2.0) for part in machine]
+        pasts = [np.full(part.shape, self.batch_size**-2.0) for part in machine]
         starts = offsets(sizes)
         for _ in range(self.steps):
             batch = random.randint(len(labels), size=self.batch_size)
             chosen = features[ranges(starts[batch], sizes[batch])]
             slopes = _gradients(machine, chosen, sizes[batch], labels[batch])
-            for part, slope, past, rate, penalty in zip(machine, slopes, histories, rates, penalties):
+            for part, slope, past, rate, penalty in zip(machine, slopes, pasts, rates, penalties):
                 past += slope**2
                 step = rate / np.sqrt(past)
                 part -= step * slope
@@ -85,4 +85,5 @@ def _gradients(
     factors = -machine.factors * np.bincount(features, pair_errors[example], count)[:, None]
     for column, pull in zip(factors.T, pulls.T):
         column += np.bincount(features, pull[example], count)
-    return Machine(errors.sum(keepdims=True), np.bincount(features, errors[example], count), factors)
+    weights = np.bincount(features, errors[example], count)
+    return Machine(errors.sum(keepdims=True), weights, factors)

@@ -1,11 +1,11 @@
 """An n-gram language model whose counts live in a log-frequency Bloom filter.
 
 Tokens are the runs between ASCII white space, with A-Z in lower case, and then one end token. They
-are identified by 64-bit hashes. Single tokens are counted exactly. Every longer n-gram of the corpus
-goes into the filter, which is built in shards of bounded size and so grows with the corpus.
+are identified by 64-bit hashes. Single tokens are counted exactly. Every longer n-gram goes into
+the filter, which is built in shards of bounded size and so grows with the corpus.
 
-A model within ``max_broadcast_bytes`` is broadcast, and scoring needs no shuffle. A larger one stays
-in its shards: blocks of documents send them their distinct n-grams, and get the same counts back.
+A model within ``max_broadcast_bytes`` is broadcast, and scoring needs no shuffle. A larger one
+stays in its shards: blocks of documents send them their distinct n-grams, and get the same counts.
 """
 
 from __future__ import annotations
@@ -46,6 +46,7 @@ _END = np.uint64(0)
 
 _COUNTS = "shard bigint, exact boolean, keys array<bigint>, counts array<bigint>"
 _SHARDS = "shard bigint, total bigint, words array<bigint>, counts array<bigint>, filter binary"
+_BLOCKS = "doc_id bigint, text string, block bigint"
 _QUESTIONS = "shard bigint, exact boolean, keys array<bigint>, block bigint"
 _ANSWERS = "block bigint, exact boolean, keys array<bigint>, counts array<double>"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -251,7 +252,7 @@ def _score_in_shards(
         )
 
     # The blocks are stored, so that they keep their numbers if a task has to run again.
-    blocks = materialize(texts.mapInArrow(number_blocks, "doc_id bigint, text string, block bigint"))
+    blocks = materialize(texts.mapInArrow(number_blocks, _BLOCKS))
     answers = (
         shards.unionByName(blocks.mapInArrow(ask, _QUESTIONS), allowMissingColumns=True)
         .repartition("shard")
@@ -268,8 +269,9 @@ def _answer(batches: Batches) -> Batches:
         if rows["filter"][0].is_valid:
             loaded, store = rows["shard"][0], _CountStore.of(pa.table(rows[:1]), 1)
         if rows["shard"][0] == loaded:
+            questions = rows.select(["block", "exact", "keys"])
             for exact in (True, False):
-                asked = rows.select(["block", "exact", "keys"]).filter(pc.equal(rows["exact"], exact))
+                asked = questions.filter(pc.equal(rows["exact"], exact))
                 counts = store.counts(exact, _keys(asked["keys"]))
                 yield asked.append_column("counts", as_lists(counts, list_sizes(asked["keys"])))
 

@@ -62,8 +62,8 @@ def pack(
     """Give every piece a ``sequence_id``, and its ``offset`` there, without gaps from 0.
 
     ``pieces`` needs ``doc_id``, ``start`` and ``length``. Its other columns are carried along,
-    except those with the two new names. Sequence ids are unique but not consecutive. Pieces of equal
-    length are taken in the order of their ids.
+    except those with the two new names. Sequence ids are unique but not consecutive. Pieces of
+    equal length are taken in the order of their ids.
     """
     pieces = pieces.drop("sequence_id", "offset")
     numbered = pieces.select(F.struct("*"), F.monotonically_increasing_id()).toDF("piece", "row")

@@ -141,8 +141,10 @@ def nearest_neighbours(
     return neighbours.search(neighbours.build_index(embeddings), queries, k)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     pieces = training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packing.pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))

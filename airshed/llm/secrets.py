@@ -13,6 +13,7 @@ import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import log2
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,14 +46,11 @@ class CharacterClass:
     min_entropy: float
 
 
+_ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 # A value given to a telling name, a cloud access key id, and a long lower-case hexadecimal string.
 SHAPES = (
-    Shape(
-        "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        group=2,
-        min_length=6,
-    ),
+    Shape("assign", f"(?i){_ASSIGN}", group=2, min_length=6),
     Shape("access", "AKIA[A-Z0-9]{16,}"),
     Shape("hex", "[0-9a-f]{24,}"),
 )
@@ -132,7 +130,8 @@ class SecretScanner:
                 allowed |= match["value"].rlike(pattern)
             return ~allowed & (peak_entropy(match["value"], chars) >= chars.min_entropy)
 
-        return F.filter(_matches(text, f"[{re.escape(chars.alphabet)}]{{{chars.window},}}"), is_suspect)
+        long_run = f"[{re.escape(chars.alphabet)}]{{{chars.window},}}"
+        return F.filter(_matches(text, long_run), is_suspect)
 
 
 def peak_entropy(run: Column, chars: CharacterClass) -> Column:
@@ -182,7 +181,7 @@ def _matches(text: Column, pattern: str) -> Column:
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         strides = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
-        ends = F.when(F.size(values) > 0, _running(strides, lambda a, b: a + b)).otherwise(F.array())
+        ends = F.when(F.size(values) > 0, _running(strides, add)).otherwise(F.array())
         return F.arrays_zip(values.alias("value"), ends.alias("end"))
 
     return _once(F.regexp_extract_all(text, F.lit(pattern), 0), locate)

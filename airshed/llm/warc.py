@@ -37,7 +37,9 @@ MAX_BUFFERED_BYTES = 128 << 20
 _DICTIONARY_BYTES = 32 << 10
 _HEADER_BYTES = 1024
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 _RECORDS = pa.schema(
     {
@@ -70,8 +72,8 @@ def write_archives(
     date = f"{as_utc(captured_at):%Y-%m-%dT%H:%M:%SZ}"
 
     def compress(batches: Batches) -> Batches:
-        groups = ([_format_page(page, date) for page in c.to_pylist()] for c in text_chunks(batches))
-        for frames in _compressed(groups):
+        chunks = (chunk.to_pylist() for chunk in text_chunks(batches))
+        for frames in _compressed([_format_page(page, date) for page in chunk] for chunk in chunks):
             yield pa.record_batch({"frame": pa.array(frames, pa.binary())})
 
     # The text writer copies bytes unchanged, and the separator that it needs is a frame to skip.

@@ -33,8 +33,8 @@ def codec():
 def expected_ids():
     with open(vocabulary_file(queries.BYTE_RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("x", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    settings = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("plain", **settings).encode_ordinary
 
 
 @pytest.fixture(scope="module")

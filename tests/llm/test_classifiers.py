@@ -142,8 +142,9 @@ def test_without_both_classes_the_score_is_constant(spark, operator, known, expe
 
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
-    docs = documents(spark, [(1, "b"), (1, "a"), (2, None), (3, "c"), (4, "d"), (5, "e"), (None, "f")])
-    known = labels(spark, [(1, 1), (1, 1), (2, 0), (3, 0), (3, 1), (4, None), (5, 7), (6, 1), (None, 1)])
+    texts = [(1, "b"), (1, "a"), (2, None), (3, "c"), (4, "d"), (5, "e"), (None, "f")]
+    marks = [(1, 1), (1, 1), (2, 0), (3, 0), (3, 1), (4, None), (5, 7), (6, 1), (None, 1)]
+    docs, known = documents(spark, texts), labels(spark, marks)
     assert in_order(labelled_sample(docs, known, 9).collect()) == [(1, "a", 1), (2, "", 0)]
     assert labelled_sample(docs, known, 1).count() == 1
 

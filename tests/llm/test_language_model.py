@@ -98,11 +98,12 @@ def test_word_order_matters_to_the_model_but_not_to_the_base(spark):
 @pytest.mark.parametrize("limit", [-1, 1 << 20])
 def test_an_untrained_model_knows_nothing(spark, limit):
     model = language_model.train(documents(spark, []))
-    assert in_order(model.score(documents(spark, [(1, "a b")]), limit).collect()) == [(1, 3, 0, 0, 0)]
+    assert model.score(documents(spark, [(1, "a b")]), limit).collect() == [(1, 3, 0, 0, 0)]
 
 
 def test_the_query_learns_only_from_documents_that_are_not_held_out(spark, small_dir):
-    texts = dict(queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect())
+    docs = queries.read_table(spark, small_dir, "documents")
+    texts = dict(docs.select("doc_id", "text").collect())
     held_out = {n: zlib.crc32(str(n).encode()) % 7 == 2 for n in texts}
     counts = Counter(token for n in texts if not held_out[n] for token in tokens(texts[n]))
     rows = queries.language_model_scores(spark, small_dir).collect()

@@ -76,8 +76,8 @@ def test_every_id_lies_in_exactly_one_piece_of_one_sequence(spark, tokenizer_pat
     rows = awkward_rows(["a " * 127, "a " * 128, *[prose(n, n) for n in range(90)]])
     pieces = packing.cut_into_pieces(documents(spark, rows), tokenizer_path, 1, 128, by_words)
     placed = packing.pack(pieces, capacity=128, pool_pieces=200)
-    found = placed.collect()
-    assert in_order(row[:5] for row in found) == in_order(expected_pieces(rows, tokenizer_path, 128))
+    found, expected = placed.collect(), expected_pieces(rows, tokenizer_path, 128)
+    assert in_order(row[:5] for row in found) == in_order(expected)
 
     parts = checked_sequences(found, 128)
     sequences = packing.sequences(placed, pad_id=7, capacity=128).collect()
@@ -102,7 +102,8 @@ def test_the_packing_does_not_depend_on_the_order_of_rows(spark):
 
 
 def test_a_flood_of_one_id_is_spread_over_pools(spark):
-    placed = packing.pack(spark.createDataFrame([(7, 0, 1)] * 2000, PIECE), pool_pieces=50).collect()
+    flood = spark.createDataFrame([(7, 0, 1)] * 2000, PIECE)
+    placed = packing.pack(flood, pool_pieces=50).collect()
     assert len(placed) == 2000
     assert max(map(len, checked_sequences(placed, 2048).values())) < 200
 
@@ -110,7 +111,7 @@ def test_a_flood_of_one_id_is_spread_over_pools(spark):
 def test_the_query_checksums_pieces_and_pads_little(spark, sample_dir, tokenizer_path):
     docs = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     pieces = expected_pieces(docs, tokenizer_path, 2048)
-    expected = [(n, start, length, zlib.crc32(ids), total) for n, start, length, total, ids in pieces]
+    expected = [(*place, zlib.crc32(ids), total) for *place, total, ids in pieces]
     found = queries.packed_pieces(spark, sample_dir).collect()
     assert in_order(row[:5] for row in found) == in_order(expected)
     assert sum(row.length for row in found) > 0.975 * 2048 * len(checked_sequences(found, 2048))

@@ -18,7 +18,8 @@ from tests.llm.corpus import documents, prose
 def empty_corpus(spark, small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty_corpus")
     for name in ("documents", "labels", "pages", "embeddings"):
-        queries.read_table(spark, small_dir, name).limit(0).write.parquet(f"{folder}/{name}.parquet")
+        table = queries.read_table(spark, small_dir, name)
+        table.limit(0).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -56,7 +57,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, tmp_path):
 def test_the_pipeline_runs_on_null_and_empty_texts_without_labels(spark, tmp_path, empty_corpus):
     rows = [(1, None), (2, ""), (3, "some words"), (3, "some words"), (None, "no id")]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    queries.read_table(spark, empty_corpus, "labels").write.parquet(str(tmp_path / "labels.parquet"))
+    queries.read_table(spark, empty_corpus, "labels").write.parquet(f"{tmp_path}/labels.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted((piece.doc_id, piece.length) for piece in pieces) == [(1, 1), (3, 3)]
 

@@ -87,7 +87,8 @@ def test_random_runs_are_added_unless_covered_or_allowed(spark):
         f"{RANDOM_KEY}EXAMPLE",
         "Z9" * 40,
     ]
-    texts = [f"é {RANDOM_KEY}.", buried, HEX_KEY.upper(), f"token: {RANDOM_KEY}", " ".join(harmless)]
+    texts = [f"é {RANDOM_KEY}.", buried, HEX_KEY.upper(), f"token: {RANDOM_KEY}"]
+    texts.append(" ".join(harmless))
     assert scanned(spark, texts) == [
         [("entropy", RANDOM_KEY)],
         [("entropy", buried)],

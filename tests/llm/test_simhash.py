@@ -59,7 +59,8 @@ def test_no_link_is_lost_among_skewed_fingerprints(spark, distance, partitions,
     for _ in range(60):
         chain.append(flipped(chance, chain[-1], distance))
     prints = list(enumerate([*loose, *on_the_edge, *crowd, *alike_in_half, *chain, 2**64 - 1]))
-    frame = spark.createDataFrame([(n, signed(bits)) for n, bits in prints], ["doc_id", "fingerprint"])
+    rows = [(doc_id, signed(bits)) for doc_id, bits in prints]
+    frame = spark.createDataFrame(rows, ["doc_id", "fingerprint"])
     found = simhash.group_fingerprints(frame, distance, partitions=partitions, tile_entries=tile)
     expected = {doc_id: group for doc_id, _, group in grouped(prints, distance)}
     assert {row.doc_id: row.component_id for row in found.collect()} == expected

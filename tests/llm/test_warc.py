@@ -43,7 +43,8 @@ def outcomes(data, **limits):
 
 
 def test_equal_payloads_are_stored_once_under_the_largest_id(spark, tmp_path):
-    texts = [*AWKWARD_TEXTS, RECORD.decode(), "y" * 3_000_000, *[prose(n % 40, 90) for n in range(99)]]
+    texts = [*AWKWARD_TEXTS, RECORD.decode(), "y" * 3_000_000]
+    texts += [prose(n % 40, 90) for n in range(99)]
     rows = [(n, None if n % 7 else f"http://example.org/{n}", html) for n, html in enumerate(texts)]
     rows += [rows[20], rows[-1], (None, None, "one"), (None, None, "alone")]
     pages(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
@@ -69,7 +70,8 @@ def test_archives_start_with_a_dictionary_and_stream_like_they_buffer(spark, tmp
     plain = zstandard.ZstdDecompressor(dictionary).stream_reader(data, read_across_frames=True)
     assert plain.read().count(b"WARC-Date: 2024-01-30T12:00:00Z\r\n") == len(rows)
 
-    expected = [(n, f"http://example.org/é%20{n}%0D%0AX:%20y", html.encode()) for n, _, html in rows]
+    escaped = "http://example.org/é%20{}%0D%0AX:%20y"
+    expected = [(n, escaped.format(n), html.encode()) for n, _, html in rows]
     for limit in (0, 1 << 30):
         records = warc.read_archives(spark, str(folder), max_buffered_bytes=limit)
         assert in_order(records.select("page_id", "url", "payload").collect()) == expected
