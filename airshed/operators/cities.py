@@ -32,7 +32,7 @@ DAILY_LIMITS = {
     "who_interim_2": 50.0,
     "who_interim_1": 75.0,
 }
-MIN_HOURS_PER_DAY = 18
+COMPLETE_DAY_HOURS = 18
 
 
 def spelling_variants(*tables: DataFrame) -> DataFrame:
@@ -222,30 +222,35 @@ def gap_filled_trend(
 
 
 def limit_exceedances(
-    silver: DataFrame, limits: Mapping[str, float] = DAILY_LIMITS, zone: str = LOCAL_ZONE
+    silver: DataFrame,
+    limits: Mapping[str, float] = DAILY_LIMITS,
+    zone: str = LOCAL_ZONE,
+    complete_hours: int = COMPLETE_DAY_HOURS,
 ) -> DataFrame:
     """On how many local days each city's mean PM2.5 was above each limit.
 
-    A day's mean is that of its hourly means, and a day counts only if enough hours have one.
+    A day's mean is that of its hourly means. Every measured day counts, and every city appears.
+    Days with fewer than ``complete_hours`` measured hours are also counted on their own.
     """
     days = (
         in_cities(silver)
-        .where(F.col("pm25") >= 0)
         .groupBy("city", date_of("recorded_at", zone).alias("day"), hour_of("recorded_at", zone))
-        .agg(F.avg("pm25").alias("pm25"))
+        .agg(F.avg(F.when(F.col("pm25") >= 0, F.col("pm25"))).alias("pm25"))
         .groupBy("city", "day")
-        .agg(F.round(F.avg("pm25"), 6).alias("pm25"), F.count("*").alias("hours"))
-        .where(F.col("hours") >= MIN_HOURS_PER_DAY)
+        .agg(F.round(F.avg("pm25"), 6).alias("pm25"), F.count("pm25").alias("hours"))
     )
     by_name = F.create_map(*[F.lit(part) for item in limits.items() for part in item])
     over = F.col("pm25") > F.col("daily_limit")
+    incomplete = F.col("hours").between(1, complete_hours - 1)
     return (
         days.select("*", F.explode(by_name).alias("standard", "daily_limit"))
         .groupBy("city", "standard", "daily_limit")
         .agg(
-            F.count("*").alias("days_measured"),
+            F.count("pm25").alias("days_measured"),
             F.count_if(over).alias("days_over"),
             F.max(F.when(over, F.col("day"))).alias("last_day_over"),
+            F.count_if(incomplete).alias("incomplete_days"),
+            F.count_if(incomplete & over).alias("incomplete_days_over"),
         )
     )
 
