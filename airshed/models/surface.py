@@ -16,15 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.geo import EARTH_RADIUS_KM, grid_cell, has_valid_position, wrap_cell_x
+from airshed.functions.numbers import clamp
 from airshed.functions.times import HOUR, slot, slot_start
 from airshed.models.quantiles import ratio_quantile
 from airshed.sources.scratch import materialize
 
 COVERAGE = 0.8
-MIN_CHECKS = 20
-
-# Without enough checks at some distance, the interval runs from half the estimate to twice it.
-DEFAULT_MARGIN = math.log(2)
 
 
 def pollution_surface(silver: DataFrame, cells_per_degree: int = 8, reach: int = 2) -> DataFrame:
@@ -32,6 +29,7 @@ def pollution_surface(silver: DataFrame, cells_per_degree: int = 8, reach: int =
 
     Each row has the cell and its centre, ``pm25`` with an 80% interval, the number of monitored
     cells and readings behind it, and the distance to the nearest of those cells.
+    ``interval_checks`` counts the errors that the interval rests on. Without any, it is null.
     """
     surface = materialize(
         _interpolated(_monitored(silver, cells_per_degree), cells_per_degree, reach)
@@ -40,9 +38,8 @@ def pollution_surface(silver: DataFrame, cells_per_degree: int = 8, reach: int =
         surface.where(F.col("miss").isNotNull())
         .groupBy(F.col("other_ring").alias("ring"))
         .agg(ratio_quantile(F.abs("miss"), COVERAGE).alias("margin"), F.count("*").alias("checks"))
-        .where(F.col("checks") >= MIN_CHECKS)
     )
-    level, margin = F.col("level"), F.coalesce("margin", F.lit(DEFAULT_MARGIN))
+    level, margin = F.col("level"), F.col("margin")
     # There is one margin per ring of cells, so at most ``reach`` of them.
     return surface.join(F.broadcast(margins), "ring", "left").select(
         slot_start(F.col("hour"), HOUR).alias("hour_start"),
@@ -51,8 +48,9 @@ def pollution_surface(silver: DataFrame, cells_per_degree: int = 8, reach: int =
         ((F.col("cell_y") + 0.5) / cells_per_degree).alias("latitude"),
         ((F.col("cell_x") + 0.5) / cells_per_degree).alias("longitude"),
         F.expm1(level).alias("pm25"),
-        F.greatest(F.expm1(level - margin), F.lit(0.0)).alias("pm25_lower"),
+        clamp(F.expm1(level - margin), 0, math.inf).alias("pm25_lower"),
         F.expm1(level + margin).alias("pm25_upper"),
+        F.zeroifnull("checks").alias("interval_checks"),
         "source_cells",
         "reading_count",
         "nearest_km",
