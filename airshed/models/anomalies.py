@@ -1,8 +1,8 @@
 """A daily maintenance score for each device, against the monitors around it.
 
-Each device's hourly level is compared with the mean level of all other stations and devices in its
-map cell and the eight cells around it. That mean is the neighbourhood's total minus the device's
-own share, so no monitor is ever paired with another.
+Each device's hourly level is compared with the median level of all other stations and devices in
+its map cell and the eight cells around it, so one faulty monitor does not incriminate the rest. The
+median comes from the neighbourhood's histogram, and no monitor is ever paired with another.
 """
 
 from __future__ import annotations
@@ -10,16 +10,18 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.functions.aqi import MAX_PM25
 from airshed.functions.geo import grid_cell, has_valid_position, wrap_cell_x
 from airshed.functions.times import HOUR, date_of, slot, slot_start
+from airshed.operators.devices import MIN_STUCK_READINGS
 from airshed.operators.joins import lookup
+from airshed.operators.sequences import mark_long_runs
 from airshed.sources.scratch import materialize
 
 CELLS_PER_DEGREE = 8
-MIN_COMPARED_HOURS = 4
 SPIKE_FACTOR = 4
 
 # The size at which each symptom calls for a visit. The first three are natural logarithms.
@@ -32,20 +34,22 @@ TOLERANCES = {
     "invalid": 0.2,
 }
 
+# Levels are compared in steps of 1%, so a histogram has at most 623 bars.
+_STEPS_PER_E = 100
 _CELL_HOUR = ["cell_y", "cell_x", "hour"]
 
 
 def anomaly_scores(silver: DataFrame, tolerances: Mapping[str, float] = TOLERANCES) -> DataFrame:
     """Score every device-day of silver, which must have its origin columns.
 
-    ``bias`` is the mean log ratio to the neighbours, ``noise`` its standard deviation over the
-    hours, and ``drift`` its change against the device's previous week; they are null without
-    enough neighbours. ``stuck`` and ``spikes`` are shares of hours, ``invalid`` one of readings.
-    ``score`` is the largest symptom as a multiple of its tolerance, and ``main_symptom`` names it
-    once it reaches 1.
+    ``bias`` is the mean log ratio to the neighbours over the ``hours_compared``, ``noise`` its
+    standard deviation, and ``drift`` its change against the device's previous week. ``stuck`` and
+    ``invalid`` (missing or off the index's scale) are shares of readings, ``spikes`` one of hours.
+
+    ``score`` is the largest symptom as a multiple of its tolerance. From 1 on, the ``verdict`` is
+    ``faulty`` and ``main_symptom`` names the cause. A day below that is ``healthy`` only if it had
+    neighbours. Otherwise it is ``not_compared``, and has no score.
     """
-    gap = F.col("level") - F.col("neighbour_level")
-    comparable = F.count(gap) >= MIN_COMPARED_HOURS
     past_week = Window.partitionBy("device_id").orderBy(F.unix_date("report_date"))
     days = (
         _beside_neighbours(materialize(_monitor_hours(silver)))
@@ -55,10 +59,10 @@ def anomaly_scores(silver: DataFrame, tolerances: Mapping[str, float] = TOLERANC
         )
         .agg(
             F.sum("readings").alias("reading_count"),
-            F.count(gap).alias("hours_compared"),
-            F.when(comparable, F.avg(gap)).alias("bias"),
-            F.when(comparable, F.stddev(gap)).alias("noise"),
-            (F.count_if("is_flat") / F.count("*")).alias("stuck"),
+            F.count("gap").alias("hours_compared"),
+            F.avg("gap").alias("bias"),
+            F.stddev("gap").alias("noise"),
+            (F.sum("stuck") / F.sum("readings")).alias("stuck"),
             (F.count_if("has_spike") / F.count("*")).alias("spikes"),
             (1 - F.sum("valid") / F.sum("readings")).alias("invalid"),
         )
@@ -68,51 +72,88 @@ def anomaly_scores(silver: DataFrame, tolerances: Mapping[str, float] = TOLERANC
         F.struct((F.abs(name) / limit).alias("size"), F.lit(name).alias("name"))
         for name, limit in tolerances.items()
     ]
+    is_faulty, was_compared = F.col("worst.size") >= 1, F.col("hours_compared") > 0
+    verdict = F.when(is_faulty, "faulty").when(was_compared, "healthy").otherwise("not_compared")
     return days.withColumn("worst", F.array_max(F.array(*symptoms))).select(
         "device_id",
         "report_date",
         "reading_count",
         "hours_compared",
         *TOLERANCES,
-        F.col("worst.size").alias("score"),
-        F.when(F.col("worst.size") >= 1, F.col("worst.name")).alias("main_symptom"),
+        F.when(is_faulty | was_compared, F.col("worst.size")).alias("score"),
+        F.when(is_faulty, F.col("worst.name")).alias("main_symptom"),
+        verdict.alias("verdict"),
     )
 
 
 def _monitor_hours(silver: DataFrame) -> DataFrame:
-    """Each monitor's log level, position and odd behaviour in each hour."""
+    """Each monitor's position and odd behaviour in each hour, and the level of its sound values."""
+    placed, moment = has_valid_position(), ["is_device", "monitor_id", "recorded_at"]
+    readings = materialize(
+        silver.withColumn("is_device", F.isnull("station")).select(
+            *moment,
+            F.when(F.col("pm25").between(0, MAX_PM25), F.log1p("pm25")).alias("value"),
+            *[F.when(placed, F.col(name)).alias(name) for name in ("latitude", "longitude")],
+        )
+    )
     value = F.col("value")
-    placed = has_valid_position()
+    series = readings.where(F.col("is_device") & value.isNotNull())
+    series = series.groupBy(moment).agg(F.max(value).alias("top"))
+    runs = mark_long_runs(series, "monitor_id", "recorded_at", ["top"], MIN_STUCK_READINGS)
+    sound = F.when(F.isnull("in_long_run"), value)
     return (
-        silver.withColumn("value", F.when(F.col("pm25") >= 0, F.log1p("pm25")))
-        .withColumn("is_device", F.isnull("station"))
+        lookup(readings, runs.where("in_long_run"), moment, "left")
         .groupBy("is_device", "monitor_id", slot("recorded_at", HOUR).alias("hour"))
         .agg(
             F.count("*").alias("readings"),
             F.count(value).alias("valid"),
-            F.avg(value).alias("level"),
-            ((F.count(value) >= 3) & (F.min(value) == F.max(value))).alias("is_flat"),
+            F.count("in_long_run").alias("stuck"),
+            F.rint(F.avg(sound) * _STEPS_PER_E).cast("int").alias("level"),
             (F.max(value) - F.min(value) > math.log(SPIKE_FACTOR)).alias("has_spike"),
-            grid_cell(F.max(F.when(placed, F.col("latitude"))), CELLS_PER_DEGREE).alias("cell_y"),
-            grid_cell(F.max(F.when(placed, F.col("longitude"))), CELLS_PER_DEGREE).alias("cell_x"),
+            grid_cell(F.max("latitude"), CELLS_PER_DEGREE).alias("cell_y"),
+            grid_cell(F.max("longitude"), CELLS_PER_DEGREE).alias("cell_x"),
         )
         .withColumn("cell_x", wrap_cell_x(F.col("cell_x"), CELLS_PER_DEGREE))
     )
 
 
 def _beside_neighbours(hours: DataFrame) -> DataFrame:
-    """The device-hours, each with the mean ``neighbour_level`` of the other monitors around it."""
+    """The device-hours, each with its ``gap`` to the median of the other monitors around it.
+
+    Among an even number of others, any level between the two in the middle has no gap.
+    """
+    level, monitors = F.col("level"), F.col("monitors")
+
+    def among_others(place: Column | int) -> Column:
+        here, above = F.get("middle", place), F.get("middle", place + 1)
+        return F.when(here < level, here).otherwise(above)
+
+    lower, upper = among_others(0), among_others((monitors % 2).cast("int"))
+    gap = (level - F.least(F.greatest(level, lower), upper)) / _STEPS_PER_E
+    beside = lookup(hours.where("is_device"), _middle_levels(hours), _CELL_HOUR, "left")
+    return beside.withColumn("gap", F.when(monitors > 1, gap))
+
+
+def _middle_levels(hours: DataFrame) -> DataFrame:
+    """Per neighbourhood and hour, the number of monitors and the three levels in their middle.
+
+    Whichever monitor is left out, the median of the rest is among those three.
+    """
     y, x = F.col("cell_y"), F.col("cell_x")
-    neighbourhoods = (
+    around = Window.partitionBy(_CELL_HOUR)
+    half = F.floor(F.sum("count").over(around) / 2)
+    past_half = F.sum("count").over(around.orderBy("level")) - half
+    middle = [F.min(F.when(F.col("past_half") >= n, F.col("level"))) for n in range(3)]
+    return (
         hours.where(y.isNotNull() & F.col("level").isNotNull())
-        .groupBy(_CELL_HOUR)
-        .agg(F.sum("level").alias("total"), F.count("*").alias("monitors"))
+        .groupBy(*_CELL_HOUR, "level")
+        .count()
         .withColumn("cell_y", F.explode(F.sequence(y - 1, y + 1)))
         .withColumn("cell_x", F.explode(F.sequence(x - 1, x + 1)))
         .withColumn("cell_x", wrap_cell_x(x, CELLS_PER_DEGREE))
+        .groupBy(*_CELL_HOUR, "level")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("past_half", past_half)
         .groupBy(_CELL_HOUR)
-        .agg(F.sum("total").alias("total"), F.sum("monitors").alias("monitors"))
+        .agg(F.sum("count").alias("monitors"), F.array(*middle).alias("middle"))
     )
-    others = F.try_divide(F.col("total") - F.col("level"), F.col("monitors") - 1)
-    devices = hours.where("is_device")
-    return lookup(devices, neighbourhoods, _CELL_HOUR, "left").withColumn("neighbour_level", others)

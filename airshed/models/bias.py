@@ -88,7 +88,7 @@ def _initial_state(observations: DataFrame, block_size: int) -> DataFrame:
 def _with_image(observations: DataFrame, state: DataFrame) -> DataFrame:
     """Add ``image``, the product of A and the direction."""
     levels = (
-        observations.join(state, "device_id")
+        lookup(observations, state, "device_id")
         .groupBy(_CITY_HOUR)
         .agg(F.avg("direction").alias("level"))
     )
@@ -104,7 +104,7 @@ def _with_image(observations: DataFrame, state: DataFrame) -> DataFrame:
 def _block_solutions(observations: DataFrame, state: DataFrame) -> DataFrame:
     """Each device's ``guess``: the residual solved within its block, other blocks held at zero."""
     return (
-        observations.join(state, "device_id")
+        lookup(observations, state, "device_id")
         .select("block", "device_id", F.xxhash64(*_CITY_HOUR).alias("cell"), "crowd", "residual")
         .groupBy("block")
         .applyInArrow(_solve_block, "device_id bigint, guess double")

@@ -21,7 +21,7 @@ from airshed.sources.scratch import materialize
 MAX_DELAY = timedelta(hours=25)
 
 DEVICES_PER_LANE = 2000
-MAX_LANES = 64
+MIN_STUCK_READINGS = 6
 
 
 def classified(devices: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def settled_readings(devices: DataFrame) -> DataFrame:
     return newest(usable, ["recorded_at", "device_id"], ["received_at", "pm25"]).drop("received_at")
 
 
-def stuck_periods(devices: DataFrame, min_readings: int = 6) -> DataFrame:
+def stuck_periods(devices: DataFrame, min_readings: int = MIN_STUCK_READINGS) -> DataFrame:
     """The periods in which a device reported one value at least ``min_readings`` times running."""
     runs = equal_runs(settled_readings(devices), "device_id", "recorded_at", ["pm25"], min_readings)
     return runs.select(
@@ -96,8 +96,7 @@ def station_pairs(
     station's values.
     """
     neighbours = materialize(_stations_in_reach(positions(devices), bronze, radius_km))
-    lane_count = F.least(F.ceil(F.count("*") / lane_size), F.lit(MAX_LANES))
-    watched = neighbours.groupBy("location_id").agg(lane_count.alias("lanes"))
+    watched = neighbours.groupBy("location_id").agg(F.ceil(F.count("*") / lane_size).alias("lanes"))
     seats = lookup(neighbours, watched, "location_id").select(
         "device_id", "location_id", F.pmod(F.xxhash64("device_id"), "lanes").alias("lane")
     )

@@ -71,6 +71,33 @@ def equal_runs(
     )
 
 
+def mark_long_runs(
+    rows: DataFrame, key: str, time: str, values: Sequence[str], min_length: int
+) -> DataFrame:
+    """Add ``in_long_run``: whether a row belongs to one of the :func:`equal_runs` of that length.
+
+    Each hour of a key is told which runs touch it, so no row is paired with all runs of its key.
+    """
+    runs = equal_runs(rows, key, time, values, min_length)
+    starts = runs.select(key, F.col("started_at").alias(time), F.col("ended_at").alias("_until"))
+    timeline = rows.unionByName(starts, allowMissingColumns=True)
+    timeline = timeline.withColumn("_hour", slot(time, HOUR))
+    by_hour = Window.partitionBy(key).orderBy("_hour")
+    earlier_hours = by_hour.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        timeline.groupBy(key, "_hour")
+        .agg(F.max("_until").alias("_until"))
+        .select(key, "_hour", F.max("_until").over(earlier_hours).alias("_carried"))
+    )
+    reach = F.max("_until").over(Window.partitionBy(key, "_hour").orderBy(time))
+    return (
+        lookup(timeline, carried, [key, "_hour"])
+        .withColumn("in_long_run", (F.col(time) <= F.greatest(reach, "_carried")).eqNullSafe(True))
+        .where(F.isnull("_until"))
+        .select(*rows.columns, "in_long_run")
+    )
+
+
 def numbered_in_time(rows: DataFrame, key: str, time: str) -> DataFrame:
     """Add ``number``, counting a key's rows from 1 in time order, and the ``next_time``.
 

@@ -139,6 +139,42 @@ def test_the_surface_blends_monitors_across_the_date_line(spark):
     assert by_x[1438]["pm25"] == pytest.approx(10, rel=0.02)
 
 
+def test_the_interval_rests_on_the_checks_that_exist(spark):
+    places = {math.e - 1: 74.05, math.e**2 - 1: 74.2}
+    rows = [device(pm25=pm25, latitude=0.05, longitude=east) for pm25, east in places.items()]
+    cells = dicts(surface.pollution_surface(silver_of(spark, rows)).where("cell_y = 0"))
+    by_x = {cell["cell_x"]: cell for cell in cells}
+    beside, further = by_x[594], by_x[595]
+    assert beside["interval_checks"] == 2
+    assert (1 + beside["pm25_upper"]) / (1 + beside["pm25"]) == pytest.approx(math.e)
+    assert further["interval_checks"] == 0
+    assert further["pm25_lower"] is further["pm25_upper"] is None
+
+
+def test_faults_are_found_in_thin_networks_without_blaming_the_healthy(spark):
+    def day(number, level, minutes=10, steps=36, **fields):
+        times = (at(minutes=minutes * step) for step in range(steps))
+        return [device(t, level(n), device_id=number, **fields) for n, t in enumerate(times)]
+
+    rows = [row for number in (1, 2, 3) for row in day(number, lambda step: 60.0 + step)]
+    rows += day(4, lambda step: 0.0) + day(5, lambda step: 0.1 * (step % 2))
+    rows += day(6, lambda step: 9000.0 + step, latitude=10.0)
+    rows += day(7, lambda step: 40.0, minutes=30, latitude=12.0)
+    rows += day(8, lambda step: 60.0 + step, latitude=14.0)
+    rows += day(9, lambda step: 300.0 + step, steps=3)
+    scores = anomalies.anomaly_scores(silver_of(spark, rows))
+    assert tuples(scores, "device_id", "verdict", "main_symptom") == [
+        *[(number, "healthy", None) for number in (1, 2, 3)],
+        (4, "faulty", "stuck"),
+        (5, "faulty", "bias"),
+        (6, "faulty", "invalid"),
+        (7, "faulty", "stuck"),
+        (8, "not_compared", None),
+        (9, "faulty", "bias"),
+    ]
+    assert tuples(scores.where("device_id in (1, 8)"), "device_id", "score") == [(1, 0), (8, None)]
+
+
 def test_planted_faults_are_named_and_healthy_devices_are_not(spark):
     rng = random.Random(3)
     faults = {
@@ -170,7 +206,7 @@ def test_planted_faults_are_named_and_healthy_devices_are_not(spark):
         (predictions.estimate_pm25_from_pm10, "estimated_pm25"),
         (predictions.device_bias_factors, "factor"),
         (predictions.critical_warning_model, "probability"),
-        (predictions.pollution_surface, "pm25_lower"),
+        (predictions.pollution_surface, "pm25"),
     ],
 )
 def test_odd_rows_give_finite_estimates(spark, odd_dir, query, estimate):
@@ -178,9 +214,16 @@ def test_odd_rows_give_finite_estimates(spark, odd_dir, query, estimate):
     assert len(values) and np.isfinite(values).all() and (values >= 0).all()
 
 
-def test_every_device_day_gets_a_finite_score(spark, data_dir):
+def test_odd_rows_give_a_finite_interval_wherever_there_are_checks(spark, odd_dir):
+    rows = as_pandas(predictions.pollution_surface(spark, odd_dir))
+    checked = rows.interval_checks > 0
+    assert (np.isfinite(rows.pm25_lower) == checked).all() and (rows.pm25_lower[checked] >= 0).all()
+
+
+def test_every_device_day_gets_a_finite_score_unless_it_could_not_be_judged(spark, data_dir):
     rows = as_pandas(predictions.device_anomaly_scores(spark, data_dir))
     assert not rows.duplicated(["device_id", "report_date"]).any()
-    assert np.isfinite(rows.score).all() and (rows.score >= 0).all()
+    judged = rows.verdict != "not_compared"
+    assert (np.isfinite(rows.score) == judged).all() and (rows.score[judged] >= 0).all()
     of_devices = inputs.silver(spark, data_dir).where("station is null")
     assert rows.reading_count.sum() == of_devices.count()
