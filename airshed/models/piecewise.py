@@ -26,17 +26,23 @@ from airshed.models import history
 from airshed.models.history import HORIZON_HOURS, Z_80
 from airshed.models.quantiles import ratio_quantile
 from airshed.operators.joins import lookup
+from airshed.operators.silver import RECENT
 from airshed.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# Bins per unit of time. Beyond that unit they widen, so no clock can make them many.
 BINS = 256
 MAX_CHANGEPOINTS = 25
 CHANGEPOINT_SHARE = 0.8
 
-# The prior scale of a slope change, with the history's length and its largest index as the units.
+# The prior scale of a slope change, in the unit of time and the city's largest index.
 FLEXIBILITY = 0.25
 
+# Readings that hardly scatter vouch for their slope: its error is at most this many times the
+# band's half-width per unit of time.
+MAX_SLOPE_ERROR = 10
+
 _REWEIGHTINGS = 50
 _NEGLIGIBLE_CHANGE = 1e-7
 
@@ -74,7 +80,8 @@ def forecast(
     """Fit every city on its own readings, and predict its past times and the next hours.
 
     The band holds 80% of the city's own residuals. Into the future it widens by the variance of
-    further slope changes that are as frequent and as large as those of the past.
+    further slope changes that are as frequent and as large as those of the past. Within a daily
+    cycle no rise or fall lasts, so the last slope also counts as being as uncertain as it is large.
     """
     points = materialize(history.series(recent))
     fitted = points.where(F.col("y").isNotNull())
@@ -92,16 +99,25 @@ def forecast(
     )
     # A slope that wanders with variance q per unit of time adds q * h^3 / 3 to the trend's.
     wander = F.aggregate("changes", F.lit(0.0), lambda total, change: total + change * change)
-    models = trends.withColumn("wander", wander).join(noise, "city")
-    variance = F.col("wander") * F.pow(F.greatest(F.col("t") - 1, F.lit(0.0)), 3) / 3
+    last_slope = F.aggregate("changes", F.col("slope"), lambda slope, change: slope + change)
+    models = trends.withColumns({"wander": wander, "last_slope": last_slope}).join(noise, "city")
+    ahead = F.greatest(F.col("t") - F.col("t_end"), F.lit(0.0))
+    slope_error = F.least(F.abs("last_slope"), MAX_SLOPE_ERROR * F.col("noise"))
+    variance = F.col("wander") * F.pow(ahead, 3) / 3 + F.pow(slope_error * ahead, 2)
     times = _with_progress(history.frame(points, models, horizon))
     margin = F.hypot("noise", Z_80 * F.sqrt(variance))
     return Forecast(history.banded(times, trend, margin), skipped)
 
 
 def _with_progress(rows: DataFrame) -> DataFrame:
-    """Add ``t``: time on a scale from 0 at a city's first fitted reading to 1 at its last."""
-    return rows.withColumn("t", elapsed("fit_from", "ds") / elapsed("fit_from", "fit_to"))
+    """Add ``t``, the time since a city's first fitted reading, and ``t_end``, that of its last.
+
+    The unit is the history's length, but no more than the recent window, so that one clock which
+    is months ahead cannot squeeze the real readings together.
+    """
+    length = elapsed("fit_from", "fit_to")
+    unit = F.least(length, F.lit(RECENT.total_seconds()))
+    return rows.withColumns({"t": elapsed("fit_from", "ds") / unit, "t_end": length / unit})
 
 
 def _with_fits(fitted: DataFrame, summaries: DataFrame, flexibility: float) -> DataFrame:
@@ -109,7 +125,7 @@ def _with_fits(fitted: DataFrame, summaries: DataFrame, flexibility: float) -> D
     t, y = F.col("t"), F.col("y")
     fits = (
         _with_progress(lookup(fitted, history.fittable(summaries), "city"))
-        .groupBy("city", F.floor(t * BINS).alias("bin"))
+        .groupBy("city", F.floor(F.when(t > 1, 1 + F.log(t)).otherwise(t) * BINS).alias("bin"))
         .agg(
             F.count("*").alias("n"),
             F.min(t).alias("first_t"),
@@ -153,16 +169,20 @@ def _changepoints(bins: _Bins) -> np.ndarray:
     last_allowed = int(CHANGEPOINT_SHARE * bins.n.sum()) - 1
     wanted = np.linspace(0, last_allowed, MAX_CHANGEPOINTS + 1)[1:]
     knots = np.unique(bins.first_t[np.searchsorted(earlier, wanted, side="right") - 1])
-    return knots[(knots > 0) & (knots < 1)]
+    return knots[(knots > 0) & (knots < bins.first_t[-1])]
 
 
 def _most_probable_weights(bins: _Bins, knots: np.ndarray, flexibility: float) -> np.ndarray:
     """The intercept, slope and slope changes, by iteratively reweighted ridge regression."""
+    # The unknowns are the slopes of the segments, so a far-off time enlarges only the last term.
     # Within a bin every term is a straight line, given by its height at the mean time and its rise.
     n, starts = bins.n, np.concatenate([[0.0], knots])
-    started = (bins.first_t[:, None] >= starts).astype(float)
-    height = np.column_stack([np.ones(len(n)), started * (bins.mean_t[:, None] - starts)])
-    rise = np.column_stack([np.zeros(len(n)), started])
+    ends = np.append(knots, np.inf)
+    inside = (bins.first_t[:, None] >= starts) & (bins.first_t[:, None] < ends)
+    height = np.column_stack([np.ones(len(n)), bins.mean_t[:, None].clip(starts, ends) - starts])
+    rise = np.column_stack([np.zeros(len(n)), inside])
+    to_changes = np.eye(len(starts) + 1)
+    to_changes[2:, 1:-1] -= np.eye(len(knots))
     unit = max(bins.max_y.max(), 1.0)
     gram = (height.T * n) @ height + (rise.T * n * bins.var_t) @ rise
     moments = (height.T @ (n * bins.mean_y) + rise.T @ (n * bins.covar)) / unit
@@ -171,8 +191,9 @@ def _most_probable_weights(bins: _Bins, knots: np.ndarray, flexibility: float) -
     # Starting from a loose fit avoids the local optimum in which a real bend counts as noise.
     ridge = np.concatenate([[0.0, 0.0], np.full(len(knots), 1e-3)])
     for _ in range(_REWEIGHTINGS):
-        weights = np.linalg.solve(gram + np.diag(ridge), moments)
-        variance = max((squares - weights @ (2 * moments - gram @ weights)) / n.sum(), 1e-8)
+        slopes = np.linalg.solve(gram + (to_changes.T * ridge) @ to_changes, moments)
+        variance = max((squares - slopes @ (2 * moments - gram @ slopes)) / n.sum(), 1e-8)
+        weights = to_changes @ slopes
         ridge[2:] = variance / (flexibility * (np.abs(weights[2:]) + _NEGLIGIBLE_CHANGE / 100))
-    weights[2:][np.abs(weights[2:]) < _NEGLIGIBLE_CHANGE] = 0.0
+    weights[2:][np.abs(weights[2:]) * bins.mean_t[-1] < _NEGLIGIBLE_CHANGE] = 0.0
     return weights * unit
