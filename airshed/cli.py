@@ -11,22 +11,22 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from airshed.functions.times import as_utc
+from airshed.functions.times import as_utc, instant
 from airshed.operators import silver
 from airshed.operators.gold import GoldRules
 from airshed.operators.records import CrawlRules
-from airshed.plans import build, ingest, publish, upkeep
+from airshed.plans import build, ingest, publish, sync, upkeep
 from airshed.queries.catalog import QUERIES
 from airshed.session import build_session
 from airshed.sources.database import Database
 from airshed.sources.landing import DEVICES, FEEDS, LOCATIONS, MEASUREMENTS, STATIONS, Landing
 from airshed.sources.warehouse import Warehouse
+from airshed.streaming import crawl, refresh, spells, views
 from airshed.streaming import ingest as live_ingest
-from airshed.streaming import refresh, spells, views
 from airshed.streaming.runs import finish
 
 STREAMS = {
-    "bronze": live_ingest.start_bronze,
+    "bronze": crawl.start_crawl,
     "stations": live_ingest.start_station_list,
     "devices": live_ingest.start_device_cleaning,
     "trend": views.start_trend,
@@ -206,6 +206,30 @@ def _publish_database(spark: SparkSession, args: Namespace) -> None:
     publish.publish_from_database(database, *tables, output, args.as_of).show(truncate=False)
 
 
+@command("sync-database", WAREHOUSE | SOURCE_TABLES | AS_OF)
+def _sync_database(spark: SparkSession, args: Namespace) -> None:
+    """Bring gold and recent silver in the dashboard's database up to date."""
+    database, warehouse = Database.from_settings(spark), Warehouse(spark, args.warehouse)
+    with warehouse.one_state():
+        days = warehouse.read_gold().withColumn("created_at", instant(args.as_of))
+        readings = warehouse.read_recent_silver(args.as_of)
+        sync.sync_gold(days, database, args.gold_table)
+        sync.sync_recent_silver(readings, database, args.silver_table, args.as_of)
+
+
+@command("hourly", LANDING | WAREHOUSE)
+def _hourly(spark: SparkSession, args: Namespace) -> None:
+    """Store the quality-controlled hourly record, and the readings that it rejects."""
+    landing, warehouse = _folders(spark, args)
+    build.build_hourly_record(landing.read(STATIONS), landing.read(DEVICES), warehouse)
+
+
+@command("compact-silver", WAREHOUSE)
+def _compact_silver(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that refreshes have added to silver."""
+    upkeep.compact_silver(Warehouse(spark, args.warehouse))
+
+
 @command("compact", LANDING | WAREHOUSE)
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Store a copy of bronze without its repeats."""
@@ -255,8 +279,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a live job on what has landed, or for good with --every."""
     start = STREAMS[args.job]
     options = _accepted(start, interval=args.every, as_of=args.as_of, rules=_crawl_rules(args))
-    started = start(*_folders(spark, args), **options)
-    finish(*(started if isinstance(started, tuple) else [started]))
+    finish(start(*_folders(spark, args), **options))
 
 
 @command(
@@ -266,13 +289,16 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         "--data": {"required": True, "help": "folder of the raw feeds or of a warehouse"},
         "--output": {"help": "new folder for the result; without it, the first rows are printed"},
         "--as-of": _AS_OF,
-        "--city": {"help": "the city of city_series"},
+        "--city": {"help": "the city of a series or forecast"},
     },
 )
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query."""
     query = QUERIES[args.name]
-    result = query(spark, args.data, **_accepted(query, as_of=args.as_of, city=args.city))
+    options = _accepted(query, as_of=args.as_of, city=args.city)
+    if args.city is not None and "city" not in options:
+        raise SystemExit(f"{args.name} does not take --city")
+    result = query(spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:

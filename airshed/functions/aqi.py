@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column
@@ -104,9 +104,13 @@ def mean_aqi(aqi: Column | str = "aqi_value") -> Column:
 def dominant_risk(risk: Column | str = "health_risk") -> Column:
     """Aggregate: the most frequent known risk, the more severe on a tie; else ``UNKNOWN``."""
     risk = as_column(risk)
-    counts = {name: F.count_if(risk == name) for name in reversed(RISKS)}
+    return commonest_risk({name: F.count_if(risk == name) for name in RISKS})
+
+
+def commonest_risk(counts: Mapping[str, Column]) -> Column:
+    """Like :func:`dominant_risk`, from the number of readings of each known risk."""
     most = F.greatest(*counts.values(), F.lit(1))
-    return first_match(((count == most, name) for name, count in counts.items()), UNKNOWN)
+    return first_match(((counts[name] == most, name) for name in reversed(RISKS)), UNKNOWN)
 
 
 def _by_band(pm25: Column, value_of: Callable[[Band], Any], otherwise: Any = None) -> Column:

@@ -6,6 +6,7 @@ the session or the host.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -87,6 +88,12 @@ def within_calendar(day: Column | str) -> Column:
     return F.when(F.isnotnull(day), moved)
 
 
+def days_around(days: Iterable[date]) -> set[date]:
+    """Some days, with the day before and the day after each, as far as the calendar goes."""
+    numbers = {day.toordinal() + step for day in days for step in (-1, 0, 1)}
+    return {date.fromordinal(n) for n in numbers if 1 <= n <= date.max.toordinal()}
+
+
 @reusable
 def hour_of(time: Column | str, zone: str = "UTC") -> Column:
     """The hour of the day, 0 to 23, of an instant in a time zone."""

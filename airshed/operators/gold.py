@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from airshed.functions import aqi
 from airshed.functions.logic import translate
 from airshed.functions.times import date_of, instant
+from airshed.operators.joins import without_matches
+from airshed.schemas import BIGINT, DATE, DOUBLE, STRING, declare
 
 # The default advice for each dominant risk.
 ADVISORIES = {
@@ -22,6 +24,21 @@ ADVISORIES = {
 }
 NO_ADVISORY = "There are no usable readings to base advice on."
 
+CITY_DAY = ("city", "report_date")
+
+_RISK_COUNTS = {risk: f"{risk.lower()}_count" for risk in aqi.RISKS}
+_COUNTS = ("aqi_count", "pm25_count", "co2_count", "reading_count", *_RISK_COUNTS.values())
+SUMS = declare(
+    city=STRING,
+    report_date=DATE,
+    max_aqi=DOUBLE,
+    min_aqi=DOUBLE,
+    aqi_hundredths=BIGINT,
+    pm25_sum=DOUBLE,
+    co2_sum=DOUBLE,
+    **dict.fromkeys(_COUNTS, BIGINT),
+)
+
 
 def livability_score(avg_aqi: Column) -> Column:
     """The default score: 100 for clean air, falling evenly to 0 at the top of the index."""
@@ -48,27 +65,66 @@ class GoldRules:
 
 def city_daily(silver: DataFrame, as_of: datetime, rules: GoldRules = GoldRules()) -> DataFrame:
     """Summarise silver per city and day in one aggregation. Null is a city of its own."""
-    return (
-        silver.groupBy("city", rules.report_date().alias("report_date"))
-        .agg(
-            aqi.mean_aqi().alias("avg_aqi"),
-            F.max("aqi_value").alias("max_aqi"),
-            F.min("aqi_value").alias("min_aqi"),
-            F.avg("pm25").alias("avg_pm25"),
-            F.avg("co2_ppm").alias("avg_co2"),
-            aqi.dominant_risk().alias("dominant_risk"),
-            F.count("*").alias("reading_count"),
-        )
-        .withColumns(
-            {
-                "livability_score": rules.score(F.col("avg_aqi")).cast("double"),
-                "health_advisory": rules.advisory(F.col("dominant_risk")).cast("string"),
-                "created_at": instant(as_of),
-            }
-        )
+    return from_sums(daily_sums(silver, rules), as_of, rules)
+
+
+def daily_sums(silver: DataFrame, rules: GoldRules = GoldRules()) -> DataFrame:
+    """The :data:`SUMS` of each city-day, to which those of further readings can be added."""
+    return silver.groupBy("city", rules.report_date().alias("report_date")).agg(
+        F.max("aqi_value").alias("max_aqi"),
+        F.min("aqi_value").alias("min_aqi"),
+        F.sum(aqi.aqi_hundredths()).alias("aqi_hundredths"),
+        F.sum("pm25").alias("pm25_sum"),
+        F.sum("co2_ppm").alias("co2_sum"),
+        F.count("aqi_value").alias("aqi_count"),
+        F.count("pm25").alias("pm25_count"),
+        F.count("co2_ppm").alias("co2_count"),
+        F.count("*").alias("reading_count"),
+        *[F.count_if(F.col("health_risk") == risk).alias(n) for risk, n in _RISK_COUNTS.items()],
     )
 
 
+def combined(sums: DataFrame) -> DataFrame:
+    """One row of sums per city-day, from any number of them."""
+    extremes = {"max_aqi": F.max, "min_aqi": F.min}
+    measures = [name for name in SUMS.names if name not in CITY_DAY]
+    return sums.groupBy(*CITY_DAY).agg(*[extremes.get(n, F.sum)(n).alias(n) for n in measures])
+
+
+def from_sums(sums: DataFrame, as_of: datetime, rules: GoldRules = GoldRules()) -> DataFrame:
+    """The gold row of each city-day's sums."""
+    risk_counts = {risk: F.col(name) for risk, name in _RISK_COUNTS.items()}
+    return sums.select(
+        *CITY_DAY,
+        F.try_divide("aqi_hundredths", F.col("aqi_count") * 100).alias("avg_aqi"),
+        "max_aqi",
+        "min_aqi",
+        F.try_divide("pm25_sum", "pm25_count").alias("avg_pm25"),
+        F.try_divide("co2_sum", "co2_count").alias("avg_co2"),
+        aqi.commonest_risk(risk_counts).alias("dominant_risk"),
+        "reading_count",
+    ).withColumns(
+        {
+            "livability_score": rules.score(F.col("avg_aqi")).cast("double"),
+            "health_advisory": rules.advisory(F.col("dominant_risk")).cast("string"),
+            "created_at": instant(as_of),
+        }
+    )
+
+
+def changed_days(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The ``fresh`` city-days that ``stored`` lacks, or holds with another number of readings."""
+    return without_matches(fresh, stored, [*CITY_DAY, "reading_count"])
+
+
+def keeping_unchanged(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The ``fresh`` city-days, of which the unchanged ones keep their stored ``created_at``."""
+    state = F.struct(*CITY_DAY, "reading_count").alias("state")
+    earlier = stored.select(state, F.col("created_at").alias("earlier"))
+    both = fresh.select("*", state).join(earlier, "state", "left")
+    return both.withColumn("created_at", F.coalesce("earlier", "created_at")).select(fresh.columns)
+
+
 def restatements(silver: DataFrame) -> DataFrame:
     """The city-days that gained readings after midnight UTC, as first known and as known now.
 

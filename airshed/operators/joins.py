@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from airshed.functions.times import shifted, slot
 
-# A table of this many 64-bit hashes takes about 60 MB on each executor.
-MAX_BROADCAST_HASHES = 1_000_000
+# The most 64-bit words of a Bloom filter, which take about 80 MB on each executor as a table.
+FILTER_WORDS = 1 << 21
 
 
 def lookup(
@@ -29,18 +29,30 @@ def lookup(
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
-def new_rows(
-    rows: DataFrame, held: DataFrame, on: Sequence[str], row_count: int | None = None
-) -> DataFrame:
+def possible_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows that equal one of ``others`` in the columns ``on``, and few that do not.
+
+    ``rows`` is not shuffled. It passes a Bloom filter of ``others``, in which each sets three bits
+    of one word. The filter has at most :data:`FILTER_WORDS` words, however many others there are;
+    beyond some 20 million it merely lets more rows through.
+    """
+    hashed = F.col("_hash")
+    word = hashed.bitwiseAND(FILTER_WORDS - 1).alias("_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(_hash >> {n} & 63))" for n in (40, 46, 52)))
+    words = others.select(F.xxhash64(*on).alias("_hash")).groupBy(word).agg(F.bit_or(bits))
+    probes = rows.withColumn("_hash", F.xxhash64(*on)).select("*", word)
+    found = probes.join(F.broadcast(words.toDF("_word", "_bits")), "_word")
+    return found.where(F.col("_bits").bitwiseAND(bits) == bits).select(rows.columns)
+
+
+def new_rows(rows: DataFrame, held: DataFrame, on: Sequence[str]) -> DataFrame:
     """Each combination of ``on`` that ``rows`` has and ``held`` lacks, once, nulls being equal.
 
     Any other column of ``rows`` keeps its smallest value. One aggregation does the work of a
-    distinct and an anti join, and reduces the copies on both sides before its shuffle. If the
-    ``row_count`` is known and small, only held rows with the hash of a new one are shuffled.
+    distinct and an anti join, and reduces the copies on both sides before its shuffle. Of the held
+    rows, only the :func:`possible_matches` are shuffled.
     """
-    if row_count is not None and row_count <= MAX_BROADCAST_HASHES:
-        hashes = F.broadcast(rows.select(F.xxhash64(*on).alias("_hash")))
-        held = held.join(hashes, F.xxhash64(*on) == F.col("_hash"), "left_semi")
+    held = possible_matches(held, rows, on)
     rest = [F.min(name).alias(name) for name in rows.columns if name not in on]
     known = held.select(*on, F.lit(True).alias("_held"))
     return (

@@ -37,6 +37,8 @@ REJECTIONS = (
     "over_50",
 )
 
+_READING = ("pollutant_value", "recorded_at", "fetched_at")
+
 
 @dataclass(frozen=True)
 class CrawlRules:
@@ -91,16 +93,24 @@ def is_requested(time: Column, rules: CrawlRules = CrawlRules()) -> Column:
     return time.between(shifted("fetched_at", -rules.history), F.col("fetched_at"))
 
 
+def screen_latest(latest: DataFrame, rules: CrawlRules = CrawlRules()) -> DataFrame:
+    """Latest values, each with the ``reason`` if it is of no use whatever its station."""
+    columns = "location_id", "pollutant_type", "unit", *_READING
+    return latest_items(latest).select(*columns, responses.reason(_latest_faults(rules)))
+
+
+def screen_history(measurements: DataFrame, rules: CrawlRules = CrawlRules()) -> DataFrame:
+    """Past values, each with the ``reason`` if it is of no use whatever its sensor."""
+    reason = responses.reason(_history_faults(rules))
+    return history_items(measurements, rules).select("sensor_id", *_READING, reason)
+
+
 def assess_latest(
     latest: DataFrame, stations: DataFrame, rules: CrawlRules = CrawlRules()
 ) -> DataFrame:
     """The finding on each latest value, joined to its station."""
     located = lookup(latest_items(latest), _station_details(stations), "location_id", "left")
-    faults = {
-        "no_parameter": ~F.col("has_parameter"),
-        "other_pollutant": ~is_wanted_pollutant(rules.pollutants),
-        "unknown_station": F.col("is_listed").isNull(),
-    }
+    faults = {**_latest_faults(rules), "unknown_station": F.col("is_listed").isNull()}
     return _findings(located, "latest", faults, rules)
 
 
@@ -120,9 +130,7 @@ def assess_history(
     faults = {
         "unknown_sensor": F.col("pollutant_type").isNull(),
         "unknown_station": F.col("is_listed").isNull(),
-        "bad_time": F.col("recorded_at").isNull(),
-        "outside_24h": ~is_requested(F.col("recorded_at"), rules),
-        "over_50": F.col("over_limit"),
+        **_history_faults(rules),
     }
     return _findings(located, "measurements", faults, rules)
 
@@ -186,6 +194,21 @@ def newest_values(values: DataFrame) -> DataFrame:
     )
 
 
+def _latest_faults(rules: CrawlRules) -> dict[str, Column]:
+    return {
+        "no_parameter": ~F.col("has_parameter"),
+        "other_pollutant": ~is_wanted_pollutant(rules.pollutants),
+    }
+
+
+def _history_faults(rules: CrawlRules) -> dict[str, Column]:
+    return {
+        "bad_time": F.col("recorded_at").isNull(),
+        "outside_24h": ~is_requested(F.col("recorded_at"), rules),
+        "over_50": F.col("over_limit"),
+    }
+
+
 def _station_details(stations: DataFrame) -> DataFrame:
     return stations.select("location_id", *STATION_ATTRIBUTES, F.lit(True).alias("is_listed"))
 

@@ -82,6 +82,11 @@ def in_cities(silver: DataFrame) -> DataFrame:
     return silver.where(F.col("city").isNotNull())
 
 
+def of_city(silver: DataFrame, city: str | None) -> DataFrame:
+    """The readings of one city, compared exactly. None matches nothing."""
+    return silver.where(F.col("city") == F.lit(city))
+
+
 def with_index(silver: DataFrame) -> DataFrame:
     """The readings that have an index.
 

@@ -29,6 +29,11 @@ _JUST_BELOW_HALF = 0.5 - 2.0**-40
 
 
 def pm25_spikes(devices: DataFrame, reach: timedelta = HOUR, factor: float = 4.0) -> DataFrame:
+    """The :func:`spikes_among` the settled readings of the device feed."""
+    return spikes_among(settled_readings(devices), reach, factor)
+
+
+def spikes_among(settled: DataFrame, reach: timedelta = HOUR, factor: float = 4.0) -> DataFrame:
     """The readings above ``factor`` times the lower median of two or more neighbours.
 
     A reading's neighbours are its device's other readings at most ``reach`` away in time.
@@ -37,7 +42,7 @@ def pm25_spikes(devices: DataFrame, reach: timedelta = HOUR, factor: float = 4.0
         raise ValueError("a spike lies above its baseline, so factor must be at least 1")
     length = reach * BLOCK_REACHES
     first, last = (slot(shifted("recorded_at", step), length) for step in (-reach, reach))
-    blocks = settled_readings(devices).select(
+    blocks = settled.select(
         "device_id",
         F.explode(F.sequence(first, last)).alias("block"),
         F.unix_micros("recorded_at").alias("micros"),
@@ -65,12 +70,12 @@ def _scan(batches: Iterator[pd.DataFrame], reach: int, factor: float) -> Iterato
         rows = pd.concat(held, ignore_index=True)
         clock = _clock(rows, reach)
         complete = int(np.searchsorted(clock, clock[-1] - reach))
-        yield _spikes_among(rows, clock, slice(checked, complete), reach, factor)
+        yield _spikes_in_part(rows, clock, slice(checked, complete), reach, factor)
         still_needed = int(np.searchsorted(clock, clock[complete] - reach))
         held, checked = [rows.iloc[still_needed:]], complete - still_needed
     if sum(map(len, held)):
         rows = pd.concat(held, ignore_index=True)
-        yield _spikes_among(rows, _clock(rows, reach), slice(checked, None), reach, factor)
+        yield _spikes_in_part(rows, _clock(rows, reach), slice(checked, None), reach, factor)
 
 
 def _clock(rows: pd.DataFrame, reach: int) -> np.ndarray:
@@ -81,7 +86,7 @@ def _clock(rows: pd.DataFrame, reach: int) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(steps)])
 
 
-def _spikes_among(
+def _spikes_in_part(
     rows: pd.DataFrame, clock: np.ndarray, part: slice, reach: int, factor: float
 ) -> pd.DataFrame:
     series = pd.Series(rows["pm25"].to_numpy(), index=clock.astype("timedelta64[us]"))

@@ -8,20 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.times import DAY, instant
-from airshed.operators import gold, silver
+from airshed.operators import gold, hourly, silver
 from airshed.operators.gold import GoldRules
 from airshed.operators.records import CrawlRules
 from airshed.plans.ingest import ingest
-from airshed.plans.reports import StageReport
+from airshed.plans.reports import StageReport, Tally
 from airshed.sources.landing import DEVICES, Landing
-from airshed.sources.warehouse import Warehouse, with_reading_date
+from airshed.sources.scratch import materialize
+from airshed.sources.tables import Table
+from airshed.sources.warehouse import READING_DATE, Warehouse, with_reading_date
 
 
 def build_silver(bronze: DataFrame, devices: DataFrame | None, warehouse: Warehouse) -> StageReport:
     """Replace stored silver. Copies, other pollutants and rows without a time count as rejected."""
-    warehouse.silver.overwrite(with_reading_date(silver.build(bronze, devices)))
-    read = bronze.count() + (0 if devices is None else devices.count())
-    written = warehouse.silver.read().count()
+    readings = Tally(silver.build(bronze, devices))
+    warehouse.silver.overwrite(with_reading_date(readings.rows))
+    offered = bronze.select() if devices is None else bronze.select().union(devices.select())
+    read, written = offered.count(), readings.total()
     return StageReport("silver", read, read - written, written).logged()
 
 
@@ -30,11 +33,21 @@ def build_gold(
 ) -> StageReport:
     """Replace stored gold by the summary of some silver ``readings``."""
     warehouse.gold.overwrite(gold.city_daily(readings, as_of, rules))
+    warehouse.mark_in_step()
     totals = warehouse.read_gold().agg(F.zeroifnull(F.sum("reading_count")), F.count("*"))
     read, written = totals.first()
     return StageReport("gold", read, 0, written).logged()
 
 
+def build_hourly_record(bronze: DataFrame, devices: DataFrame, warehouse: Warehouse) -> Table:
+    """Replace the validated hourly record, and the table of the readings that it leaves out."""
+    judged = materialize(hourly.judged_readings(bronze, devices))
+    rejected = with_reading_date(judged.where(F.isnotnull("reason")))
+    warehouse.store("rejected_readings", rejected, READING_DATE)
+    record = with_reading_date(hourly.hourly_record(judged), "hour_start")
+    return warehouse.store("validated_hourly", record, READING_DATE)
+
+
 def backfill_gold(
     readings: DataFrame,
     warehouse: Warehouse,
@@ -53,7 +66,8 @@ def backfill_gold(
     start, end = (instant(datetime.combine(day, time())) for day in (first - DAY, last + 2 * DAY))
     in_range = F.col("recorded_at").between(start, end) & rules.report_date().between(first, last)
     days = gold.city_daily(readings.where(in_range), as_of, rules)
-    warehouse.gold.revise(lambda stored: days, lambda day: day is not None and first <= day <= last)
+    with warehouse.keeping_step():
+        warehouse.gold.revise(lambda _: days, lambda day: day is not None and first <= day <= last)
 
 
 def load_and_build(

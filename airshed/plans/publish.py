@@ -12,7 +12,7 @@ from airshed.functions.numbers import finite_or_null
 from airshed.functions.times import instant
 from airshed.models import piecewise
 from airshed.operators import dashboard
-from airshed.operators.silver import recent
+from airshed.operators.silver import RECENT
 from airshed.schemas import GOLD, SILVER
 from airshed.session import side_by_side
 from airshed.sources.database import Database
@@ -34,10 +34,12 @@ def dashboard_views(gold: DataFrame, readings: DataFrame) -> dict[str, DataFrame
 def publish_views(source: Warehouse, output: Warehouse, as_of: datetime) -> DataFrame:
     """Replace the views in ``output``, and return each one's row count as read back.
 
-    Silver and gold are listed once, so all views are computed from the same files. If a refresh
-    replaces some of them meanwhile, the job fails rather than mix two states.
+    All views are computed before any is replaced. If a build or refresh is under way, or starts
+    meanwhile, the job raises and leaves the old views, rather than mix two states.
     """
-    return _publish(source.read_gold(), source.read_recent_silver(as_of), output, as_of)
+    with source.one_state():
+        views = _computed(dashboard_views(source.read_gold(), source.read_recent_silver(as_of)))
+    return _publish(views, output, as_of)
 
 
 def publish_from_database(
@@ -45,14 +47,18 @@ def publish_from_database(
 ) -> DataFrame:
     """Like :func:`publish_views`, from silver and gold tables that another system maintains."""
     gold = database.read(gold_table, GOLD, "report_date", optional=OPTIONAL_GOLD_COLUMNS)
-    readings = recent(database.read(silver_table, SILVER, "recorded_at"), as_of)
+    readings = database.read(silver_table, SILVER, "recorded_at", since=as_of - RECENT)
     readings = readings.withColumn("aqi_value", finite_or_null("aqi_value"))
-    return _publish(materialize(gold), materialize(readings), output, as_of)
+    views = dashboard_views(materialize(gold), materialize(readings))
+    return _publish(_computed(views), output, as_of)
 
 
-def _publish(gold: DataFrame, readings: DataFrame, output: Warehouse, as_of: datetime) -> DataFrame:
-    views = dashboard_views(gold, readings)
+def _computed(views: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    spark = next(iter(views.values())).sparkSession
+    return dict(zip(views, side_by_side(spark, materialize, views.values())))
 
+
+def _publish(views: dict[str, DataFrame], output: Warehouse, as_of: datetime) -> DataFrame:
     def store(name: str) -> DataFrame:
         stored = output.store(name, views[name]).read()
         return stored.select(F.lit(name).alias("view_name"), F.count("*").alias("row_count"))

@@ -24,6 +24,12 @@ def compact_bronze(bronze: DataFrame, warehouse: Warehouse) -> Table:
     return table
 
 
+def compact_silver(warehouse: Warehouse, max_writes: int = 8) -> int:
+    """Rewrite the dates of silver that many refreshes have added files to; return how many."""
+    with warehouse.keeping_step():
+        return warehouse.silver.compact(max_writes)
+
+
 def screen_devices(readings: DataFrame, warehouse: Warehouse) -> tuple[Table, StageReport]:
     """Split device rows into an accepted table and a quarantine table.
 

@@ -85,7 +85,7 @@ def union_latest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of both kinds, repeats included, each with the feed that it came from."""
     landing = Landing(spark, data_dir)
     latest, measurements = landing.read(LATEST), landing.read(MEASUREMENTS)
-    findings = records.assess(latest, measurements, *ingest.read_catalogs(landing))
+    findings = records.assess(latest, measurements, *ingest.read_catalogs(landing).frozen())
     return responses.usable(findings).select("feed", *RECORD.names)
 
 

@@ -10,6 +10,7 @@ from airshed.operators import catalogs
 from airshed.operators.gold import city_daily
 from airshed.operators.silver import arrivals, build, classify, recent
 from airshed.schemas import SILVER
+from airshed.sources.database import URL_SETTING, Database
 from airshed.sources.landing import DEVICES, LOCATIONS, STATIONS, Landing
 from airshed.sources.scratch import scratch_folder
 from airshed.sources.warehouse import Warehouse
@@ -67,3 +68,15 @@ def gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse that lasts as long as the application."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
+
+
+def database(spark: SparkSession) -> Database:
+    """The database in the session's settings, or else, in a local session, an embedded one."""
+    if spark.conf.get(URL_SETTING, None):
+        return Database.from_settings(spark)
+    return Database.embedded(spark, scratch_folder(spark, "database"))
+
+
+def database_table(spark: SparkSession, role: str) -> str:
+    """The name of the bronze, silver or gold table in the database."""
+    return spark.conf.get(f"spark.airshed.database.table.{role}", role)

@@ -11,12 +11,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators.silver import recent
-from airshed.plans.ingest import read_catalogs
+from airshed.plans.ingest import append_bronze, read_catalogs
 from airshed.queries.inputs import AS_OF, scratch_warehouse
 from airshed.schemas import RECORD
-from airshed.sources.landing import DEVICES, LATEST, LOCATIONS, MEASUREMENTS, STATIONS, Landing
+from airshed.sources.landing import (
+    DEVICES,
+    LATEST,
+    LOCATIONS,
+    MEASUREMENTS,
+    RESPONSE_FEEDS,
+    STATIONS,
+    Landing,
+)
 from airshed.sources.warehouse import READING_DATE
-from airshed.streaming import ingest, spells, views
+from airshed.streaming import crawl, ingest, spells, views
 from airshed.streaming.refresh import refresh
 from airshed.streaming.replay import SLICES, replay
 from airshed.streaming.runs import finish
@@ -31,6 +39,15 @@ def stream_ingest_to_bronze(spark: SparkSession, data_dir: str, slices: int = SL
     return warehouse.bronze.read_or_empty().select(RECORD.names)
 
 
+def stream_live_crawl(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
+    """A copy of bronze, appended to as crawls run and list their stations and sensors."""
+    landing, warehouse = Landing(spark, data_dir), scratch_warehouse(spark)
+    append_bronze(landing.read(STATIONS), warehouse)
+    for landed in replay(landing, list(RESPONSE_FEEDS.values()), slices):
+        finish(crawl.start_crawl(landed, warehouse))
+    return warehouse.bronze.read().select(RECORD.names)
+
+
 def stream_station_catalog(spark: SparkSession, data_dir: str, slices: int = SLICES) -> DataFrame:
     """The station list, kept current as station pages land."""
     warehouse = scratch_warehouse(spark)
@@ -54,7 +71,7 @@ def stream_trend(spark: SparkSession, data_dir: str, slices: int = SLICES) -> Da
     warehouse = scratch_warehouse(spark)
     for landed in _replay_readings(spark, data_dir, slices):
         finish(views.start_trend(landed, warehouse))
-    return views.trend_table(warehouse).read_or_empty().drop(READING_DATE)
+    return views.trend_table(warehouse).read_or_empty().select(views.TREND.names)
 
 
 def stream_latest_per_city(
@@ -81,7 +98,7 @@ def stream_classify_devices(spark: SparkSession, data_dir: str, slices: int = SL
     """Timely device readings, cleaned, classified and appended exactly once as they arrive."""
     warehouse = scratch_warehouse(spark)
     for landed in replay(Landing(spark, data_dir), [DEVICES], slices):
-        finish(*ingest.start_device_cleaning(landed, warehouse))
+        finish(ingest.start_device_cleaning(landed, warehouse))
     return ingest.clean_devices(warehouse).read_or_empty().drop(READING_DATE)
 
 

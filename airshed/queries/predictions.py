@@ -13,6 +13,7 @@ from airshed.models import (
     bias,
     daily_cycle,
     linear,
+    page,
     piecewise,
     profiles,
     ratios,
@@ -20,20 +21,32 @@ from airshed.models import (
     warning,
 )
 from airshed.models.history import HORIZON_HOURS
+from airshed.operators.silver import of_city
 from airshed.queries import inputs
 from airshed.queries.inputs import AS_OF
 from airshed.queries.monitors import device_station_pairs, pm25_pm10_pairs
 from airshed.sources.scratch import materialize
 
 
-def forecast_city_aqi(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def forecast_city_aqi(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, city: str | None = None
+) -> DataFrame:
     """Every city's index six hours ahead, from a trend that can change slope, with an 80% band."""
-    return piecewise.forecast(inputs.recent_silver(spark, data_dir, as_of)).predictions
+    return piecewise.forecast(_recent_of(spark, data_dir, as_of, city)).predictions
 
 
-def forecast_linear(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def forecast_linear(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, city: str | None = None
+) -> DataFrame:
     """Every city's index six hours ahead, from a straight trend, with an 80% band."""
-    return linear.forecast(inputs.recent_silver(spark, data_dir, as_of), as_of)
+    return linear.forecast(_recent_of(spark, data_dir, as_of, city), as_of)
+
+
+def forecast_page(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, city: str | None = "Lahore"
+) -> DataFrame:
+    """One city's readings beside its six-hour forecast and band, or why there is none."""
+    return page.forecast_page(inputs.recent_silver(spark, data_dir, as_of), city)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +107,8 @@ def pollution_surface(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device-day's bias, drift, noise and other faults, with one maintenance score."""
     return anomalies.anomaly_scores(inputs.silver(spark, data_dir))
+
+
+def _recent_of(spark: SparkSession, data_dir: str, as_of: datetime, city: str | None) -> DataFrame:
+    recent = inputs.recent_silver(spark, data_dir, as_of)
+    return recent if city is None else of_city(recent, city)

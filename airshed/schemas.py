@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import types as T
 
 BIGINT = T.LongType()
+BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
 INT = T.IntegerType()

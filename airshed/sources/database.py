@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
+from itertools import pairwise
+from math import ceil
 from typing import Any
 from urllib.parse import urlparse
 from uuid import uuid4
@@ -13,10 +16,12 @@ from uuid import uuid4
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, NumericType, StructField, StructType
 
-from airshed.schemas import BIGINT, TIMESTAMP, require_columns
-from airshed.session import runs_in_one_process
+from airshed.functions.times import EPOCH, MICROSECOND, as_utc
+from airshed.operators.ranking import with_position
+from airshed.schemas import BIGINT, INT, STRING, TIMESTAMP, declare, require_columns
+from airshed.session import runs_in_one_process, side_by_side
 from airshed.sources.parquet import empty_frame, lowercase_columns
 from airshed.sources.scratch import materialize
 
@@ -30,6 +35,11 @@ CONNECTIONS_SETTING = "spark.airshed.database.connections"
 ROWS_PER_EXCHANGE = 10_000
 STAGING_ATTEMPTS = 3
 
+_BATCH = "load_batch"
+_COPY = "_copy"
+_LEDGER = declare(load_id=BIGINT, load_batch=INT)
+_LONGEST_KEY = 32_000
+
 
 class DatabaseSettingsError(ValueError):
     """The session does not say which database to use, or as whom."""
@@ -37,13 +47,14 @@ class DatabaseSettingsError(ValueError):
 
 @dataclass(frozen=True)
 class Database:
-    """A database, and the number of connections that a job may open to it at once."""
+    """A database, how many connections a job may open to it, and the size of a transaction."""
 
     spark: SparkSession
     url: str = field(repr=False)
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     connections: int = 8
+    batch_rows: int = 50_000
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database:
@@ -67,49 +78,164 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.file", f"{place.path}/derby.log")
         return cls(spark, f"jdbc:derby:{place.path}/derby;create=true", connections=4)
 
-    def append(self, rows: DataFrame, table: str) -> int:
-        """Add all rows to a table, creating it if need be, or add none and raise.
+    def create(self, table: str, schema: StructType) -> None:
+        """Create an empty table, unless there is one of that name."""
+        self._write(self._encode(empty_frame(self.spark, schema)), table)
+
+    def append(self, rows: DataFrame, table: str, resume: bool = True) -> int:
+        """Add rows to a table, creating it if need be, and return their number.
 
-        Each task commits its batch to a staging table in one transaction. One last transaction
-        moves the staged rows into the table, so readers never see part of a load. Returns the
-        number of rows added.
+        They are committed in batches of ``batch_rows``, each whole and once. A failed batch raises.
+        With ``resume``, the table ``<table>_loads`` lists the committed batches until the load is
+        complete, so that appending the same rows again adds only the rest.
         """
-        rows = materialize(self._encode(rows))
-        expected = rows.count()
-        self._write(empty_frame(self.spark, rows.schema), table)
-        if not expected:
-            return 0
-        for _ in range(STAGING_ATTEMPTS):
-            with self._staging_table(table, rows.schema) as staging:
-                self._write(rows.repartition(self.connections), staging)
-                # A task whose executor is lost just after its commit runs again, and stages its
-                # batch twice. The table has no key to catch that, but the count does.
-                if self._count(staging) == expected:
-                    self._copy(staging, table)
-                    return expected
-            log.warning("a batch for %s was staged twice; staging the load again", table)
-        raise RuntimeError(f"could not stage exactly {expected} rows for {table}")
+        return self._load(rows, table, keys=(), resume=resume)
+
+    def upsert(self, rows: DataFrame, table: str, keys: Sequence[str]) -> int:
+        """Like :meth:`append`, in place of the stored rows with the same ``keys``.
+
+        Text keys compare exactly and may be null. Other keys must not be null.
+        """
+        return self._load(rows, table, keys, resume=False)
+
+    def delete(
+        self, table: str, time: str, since: datetime | None = None, before: datetime | None = None
+    ) -> None:
+        """Remove the rows of a period, in transactions of about ``batch_rows``."""
+        column = self._stored_column(table, time)
+        period = self._period(column, since, before)
+        parts = ceil(self._count(table, period) / self.batch_rows)
+        for part in self._even_ranges(table, column, period, parts):
+            self._execute(f"DELETE FROM {table} WHERE {part}")
 
     def read(
-        self, table: str, schema: StructType, split_on: str, optional: Collection[str] = ()
+        self,
+        table: str,
+        schema: StructType,
+        split_on: str,
+        optional: Collection[str] = (),
+        since: datetime | None = None,
     ) -> DataFrame:
-        """The declared columns of a table, fetched in parallel ranges of ``split_on``.
+        """The declared columns of a table, or of its rows whose ``split_on`` is ``since`` or later.
 
-        A missing column is an error, unless it is ``optional``, in which case it is left out.
+        Each connection fetches a range of ``split_on`` with an equal share of the wanted rows. A
+        missing column is an error, unless it is ``optional``, in which case it is left out.
         """
-        reader = self._reader(table)
-        stored = reader.load()
-        require_columns(stored.columns, [n for n in schema.names if n not in optional], table)
-        if self.connections > 1:
-            name = self._quote(next(name for name in stored.columns if name.lower() == split_on))
-            extent = self._select(f"SELECT MIN({name}) AS low, MAX({name}) AS high FROM {table}")
-            low, high = extent.select([F.col(c).cast("string") for c in extent.columns]).first()
-            if low is not None:
-                ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-                stored = reader.options(partitionColumn=name, **ranges).load()
+        present = self._reader(table).load().columns
+        require_columns(present, [name for name in schema.names if name not in optional], table)
+        column = self._stored_column(table, split_on)
+        ranges = self._even_ranges(table, column, self._period(column, since), self.connections)
+        options = {**self._options, "fetchsize": str(ROWS_PER_EXCHANGE)}
+        stored = self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
         stored = lowercase_columns(stored)
         return self._decode(stored, StructType([f for f in schema if f.name in stored.columns]))
 
+    def _load(self, rows: DataFrame, table: str, keys: Sequence[str], resume: bool) -> int:
+        self.create(table, rows.schema)
+        names, ledger = rows.columns, f"{table}_loads"
+        rows = materialize(self._encode(rows).withColumn(_COPY, F.monotonically_increasing_id()))
+        digest = F.xxhash64(F.sum(F.xxhash64(*names).cast("decimal(38)")), F.lit(self.batch_rows))
+        total, load = rows.agg(F.count("*"), digest).first()
+        pending = set(range(ceil(total / self.batch_rows)))
+        if resume:
+            self.create(ledger, _LEDGER)
+            done = self._reader(ledger).load().where(F.col("load_id") == load)
+            pending -= {entry[_BATCH] for entry in done.collect()}
+
+        def commit(staging: str, batch: int) -> None:
+            note = [f"INSERT INTO {ledger} VALUES ({load}, {batch})"] if resume else []
+            self._execute(*self._moves(staging, batch, table, rows.drop(_COPY).schema, keys), *note)
+
+        numbered, queue = self._numbered(rows, total), sorted(pending)
+        # Deletes that search the same table at once could lock each other out.
+        at_once = 1 if keys else self.connections
+        for first in range(0, len(queue), at_once):
+            self._commit_staged(numbered, queue[first : first + at_once], total, commit)
+        if resume:
+            self._execute(f"DELETE FROM {ledger} WHERE {self._quote('load_id')} = {load}")
+        return total
+
+    def _numbered(self, rows: DataFrame, total: int) -> DataFrame:
+        """Deal rows into batches in an order that depends only on their content."""
+        if total <= self.batch_rows:
+            return rows.drop(_COPY).withColumn(_BATCH, F.lit(0))
+        content = F.xxhash64(*rows.drop(_COPY).columns)
+        placed = with_position(rows, content, *map(F.col, rows.columns))
+        batch = ((F.col("position") - 1) / self.batch_rows).cast("int")
+        return materialize(placed.withColumn(_BATCH, batch).drop(_COPY, "position"))
+
+    def _commit_staged(
+        self, rows: DataFrame, batches: list[int], total: int, commit: Callable[[str, int], None]
+    ) -> None:
+        """Stage some batches, one per task and connection, and commit those that arrived whole.
+
+        A task whose executor is lost just after its commit runs again, and stages its batch twice.
+        The count shows that, and only that batch is staged anew.
+        """
+        for _ in range(STAGING_ATTEMPTS):
+            with self._staging_table(rows.schema) as staging:
+                place = F.array_position(F.lit(batches), F.col(_BATCH)).cast("int") - 1
+                chosen = rows.where(F.col(_BATCH).isin(batches))
+                self._write(chosen.repartitionById(len(batches), place), staging)
+                whole = [
+                    batch
+                    for batch in batches
+                    if self._count(staging, f"{self._quote(_BATCH)} = {batch}")
+                    == min(self.batch_rows, total - batch * self.batch_rows)
+                ]
+                side_by_side(self.spark, lambda batch: commit(staging, batch), whole)
+            if not (batches := [batch for batch in batches if batch not in whole]):
+                return
+            log.warning("staging batches %s again, as their tasks ran twice", batches)
+        raise RuntimeError(f"could not stage batches {batches} exactly once")
+
+    def _moves(
+        self, staging: str, batch: int, table: str, schema: StructType, keys: Sequence[str]
+    ) -> list[str]:
+        """The statements that put one staged batch in place of the rows with its keys."""
+        stored = {name.lower(): self._quote(name) for name in self._reader(table).load().columns}
+        staged = f"FROM {staging} staged WHERE staged.{self._quote(_BATCH)} = {batch}"
+        targets = ", ".join(stored[name.lower()] for name in schema.names)
+        sources = ", ".join(map(self._quote, schema.names))
+        insert = f"INSERT INTO {table} ({targets}) SELECT {sources} {staged}"
+        if not keys:
+            return [insert]
+        same = " AND ".join(
+            _equality(f"staged.{self._quote(key)}", f"{table}.{stored[key]}", schema[key].dataType)
+            for key in keys
+        )
+        return [f"DELETE FROM {table} WHERE EXISTS (SELECT 1 {staged} AND {same})", insert]
+
+    def _even_ranges(self, table: str, column: StructField, where: str, parts: int) -> list[str]:
+        """Conditions that split the matching rows at quantiles, which no outlier can skew."""
+        name, count = self._quote(column.name), self._count(table, where)
+        ordered = f"SELECT {name} FROM {table} WHERE {where} ORDER BY {name}"
+        values = (
+            self._value(f"{ordered} OFFSET {count * part // parts} ROWS FETCH FIRST 1 ROWS ONLY")
+            for part in range(1, parts)
+        )
+        quote = "" if isinstance(column.dataType, NumericType) else "'"
+        cuts = [quote + text.replace("'", "''") + quote for text in dict.fromkeys(values) if text]
+        if not cuts:
+            return [where]
+        inner = [f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(cuts)]
+        ranges = [f"({name} < {cuts[0]} OR {name} IS NULL)", *inner, f"{name} >= {cuts[-1]}"]
+        return [f"{where} AND {condition}" for condition in ranges]
+
+    def _period(
+        self, column: StructField, since: datetime | None, before: datetime | None = None
+    ) -> str:
+        def literal(moment: datetime) -> str:
+            if column.dataType == BIGINT:
+                return str((as_utc(moment) - EPOCH) // MICROSECOND)
+            java = self.spark._jvm.java
+            instant = java.time.Instant.parse(as_utc(moment).isoformat())
+            return self._dialect.compileValue(getattr(java.sql.Timestamp, "from")(instant))
+
+        limits = [(sign, moment) for sign, moment in ((">=", since), ("<", before)) if moment]
+        tests = [f"{self._quote(column.name)} {sign} {literal(moment)}" for sign, moment in limits]
+        return " AND ".join(tests) or "1 = 1"
+
     def _encode(self, rows: DataFrame) -> DataFrame:
         """Hold instants as epoch microseconds where timestamp columns have no time zone.
 
@@ -139,27 +265,21 @@ class Database:
         reader = self.spark.read.format("jdbc").options(**self._options)
         return reader.options(dbtable=table, fetchsize=ROWS_PER_EXCHANGE)
 
-    def _select(self, query: str) -> DataFrame:
-        return self._reader(f"({query}) result").load()
+    def _stored_column(self, table: str, name: str) -> StructField:
+        columns = self._reader(table).load().schema
+        return next(column for column in columns if column.name.lower() == name)
 
-    def _count(self, table: str) -> int:
-        return self._select(f"SELECT COUNT(*) AS n FROM {table}").first()[0]
+    def _count(self, table: str, where: str) -> int:
+        return int(self._value(f"SELECT COUNT(*) FROM {table} WHERE {where}"))
 
     def _write(self, rows: DataFrame, table: str) -> None:
         writer = rows.write.format("jdbc").mode("append").options(**self._options)
         writer.save(dbtable=table, batchsize=ROWS_PER_EXCHANGE, numPartitions=self.connections)
 
-    def _copy(self, staging: str, table: str) -> None:
-        spelling = {name.lower(): name for name in self._reader(table).load().columns}
-        names = self._reader(staging).load().columns
-        sources = ", ".join(self._quote(name) for name in names)
-        targets = ", ".join(self._quote(spelling[name.lower()]) for name in names)
-        self._execute(f"INSERT INTO {table} ({targets}) SELECT {sources} FROM {staging}")
-
     @contextmanager
-    def _staging_table(self, table: str, schema: StructType) -> Iterator[str]:
-        staging = f"{table}_load_{uuid4().hex[:12]}"
-        self._write(empty_frame(self.spark, schema), staging)
+    def _staging_table(self, schema: StructType) -> Iterator[str]:
+        staging = f"airshed_staging_{uuid4().hex[:12]}"
+        self.create(staging, schema)
         try:
             yield staging
         finally:
@@ -168,14 +288,41 @@ class Database:
             except Py4JJavaError:
                 log.warning("could not drop the staging table %s", staging, exc_info=True)
 
+    @property
+    def _dialect(self) -> Any:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
     def _quote(self, name: str) -> str:
-        dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
-        return dialects.get(self.url).quoteIdentifier(name)
+        return self._dialect.quoteIdentifier(name)
+
+    def _value(self, query: str) -> str | None:
+        """The first value that a query gives, as text."""
+        with self._transaction() as statement:
+            result = statement.executeQuery(query)
+            return result.getString(1) if result.next() else None
 
-    def _execute(self, statement: str) -> None:
+    def _execute(self, *commands: str) -> None:
+        with self._transaction() as statement:
+            for command in commands:
+                statement.execute(command)
+
+    @contextmanager
+    def _transaction(self) -> Iterator[Any]:
         manager = self.spark._jvm.java.sql.DriverManager
-        connection = manager.getConnection(self.url, self.user, self.password)
-        try:
-            connection.createStatement().execute(statement)
-        finally:
-            connection.close()
+        with closing(manager.getConnection(self.url, self.user, self.password)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement()
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+
+def _equality(left: str, right: str, kind: DataType) -> str:
+    """Some databases cannot compare long text columns, and ignore trailing spaces in short ones."""
+    if kind != STRING:
+        return f"{left} = {right}"
+    short = [f"CAST({side} AS VARCHAR({_LONGEST_KEY}))" for side in (left, right)]
+    same = f"LENGTH({left}) = LENGTH({right}) AND {short[0]} = {short[1]}"
+    return f"({left} IS NULL AND {right} IS NULL OR {same})"

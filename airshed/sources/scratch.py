@@ -55,6 +55,15 @@ def briefly_materialized(frame: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def briefly_cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute a frame once for the length of a block. What an executor loses is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(Location(spark, shared_folder(spark)), f"airshed-{purpose}")
 

@@ -1,55 +1,83 @@
-"""Stored Parquet tables, optionally partitioned by a date, with one writer at a time."""
+"""Stored Parquet tables, optionally partitioned, with one writer at a time."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airshed.functions.times import within_calendar
+from airshed.functions.times import EPOCH, HOUR, date_of, hour_of, slot, within_calendar
 from airshed.operators.joins import without_matches
-from airshed.sources.files import Location, OwnFolder
+from airshed.schemas import BIGINT, declare
+from airshed.sources.files import Location
+from airshed.sources.journal import WHOLE_TABLE, Journal
 from airshed.sources.parquet import STREAM_LOG, empty_frame, read_declared
 from airshed.sources.scratch import briefly_materialized
 
 # The name that Spark gives to the partition of null dates.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Parquet readers skip whole pages, so a read of some hours overshoots by at most a page each side.
+PAGE_ROWS = 4096
+
+_BUCKET = "bucket"
+_HOUR = "epoch_hour"
+_MAX_HOUR_RANGES = 32
+
 Revision = Callable[[DataFrame], DataFrame]
-DateTest = Callable[[date | None], bool]
+Partition = date | int | None
+PartitionTest = Callable[[Partition], bool]
 
 
-def _any_date(day: date | None) -> bool:
+def _any_partition(partition: Partition) -> bool:
     return True
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of plain Parquet files that any engine can read."""
+    """A folder of plain Parquet files that any engine can read.
+
+    It has a subfolder for each value of ``date_column``, or else for each of the ``buckets`` that
+    ``bucket_key`` hashes to. With a ``time_column``, the files of a date are sorted by hour.
+
+    A write that must not happen twice passes a ``change_id`` such as ``stream/7``, and is skipped
+    if that was the stream's last change.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     date_column: str | None = None
+    time_column: str | None = None
+    bucket_key: str | None = None
+    buckets: int = 16
 
     @property
     def location(self) -> Location:
         return Location(self.spark, self.path)
 
+    @property
+    def journal(self) -> Journal:
+        return Journal(self.location)
+
     def exists(self) -> bool:
+        self.journal.require_finished()
         return self.location.exists()
 
     def read(self, optional: Collection[str] = ()) -> DataFrame:
-        """The stored rows. A missing table or required column is an error."""
+        """The stored rows. A missing or unfinished table, or a missing column, is an error."""
+        self.journal.require_finished()
         return read_declared(self.spark, self.path, self.schema, optional)
 
     def read_since(self, first: date, optional: Collection[str] = ()) -> DataFrame:
         """Like :meth:`read`, without listing the partitions before a date, if it has partitions."""
+        self.journal.require_finished()
         names = self._partitions(lambda day: day is not None and day >= first)
         rows = read_declared(self.spark, self.path, self.schema, optional, self._paths(names))
         return rows if names or not self._partitions() else rows.where(F.lit(False))
@@ -60,123 +88,145 @@ class Table:
 
     def read_dates(self, dates: Collection[date | None]) -> DataFrame:
         """The stored rows of some dates. Other partitions are not even listed."""
-        return self._read_partitions(self._partitions(lambda day: day in dates))
+        return self._scan(self._partitions(lambda day: day in dates), self.schema)
 
-    def dates_in(self, rows: DataFrame) -> set[date | None]:
-        """The partitions that some rows belong to: at most one for each day of the calendar."""
-        days = rows.select(within_calendar(self.date_column)).distinct()
-        return {day for (day,) in days.collect()}
+    def read_hours_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of at least those hours in which ``rows`` has any.
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Spark publishes the files only once every task has succeeded."""
-        if (self.location / STREAM_LOG).exists():
-            raise ValueError(f"{self.path} belongs to a stream, which would hide appended rows")
-        self._finish_interrupted()
-        self._writer(rows).mode("append").parquet(self.path)
+        Other dates are not listed, and the pages of other hours are not read.
+        """
+        hour_bit = F.pow(2, hour_of(self.time_column)).cast("int")
+        days = rows.groupBy(within_calendar(date_of(self.time_column))).agg(F.bit_or(hour_bit))
+        hours_by_day = dict(days.collect())
+        names = self._partitions(lambda day: day in hours_by_day)
+        stored = self._scan(names, declare(self.schema, **{_HOUR: BIGINT}))
+        return stored.where(_in_hours(hours_by_day)).drop(_HOUR)
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The buckets or dates that some rows belong to: at most every day of the calendar."""
+        value = within_calendar(self.date_column) if self.date_column else self._bucket()
+        return {partition for (partition,) in rows.select(value).distinct().collect()}
+
+    def append(self, rows: DataFrame, change_id: str | None = None) -> None:
+        """Add all of the rows, or none if the write fails."""
+        if self._may_change(change_id):
+            self._change(rows, lambda written: (), change_id)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's content."""
-        self._finish_interrupted()
-        self._replace(rows, whole=True)
+        """Make ``rows`` the table's content. If the write fails, the old content stays."""
+        if self._may_change():
+            self._change(rows, lambda written: [WHOLE_TABLE])
 
     def overwrite_dates(self, rows: DataFrame) -> None:
         """Replace the partitions of the dates that occur in ``rows``, and no others."""
-        self._finish_interrupted()
-        self._replace(rows, whole=False)
+        if self._may_change():
+            self._change(rows, lambda written: [name for name in written if "=" in name])
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Store ``changes`` in place of the rows with the same keys."""
         self.merge(changes, lambda stored, new: without_matches(stored, new, keys).unionByName(new))
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        change_id: str | None = None,
     ) -> None:
-        """Store ``combine(stored, changes)``, reading and writing only the dates of the changes."""
+        """Store ``combine(stored, changes)``, touching only the partitions of the changes."""
         with briefly_materialized(changes.select(self.schema.names)) as new:
-            if self.date_column is None:
-                if not new.isEmpty():
-                    self.revise(lambda stored: combine(stored, new))
-            elif touched := self.dates_in(new):
-                self.revise(lambda stored: combine(stored, new), lambda day: day in touched)
+            is_split = self._partition_column is not None
+            touched = self.partitions_of(new) if is_split else ()
+            if touched or not new.isEmpty():
+                self.revise(lambda stored: combine(stored, new), touched.__contains__, change_id)
 
     def revise(
-        self, revision: Revision, covers: DateTest = _any_date, change_id: str | None = None
+        self,
+        revision: Revision,
+        covers: PartitionTest = _any_partition,
+        change_id: str | None = None,
     ) -> None:
-        """Replace the rows of the dates that ``covers`` accepts by ``revision`` of those rows.
-
-        The new rows depend on the ones that they replace, so they are staged beside the table
-        first. If the job stops while publishing them, the next write to the table finishes that
-        work before it does anything else. A revision that must not be applied twice passes a
-        ``change_id``, and is skipped when that id was the last one published.
-        """
-        self._finish_interrupted()
-        if change_id is not None and change_id == (self._journal / "last_change").read_text():
+        """Replace the rows of the partitions that ``covers`` accepts by ``revision`` of them."""
+        if not self._may_change(change_id):
             return
-        replaced = self._partitions(covers)
-        stored = self._read_partitions(replaced) if self.date_column else self.read_or_empty()
-        if change_id is None and not self.exists():
-            # There is nothing to lose yet, and a repeat takes in whatever part was written.
-            self.append(revision(stored))
-            return
-        staging = OwnFolder(self._journal / "staged", "change")
-        self._staged(staging).append(revision(stored))
-        plan = {"change_id": change_id, "replaced": sorted(replaced)}
-        (staging / "plan.json").write_text(json.dumps(plan))
-        (staging / "state").write_text("ready")
-        self._publish(staging)
-        staging.remove()
+        if self._partition_column is None:
+            replaced, stored = [WHOLE_TABLE], self.read_or_empty()
+        else:
+            replaced = self._partitions(covers)
+            stored = self._scan(replaced, self.schema)
+        self._change(revision(stored), lambda written: replaced, change_id)
+
+    def compact(self, max_writes: int) -> int:
+        """Rewrite the partitions whose files come from more writes than that; return how many."""
+
+        def writes(name: str) -> int:
+            # Spark names each file part-<task>-<id of the write>, followed by suffixes.
+            files = (self.location / name).children()
+            return len({file.split("-", 2)[-1].partition(".")[0] for file in files})
+
+        self.journal.recover()
+        scattered = {self._value(name) for name in self._partitions() if writes(name) > max_writes}
+        if scattered:
+            self.revise(lambda stored: stored, scattered.__contains__)
+        return len(scattered)
 
     @property
-    def _journal(self) -> Location:
-        return Location(self.spark, f"{self.path}.journal")
-
-    def _staged(self, staging: Location) -> Table:
-        return replace(self, path=f"{staging.path}/rows")
-
-    def _finish_interrupted(self) -> None:
-        parent = self._journal / "staged"
-        for name in parent.children():
-            if (parent / name / "state").read_text() == "ready":
-                self._publish(parent / name)
-
-    def _publish(self, staging: Location) -> None:
-        plan = json.loads((staging / "plan.json").read_text())
-        staged = self._staged(staging)
-        rows = self.spark.read.schema(self.schema).parquet(staged.path)
-        self._replace(rows, whole=self.date_column is None)
-        for path in self._paths(set(plan["replaced"]) - staged._partitions()):
-            no_rows = empty_frame(self.spark, self.schema).drop(self.date_column)
-            no_rows.write.mode("overwrite").parquet(path)
-        if plan["change_id"] is not None:
-            (self._journal / "last_change").write_text(plan["change_id"])
-        (staging / "state").write_text("published")
-
-    def _replace(self, rows: DataFrame, whole: bool) -> None:
-        scope = "static" if whole else "dynamic"
-        writer = self._writer(rows).option("partitionOverwriteMode", scope)
-        writer.mode("overwrite").parquet(self.path)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(self.schema.names)
-        if self.date_column is None:
-            return rows.write
-        # Rebalancing gathers a small date into one file and splits a large one over many tasks.
-        return rows.hint("rebalance", self.date_column).write.partitionBy(self.date_column)
-
-    def _partitions(self, covers: DateTest = _any_date) -> set[str]:
-        """The folder names of the partitions whose date passes a test."""
-        prefix = f"{self.date_column}="
-        names = (name for name in self.location.children() if name.startswith(prefix))
-        return {name for name in names if covers(_partition_date(name.removeprefix(prefix)))}
+    def _partition_column(self) -> str | None:
+        return self.date_column or (_BUCKET if self.bucket_key else None)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_key), F.lit(self.buckets))
+
+    def _may_change(self, change_id: str | None = None) -> bool:
+        if (self.location / STREAM_LOG).exists():
+            raise ValueError(f"{self.path} belongs to a file sink, which would hide other rows")
+        self.journal.recover()
+        return not self.journal.has_applied(change_id)
+
+    def _change(
+        self,
+        rows: DataFrame,
+        replaced: Callable[[list[str]], Collection[str]],
+        change_id: str | None = None,
+    ) -> None:
+        def stage(folder: Location) -> Collection[str]:
+            self._write(rows.select(self.schema.names), folder.path)
+            return replaced(folder.children())
+
+        self.journal.change(stage, change_id)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        column = self._partition_column
+        if column is None:
+            rows.write.parquet(path)
+            return
+        if column == _BUCKET:
+            rows = rows.withColumn(_BUCKET, self._bucket())
+        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
+        rows = rows.hint("rebalance", column)
+        if self.time_column:
+            rows = rows.withColumn(_HOUR, slot(self.time_column, HOUR))
+            rows = rows.sortWithinPartitions(column, _HOUR)
+        writer = rows.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.partitionBy(column).parquet(path)
+
+    def _partitions(self, covers: PartitionTest = _any_partition) -> set[str]:
+        """The folder names of the partitions that pass a test."""
+        names = (n for n in self.location.children() if n.startswith(f"{self._partition_column}="))
+        return {name for name in names if covers(self._value(name))}
+
+    def _value(self, partition: str) -> Partition:
+        text = partition.partition("=")[2]
+        return _partition_date(text) if self.date_column else int(text)
 
     def _paths(self, partitions: Collection[str]) -> list[str]:
         return [f"{self.path}/{name}" for name in sorted(partitions)]
 
-    def _read_partitions(self, partitions: Collection[str]) -> DataFrame:
+    def _scan(self, partitions: Collection[str], schema: StructType) -> DataFrame:
+        self.journal.require_finished()
         if not partitions:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*self._paths(partitions)).select(self.schema.names)
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*self._paths(partitions)).select(schema.names)
 
 
 def _partition_date(value: str) -> date | None:
@@ -186,3 +236,26 @@ def _partition_date(value: str) -> date | None:
     if value.startswith("+"):
         return date.max
     return date.min if value.startswith(("-", "0000")) else date.fromisoformat(value)
+
+
+def _in_hours(hours_by_day: Mapping[date | None, int | None]) -> Column:
+    """A short filter that keeps the hours whose bits are set, and skips the widest gaps."""
+    hour = F.col(_HOUR)
+    hours = sorted(
+        (day - EPOCH.date()).days * 24 + n
+        for day, bits in hours_by_day.items()
+        for n in range(24)
+        if day in (date.min, date.max) or (day is not None and bits >> n & 1)
+    )
+    if not hours:
+        return hour.isNull()
+    gaps = [(a, b) for a, b in zip(hours, hours[1:]) if b - a > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_HOUR_RANGES - 1]
+    ends = sorted([hours[0], hours[-1], *(end for gap in widest for end in gap)])
+    tests = [hour.between(first, last) for first, last in zip(ends[::2], ends[1::2])]
+    # The first and last day of the calendar also stand for everything beyond them.
+    if date.min in hours_by_day:
+        tests.append(hour < hours[0])
+    if date.max in hours_by_day:
+        tests.append(hour > hours[-1])
+    return reduce(or_, tests, hour.isNull())

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql.types import StructType
 from airshed.functions.times import as_utc, date_of
 from airshed.operators.silver import RECENT, recent
 from airshed.schemas import BRONZE, DATE, GOLD, ORIGIN, SILVER, declare
+from airshed.sources.files import Location
 from airshed.sources.tables import Table
 
 READING_DATE = "reading_date"
@@ -18,6 +21,10 @@ OPTIONAL_SILVER_COLUMNS = (*ORIGIN.names, READING_DATE)
 OPTIONAL_GOLD_COLUMNS = ("livability_score", "health_advisory")
 
 
+class OutOfStepError(RuntimeError):
+    """Silver and gold do not show the same readings."""
+
+
 def with_reading_date(rows: DataFrame, time: str = "recorded_at") -> DataFrame:
     """Add the UTC date by which tables of readings are partitioned."""
     return rows.withColumn(READING_DATE, date_of(time))
@@ -35,7 +42,8 @@ class Warehouse:
 
     def readings_table(self, name: str, schema: StructType) -> Table:
         """A table for rows that have passed through :func:`with_reading_date`."""
-        return self.table(name, declare(schema, reading_date=DATE), READING_DATE)
+        table = self.table(name, declare(schema, reading_date=DATE), READING_DATE)
+        return replace(table, time_column="recorded_at") if "recorded_at" in schema.names else table
 
     def store(self, name: str, rows: DataFrame, date_column: str | None = None) -> Table:
         """Write ``rows`` as the whole content of a table."""
@@ -71,3 +79,36 @@ class Warehouse:
     def read_gold(self) -> DataFrame:
         """Stored gold, with its score and advisory if it has them."""
         return self.gold.read(OPTIONAL_GOLD_COLUMNS)
+
+    def mark_in_step(self) -> None:
+        """Record that gold, as it is now, summarises silver as it is now."""
+        self._step_mark.write_text(self._versions())
+
+    def is_in_step(self) -> bool:
+        """Whether neither table has been changed since :meth:`mark_in_step`, or ever."""
+        return (self._step_mark.read_text() or "") == self._versions()
+
+    @contextmanager
+    def keeping_step(self) -> Iterator[None]:
+        """For a block that changes silver or gold without putting them out of step."""
+        was_in_step = self.is_in_step()
+        yield
+        if was_in_step:
+            self.mark_in_step()
+
+    @contextmanager
+    def one_state(self) -> Iterator[None]:
+        """Raise unless silver and gold are in step, and stay as they are throughout the block."""
+        versions = self._versions()
+        if not self.is_in_step():
+            raise OutOfStepError(f"a build or refresh of {self.root} is running or has stopped")
+        yield
+        if self._versions() != versions:
+            raise OutOfStepError(f"{self.root} changed while it was being read")
+
+    @property
+    def _step_mark(self) -> Location:
+        return Location(self.spark, self.progress("silver_and_gold"))
+
+    def _versions(self) -> str:
+        return "".join(table.journal.version() or "" for table in (self.silver, self.gold))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,11 @@ from airshed.operators.records import CrawlRules
 from airshed.plans.ingest import Catalogs, read_catalogs
 from airshed.schemas import BIGINT, DEVICE_READING, DOUBLE, INT, SILVER, STRING, TIMESTAMP, declare
 from airshed.sources.landing import DEVICES, LATEST, LOCATIONS, MEASUREMENTS, Landing
+from airshed.sources.scratch import briefly_cached
 from airshed.sources.tables import Table
 from airshed.sources.warehouse import Warehouse, with_reading_date
-from airshed.streaming.lateness import each_once, timely_stream, untimely_reason
-from airshed.streaming.runs import start_appending, start_updating
+from airshed.streaming.lateness import first_sightings, judged_stream
+from airshed.streaming.runs import start_updating
 
 CLEAN_DEVICE_READING = declare(declare(device_id=BIGINT), SILVER)
 LISTED_STATION = declare(
@@ -40,25 +42,28 @@ def start_bronze(
 ) -> StreamingQuery:
     """Append the records of latest-value and history responses to bronze as they land.
 
-    Stations and sensors are the ``known`` ones, by default those listed when the job starts, so
-    restart it after each crawl of the lists. It keeps no state, and no response is too old.
+    Stations and sensors are the ``known`` ones, by default those listed when the job starts. The
+    items of others are skipped and, like all skips, counted in the stream's progress. To follow
+    crawls that are still listing stations, use :func:`airshed.streaming.crawl.start_crawl`.
     """
     stations, sensors = known or read_catalogs(landing, rules).frozen()
     latest, measurements = landing.stream(LATEST), landing.stream(MEASUREMENTS)
-    rows = records.accepted(records.assess(latest, measurements, stations, sensors, rules))
-    progress = warehouse.progress("bronze")
-    return start_appending(with_reading_date(rows), warehouse.bronze, progress, interval)
+    findings = records.assess(latest, measurements, stations, sensors, rules)
+    reasons = (*responses.FAILURES, *records.REJECTIONS)
+    skips = [F.count_if(F.col("reason") == reason).alias(reason) for reason in reasons]
+    rows = with_reading_date(records.accepted(findings.observe("skipped", *skips)))
+    return start_updating(rows, warehouse.bronze.append, warehouse.progress("bronze"), interval)
 
 
 def station_list(warehouse: Warehouse) -> Table:
-    """The table of every station's last published version."""
-    return warehouse.table("stations", LISTED_STATION)
+    """The table of every station's last published version, in buckets by station."""
+    return replace(warehouse.table("stations", LISTED_STATION), bucket_key="location_id")
 
 
 def start_station_list(
     landing: Landing, warehouse: Warehouse, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Upsert stations as their pages land, in whatever order. The table is the only state."""
+    """Upsert stations as their pages land, in whatever order, rewriting only their buckets."""
 
     def newest(sightings: DataFrame) -> DataFrame:
         return catalogs.last_published(sightings, "location_id")
@@ -70,10 +75,9 @@ def start_station_list(
     return start_updating(sightings, store, warehouse.progress("stations"), interval)
 
 
-def distinct_device_readings(landing: Landing) -> DataFrame:
-    """The stream of timely device readings, each once, classified."""
-    readings = silver.from_devices(timely_stream(landing, DEVICES)).drop("arrived_at")
-    return silver.classify(each_once(readings)).withColumnRenamed("monitor_id", "device_id")
+def device_readings(rows: DataFrame) -> DataFrame:
+    """Device rows with cleaned numbers, in the columns that tell one reading from another."""
+    return silver.from_devices(rows).drop("arrived_at").withColumnRenamed("monitor_id", "device_id")
 
 
 def clean_devices(warehouse: Warehouse) -> Table:
@@ -88,19 +92,14 @@ def untimely_devices(warehouse: Warehouse) -> Table:
 
 def start_device_cleaning(
     landing: Landing, warehouse: Warehouse, interval: timedelta | None = None
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Append each timely device reading to the clean table once, and set the other rows aside."""
-    clean = with_reading_date(distinct_device_readings(landing))
-    untimely = (
-        landing.stream(DEVICES)
-        .withColumn("reason", untimely_reason(DEVICES.arrival))
-        .where(F.col("reason").isNotNull())
-    )
-    progress = warehouse.progress("devices_clean")
-    cleaning = start_appending(clean, clean_devices(warehouse), progress, interval)
-    try:
-        progress = warehouse.progress("devices_untimely")
-        return cleaning, start_appending(untimely, untimely_devices(warehouse), progress, interval)
-    except BaseException:
-        cleaning.stop()
-        raise
+
+    def store(batch: DataFrame, batch_id: str) -> None:
+        with briefly_cached(batch) as rows:
+            timely = device_readings(rows.where(F.isnull("reason")))
+            with first_sightings(timely, clean_devices(warehouse)):
+                untimely_devices(warehouse).append(rows.where(F.isnotnull("reason")), batch_id)
+
+    progress = warehouse.progress("devices")
+    return start_updating(judged_stream(landing, DEVICES), store, progress, interval)

@@ -1,28 +1,25 @@
-"""Which readings the live jobs wait for, and for how long they keep state."""
+"""Which readings the live jobs take, and how they take each of them once."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.logic import first_match
-from airshed.functions.times import HOUR, shifted
+from airshed.functions.times import shifted
+from airshed.operators import silver
 from airshed.operators.devices import MAX_DELAY
+from airshed.operators.joins import new_rows
 from airshed.sources.landing import Feed, Landing
-from airshed.streaming.runs import interval_text
+from airshed.sources.scratch import briefly_cached, briefly_materialized
+from airshed.sources.tables import Table
+from airshed.sources.warehouse import with_reading_date
 
 UNTIMELY = ("no_time", "too_late", "too_early")
 
-# A clock that runs ahead can carry the newest time seen to MAX_DELAY past the present, while a late
-# reading still lies MAX_DELAY before it. The watermark trails by both, and by an hour more for
-# files that land out of order.
-STATE_HORIZON = 2 * MAX_DELAY + HOUR
-
 
 def untimely_reason(arrival: str) -> Column:
     """One of :data:`UNTIMELY`, or null for a row recorded within ``MAX_DELAY`` of its arrival."""
@@ -35,38 +32,30 @@ def untimely_reason(arrival: str) -> Column:
     return first_match(zip(symptoms, UNTIMELY))
 
 
-def timely_stream(landing: Landing, feed: Feed) -> DataFrame:
-    """A feed's timely rows as a stream. The others are counted in its progress.
-
-    Timeliness is a property of the row, not of a watermark, so results do not depend on how the
-    stream is cut into batches.
-    """
-    reason = untimely_reason(feed.arrival)
-    counts = [F.count_if(reason == name).alias(name) for name in UNTIMELY]
-    return landing.stream(feed).observe(feed.table, *counts).where(reason.isNull())
-
+def judged_stream(landing: Landing, feed: Feed) -> DataFrame:
+    """A feed as a stream with each row's untimely ``reason``, which is counted in its progress."""
+    rows = landing.stream(feed).withColumn("reason", untimely_reason(feed.arrival))
+    counts = [F.count_if(F.col("reason") == name).alias(name) for name in UNTIMELY]
+    return rows.observe(feed.table, *counts)
 
-def each_once(*streams: DataFrame) -> DataFrame:
-    """The distinct rows of some timely streams, also across batches, watermarked on their time.
 
-    Each stream has its own watermark, so a feed that lags behind the others loses nothing.
-    """
-    horizon = interval_text(STATE_HORIZON)
-    marked = (
-        rows.mapInArrow(_thin_out, rows.schema).withWatermark("recorded_at", horizon)
-        for rows in streams
-    )
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marked).dropDuplicates()
+def timely_stream(landing: Landing, feed: Feed) -> DataFrame:
+    """The rows of :func:`judged_stream` that are timely, which depends on nothing but the row."""
+    return judged_stream(landing, feed).where(F.isnull("reason")).drop("reason")
 
 
-def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the copies within each Arrow batch.
+@contextmanager
+def first_sightings(batch: DataFrame, seen: Table) -> Iterator[DataFrame]:
+    """The distinct readings of a batch that ``seen`` lacks, classified and dated.
 
-    Unlike a batch ``distinct``, a stream's does nothing before its shuffle, and would send a flood
-    of copies of one reading to a single task. Salting would prevent that too, but double the state.
+    They are added to ``seen`` once the block has succeeded. A batch that is run again therefore
+    yields either the same readings or, if all was done, none. Copies are recognised against stored
+    rows and not against expiring state, so files may land in any order.
     """
-    for batch in batches:
-        fields = pa.Table.from_batches([batch]).flatten()
-        numbered = fields.append_column("_row", pa.array(np.arange(len(batch))))
-        groups = numbered.group_by(fields.column_names, use_threads=False)
-        yield batch.take(groups.aggregate([("_row", "min")])["_row_min"].combine_chunks())
+    seen.journal.recover()
+    with briefly_cached(batch) as offered:
+        unseen = new_rows(offered, seen.read_hours_of(offered), batch.columns)
+        with briefly_materialized(silver.classify(unseen)) as new:
+            dated = with_reading_date(new)
+            yield dated
+            seen.append(dated)

@@ -1,24 +1,28 @@
 """The periodic refresh of stored silver and gold from newly landed readings.
 
-The stream only remembers which files are done. Copies are recognised against stored silver, not
-against expiring state, so no reading is ever too late.
+The stream only remembers which files are done. Copies are recognised against the stored silver of
+the batch's hours, not against expiring state, so no reading is ever too late. The new readings are
+added to running sums per city and day, and gold follows from those, so no day is summarised again.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from airshed.functions.times import date_literal, date_of, within_calendar
+from airshed.functions.times import date_literal, days_around, within_calendar
 from airshed.operators import gold, silver
 from airshed.operators.gold import GoldRules
-from airshed.operators.joins import new_rows
+from airshed.sources.files import Location
 from airshed.sources.landing import DEVICES, STATIONS, Landing
-from airshed.sources.warehouse import Warehouse, with_reading_date
+from airshed.sources.tables import Table
+from airshed.sources.warehouse import Warehouse
+from airshed.streaming.lateness import first_sightings
 from airshed.streaming.runs import finish, start_updating
 
 log = logging.getLogger(__name__)
@@ -35,45 +39,83 @@ def refresh(
     devices = landing.stream_optional(DEVICES)
     # A stream cannot gain a source, so a device feed that comes later starts a new one.
     progress = warehouse.progress("refresh_stations" if devices is None else "refresh")
-    arrivals = silver.arrivals(landing.stream(STATIONS), devices)
+    arrivals = silver.arrivals(landing.stream(STATIONS), devices).select(*silver.IDENTITY)
     finish(start_updating(arrivals, store, progress, interval=None))
 
 
 def apply_arrivals(
     arrivals: DataFrame, warehouse: Warehouse, as_of: datetime, rules: GoldRules = GoldRules()
 ) -> None:
-    """Append the readings that silver lacks, then rebuild the days of gold that fell behind.
+    """Add the readings that silver lacks to silver and to gold.
 
-    Each step compares with what is stored rather than trusting the step before it, so applying
-    the same arrivals again, after a stop at any point, gives the same tables.
+    After a stop at any point, applying the same or any other arrivals gives the right tables.
     """
-    dates = map(within_calendar, (date_of("recorded_at"), rules.report_date()))
-    calendar = arrivals.groupBy(*dates).count().toDF("utc_day", "report_day", "rows").collect()
-    held = warehouse.silver.read_dates({entry.utc_day for entry in calendar})
-    offered = sum(entry.rows for entry in calendar)
-    new = new_rows(arrivals.select(*silver.IDENTITY), held, silver.IDENTITY, offered)
-    warehouse.silver.append(with_reading_date(silver.classify(new)))
-
-    stale = _stale_days(warehouse, {entry.report_day for entry in calendar}, rules)
-    days = gold.city_daily(_silver_of(warehouse, stale, rules), as_of, rules)
-    warehouse.gold.overwrite_dates(days)
-    log.info("rebuilt gold for %s", ", ".join(map(str, sorted(stale))) or "no date")
-
-
-def _stale_days(warehouse: Warehouse, days: Collection[date], rules: GoldRules) -> set[date]:
-    """The days whose counts in gold do not add up to silver's, which only ever grows."""
-    in_silver = _silver_of(warehouse, days, rules).select(rules.report_date(), F.lit(1))
-    in_gold = warehouse.gold.read_dates(days).select("report_date", -F.col("reading_count"))
-    entries = in_silver.union(in_gold).toDF("day", "rows")
-    balance = entries.groupBy(within_calendar("day")).sum("rows")
-    return {day for day, missing in balance.collect() if missing}
-
-
-def _silver_of(warehouse: Warehouse, days: Collection[date], rules: GoldRules) -> DataFrame:
-    """The stored readings of some report dates. A local day can straddle two UTC partitions."""
-    if rules.time_zone == "UTC":
-        return warehouse.silver.read_dates(days)
-    numbers = {day.toordinal() + step for day in days for step in (-1, 0, 1)}
-    around = {date.fromordinal(n) for n in numbers if 1 <= n <= date.max.toordinal()}
-    in_days = within_calendar(rules.report_date()).isin(*map(date_literal, days))
-    return warehouse.silver.read_dates(around).where(in_days)
+    running = _RunningGold(warehouse, as_of, rules)
+    running.catch_up()
+    with first_sightings(arrivals.select(*silver.IDENTITY), warehouse.silver) as new:
+        running.add(new)
+    running.note_open_days(())
+    warehouse.mark_in_step()
+
+
+@dataclass(frozen=True)
+class _RunningGold:
+    """Gold and its sums, with a note of which silver they count and which days are changing."""
+
+    warehouse: Warehouse
+    as_of: datetime
+    rules: GoldRules
+
+    def catch_up(self) -> None:
+        """Count again from silver what a stopped run left open, or everything after a rebuild."""
+        self.warehouse.silver.journal.recover()
+        try:
+            note = json.loads(self._note.read_text() or "{}")
+        except json.JSONDecodeError:
+            note = {}
+        if note.get("basis") != self._basis():
+            if self.warehouse.silver.exists() or note:
+                self._recount(None)
+        elif note["open_days"]:
+            self._recount({date.fromisoformat(day) for day in note["open_days"]})
+
+    def add(self, new: DataFrame) -> None:
+        days = self._sums.partitions_of(new.select(self.rules.report_date().alias("report_date")))
+        if days:
+            self.note_open_days(days)
+            added = gold.daily_sums(new, self.rules)
+            self._sums.revise(lambda old: gold.combined(old.unionByName(added)), days.__contains__)
+            summaries = gold.from_sums(self._sums.read_dates(days), self.as_of, self.rules)
+            self.warehouse.gold.overwrite_dates(summaries)
+        log.info("brought gold up to date for %s", ", ".join(map(str, sorted(days))) or "no date")
+
+    def note_open_days(self, days: Collection[date]) -> None:
+        note = {"basis": self._basis(), "open_days": [day.isoformat() for day in sorted(days)]}
+        self._note.write_text(json.dumps(note))
+
+    @property
+    def _sums(self) -> Table:
+        return self.warehouse.table("gold_sums", gold.SUMS, "report_date")
+
+    @property
+    def _note(self) -> Location:
+        return Location(self.warehouse.spark, self.warehouse.progress("gold_sums.json"))
+
+    def _basis(self) -> str:
+        return f"{self.warehouse.silver.journal.generation()} in {self.rules.time_zone}"
+
+    def _recount(self, days: Collection[date] | None) -> None:
+        def covers(day: date) -> bool:
+            return days is None or day in days
+
+        table = self.warehouse.silver
+        if days is None:
+            readings = table.read_or_empty()
+        else:
+            # A local day can straddle two UTC partitions.
+            in_days = within_calendar(self.rules.report_date()).isin(*map(date_literal, days))
+            readings = table.read_dates(days_around(days)).where(in_days)
+        self._sums.revise(lambda old: gold.daily_sums(readings, self.rules), covers)
+        sums = self._sums.read() if days is None else self._sums.read_dates(days)
+        fresh = gold.from_sums(sums, self.as_of, self.rules)
+        self.warehouse.gold.revise(lambda stored: gold.keeping_unchanged(stored, fresh), covers)

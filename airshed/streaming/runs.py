@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airshed.session import runs_in_one_process, session_settings
-from airshed.sources.parquet import STREAM_LOG
-from airshed.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -34,24 +32,10 @@ _STARTING = Lock()
 
 
 def interval_text(length: timedelta) -> str:
-    """A length of time as Spark's triggers, windows and watermarks spell it."""
+    """A length of time as Spark's triggers spell it."""
     return f"{length // timedelta(milliseconds=1)} milliseconds"
 
 
-def start_appending(
-    rows: DataFrame, table: Table, progress: str, interval: timedelta | None
-) -> StreamingQuery:
-    """Append a stream to a table through Spark's file log, which stores each row exactly once."""
-    entries = table.location.children()
-    if entries and STREAM_LOG not in entries:
-        raise ValueError(f"{table.path} was written in batches, and a stream would hide its rows")
-    rows = rows.select(table.schema.names)
-    writer = rows.writeStream.format("parquet").option("path", table.path)
-    if table.date_column:
-        writer = writer.partitionBy(table.date_column)
-    return _start(rows.sparkSession, writer, progress, interval)
-
-
 def start_updating(
     changes: DataFrame,
     store: Callable[[DataFrame, str], None],
@@ -109,8 +93,6 @@ def _start(
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    # No job holds output back until the watermark moves, so a batch without rows would be wasted.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    if runs_in_one_process(spark):
-        settings |= {k: v for k, v in _LOCAL_DEFAULTS.items() if spark.conf.get(k, None) is None}
-    return settings
+    if not runs_in_one_process(spark):
+        return {}
+    return {k: v for k, v in _LOCAL_DEFAULTS.items() if spark.conf.get(k, None) is None}

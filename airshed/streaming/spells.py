@@ -29,9 +29,11 @@ from airshed.sources.landing import DEVICES, Landing
 from airshed.sources.scratch import briefly_materialized
 from airshed.sources.tables import Table
 from airshed.sources.warehouse import Warehouse
-from airshed.streaming.lateness import each_once, timely_stream
+from airshed.streaming.lateness import first_sightings, timely_stream
 from airshed.streaming.runs import start_updating
 
+_CRITICAL_READING = declare(device_id=BIGINT, recorded_at=TIMESTAMP, pm25=DOUBLE)
+
 
 @dataclass(frozen=True)
 class Spells:
@@ -53,16 +55,6 @@ class Spells:
         schema = declare(device_id=BIGINT, **times, **measures, next_date=DATE)
         return warehouse.table(self.name, schema, "next_date")
 
-    def follow(
-        self, readings: DataFrame, warehouse: Warehouse, interval: timedelta | None
-    ) -> StreamingQuery:
-        """Keep the table current from a stream of ``device_id``, ``recorded_at`` and measures."""
-
-        def store(batch: DataFrame, batch_id: str) -> None:
-            self.add(batch, warehouse, batch_id)
-
-        return start_updating(readings, store, warehouse.progress(self.name), interval)
-
     def add(self, readings: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
         """Merge one batch of readings into the table, unless it was the last one merged."""
         # Readings in one slot of the gap's length always share a spell, so even the busiest
@@ -113,13 +105,16 @@ def start_critical_alerts(
     landing: Landing, warehouse: Warehouse, interval: timedelta | None = None
 ) -> StreamingQuery:
     """Raise one alert per device and spell of critical readings, and extend it while it lasts."""
-    critical = (
-        timely_stream(landing, DEVICES)
-        .where(F.col("pm25").between(CRITICAL_BAND.pm25_low, CRITICAL_BAND.pm25_high))
-        .select("device_id", "recorded_at", F.col("pm25").alias("peak_pm25"))
-    )
-    readings = each_once(critical).withColumn("reading_count", F.lit(1))
-    return ALERTS.follow(readings, warehouse, interval)
+    seen = warehouse.readings_table("critical_readings", _CRITICAL_READING)
+
+    def store(batch: DataFrame, batch_id: str) -> None:
+        with first_sightings(batch, seen) as new:
+            measured = new.withColumns({"reading_count": F.lit(1), "peak_pm25": F.col("pm25")})
+            ALERTS.add(measured, warehouse, batch_id)
+
+    is_critical = F.col("pm25").between(CRITICAL_BAND.pm25_low, CRITICAL_BAND.pm25_high)
+    critical = timely_stream(landing, DEVICES).where(is_critical).select(_CRITICAL_READING.names)
+    return start_updating(critical, store, warehouse.progress(ALERTS.name), interval)
 
 
 def read_alerts(warehouse: Warehouse) -> DataFrame:
@@ -132,8 +127,12 @@ def start_outages(
     landing: Landing, warehouse: Warehouse, interval: timedelta | None = None
 ) -> StreamingQuery:
     """Store every closed outage, and since when each device has currently been silent."""
+
+    def store(batch: DataFrame, batch_id: str) -> None:
+        SILENCES.add(batch, warehouse, batch_id)
+
     heard = timely_stream(landing, DEVICES).select("device_id", "recorded_at")
-    return SILENCES.follow(heard, warehouse, interval)
+    return start_updating(heard, store, warehouse.progress(SILENCES.name), interval)
 
 
 def read_outages(warehouse: Warehouse, as_of: datetime) -> DataFrame:

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions import aqi
-from airshed.functions.times import HOUR, elapsed
+from airshed.functions.times import HOUR, days_around, floor_time, shifted
+from airshed.models import moments
 from airshed.models.history import HORIZON_HOURS
 from airshed.operators import dashboard, silver
 from airshed.schemas import BIGINT, DOUBLE, INT, ORIGIN, SILVER, STRING, TIMESTAMP, declare
 from airshed.sources.landing import DEVICES, STATIONS, Landing
+from airshed.sources.scratch import briefly_materialized
 from airshed.sources.tables import Table
-from airshed.sources.warehouse import Warehouse, with_reading_date
-from airshed.streaming.ingest import distinct_device_readings
-from airshed.streaming.lateness import each_once, timely_stream
-from airshed.streaming.runs import interval_text, start_updating
+from airshed.sources.warehouse import READING_DATE, Warehouse, with_reading_date
+from airshed.streaming.ingest import device_readings
+from airshed.streaming.lateness import first_sightings, timely_stream
+from airshed.streaming.runs import start_updating
 
 TREND = declare(time_bucket=TIMESTAMP, city=STRING, aqi_value=DOUBLE, reading_count=BIGINT)
 FEED = declare(declare(position=INT), SILVER, risk_color=STRING)
@@ -27,29 +28,42 @@ FORECAST = declare(
     city=STRING, issued_at=TIMESTAMP, reading_count=BIGINT, aqi_now=DOUBLE, aqi_in_6h=DOUBLE
 )
 
+_TREND_SUMS = ("reading_count", "aqi_count", "aqi_hundredths")
+
 
 def trend_table(warehouse: Warehouse) -> Table:
-    """The table of each city's mean index per ten minutes."""
-    return warehouse.readings_table("live_trend", TREND)
+    """The table of each city's mean index per ten minutes, with the sums behind the mean."""
+    schema = declare(TREND, aqi_count=BIGINT, aqi_hundredths=BIGINT)
+    return warehouse.readings_table("live_trend", schema)
 
 
 def start_trend(
     landing: Landing, warehouse: Warehouse, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Upsert the buckets that timely readings change. Copies count once, also across batches."""
-    feeds = [silver.from_stations(timely_stream(landing, STATIONS))]
-    if landing.has(DEVICES):
-        feeds.append(silver.from_devices(timely_stream(landing, DEVICES)))
-    readings = each_once(*[silver.in_cities(feed).drop("arrived_at") for feed in feeds])
-    buckets = (
-        silver.classify(readings)
-        .groupBy(F.window("recorded_at", interval_text(dashboard.TREND_BUCKET)), "city")
-        .agg(aqi.mean_aqi().alias("aqi_value"), F.count("*").alias("reading_count"))
-        .withColumn("time_bucket", F.col("window.start"))
-    )
-    changes = with_reading_date(buckets, "time_bucket")
-    table, progress = trend_table(warehouse), warehouse.progress("live_trend")
-    return _start_upserting(changes, table, ["time_bucket", "city"], progress, interval)
+    """Add timely readings to their buckets. Copies count once, also across batches."""
+    devices = timely_stream(landing, DEVICES) if landing.has(DEVICES) else None
+    arrivals = silver.arrivals(timely_stream(landing, STATIONS), devices)
+    readings = silver.in_cities(arrivals).select(*silver.IDENTITY)
+    seen = warehouse.readings_table("live_trend_readings", readings.schema)
+
+    def buckets(parts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in _TREND_SUMS]
+        mean = F.try_divide("aqi_hundredths", F.col("aqi_count") * 100)
+        totals = parts.groupBy(READING_DATE, "time_bucket", "city").agg(*sums)
+        return totals.withColumn("aqi_value", mean)
+
+    def store(batch: DataFrame, batch_id: str) -> None:
+        with first_sightings(batch, seen) as new:
+            shares = {
+                "time_bucket": floor_time("recorded_at", dashboard.TREND_BUCKET),
+                "reading_count": F.lit(1),
+                "aqi_count": F.isnotnull("aqi_value").cast("int"),
+                "aqi_hundredths": aqi.aqi_hundredths(),
+            }
+            added = buckets(new.withColumns(shares))
+            trend_table(warehouse).merge(added, lambda a, b: buckets(a.unionByName(b)), batch_id)
+
+    return start_updating(readings, store, warehouse.progress("live_trend"), interval)
 
 
 def latest_table(warehouse: Warehouse) -> Table:
@@ -63,7 +77,7 @@ def start_latest(
     """Upsert each city's newest reading. The state is one row per city, and copies are harmless."""
     changes = dashboard.latest_per_city(silver.classify(_arrivals(landing)))
     table, progress = latest_table(warehouse), warehouse.progress("live_latest")
-    return _start_upserting(changes, table, ["city"], progress, interval)
+    return start_updating(changes, lambda rows, _: table.upsert(rows, ["city"]), progress, interval)
 
 
 def feed_table(warehouse: Warehouse) -> Table:
@@ -97,36 +111,51 @@ def start_forecast(
 ) -> StreamingQuery:
     """Upsert hourly forecasts, each a line through the device readings of the hours before it.
 
-    The state of a city and hour is a handful of running moments, not the readings themselves.
+    New readings are pooled into a few moments per city and hour, and only the forecasts that rest
+    on a changed hour are made again.
     """
-    history = F.window("recorded_at", interval_text(silver.RECENT), interval_text(HOUR))
-    hours, index = F.col("hours"), F.col("aqi_value")
-    lines = (
-        silver.with_index(silver.in_cities(distinct_device_readings(landing)))
-        .select("city", "aqi_value", F.unix_micros("recorded_at").alias("micros"), history)
-        .withColumn("hours", elapsed("window.end", F.timestamp_micros("micros"), HOUR))
-        .groupBy("window", "city")
-        .agg(
-            F.count("*").alias("reading_count"),
-            (F.min(hours) < F.max(hours)).alias("has_span"),
-            F.regr_intercept(index, hours).alias("aqi_now"),
-            F.regr_slope(index, hours).alias("slope"),
-        )
-        .where(F.col("has_span") & (F.col("reading_count") >= dashboard.MIN_FORECAST_READINGS))
-        .withColumn("issued_at", F.col("window.end"))
-        .withColumn("aqi_in_6h", F.col("aqi_now") + F.col("slope") * HORIZON_HOURS)
+    readings = silver.in_cities(device_readings(timely_stream(landing, DEVICES)))
+    indexed = silver.with_index(silver.classify(readings)).select(readings.columns)
+    seen = warehouse.readings_table("live_forecast_readings", readings.schema)
+    hours = warehouse.readings_table("live_forecast_hours", moments.MOMENTS)
+
+    def store(batch: DataFrame, batch_id: str) -> None:
+        with (
+            first_sightings(batch, seen) as new,
+            briefly_materialized(with_reading_date(moments.hourly(new), "origin")) as added,
+        ):
+
+            def with_added(stored: DataFrame) -> DataFrame:
+                return with_reading_date(moments.pooled(stored.unionByName(added)), "origin")
+
+            days = hours.partitions_of(added)
+            hours.revise(with_added, days.__contains__, batch_id)
+            renewed = _forecasts(hours.read_dates(days_around(days)), added)
+            forecast_table(warehouse).upsert(renewed, ["city", "issued_at"])
+
+    return start_updating(indexed, store, warehouse.progress("live_forecast"), interval)
+
+
+def _forecasts(hours: DataFrame, changed: DataFrame) -> DataFrame:
+    """The forecasts from hourly moments whose history holds one of the ``changed`` hours."""
+    due = changed.select("city", _issue_times())
+    histories = hours.select("*", _issue_times()).join(due, ["city", "issued_at"], "left_semi")
+    enough = F.col("reading_count") >= dashboard.MIN_FORECAST_READINGS
+    lines = moments.pooled(moments.moved_to(histories, "issued_at"))
+    forecasts = lines.where(enough & (F.col("first_at") < F.col("last_at"))).withColumns(
+        {
+            "issued_at": F.col("origin"),
+            "aqi_now": moments.line_at(0),
+            "aqi_in_6h": moments.line_at(HORIZON_HOURS),
+        }
     )
-    changes = with_reading_date(lines, "issued_at")
-    table, progress = forecast_table(warehouse), warehouse.progress("live_forecast")
-    return _start_upserting(changes, table, ["city", "issued_at"], progress, interval)
+    return with_reading_date(forecasts, "issued_at")
 
 
-def _arrivals(landing: Landing) -> DataFrame:
-    return silver.arrivals(landing.stream(STATIONS), landing.stream_optional(DEVICES))
+def _issue_times() -> Column:
+    later = [shifted("origin", HOUR * (n + 1)) for n in range(silver.RECENT // HOUR)]
+    return F.explode(F.array(*later)).alias("issued_at")
 
 
-def _start_upserting(
-    changes: DataFrame, table: Table, keys: Sequence[str], progress: str, interval: timedelta | None
-) -> StreamingQuery:
-    rows = changes.select(table.schema.names)
-    return start_updating(rows, lambda batch, _: table.upsert(batch, keys), progress, interval)
+def _arrivals(landing: Landing) -> DataFrame:
+    return silver.arrivals(landing.stream(STATIONS), landing.stream_optional(DEVICES))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import random
 from datetime import timedelta
-from functools import partial
 from itertools import combinations, groupby
 
 import pytest
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from airshed.functions.times import HOUR
 from airshed.operators import proximity
 from airshed.operators.components import connected_components
-from airshed.operators.joins import asof_join, new_rows, without_matches
+from airshed.operators.joins import asof_join, new_rows, possible_matches, without_matches
 from airshed.operators.ranking import with_position, with_rank
 from airshed.operators.sequences import equal_runs, merge_intervals, newest, numbered_in_time
 from airshed.session import session_settings
@@ -105,10 +104,13 @@ def test_asof_join(spark, tolerance):
     assert tuples(result, "key", "time", "since", "level") == expected
 
 
-@pytest.mark.parametrize(
-    ("subtract", "ids"),
-    [(without_matches, [2, 3, 6]), (new_rows, [2, 3]), (partial(new_rows, row_count=6), [2, 3])],
-)
+def test_the_filter_keeps_every_match_and_little_else(spark):
+    kept = possible_matches(spark.range(200_000), spark.range(0, 200_000, 10), ["id"])
+    assert kept.where("id % 10 = 0").count() == 20_000
+    assert kept.count() < 20_100
+
+
+@pytest.mark.parametrize(("subtract", "ids"), [(without_matches, [2, 3, 6]), (new_rows, [2, 3])])
 def test_null_differs_from_nan_and_from_null_in_another_column(spark, subtract, ids):
     schema = "id int, a double, b double"
     rows = [(1, None, 1.0), (2, NAN, 1.0), (3, 1.0, None), (4, -0.0, 2.0), (5, NAN, NAN)]

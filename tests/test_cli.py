@@ -48,6 +48,8 @@ def test_load_refresh_backfill_publish_and_query(spark, small_dir, warehouse, tm
         ("screen-devices", "devices_quarantined"),
         ("station-history", "station_history"),
         ("sensor-history", "sensor_history"),
+        ("hourly", "validated_hourly"),
+        ("stream bronze", "bronze"),
         ("stream devices", "devices_clean"),
         ("stream feed --as-of 2024-01-31", "live_feed"),
     ],
@@ -62,6 +64,13 @@ def test_the_database_load_needs_its_settings(spark, small_dir):
         run(f"ingest-database --landing {small_dir} --table bronze")
 
 
+def test_a_city_is_applied_or_refused(spark, small_dir, tmp_path):
+    run(f"query forecast_city_aqi --data {small_dir} --city Lahore --output {tmp_path}/one")
+    assert {row.city for row in spark.read.parquet(f"{tmp_path}/one").collect()} == {"Lahore"}
+    with pytest.raises(SystemExit, match="does not take --city"):
+        run(f"query alert_feed --data {small_dir} --city Lahore")
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     run("queries")
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

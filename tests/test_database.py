@@ -6,11 +6,14 @@ from dataclasses import replace
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from airshed.operators.gold import city_daily
+from airshed.operators.silver import recent
+from airshed.plans import sync
 from airshed.plans.ingest import import_from_database
 from airshed.plans.publish import publish_from_database
-from airshed.schemas import RECORD, SILVER
+from airshed.schemas import GOLD, RECORD, SILVER
 from airshed.session import session_settings
 from airshed.sources import database as jdbc
 from airshed.sources.database import Database, DatabaseSettingsError
@@ -91,6 +94,55 @@ def test_a_batch_that_was_committed_twice_is_stored_once(spark, database, monkey
     assert not repeats and len(stored(database, "retried")) == 3
 
 
+def test_a_stopped_load_resumes_with_the_batches_that_are_missing(spark, database, monkeypatch):
+    small = replace(database, batch_rows=4, connections=2)
+    records = frame(spark, [station()] * 9 + [station(at(hours=n)) for n in range(6)], RECORD)
+    commit = Database._commit_staged
+
+    def commit_then_stop(*args):
+        commit(*args)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Database, "_commit_staged", commit_then_stop)
+        small.append(records, "resumed")
+    assert len(stored(database, "resumed")) == 8
+    small.append(records.repartition(5), "resumed")
+    assert stored(database, "resumed") == tuples(records)
+
+
+@pytest.mark.parametrize("native_times", [False, True])
+def test_recent_rows_are_spread_over_all_connections(spark, database, native_times):
+    times = [at(days=-8800), at(days=900), *[at(minutes=-10 * n) for n in range(200)]]
+    records, table = frame(spark, map(station, times), RECORD), f"spread_{native_times}"
+    if native_times:
+        records.write.jdbc(database.url, table)
+    else:
+        database.append(records, table)
+    rows = database.read(table, RECORD, "recorded_at", since=at(hours=-6))
+    assert tuples(rows.groupBy(F.spark_partition_id()).count()) == [(0, 12), (1, 13), (2, 13)]
+
+
+def test_a_sync_writes_only_changed_days_and_tells_cities_apart(spark, database):
+    def synced(rows, as_of):
+        silver = silver_of(spark, rows)
+        days = sync.sync_gold(city_daily(silver, as_of), database, "synced_gold")
+        readings = sync.sync_recent_silver(silver, database, "synced_silver", as_of)
+        held = database.read("synced_silver", SILVER, "recorded_at")
+        assert tuples(held) == tuples(recent(silver, as_of), *SILVER.names)
+        return days.written, readings.written
+
+    cities = [None, "", "Lahore", "Lahore ", "Lahoré", "lahore"]
+    first = [device(at(hours=1), city=city) for city in cities] + [device(at(hours=5))]
+    more = [device(at(hours=5), device_id=2, city=city) for city in (None, "Lahore")]
+    assert synced(first, at(hours=6)) == (6, 7)
+    assert synced(first + more, at(hours=9)) == (2, 2)
+    assert synced(first + more, at(hours=9)) == (0, 0)
+    days = tuples(database.read("synced_gold", GOLD, "report_date"), "city", "created_at")
+    assert days == [(city, at(hours=9 if city in (None, "Lahore") else 6)) for city in cities]
+    assert synced(first, at(hours=10)) == (2, 1)
+
+
 def test_views_from_another_systems_tables(spark, database, warehouse):
     readings = [device(at(hours=-7)), device(at(hours=-1)), device(NOW, city="Multan")]
     silver = silver_of(spark, readings).select(SILVER.names)

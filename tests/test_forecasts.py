@@ -5,15 +5,16 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.functions.times import instant
-from airshed.models import daily_cycle, history, linear, piecewise, warning
+from airshed.functions.times import HOUR, instant, slot
+from airshed.models import daily_cycle, history, linear, page, piecewise, warning
 from airshed.queries import inputs, predictions
 from airshed.schemas import SILVER
 from tests.compare import assert_same_rows
-from tests.rows import NOW, as_pandas, at, frame, tuples
+from tests.rows import NOW, as_pandas, at, dicts, frame, tuples
 
 
 def series(city, values, minutes=10):
@@ -68,6 +69,45 @@ def test_a_bend_gives_a_truer_final_slope_than_the_line(spark, readings, noise):
     assert abs(bent[1][1] - bent[0][1] - 30) < abs(straight[1][1] - straight[0][1] - 30) / 3
 
 
+@pytest.mark.parametrize("days_ahead", [120, 2_000_000])
+def test_one_clock_far_ahead_leaves_the_bend_in_place(spark, days_ahead):
+    values = [100.0 + 5 * max(step - 18, 0) for step in range(36)]
+    rows = [*series("bend", values), ("bend", at(days=days_ahead), 150.0)]
+    fitted = tuples(piecewise.forecast(frame(spark, rows, SILVER)).predictions, "ds", "yhat")
+    assert [yhat for _, yhat in fitted[:22]] == pytest.approx(values[:22], abs=4)
+    assert fitted[36][1] == pytest.approx(150, abs=1)
+
+
+def test_the_future_band_holds_most_later_readings(spark, sample_dir):
+    silver = inputs.silver(spark, sample_dir).select("city", "recorded_at", "aqi_value")
+    # Every six hours of every city is forecast as a city of its own, and scored on the next six.
+    period = slot("recorded_at", 6 * HOUR)
+    known, later = (
+        history.series(silver.withColumn("city", F.concat("city", (period - lag).cast("string"))))
+        for lag in (0, 1)
+    )
+    result = piecewise.forecast(known.toDF(*silver.columns)).predictions.where("is_future")
+    bands, readings = (as_pandas(rows).dropna().sort_values("ds") for rows in (result, later))
+    options = {"on": "ds", "by": "city", "direction": "nearest", "tolerance": HOUR / 6}
+    scored = pd.merge_asof(readings, bands, **options).dropna()
+    assert len(scored) > 10_000
+    assert 0.72 <= scored.y.between(scored.yhat_lower, scored.yhat_upper).mean() <= 0.88
+
+
+def test_the_page_shows_one_city_or_why_it_cannot(spark):
+    rows = series("few", range(9)) + series("instant", range(10), 0) + series(None, range(10))
+    rows += series("ok", [*range(100, 109), None]) + series("ok", [102])
+    recent, nothing = frame(spark, rows, SILVER), [None] * 5
+    excuses = {None: ("too_few", 0), "few": ("too_few", 9), "instant": ("not_fitted", 10)}
+    for city, excuse in excuses.items():
+        assert tuples(page.forecast_page(recent, city)) == [(None, *excuse, *nothing)]
+    shown = page.forecast_page(recent, "ok")
+    assert set(tuples(shown, "status", "reading_count")) == {("ok", 11)}
+    assert [row["observed_aqi"] for row in dicts(shown)] == [101, *range(101, 109), *[None] * 7]
+    of_all = piecewise.forecast(recent).predictions.drop("city")
+    assert_same_rows(shown.select(of_all.columns), of_all)
+
+
 def test_the_bending_trend_fits_as_well_as_the_line_and_its_band_holds(spark, data_dir):
     recent = inputs.recent_silver(spark, data_dir, NOW)
     result = predictions.forecast_city_aqi(spark, data_dir)

@@ -41,8 +41,10 @@ def test_no_python_no_cross_join_and_no_forced_broadcast(spark, odd_dir, plan_of
     assert not re.search("EvalPython|InPandas|InArrow|Cartesian|Broadcast", plan)
 
 
-def test_the_recent_window_and_the_city_reach_both_scans(spark, odd_dir, plan_of):
-    scans = re.findall(r"PushedFilters: \[(.*?)\]", plan_of(views.city_series(spark, odd_dir)))
+@pytest.mark.parametrize("name", ["city_series", "forecast_linear"])
+def test_the_recent_window_and_the_city_reach_both_scans(spark, odd_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, odd_dir, city="Lahore"))
+    scans = re.findall(r"PushedFilters: \[(.*?recorded_at.*?)\]", plan)
     assert len(scans) == 2
     assert all("GreaterThanOrEqual(recorded_at" in s and "EqualTo(city,Lahore)" in s for s in scans)
 

@@ -7,12 +7,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from airshed.functions.times import HOUR, shifted
 from airshed.operators import gold, silver
 from airshed.operators.gold import GoldRules
 from airshed.plans import build, upkeep
+from airshed.plans.publish import publish_views
 from airshed.schemas import BRONZE, DEVICE_READING, SILVER, MissingColumnsError
 from airshed.sources.landing import DEVICES, LATEST, LOCATIONS, RESPONSE_FEEDS, STATIONS, Landing
-from airshed.sources.tables import Table
+from airshed.sources.tables import PAGE_ROWS, Table
+from airshed.sources.warehouse import OutOfStepError, Warehouse
 from airshed.streaming.refresh import refresh
 from tests.compare import assert_same_rows
 from tests.rows import (
@@ -140,19 +143,58 @@ def test_refresh_touches_only_the_dates_with_new_readings(inbox, warehouse):
     assert created == [at(minutes=30), NOW, NOW]
 
 
-def test_refresh_recovers_from_a_stop_between_silver_and_gold(inbox, warehouse, monkeypatch):
-    def stop(self, rows):
+@pytest.mark.parametrize(
+    "step", [(Table, "overwrite_dates"), (Table, "append"), (Warehouse, "mark_in_step")]
+)
+def test_a_stopped_refresh_never_mixes_states_and_recovers(inbox, warehouse, monkeypatch, step):
+    def stop(*_):
         raise OSError("stopped")
 
-    rules = GoldRules("Asia/Karachi")
+    rules, output = GoldRules("Asia/Karachi"), Warehouse(warehouse.spark, f"{warehouse.root}/views")
     inbox.land(DEVICES, [device(at(hours=-6)), device(at(hours=-4))])
     refresh(inbox.landing, warehouse, NOW, rules)
-    inbox.land(DEVICES, [device(at(hours=1), 99.0)])
+    inbox.land(DEVICES, [device(at(hours=1), 99.0), device(NOW, city="Multan")])
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(Table, "overwrite_dates", stop)
+        patch.setattr(*step, stop)
         refresh(inbox.landing, warehouse, NOW, rules)
+    if "overwrite_dates" in step:
+        sizes = dict(tuples(publish_views(warehouse, output, NOW), "view_name", "row_count"))
+        assert (sizes["map_markers"], sizes["city_livability_chart"]) == (1, 2)
+    else:
+        with pytest.raises(OutOfStepError):
+            publish_views(warehouse, output, NOW)
+        assert not files_of(output.root)
     refresh(inbox.landing, warehouse, NOW, rules)
     assert_up_to_date(inbox, warehouse, rules)
+    assert warehouse.is_in_step()
+
+
+def test_a_refresh_carries_on_from_a_rebuild_and_is_noticed_by_readers(spark, inbox, warehouse):
+    inbox.land(DEVICES, [device(at(days=-2)), device(at(hours=1))])
+    build.build_silver(inbox.landing.read(STATIONS), inbox.landing.read(DEVICES), warehouse)
+    assert not warehouse.is_in_step()
+    build.build_gold(warehouse.read_silver(), warehouse, NOW)
+    inbox.land(DEVICES, [device(at(hours=2), 300.0)])
+    with pytest.raises(OutOfStepError, match="changed while"), warehouse.one_state():
+        refresh(inbox.landing, warehouse, at(hours=3))
+    assert_up_to_date(inbox, warehouse)
+    assert tuples(warehouse.read_gold(), "created_at") == [(NOW,), (at(hours=3),)]
+
+
+def test_rows_read_for_a_batch_do_not_grow_with_other_hours_of_its_date(spark, tmp_path):
+    def rows_scanned(other_rows):
+        warehouse = Warehouse(spark, str(tmp_path / str(other_rows)))
+        hour = F.when(F.col("id") < 100, 12).otherwise(F.col("id") % 23 + 13) % 24
+        day = frame(spark, [device()], DEVICE_READING).join(spark.range(100 + other_rows))
+        time = shifted("recorded_at", HOUR, hour)
+        day = day.withColumns({"device_id": F.col("id"), "recorded_at": time})
+        build.build_silver(frame(spark, [], BRONZE), day, warehouse)
+        held = warehouse.silver.read_hours_of(silver_of(spark, [device(at(hours=12))]))
+        assert len(held.collect()) == 100
+        scan = held._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert max(rows_scanned(20_000), rows_scanned(200_000)) <= 2 * PAGE_ROWS
 
 
 def test_refresh_takes_in_a_device_feed_that_starts_later(spark, inbox, warehouse):
@@ -198,3 +240,21 @@ def test_screening_names_every_broken_rule(spark, warehouse):
     ]
     assert (report.read, report.written, report.details["bad_position"]) == (5, 2, 2)
     assert warehouse.table("devices_accepted", DEVICE_READING).read().count() == 2
+
+
+def test_the_hourly_record_settles_revisions_and_sets_faults_aside(spark, warehouse):
+    values = [10.0, 90.0, 14.0, *[12.0] * 10, 13.0]
+    devices = [device(at(minutes=10 * n), pm25) for n, pm25 in enumerate(values)]
+    devices += [devices[1], device(NOW, 99.0, received_at=at(hours=-1)), device(NOW, -1.0)]
+    stations = [station(at(minutes=n), 600.0) for n in range(6)]
+    stations += [station(NOW, value, loaded_at=at(days=1)) for value in (1.0, 1200.0, NAN)]
+    feeds = frame(spark, stations, BRONZE), frame(spark, devices, DEVICE_READING)
+    record = build.build_hourly_record(*feeds, warehouse).read().drop("reading_date", "monitor_id")
+    assert tuples(record) == [
+        ("device", NOW, 2, 3, 1, 12.0, 50.0, "LOW"),
+        ("device", at(hours=1), 0, 6, 0, None, None, "UNKNOWN"),
+        ("device", at(hours=2), 1, 1, 0, 13.0, 52.89, "LOW"),
+        ("station", NOW, 6, 0, 0, 700.0, None, "UNKNOWN"),
+    ]
+    rejected = spark.read.parquet(f"{warehouse.root}/rejected_readings")
+    assert tuples(rejected, "reason", "pm25") == [("spike", 90.0), *[("stuck", 12.0)] * 10]

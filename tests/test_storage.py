@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,7 +12,8 @@ from pyspark.sql import functions as F
 
 from airshed.schemas import DATE, INT, STRING, MissingColumnsError, declare
 from airshed.session import session_settings
-from airshed.sources import scratch
+from airshed.sources import journal, scratch
+from airshed.sources.files import Location
 from airshed.sources.parquet import read_declared
 from airshed.sources.tables import Table
 from tests.rows import files_of, frame, tuples
@@ -56,12 +56,46 @@ def test_files_in_plain_subfolders_are_read(spark, tmp_path):
     assert tuples(read_declared(spark, str(tmp_path), SCHEMA)) == ROWS
 
 
-def test_a_failed_append_leaves_no_rows(spark, table):
+@pytest.mark.parametrize("write", [Table.append, Table.overwrite])
+def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table, write, monkeypatch):
     value = F.when(F.col("id") == 99, F.raise_error("bad row")).otherwise(F.col("id").cast("int"))
     rows = spark.range(100).select(F.lit(MONDAY), F.lit("x"), value).toDF(*SCHEMA.names)
     with pytest.raises(Exception, match="bad row"):
-        table.append(rows)
+        write(table, rows)
+
+    def write_then_fail(self, rows, path, write_files=Table._write):
+        write_files(self, rows, path)
+        raise OSError("disk full")
+
+    monkeypatch.setattr(Table, "_write", write_then_fail)
+    with pytest.raises(OSError, match="disk full"):
+        write(table, frame(spark, ROWS[:2], SCHEMA))
     assert tuples(table.read()) == ROWS
+    assert not files_of(f"{table.path}.journal")
+
+
+def test_files_of_an_earlier_run_are_retired_instead_of_removed(spark, table, monkeypatch):
+    monkeypatch.setattr(journal, "_files_written_here", set())
+    earlier = {file.name for file in files_of(table.path)}
+    for _ in range(2):
+        table.overwrite(frame(spark, ROWS[-1:], SCHEMA))
+    assert {file.name for file in files_of(f"{table.path}.journal")} == earlier
+
+
+def test_writers_do_not_forget_their_last_change_over_each_other(spark, table):
+    for change_id in ("a/0", "b/0", None, "a/0", "b/0", "a/1"):
+        table.append(frame(spark, ROWS[:1], SCHEMA), change_id)
+    assert table.read().count() == len(ROWS) + 4
+
+
+def test_compaction_merges_only_scattered_dates(spark, dated):
+    for _ in range(2):
+        dated.append(frame(spark, ROWS[-1:], SCHEMA))
+    monday = files_of(f"{dated.path}/day={MONDAY}")
+    assert [dated.compact(max_writes) for max_writes in (3, 2, 1)] == [0, 1, 0]
+    assert len(files_of(f"{dated.path}/day={TUESDAY}")) == 1
+    assert files_of(f"{dated.path}/day={MONDAY}") == monday
+    assert tuples(dated.read()) == ROWS + ROWS[-1:] * 2
 
 
 def test_overwrite_replaces_everything_whatever_the_session_prefers(spark, table):
@@ -93,17 +127,23 @@ def test_a_named_revision_is_applied_once(table):
     assert tuples(table.read(), "value") == [(21,), (22,), (23,), (24,)]
 
 
-@pytest.fixture
-def interrupted(table, monkeypatch) -> Table:
-    """A table whose revision stopped after the old files were gone and before the new ones came."""
+@pytest.fixture(params=[1, 2, 3])
+def interrupted(request, table, monkeypatch) -> Table:
+    """A table whose revision stopped after some of the moves that publish it."""
+    move, allowed = Location.move_to, [True] * request.param
 
-    def stop(self, rows, whole):
-        shutil.rmtree(self.path)
-        raise KeyboardInterrupt
+    def move_or_stop(self, target):
+        if not allowed:
+            raise KeyboardInterrupt
+        allowed.pop()
+        move(self, target)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Table, "_replace", stop)
+        patch.setattr(Location, "move_to", move_or_stop)
         table.revise(add_ten, change_id="first")
+    for read in (table.read, table.read_or_empty):
+        with pytest.raises(journal.UnfinishedTableError):
+            read()
     return table
 
 

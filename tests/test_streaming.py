@@ -2,19 +2,43 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
-from airshed.plans.ingest import ingest as ingest_in_batch
-from airshed.sources.landing import DEVICES, LATEST, LOCATIONS, STATIONS, Landing
+from airshed.plans.ingest import append_bronze, merge_new
+from airshed.queries.statements import statement
+from airshed.schemas import BRONZE
+from airshed.sources.landing import (
+    DEVICES,
+    LATEST,
+    LOCATIONS,
+    MEASUREMENTS,
+    SENSORS,
+    STATIONS,
+    Landing,
+)
 from airshed.sources.tables import Table
-from airshed.sources.warehouse import Warehouse
-from airshed.streaming import ingest, spells, views
+from airshed.streaming import crawl, ingest, spells, views
 from airshed.streaming.refresh import refresh
 from airshed.streaming.replay import replay
 from airshed.streaming.runs import finish
-from tests.rows import NOW, at, device, files_of, latest_value, listing, response, station, tuples
+from tests.compare import assert_same_rows, run_sql
+from tests.rows import (
+    NOW,
+    at,
+    device,
+    files_of,
+    frame,
+    latest_value,
+    listing,
+    past_value,
+    response,
+    sensor,
+    station,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -57,14 +81,96 @@ def test_streamed_bronze_resumes_and_feeds_the_refresh(inbox, warehouse):
     assert tuples(warehouse.read_gold(), "reading_count") == [(1,)]
 
 
-def test_streams_and_batches_do_not_share_a_table(spark, inbox, warehouse, tmp_path):
-    finish(ingest.start_bronze(inbox.landing, warehouse))
-    with pytest.raises(ValueError, match="belongs to a stream"):
-        ingest_in_batch(inbox.landing, warehouse)
-    other = Warehouse(spark, str(tmp_path / "other"))
-    ingest_in_batch(inbox.landing, other)
-    with pytest.raises(ValueError, match="written in batches"):
-        ingest.start_bronze(inbox.landing, other)
+def test_a_stream_with_fixed_lists_counts_what_it_skips(inbox, warehouse):
+    inbox.land(LOCATIONS, [response(1, [listing(1)])])
+    inbox.land(LATEST, [response(n, [latest_value(NOW)]) for n in (1, 2)] + [response(1, "{")])
+    skipped = finish(ingest.start_bronze(inbox.landing, warehouse))
+    assert +skipped == {"skipped.unknown_station": 1, "skipped.bad_json": 1}
+
+
+def test_import_crawl_and_merge_share_bronze_across_a_restart(
+    spark, inbox, warehouse, stop_after_storing
+):
+    def crawled():
+        reports = []
+        finish(crawl.start_crawl(inbox.landing, warehouse, on_batch=reports.append))
+        return reports[-1].details, tuples(warehouse.bronze.read(), "pollutant_value", "city")
+
+    append_bronze(frame(spark, [station(NOW, 1.0)], BRONZE), warehouse)
+    inbox.land(LATEST, [response(1, [latest_value(NOW, 2.0), latest_value(NOW, name="o3")])])
+    inbox.land(MEASUREMENTS, [response(n, [past_value(NOW, 3.0)]) for n in (7, 8)])
+    assert crawled() == ({"latest.other_pollutant": 1, "waiting": 3}, [(1.0, "Lahore")])
+
+    for hour, city in ((1, "Multan"), (2, "Karachi")):
+        inbox.land(LOCATIONS, [response(1, [listing(1, locality=city)], fetched_at=at(hours=hour))])
+    inbox.land(SENSORS, [response(1, [sensor(7)], fetched_at=at(hours=2))])
+    inbox.land(LATEST, [response(1, [latest_value(NOW, 4.0)], fetched_at=at(hours=2))])
+    with stop_after_storing():
+        crawled()
+    expected = [(1.0, "Lahore"), (2.0, "Multan"), (3.0, "Multan"), (4.0, "Karachi")]
+    assert crawled() == ({"waiting": 1}, expected)
+
+    merged, _ = merge_new(inbox.landing, warehouse)
+    assert tuples(merged, "pollutant_value", "city") == [(2.0, "Karachi"), (3.0, "Karachi")]
+    assert warehouse.bronze.read().count() == 6
+
+
+def test_a_running_crawl_learns_a_new_station(inbox, warehouse):
+    query = crawl.start_crawl(inbox.landing, warehouse, interval=timedelta(milliseconds=100))
+    try:
+        for feed, items in ((LATEST, [latest_value(NOW)]), (LOCATIONS, [listing(5)])):
+            inbox.land(feed, [response(5, items)])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(warehouse.bronze.read(), "location_id") == [(5,)]
+    assert crawl.waiting_items(warehouse).read().isEmpty()
+
+
+def test_a_changed_station_rewrites_only_its_bucket_and_only_once(inbox, warehouse, monkeypatch):
+    table, writes, write = ingest.station_list(warehouse), [], Table._write
+    inbox.land(LOCATIONS, [response(1, [listing(n) for n in range(100)])])
+    finish(ingest.start_station_list(inbox.landing, warehouse))
+    before = files_of(table.path)
+    monkeypatch.setattr(Table, "_write", lambda *args: writes.append(write(*args)))
+    inbox.land(LOCATIONS, [response(1, [listing(7, name="new")], fetched_at=at(hours=1))])
+    finish(ingest.start_station_list(inbox.landing, warehouse))
+    assert (len(before), len(before - files_of(table.path)), len(writes)) == (table.buckets, 1, 1)
+    assert tuples(table.read(), "station_name") == [("Mill Gate",)] * 99 + [("new",)]
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "result"),
+    [
+        (ingest.start_device_cleaning, ingest.clean_devices, "clean_device_readings"),
+        (views.start_trend, views.trend_table, "live_trend"),
+        (spells.start_critical_alerts, spells.ALERTS.table, "critical_alerts"),
+        (views.start_forecast, views.forecast_table, "hourly_forecasts"),
+    ],
+)
+def test_a_backlog_split_by_device_loses_nothing_across_a_restart(
+    inbox, warehouse, monkeypatch, start, table, result
+):
+    def history(number):
+        times = (at(minutes=-25 * step - number) for step in range(500))
+        return [device(t, 200.0 + n * 37 % 150, device_id=number) for n, t in enumerate(times)]
+
+    for rows in (history(1), history(2) + history(1)[::7]):
+        inbox.land(DEVICES, rows)
+    landing, append, stops = replace(inbox.landing, files_per_batch=1), Table.append, [True]
+
+    def stop_before_noting_readings(self, rows, change_id=None):
+        if self.time_column and not rows.isEmpty() and stops and stops.pop():
+            raise OSError("stopped")
+        append(self, rows, change_id)
+
+    monkeypatch.setattr(Table, "append", stop_before_noting_readings)
+    with pytest.raises(Exception, match="stopped"):
+        finish(start(landing, warehouse))
+    finish(start(landing, warehouse))
+    expected = run_sql(statement(result), inbox.folder)
+    assert expected.num_rows > 1
+    assert_same_rows(table(warehouse).read().select(expected.column_names), expected)
 
 
 def test_an_earlier_page_never_overwrites_a_station(inbox, warehouse):
@@ -120,19 +226,17 @@ def test_device_rows_are_cleaned_once_or_set_aside(inbox, warehouse):
     second = [device(pm25=float("nan")), device(pm25=300.0), device(at(days=2), received_at=NOW)]
     for rows in (first, second):
         inbox.land(DEVICES, rows)
-        finish(*ingest.start_device_cleaning(inbox.landing, warehouse))
+        finish(ingest.start_device_cleaning(inbox.landing, warehouse))
     clean = ingest.clean_devices(warehouse).read()
     assert tuples(clean, "pm25", "health_risk") == [(None, "UNKNOWN"), (300.0, "CRITICAL")]
     aside = ingest.untimely_devices(warehouse).read()
     assert tuples(aside, "reason") == [("no_time",), ("too_early",), ("too_late",)]
 
 
-def test_a_flood_of_copies_never_reaches_the_state(inbox, warehouse):
+def test_a_flood_of_copies_is_remembered_as_one_reading(spark, inbox, warehouse):
     inbox.land(DEVICES, [device(pm25=300.0)] * 30_000)
-    query = spells.start_critical_alerts(inbox.landing, warehouse)
-    finish(query)
-    (state,) = query.lastProgress.stateOperators
-    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    finish(spells.start_critical_alerts(inbox.landing, warehouse))
+    assert spark.read.parquet(f"{warehouse.root}/critical_readings").count() == 1
     assert tuples(spells.read_alerts(warehouse), "reading_count") == [(1,)]
 
 
