@@ -39,11 +39,11 @@ def hash_group(groups: int | Column, *columns: str | Column) -> Column:
 
 def one_per_id(rows: DataFrame, key: str, *order: str | Column) -> DataFrame:
     """The first row of each non-null id. Each task drops its own repeats before the shuffle."""
-    rank = max(rows.columns, key=len) + "_rank"
+    rank = "rank" + "_" * max(map(len, rows.columns))
     numbered = rows.where(F.col(key).isNotNull()).withColumn(
         rank, F.row_number().over(Window.partitionBy(key).orderBy(*order))
     )
-    return numbered.where(numbered[-1] == 1).drop(rank)
+    return numbered.where(F.col(rank) == 1).drop(rank)
 
 
 def with_stripe_counts(rows: DataFrame, key: str, **shares: Column) -> DataFrame:
