@@ -38,7 +38,7 @@ _ROWS = "cell bigint, node bigint, fingerprint bigint, slack tinyint"
 
 
 def spanning_links(
-    nodes: DataFrame, max_distance: int, partitions: int = 3, tile_entries: int = 4096
+    nodes: DataFrame, max_distance: int, partitions: int | None = None, tile_entries: int = 4096
 ) -> DataFrame:
     """Edges ``a, b`` that connect the same nodes as all links within ``max_distance`` would.
 
@@ -138,8 +138,12 @@ class SearchPlan:
                     yield probes[i // len(flips)], entries[j]
 
 
-def plan_search(nodes: DataFrame, max_distance: int, count: int, cell_entries: int) -> SearchPlan:
-    """Choose ``count`` partitions and gather their histograms, from all fingerprints."""
+def plan_search(
+    nodes: DataFrame, max_distance: int, count: int | None, cell_entries: int
+) -> SearchPlan:
+    """Choose ``count`` partitions, or as many as suit, with histograms of all fingerprints."""
+    total = max(1, nodes.count())
+    count = count or partition_count(total, max_distance)
     if not 2 <= count <= BITS // 2 or not 0 <= max_distance < BITS:
         raise ValueError(f"cannot search distance {max_distance} in {count} partitions")
 
@@ -147,7 +151,6 @@ def plan_search(nodes: DataFrame, max_distance: int, count: int, cell_entries: i
         bits = _unsigned(batch)[:, None] >> np.arange(BITS, dtype=np.uint64) & 1
         table += (bits.T.astype(float) @ bits.astype(float)).astype(np.int64)
 
-    total = max(1, nodes.count())
     partitions = group_correlated_bits(add_up(nodes, count_bit_pairs, (BITS, BITS)) / total, count)
     runs = [run for bits in partitions for run in _runs(bits)]
 
@@ -164,6 +167,21 @@ def plan_search(nodes: DataFrame, max_distance: int, count: int, cell_entries: i
     return SearchPlan(max_distance, total, partitions, shares, cell_bits)
 
 
+def partition_count(total: int, max_distance: int) -> int:
+    """The number of partitions with the least work for so many evenly spread fingerprints.
+
+    Wider partitions need more probes but meet fewer candidates, so they win as the corpus grows.
+    There are never so many that all thresholds would be 0 and leave nothing to allocate.
+    """
+
+    def work(count: int) -> float:
+        width, units = BITS // count, np.array_split(range(max_distance + 1), count)
+        probes = sum(comb(width, flips) for share in units for flips in range(len(share)))
+        return probes * (_PROBE_COST + total / 2**width)
+
+    return min(range(2, max(2, max_distance // 2 + 1) + 1), key=work)
+
+
 def group_correlated_bits(both_set: np.ndarray, count: int) -> list[np.ndarray]:
     """Partitions of nearly equal width, from the share of fingerprints that set each pair of bits.
 

@@ -48,7 +48,9 @@ def test_groups_of_awkward_documents(spark):
     assert sorted(row.doc_id for row in kept.collect()) == sorted({row[2] for row in expected})
 
 
-@pytest.mark.parametrize("distance, partitions, tile", [(4, 3, 128), (6, 4, 4096), (0, 2, 4096)])
+@pytest.mark.parametrize(
+    "distance, partitions, tile", [(4, 3, 128), (4, 2, 1024), (6, 4, 4096), (0, 2, 4096)]
+)
 def test_no_link_is_lost_among_skewed_fingerprints(spark, distance, partitions, tile):
     chance = random.Random(distance)
     loose = [chance.getrandbits(64) for _ in range(300)]
@@ -72,6 +74,10 @@ def test_a_cluster_yields_edges_in_proportion_to_its_size(spark):
     assert len(cluster) - 1 <= pigeonhole.spanning_links(nodes, 4).count() < 10 * len(cluster)
 
 
+def test_partitions_widen_as_the_corpus_grows():
+    assert [pigeonhole.partition_count(10**power, 4) for power in (0, 7, 10)] == [3, 3, 2]
+
+
 def test_thresholds_are_the_cheapest_that_keep_the_guarantee():
     costs = np.random.default_rng(0).random((3, 6, 40)).cumsum(axis=1)
     allowed = [units for units in product(range(6), repeat=3) if sum(units) == 5]
