@@ -6,6 +6,7 @@ block of queries searches every shard, and the shards' best are merged by their
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import ceil
 
 import numpy as np
@@ -26,13 +27,16 @@ BUILD_BREADTH = 64
 SEARCH_BREADTH = 160
 BLOCK_QUERIES = 32_768
 
-_QUERIES_AT_ONCE = 1024
+_QUERIES_AT_ONCE = 512
 _INDEX = (
     "shard bigint, dimensions int, degree int, node int, vec_ids array<bigint>, "
     "embedding array<double>, neighbours array<int>"
 )
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
+# Picks the nodes worth scoring for each query, from a shard's graph, its vectors and the queries.
+_Candidates = Callable[[hnsw.Graph, np.ndarray, np.ndarray], np.ndarray]
+
 
 def build_index(
     embeddings: DataFrame,
@@ -69,6 +73,35 @@ def search(
     ``score``. Ties go to the smaller id. Queries are cleaned like the indexed vectors, and meet
     only vectors of their own length. One that meets none has no rows.
     """
+    breadth = max(breadth, k + 1)
+
+    def walk(graph: hnsw.Graph, matrix: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        return graph.search(_directions(asked), breadth)
+
+    return _search_all_shards(index, queries, k, walk, block_queries)
+
+
+def measure_recall(
+    index: DataFrame, queries: DataFrame, k: int, breadth: int = SEARCH_BREADTH
+) -> float:
+    """The share of the true ``k`` nearest that :func:`search` finds; 1 if there are none.
+
+    The truth comes from comparing each block of queries with all the vectors of each shard.
+    """
+
+    def compare_all(graph: hnsw.Graph, matrix: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        distances = -asked @ normalised(matrix).T
+        return np.argpartition(distances, min(k, len(matrix) - 1), axis=1)[:, : k + 1]
+
+    truth = _search_all_shards(index, queries, k, compare_all, BLOCK_QUERIES)
+    found = search(index, queries, k, breadth).select("query_id", "vec_id", F.lit(1).alias("hit"))
+    hits = truth.join(found, ["query_id", "vec_id"], "left")
+    return hits.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
+
+
+def _search_all_shards(
+    index: DataFrame, queries: DataFrame, k: int, candidates: _Candidates, block_queries: int
+) -> DataFrame:
     blocks = max(1, ceil(queries.count() / block_queries))
     shards = 1 + index.agg(F.zeroifnull(F.max("shard"))).first()[0]
     asked = _vectors(queries).withColumn("block", hash_group(blocks, "vec_id"))
@@ -78,7 +111,7 @@ def search(
     def visit(nodes: pa.Table, block: pa.Table) -> pa.Table:
         if not len(nodes) or not len(block):
             return _MATCHES.empty_table()
-        return _search_shard(nodes.sort_by("node"), block, k, max(breadth, k + 1))
+        return _search_shard(nodes.sort_by("node"), block, k, candidates)
 
     keys = "shard", "dimensions", "block"
     matches = offered.groupBy(*keys).cogroup(asked.groupBy(*keys))
@@ -120,7 +153,7 @@ def _build_shard(rows: pa.Table, degree: int, breadth: int) -> pa.Table:
     )
 
 
-def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, breadth: int) -> pa.Table:
+def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, candidates: _Candidates) -> pa.Table:
     matrix, stored = as_matrix(nodes["embedding"]), flat(nodes["neighbours"])
     graph = hnsw.Graph(_directions(matrix), np.empty_like(stored), nodes["degree"][0].as_py())
     graph.neighbours[np.argsort(_slot_owners(graph), kind="stable")] = stored
@@ -128,7 +161,7 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, breadth: int) -> p
 
     def matches(batch: pa.Table) -> pa.Table:
         asked = as_matrix(batch["embedding"])
-        found = graph.search(_directions(asked), breadth)
+        found = candidates(graph, matrix, asked)
         query, slot = np.nonzero(found != hnsw.NO_NODE)
         node = found[query, slot]
         # Equal vectors tie, so only a node's smallest ids can be among the best.

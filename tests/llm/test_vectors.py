@@ -122,6 +122,18 @@ def test_ties_copies_and_unusable_vectors(spark):
     )
 
 
+def test_measured_recall_agrees_with_brute_force_and_rises_with_breadth(spark):
+    vectors = np.random.default_rng(4).normal(size=(600, 32)).tolist()
+    rows = [(n, vector, None) for n, vector in enumerate(vectors)]
+    index = neighbours.build_index(embeddings(spark, rows), min_shards=1, degree=4)
+    asked, scores = embeddings(spark, rows[:60]), all_cosines(rows)
+    truth = {(query, vec_id) for query in range(60) for _, vec_id in nearest(scores[query])}
+    found = {(r.query_id, r.vec_id) for r in neighbours.search(index, asked, 5, 6).collect()}
+    narrow, wide = (neighbours.measure_recall(index, asked, 5, breadth) for breadth in (6, 160))
+    assert narrow == pytest.approx(len(found & truth) / len(truth))
+    assert narrow < 0.9 < wide
+
+
 def test_the_queries_on_sample_embeddings(spark, small_dir):
     rows = queries.read_table(spark, small_dir, "embeddings").collect()
     assert in_order(queries.embedding_groups(spark, small_dir).collect()) == expected_groups(rows)
