@@ -81,11 +81,6 @@ def as_binary(data: np.ndarray, edges: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
 
 
-def one_list(values: np.ndarray) -> pa.ListArray:
-    """A column of one row, which holds all the values."""
-    return as_lists(values.ravel(), np.array([values.size]))
-
-
 def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of a column of lists, end to end."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False)

@@ -27,11 +27,9 @@ from airshed.llm.arrays import (
     flat,
     list_sizes,
     offsets,
-    one_list,
     ranges,
     scramble,
     segment_sums,
-    text_bytes,
     text_chunks,
 )
 from airshed.llm.frames import Batches, whole_text
@@ -45,7 +43,8 @@ _BLOCK_BYTES = 8 << 20
 _END = np.uint64(0)
 
 _COUNTS = "shard bigint, exact boolean, keys array<bigint>, counts array<bigint>"
-_SHARDS = "shard bigint, total bigint, words array<bigint>, counts array<bigint>, filter binary"
+_SHARDS = "shard bigint, total bigint, words binary, counts binary, filter binary"
+_SHARD_ARRAYS = {"words": np.uint64, "counts": np.int64, "filter": np.uint8}
 _BLOCKS = "doc_id bigint, text string, block bigint"
 _QUESTIONS = "shard bigint, exact boolean, keys array<bigint>, block bigint"
 _ANSWERS = "block bigint, exact boolean, keys array<bigint>, counts array<double>"
@@ -95,7 +94,7 @@ class LanguageModel:
         if self.size_bytes > max_broadcast_bytes:
             return _score_in_shards(texts, scorer, self.shards, self.shard_count)
 
-        store = _CountStore.of(self.shards.toArrow().sort_by("shard"), self.shard_count)
+        store = _CountStore.collect(self.shards, self.shard_count)
         shared = docs.sparkSession.sparkContext.broadcast(tuple(store))
 
         def score(batches: Batches) -> Batches:
@@ -123,10 +122,10 @@ def train(
 
     counts = texts.mapInArrow(count, _COUNTS)
     shards = materialize(counts.groupBy("shard").applyInArrow(_build_shard, _SHARDS))
-    sums = F.sum("total"), F.sum(F.size("words")), F.sum(F.length("filter"))
-    tokens, vocabulary, filter_bytes = shards.agg(*map(F.zeroifnull, sums)).first()
-    size_bytes = filter_bytes + 16 * vocabulary
-    return LanguageModel(smoothing, shards, shard_count, tokens, vocabulary, size_bytes)
+    sums = [F.sum("total"), *(F.sum(F.length(name)) for name in _SHARD_ARRAYS)]
+    tokens, *sizes = shards.agg(*map(F.zeroifnull, sums)).first()
+    vocabulary = sizes[0] // _END.itemsize
+    return LanguageModel(smoothing, shards, shard_count, tokens, vocabulary, sum(sizes))
 
 
 class _CountStore(NamedTuple):
@@ -138,12 +137,22 @@ class _CountStore(NamedTuple):
     filter_edges: np.ndarray
 
     @classmethod
-    def of(cls, shards: pa.Table, shard_count: int) -> _CountStore:
-        """From all shards in order or, if ``shard_count`` is 1, from any one of them."""
-        data, edges = text_bytes(shards["filter"].combine_chunks())
-        sizes = np.zeros(shard_count, np.int64)
-        sizes[shards["shard"].to_numpy() % shard_count] = np.diff(edges)
-        return cls(_keys(shards["words"]), flat(shards["counts"]), data, offsets(sizes))
+    def of_shard(cls, shard: dict[str, bytes]) -> _CountStore:
+        arrays = (np.frombuffer(shard[name], kind) for name, kind in _SHARD_ARRAYS.items())
+        return cls(*arrays, np.array([0, len(shard["filter"])]))
+
+    @classmethod
+    def collect(cls, shards: DataFrame, shard_count: int) -> _CountStore:
+        """Copy the shards into place as they arrive, so that the model is held only once."""
+        sizes = np.zeros((len(_SHARD_ARRAYS), shard_count), np.int64)
+        for shard, *lengths in shards.select("shard", *map(F.length, _SHARD_ARRAYS)).collect():
+            sizes[:, shard] = lengths
+        edges = [offsets(lengths) for lengths in sizes]
+        buffers = [np.empty(ends[-1], np.uint8) for ends in edges]
+        for shard, *parts in shards.select("shard", *_SHARD_ARRAYS).toLocalIterator():
+            for buffer, ends, part in zip(buffers, edges, parts):
+                buffer[ends[shard] : ends[shard + 1]] = np.frombuffer(part, np.uint8)
+        return cls(*map(np.ndarray.view, buffers, _SHARD_ARRAYS.values()), edges[-1])
 
     def counts(self, exact: bool, keys: np.ndarray) -> np.ndarray:
         if exact:
@@ -223,8 +232,8 @@ def _build_shard(partial_counts: pa.Table) -> pa.Table:
         {
             "shard": partial_counts["shard"][:1],
             "total": [int(word_counts.sum())],
-            "words": one_list(words.view(np.int64)),
-            "counts": one_list(word_counts),
+            "words": [words.tobytes()],
+            "counts": [word_counts.tobytes()],
             "filter": [bloom.build_shard(*_by_key(partial_counts, False, np.add)).tobytes()],
         }
     )
@@ -267,7 +276,7 @@ def _answer(batches: Batches) -> Batches:
     loaded, store = None, None
     for rows in _runs(batches, "shard"):
         if rows["filter"][0].is_valid:
-            loaded, store = rows["shard"][0], _CountStore.of(pa.table(rows[:1]), 1)
+            loaded, store = rows["shard"][0], _CountStore.of_shard(rows[:1].to_pylist()[0])
         if rows["shard"][0] == loaded:
             questions = rows.select(["block", "exact", "keys"])
             for exact in (True, False):
