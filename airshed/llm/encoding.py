@@ -8,6 +8,7 @@ the work, and a long text never becomes one huge encoding.
 from __future__ import annotations
 
 import os
+import re
 import string
 from array import array
 
@@ -28,6 +29,13 @@ _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _WORD_ENDS = b" \n.,"
 
+# Long stretches without spaces are also cut after a letter that a digit follows, as in base64, and
+# after an ideograph that ends a line or clause.
+_LONG_WORD_BYTES = 4096
+_INNER_END = re.compile(
+    rb"[A-Za-z0-9+/]{32}[A-Za-z](?=[0-9])|[\xe5-\xe9]..(?=%b)" % "\n|、|。|，".encode()
+)
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -105,6 +113,10 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     leads_word = _leads_word(data, places) & ~is_cut[places + 1]
     is_cut[places[leads_word | _IS_LETTER[data[places - 1]]]] = True
     cuts = np.flatnonzero(is_cut)
+    if len(long := np.flatnonzero(np.diff(cuts) > _LONG_WORD_BYTES)):
+        for start, end in zip(cuts[long], cuts[long + 1]):
+            is_cut[[match.end() for match in _INNER_END.finditer(data, start, end)]] = True
+        cuts = np.flatnonzero(is_cut)
     return _strings(data, cuts), np.diff(np.searchsorted(cuts, edges))
 
 

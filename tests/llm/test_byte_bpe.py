@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import random
 from hashlib import sha256
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -59,6 +61,24 @@ def test_words_one_by_one_give_the_ids_of_the_whole_text(
         assert by_words.encode(column) == TextEncoder(word_tokenizer).encode(column)
 
 
+def test_long_texts_without_spaces_are_encoded_in_small_parts(codec, expected_ids, word_tokenizer):
+    chance = random.Random(0)
+    noise = chance.randbytes(30_000)
+    texts = [noise.hex(), base64.b64encode(noise).decode()]
+    texts.append("".join(chance.choices("漢字語の。，\n", k=50_000)))
+    sizes = []
+
+    def encode(text, **options):
+        sizes.append(len(text))
+        return codec.tokenizer.encode(text, **options)
+
+    column = pa.array(texts)
+    ids = WordEncoder(SimpleNamespace(encode=encode)).encode(column)
+    assert ids.to_pylist() == [expected_ids(text) for text in texts]
+    assert max(sizes) < 1000
+    assert WordEncoder(word_tokenizer).encode(column) == TextEncoder(word_tokenizer).encode(column)
+
+
 def test_ids_offsets_and_round_trip(spark, codec, expected_ids):
     rows = awkward_rows()
     results = in_order(codec.round_trip(documents(spark, rows)).collect())
