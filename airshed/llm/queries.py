@@ -150,6 +150,23 @@ def packed_pieces(
     return packing.pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        language_model_scores,
+        byte_bpe_round_trip,
+        quality_scores,
+        toxicity_scores,
+        simhash_groups,
+        secret_findings,
+        warc_round_trip,
+        embedding_groups,
+        nearest_neighbours,
+        packed_pieces,
+    )
+}
+
+
 def _is_test_document() -> Column:
     return held_out(folds=5, fold=0)
 

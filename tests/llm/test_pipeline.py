@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from airshed.llm import queries
+from airshed.llm.__main__ import main
 from airshed.llm.encoding import vocabulary_file
 from airshed.sources.scratch import materialize
 from tests.llm.corpus import documents, prose
@@ -62,21 +63,12 @@ def test_the_pipeline_runs_on_null_and_empty_texts_without_labels(spark, tmp_pat
     assert sorted((piece.doc_id, piece.length) for piece in pieces) == [(1, 1), (3, 3)]
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.language_model_scores,
-        queries.byte_bpe_round_trip,
-        queries.quality_scores,
-        queries.toxicity_scores,
-        queries.simhash_groups,
-        queries.secret_findings,
-        queries.warc_round_trip,
-        queries.embedding_groups,
-        queries.nearest_neighbours,
-        queries.packed_pieces,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("query", [*queries.QUERIES.values(), corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+
+
+def test_the_command_line_stores_a_result(spark, small_dir, tmp_path):
+    main(["secret_findings", "--data", small_dir, "--output", f"{tmp_path}/result"])
+    documents_read = queries.read_table(spark, small_dir, "documents").count()
+    assert spark.read.parquet(f"{tmp_path}/result").count() == documents_read
