@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from airshed.operators import catalogs, records, responses
-from airshed.operators.joins import lookup
+from airshed.operators.joins import lookup, possible_matches
 from airshed.operators.records import CrawlRules
 from airshed.operators.sequences import equal_runs
 from airshed.plans.reports import StageReport
@@ -45,7 +45,7 @@ WAITING_ITEM = declare(
 
 @dataclass(frozen=True)
 class _Listings:
-    """The stored sightings of one feed's stations or sensors."""
+    """The stored changes of one feed's stations or sensors."""
 
     feed: str
     key: str
@@ -56,16 +56,26 @@ class _Listings:
         schema = declare(declare(**{self.key: BIGINT}), self.attributes, published)
         return warehouse.table(f"crawl_{self.feed}", schema)
 
+    def note(self, sightings: DataFrame, warehouse: Warehouse, batch_id: str) -> None:
+        """Store the sightings that differ from the one before, so that recrawls add nothing."""
+        table, moment = self.table(warehouse), [self.key, "fetched_at"]
+        table.journal.recover()
+        sightings = catalogs.last_published(sightings.select(table.schema.names), *moment)
+        known = possible_matches(table.read_or_empty(), sightings, [self.key])
+        timeline = catalogs.last_published(known.union(sightings), *moment)
+        runs = equal_runs(timeline, *moment, self.attributes.names)
+        starts = runs.select(self.key, F.col("started_at").alias("fetched_at"))
+        table.append(sightings.join(starts, moment, "left_semi"), batch_id)
+
     def describe(self, items: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Add the attributes that apply to each item, as a struct that is null if unlisted."""
-        sightings = self.table(warehouse).read_or_empty()
-        sightings = catalogs.last_published(sightings, self.key, "fetched_at")
-        in_order = Window.partitionBy(self.key).orderBy("started_at")
-        versions = equal_runs(sightings, self.key, "fetched_at", self.attributes.names).select(
+        changes = self.table(warehouse).read_or_empty()
+        in_order = Window.partitionBy(self.key).orderBy("fetched_at")
+        versions = catalogs.last_published(changes, self.key, "fetched_at").select(
             self.key,
             F.struct(*self.attributes.names).alias(self.feed),
-            F.when(F.row_number().over(in_order) > 1, F.col("started_at")).alias("valid_from"),
-            F.lead("started_at").over(in_order).alias("valid_to"),
+            F.when(F.row_number().over(in_order) > 1, F.col("fetched_at")).alias("valid_from"),
+            F.lead("fetched_at").over(in_order).alias("valid_to"),
         )
         fetched = F.col("fetched_at")
         outside = (fetched < F.col("valid_from")) | (fetched >= F.col("valid_to"))
@@ -121,7 +131,7 @@ def _apply(items: DataFrame, warehouse: Warehouse, rules: CrawlRules, batch_id:
     usable, waiting = responses.usable(items), waiting_items(warehouse)
 
     def note(listings: _Listings) -> None:
-        listings.table(warehouse).append(usable.where(F.col("feed") == listings.feed), batch_id)
+        listings.note(usable.where(F.col("feed") == listings.feed), warehouse, batch_id)
 
     side_by_side(warehouse.spark, note, [_STATIONS, _SENSORS])
     waiting.journal.recover()

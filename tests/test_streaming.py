@@ -127,6 +127,17 @@ def test_a_running_crawl_learns_a_new_station(inbox, warehouse):
     assert crawl.waiting_items(warehouse).read().isEmpty()
 
 
+def test_a_crawl_stores_only_the_listings_that_change_something(spark, inbox, warehouse):
+    def page(hour, name):
+        return response(1, [listing(1, name=name)], fetched_at=at(hours=hour))
+
+    for pages in ([page(0, "a"), page(1, "a")], [page(2, "a"), page(3, "b"), page(4, "a")]):
+        inbox.land(LOCATIONS, pages)
+        finish(crawl.start_crawl(inbox.landing, warehouse))
+    changes = spark.read.parquet(f"{warehouse.root}/crawl_locations")
+    assert tuples(changes, "fetched_at") == [(at(hours=hour),) for hour in (0, 3, 4)]
+
+
 def test_a_changed_station_rewrites_only_its_bucket_and_only_once(inbox, warehouse, monkeypatch):
     table, writes, write = ingest.station_list(warehouse), [], Table._write
     inbox.land(LOCATIONS, [response(1, [listing(n) for n in range(100)])])
