@@ -45,17 +45,25 @@ def timely_stream(landing: Landing, feed: Feed) -> DataFrame:
 
 
 @contextmanager
-def first_sightings(batch: DataFrame, seen: Table) -> Iterator[DataFrame]:
+def unseen_readings(batch: DataFrame, seen: Table) -> Iterator[DataFrame]:
     """The distinct readings of a batch that ``seen`` lacks, classified and dated.
 
-    They are added to ``seen`` once the block has succeeded. A batch that is run again therefore
-    yields either the same readings or, if all was done, none. Copies are recognised against stored
-    rows and not against expiring state, so files may land in any order.
+    Copies are recognised against stored rows and not against expiring state, so files may land in
+    any order.
     """
     seen.journal.recover()
     with briefly_cached(batch) as offered:
         unseen = new_rows(offered, seen.read_hours_of(offered), batch.columns)
         with briefly_materialized(silver.classify(unseen)) as new:
-            dated = with_reading_date(new)
-            yield dated
-            seen.append(dated)
+            yield with_reading_date(new)
+
+
+@contextmanager
+def first_sightings(batch: DataFrame, seen: Table) -> Iterator[DataFrame]:
+    """The :func:`unseen_readings`, which are added to ``seen`` once the block has succeeded.
+
+    A batch that is run again therefore yields either the same readings or, if all was done, none.
+    """
+    with unseen_readings(batch, seen) as new:
+        yield new
+        seen.append(new)

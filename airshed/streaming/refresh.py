@@ -12,17 +12,19 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from airshed.functions.times import date_literal, days_around, within_calendar
 from airshed.operators import gold, silver
 from airshed.operators.gold import GoldRules
+from airshed.session import side_by_side
 from airshed.sources.files import Location
 from airshed.sources.landing import DEVICES, STATIONS, Landing
 from airshed.sources.tables import Table
 from airshed.sources.warehouse import Warehouse
-from airshed.streaming.lateness import first_sightings
+from airshed.streaming.lateness import unseen_readings
 from airshed.streaming.runs import finish, start_updating
 
 log = logging.getLogger(__name__)
@@ -52,8 +54,13 @@ def apply_arrivals(
     """
     running = _RunningGold(warehouse, as_of, rules)
     running.catch_up()
-    with first_sightings(arrivals.select(*silver.IDENTITY), warehouse.silver) as new:
-        running.add(new)
+    with unseen_readings(arrivals.select(*silver.IDENTITY), warehouse.silver) as new:
+        days = warehouse.gold.partitions_of(new.select(rules.report_date().alias("report_date")))
+        if days:
+            running.note_open_days(days)
+            steps = warehouse.silver.append, partial(running.add, days=days)
+            side_by_side(new.sparkSession, lambda step: step(new), steps)
+    log.info("took in readings of %s", ", ".join(map(str, sorted(days))) or "no date")
     running.note_open_days(())
     warehouse.mark_in_step()
 
@@ -79,15 +86,11 @@ class _RunningGold:
         elif note["open_days"]:
             self._recount({date.fromisoformat(day) for day in note["open_days"]})
 
-    def add(self, new: DataFrame) -> None:
-        days = self._sums.partitions_of(new.select(self.rules.report_date().alias("report_date")))
-        if days:
-            self.note_open_days(days)
-            added = gold.daily_sums(new, self.rules)
-            self._sums.revise(lambda old: gold.combined(old.unionByName(added)), days.__contains__)
-            summaries = gold.from_sums(self._sums.read_dates(days), self.as_of, self.rules)
-            self.warehouse.gold.overwrite_dates(summaries)
-        log.info("brought gold up to date for %s", ", ".join(map(str, sorted(days))) or "no date")
+    def add(self, new: DataFrame, days: Collection[date]) -> None:
+        added = gold.daily_sums(new, self.rules)
+        self._sums.revise(lambda old: gold.combined(old.unionByName(added)), days.__contains__)
+        summaries = gold.from_sums(self._sums.read_dates(days), self.as_of, self.rules)
+        self.warehouse.gold.overwrite_dates(summaries)
 
     def note_open_days(self, days: Collection[date]) -> None:
         note = {"basis": self._basis(), "open_days": [day.isoformat() for day in sorted(days)]}
