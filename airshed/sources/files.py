@@ -11,14 +11,19 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder on a Hadoop-compatible file system."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, beside: Location | None = None) -> None:
+        """``beside`` is a location on the same file system, which spares looking that up again."""
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._new_path = beside._new_path if beside else spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(self.path)
+        if beside:
+            self._fs = beside._fs
+        else:
+            self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", beside=self)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -74,7 +79,7 @@ class OwnFolder(Location):
     """A new, uniquely named folder: the only kind of path that the library removes."""
 
     def __init__(self, parent: Location, prefix: str) -> None:
-        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}", beside=parent)
         self.make_folder()
 
     def remove(self) -> None:

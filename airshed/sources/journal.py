@@ -32,7 +32,7 @@ class Journal:
 
     def __init__(self, table: Location) -> None:
         self._table = table
-        self._folder = Location(table.spark, f"{table.path}.journal")
+        self._folder = Location(table.spark, f"{table.path}.journal", beside=table)
 
     def version(self) -> str | None:
         """A mark that differs after every change."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,11 +58,11 @@ class Table:
     bucket_key: str | None = None
     buckets: int = 16
 
-    @property
+    @cached_property
     def location(self) -> Location:
         return Location(self.spark, self.path)
 
-    @property
+    @cached_property
     def journal(self) -> Journal:
         return Journal(self.location)
 
@@ -240,22 +240,19 @@ def _partition_date(value: str) -> date | None:
 
 def _in_hours(hours_by_day: Mapping[date | None, int | None]) -> Column:
     """A short filter that keeps the hours whose bits are set, and skips the widest gaps."""
-    hour = F.col(_HOUR)
     hours = sorted(
         (day - EPOCH.date()).days * 24 + n
         for day, bits in hours_by_day.items()
         for n in range(24)
         if day in (date.min, date.max) or (day is not None and bits >> n & 1)
     )
-    if not hours:
-        return hour.isNull()
     gaps = [(a, b) for a, b in zip(hours, hours[1:]) if b - a > 1]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_HOUR_RANGES - 1]
-    ends = sorted([hours[0], hours[-1], *(end for gap in widest for end in gap)])
-    tests = [hour.between(first, last) for first, last in zip(ends[::2], ends[1::2])]
+    ends = sorted([*hours[:1], *hours[-1:], *(end for gap in widest for end in gap)])
+    tests = ["IS NULL", *(f"BETWEEN {a} AND {b}" for a, b in zip(ends[::2], ends[1::2]))]
     # The first and last day of the calendar also stand for everything beyond them.
     if date.min in hours_by_day:
-        tests.append(hour < hours[0])
+        tests.append(f"< {hours[0]}")
     if date.max in hours_by_day:
-        tests.append(hour > hours[-1])
-    return reduce(or_, tests, hour.isNull())
+        tests.append(f"> {hours[-1]}")
+    return F.expr(" OR ".join(f"{_HOUR} {test}" for test in tests))
