@@ -46,7 +46,7 @@ def anomaly_scores(silver: DataFrame, tolerances: Mapping[str, float] = TOLERANC
     standard deviation, and ``drift`` its change against the device's previous week. ``stuck`` and
     ``invalid`` (missing or off the index's scale) are shares of readings, ``spikes`` one of hours.
 
-    ``score`` is the largest symptom as a multiple of its tolerance. From 1 on, the ``verdict`` is
+    ``score`` is the largest symptom as a multiple of its tolerance. From 1 on, the ``status`` is
     ``faulty`` and ``main_symptom`` names the cause. A day below that is ``healthy`` only if it had
     neighbours. Otherwise it is ``not_compared``, and has no score.
     """
@@ -73,7 +73,7 @@ def anomaly_scores(silver: DataFrame, tolerances: Mapping[str, float] = TOLERANC
         for name, limit in tolerances.items()
     ]
     is_faulty, was_compared = F.col("worst.size") >= 1, F.col("hours_compared") > 0
-    verdict = F.when(is_faulty, "faulty").when(was_compared, "healthy").otherwise("not_compared")
+    status = F.when(is_faulty, "faulty").when(was_compared, "healthy").otherwise("not_compared")
     return days.withColumn("worst", F.array_max(F.array(*symptoms))).select(
         "device_id",
         "report_date",
@@ -82,7 +82,7 @@ def anomaly_scores(silver: DataFrame, tolerances: Mapping[str, float] = TOLERANC
         *TOLERANCES,
         F.when(is_faulty | was_compared, F.col("worst.size")).alias("score"),
         F.when(is_faulty, F.col("worst.name")).alias("main_symptom"),
-        verdict.alias("verdict"),
+        status.alias("status"),
     )
 
 

@@ -163,7 +163,7 @@ def test_faults_are_found_in_thin_networks_without_blaming_the_healthy(spark):
     rows += day(8, lambda step: 60.0 + step, latitude=14.0)
     rows += day(9, lambda step: 300.0 + step, steps=3)
     scores = anomalies.anomaly_scores(silver_of(spark, rows))
-    assert tuples(scores, "device_id", "verdict", "main_symptom") == [
+    assert tuples(scores, "device_id", "status", "main_symptom") == [
         *[(number, "healthy", None) for number in (1, 2, 3)],
         (4, "faulty", "stuck"),
         (5, "faulty", "bias"),
@@ -223,7 +223,7 @@ def test_odd_rows_give_a_finite_interval_wherever_there_are_checks(spark, odd_di
 def test_every_device_day_gets_a_finite_score_unless_it_could_not_be_judged(spark, data_dir):
     rows = as_pandas(predictions.device_anomaly_scores(spark, data_dir))
     assert not rows.duplicated(["device_id", "report_date"]).any()
-    judged = rows.verdict != "not_compared"
+    judged = rows.status != "not_compared"
     assert (np.isfinite(rows.score) == judged).all() and (rows.score[judged] >= 0).all()
     of_devices = inputs.silver(spark, data_dir).where("station is null")
     assert rows.reading_count.sum() == of_devices.count()
