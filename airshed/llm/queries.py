@@ -82,14 +82,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is good, and whether it passes."""
     docs = read_table(spark, data_dir, "documents")
     classifier = quality.train(docs, training_labels(spark, data_dir, "quality"))
-    return _verdicts(docs, classifier.score(), quality.MIN_QUALITY)
+    return _decisions(docs, classifier.score(), quality.MIN_QUALITY)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is toxic, and whether it counts as such."""
     docs = read_table(spark, data_dir, "documents")
     classifier = toxicity.train(docs, training_labels(spark, data_dir, "toxic"))
-    return _verdicts(docs, classifier.score(), toxicity.TOXIC_FROM)
+    return _decisions(docs, classifier.score(), toxicity.TOXIC_FROM)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,6 +171,6 @@ def _is_test_document() -> Column:
     return held_out(folds=5, fold=0)
 
 
-def _verdicts(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+def _decisions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", _is_test_document().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
