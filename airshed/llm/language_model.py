@@ -34,11 +34,12 @@ from airshed.llm.arrays import (
 )
 from airshed.llm.frames import Batches, whole_text
 from airshed.llm.words import split_words
+from airshed.session import session_settings
 from airshed.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 256 << 20
 
-# N-grams are counted, and asked for, within this much text before anything is shuffled.
+# N-grams are counted, and asked for, within about this much text before anything is shuffled.
 _BLOCK_BYTES = 8 << 20
 _END = np.uint64(0)
 
@@ -101,7 +102,10 @@ class LanguageModel:
             for chunk in text_chunks(batches):
                 yield scorer.scores(chunk, _CountStore(*shared.value).counts)
 
-        return texts.mapInArrow(score, _SCORES)
+        try:
+            return _computed_in_blocks(texts.mapInArrow(score, _SCORES))
+        finally:
+            shared.destroy()
 
 
 def train(
@@ -117,17 +121,24 @@ def train(
     shard_count = 1 + size * (smoothing.order - 1) // shard_text_bytes
 
     def count(batches: Batches) -> Batches:
-        for block in text_chunks(batches, _BLOCK_BYTES):
+        for block in text_chunks(batches, 2 * _BLOCK_BYTES):
             yield from _counts_by_shard(block["text"], smoothing.order, shard_count)
 
     counts = texts.mapInArrow(count, _COUNTS)
-    shards = materialize(counts.groupBy("shard").applyInArrow(_build_shard, _SHARDS))
+    shards = _computed_in_blocks(counts.groupBy("shard").applyInArrow(_build_shard, _SHARDS))
     sums = [F.sum("total"), *(F.sum(F.length(name)) for name in _SHARD_ARRAYS)]
     tokens, *sizes = shards.agg(*map(F.zeroifnull, sums)).first()
     vocabulary = sizes[0] // _END.itemsize
     return LanguageModel(smoothing, shards, shard_count, tokens, vocabulary, sum(sizes))
 
 
+def _computed_in_blocks(rows: DataFrame) -> DataFrame:
+    """Store a result, with Arrow batches no larger than a block, to leave room for the model."""
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BLOCK_BYTES)}
+    with session_settings(rows.sparkSession, limit):
+        return materialize(rows)
+
+
 class _CountStore(NamedTuple):
     """Sorted token hashes with their counts, and the two arrays of the n-gram filter."""
 
@@ -244,7 +255,7 @@ def _score_in_shards(
 ) -> DataFrame:
     def number_blocks(batches: Batches) -> Batches:
         first = TaskContext.get().partitionId() << 32
-        for number, block in enumerate(text_chunks(batches, _BLOCK_BYTES), first):
+        for number, block in enumerate(text_chunks(batches, 2 * _BLOCK_BYTES), first):
             yield block.append_column("block", pa.repeat(number, len(block)))
 
     def ask(batches: Batches) -> Batches:
@@ -261,7 +272,7 @@ def _score_in_shards(
         )
 
     # The blocks are stored, so that they keep their numbers if a task has to run again.
-    blocks = materialize(texts.mapInArrow(number_blocks, _BLOCKS))
+    blocks = _computed_in_blocks(texts.mapInArrow(number_blocks, _BLOCKS))
     answers = (
         shards.unionByName(blocks.mapInArrow(ask, _QUESTIONS), allowMissingColumns=True)
         .repartition("shard")
