@@ -48,7 +48,7 @@ _SHARDS = "shard bigint, total bigint, words binary, counts binary, filter binar
 _SHARD_ARRAYS = {"words": np.uint64, "counts": np.int64, "filter": np.uint8}
 _BLOCKS = "doc_id bigint, text string, block bigint"
 _QUESTIONS = "shard bigint, exact boolean, keys array<bigint>, block bigint"
-_ANSWERS = "block bigint, exact boolean, keys array<bigint>, counts array<double>"
+_ANSWERS = "block bigint, shard bigint, exact boolean, counts array<double>"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 # Gives the counts of sorted keys: of single tokens if its first argument is true, else of n-grams.
@@ -93,7 +93,8 @@ class LanguageModel:
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
         scorer = _Scorer(self.smoothing, self.tokens + self.vocabulary + 1)
         if self.size_bytes > max_broadcast_bytes:
-            return _score_in_shards(texts, scorer, self.shards, self.shard_count)
+            scores = _score_in_shards(texts, scorer, self.shards, self.shard_count)
+            return _computed_in_blocks(scores)
 
         store = _CountStore.collect(self.shards, self.shard_count)
         shared = docs.sparkSession.sparkContext.broadcast(tuple(store))
@@ -148,9 +149,9 @@ class _CountStore(NamedTuple):
     filter_edges: np.ndarray
 
     @classmethod
-    def of_shard(cls, shard: dict[str, bytes]) -> _CountStore:
-        arrays = (np.frombuffer(shard[name], kind) for name, kind in _SHARD_ARRAYS.items())
-        return cls(*arrays, np.array([0, len(shard["filter"])]))
+    def of_shard(cls, shard: dict[str, bytes | None]) -> _CountStore:
+        arrays = [np.frombuffer(shard[name] or b"", kind) for name, kind in _SHARD_ARRAYS.items()]
+        return cls(*arrays, np.array([0, len(arrays[-1])]))
 
     @classmethod
     def collect(cls, shards: DataFrame, shard_count: int) -> _CountStore:
@@ -221,11 +222,16 @@ def _ngrams(
         yield keys, position >= length - 2
 
 
-def _counts_by_shard(texts: pa.Array, order: int, shard_count: int) -> Batches:
+def _counted(texts: pa.Array, order: int) -> dict[bool, tuple[np.ndarray, np.ndarray]]:
+    """The sorted keys with their counts, of single tokens (True) and of longer n-grams (False)."""
     tokens, sizes = _tokens(texts)
     ngrams = np.concatenate([keys[whole] for keys, whole in _ngrams(tokens, sizes, order)])
-    for exact, occurrences in ((True, tokens), (False, ngrams)):
-        keys, counts = np.unique(occurrences, return_counts=True)
+    kinds = {True: tokens, False: ngrams}
+    return {exact: np.unique(keys, return_counts=True) for exact, keys in kinds.items()}
+
+
+def _counts_by_shard(texts: pa.Array, order: int, shard_count: int) -> Batches:
+    for exact, (keys, counts) in _counted(texts, order).items():
         shards, lengths = np.unique(bloom.shard_of(keys, shard_count), return_counts=True)
         yield pa.record_batch(
             {
@@ -238,14 +244,14 @@ def _counts_by_shard(texts: pa.Array, order: int, shard_count: int) -> Batches:
 
 
 def _build_shard(partial_counts: pa.Table) -> pa.Table:
-    words, word_counts = _by_key(partial_counts, True, np.add)
+    words, word_counts = _totals(partial_counts, True)
     return pa.table(
         {
             "shard": partial_counts["shard"][:1],
             "total": [int(word_counts.sum())],
             "words": [words.tobytes()],
             "counts": [word_counts.tobytes()],
-            "filter": [bloom.build_shard(*_by_key(partial_counts, False, np.add)).tobytes()],
+            "filter": [bloom.build_shard(*_totals(partial_counts, False)).tobytes()],
         }
     )
 
@@ -253,47 +259,53 @@ def _build_shard(partial_counts: pa.Table) -> pa.Table:
 def _score_in_shards(
     texts: DataFrame, scorer: _Scorer, shards: DataFrame, shard_count: int
 ) -> DataFrame:
+    order = scorer.smoothing.order
+
     def number_blocks(batches: Batches) -> Batches:
         first = TaskContext.get().partitionId() << 32
         for number, block in enumerate(text_chunks(batches, 2 * _BLOCK_BYTES), first):
             yield block.append_column("block", pa.repeat(number, len(block)))
 
-    def ask(batches: Batches) -> Batches:
-        for block in _runs(batches, "block"):
-            for rows in _counts_by_shard(block["text"], scorer.smoothing.order, shard_count):
-                sender = pa.repeat(block["block"][0], len(rows))
-                yield rows.drop_columns("counts").append_column("block", sender)
+    def ask(block: pa.Table) -> pa.Table:
+        counts = _counts_by_shard(block["text"].combine_chunks(), order, shard_count)
+        rows = pa.Table.from_batches(counts).drop_columns("counts")
+        return rows.append_column("block", pa.repeat(block["block"][0], len(rows)))
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-        known = {exact: _by_key(answers, exact, np.maximum) for exact in (True, False)}
+        # In the order of the shards, the counts line up with the keys, which need not travel back.
+        answers = answers.sort_by("shard")
+        known = {
+            exact: (keys, flat(answers.filter(pc.equal(answers["exact"], exact))["counts"]))
+            for exact, (keys, _) in _counted(block["text"].combine_chunks(), order).items()
+        }
         return pa.Table.from_batches(
             scorer.scores(chunk, lambda exact, keys: _values_at(keys, *known[exact]))
             for chunk in text_chunks(block.to_batches())
         )
 
     # The blocks are stored, so that they keep their numbers if a task has to run again.
-    blocks = _computed_in_blocks(texts.mapInArrow(number_blocks, _BLOCKS))
+    blocks = _computed_in_blocks(texts.mapInArrow(number_blocks, _BLOCKS)).groupBy("block")
     answers = (
-        shards.unionByName(blocks.mapInArrow(ask, _QUESTIONS), allowMissingColumns=True)
+        shards.unionByName(blocks.applyInArrow(ask, _QUESTIONS), allowMissingColumns=True)
         .repartition("shard")
         .sortWithinPartitions("shard", F.asc_nulls_first("block"))
         .mapInArrow(_answer, _ANSWERS)
     )
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, _SCORES)
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, _SCORES)
 
 
 def _answer(batches: Batches) -> Batches:
-    """Stream past each shard, which comes first, all the questions to it."""
+    """Stream past each shard, which comes first unless it is empty, all the questions to it."""
     loaded, store = None, None
     for rows in _runs(batches, "shard"):
-        if rows["filter"][0].is_valid:
-            loaded, store = rows["shard"][0], _CountStore.of_shard(rows[:1].to_pylist()[0])
-        if rows["shard"][0] == loaded:
-            questions = rows.select(["block", "exact", "keys"])
-            for exact in (True, False):
-                asked = questions.filter(pc.equal(rows["exact"], exact))
-                counts = store.counts(exact, _keys(asked["keys"]))
-                yield asked.append_column("counts", as_lists(counts, list_sizes(asked["keys"])))
+        if rows["shard"][0].as_py() != loaded:
+            first = rows[:1].to_pylist()[0]
+            loaded, store = first["shard"], _CountStore.of_shard(first)
+        questions = rows.select(["block", "shard", "exact", "keys"])
+        for exact in (True, False):
+            asked = questions.filter(pc.equal(rows["exact"], exact))
+            counts = as_lists(store.counts(exact, _keys(asked["keys"])), list_sizes(asked["keys"]))
+            yield asked.drop_columns("keys").append_column("counts", counts)
 
 
 def _runs(batches: Batches, column: str) -> Batches:
@@ -307,13 +319,13 @@ def _keys(lists: pa.Array) -> np.ndarray:
     return flat(lists).view(np.uint64)
 
 
-def _by_key(rows: pa.Table, exact: bool, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``keys`` of tokens or of n-grams, in order, with their ``counts`` combined."""
+def _totals(rows: pa.Table, exact: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` of tokens or of n-grams, in order, with their ``counts`` added up."""
     rows = rows.filter(pc.equal(rows["exact"], exact))
     keys = _keys(rows["keys"])
     order = np.argsort(keys)
     distinct, repeats = np.unique(keys[order], return_counts=True)
-    return distinct, combine.reduceat(flat(rows["counts"])[order], offsets(repeats)[:-1])
+    return distinct, segment_sums(flat(rows["counts"])[order], repeats)
 
 
 def _values_at(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
