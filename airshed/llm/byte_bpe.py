@@ -27,7 +27,7 @@ from airshed.llm.arrays import (
     text_bytes,
     text_chunks,
 )
-from airshed.llm.encoding import WordEncoder
+from airshed.llm.encoding import WordEncoder, per_worker
 from airshed.llm.frames import Batches, whole_text
 
 # What is merged separately: a contraction, a run of letters, digits or symbols, or white space.
@@ -110,13 +110,13 @@ class BytePairCodec:
         return decoded.select("*", whole_text(F.col("decoded").cast("string")))
 
     def _encoded(self, docs: DataFrame, decode: bool) -> DataFrame:
-        tokenizer = docs.sparkSession.sparkContext.broadcast(self.tokenizer)
+        encoder = per_worker(docs.sparkSession, WordEncoder, self.tokenizer)
         table = self._token_bytes
 
         def encode(batches: Batches) -> Batches:
-            encoder, lengths = WordEncoder(tokenizer.value), np.diff(text_bytes(table)[1])
+            lengths = np.diff(text_bytes(table)[1])
             for chunk in text_chunks(batches):
-                ids = encoder.encode(chunk["text"])
+                ids = encoder().encode(chunk["text"])
                 starts, ends = _character_offsets(chunk["text"], ids, lengths)
                 columns = {"doc_id": chunk["doc_id"], "ids": ids, "starts": starts, "ends": ends}
                 if decode:

@@ -11,16 +11,21 @@ import os
 import re
 import string
 from array import array
+from collections.abc import Callable
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from airshed.llm.arrays import as_lists, list_sizes, offsets, segment_sums, text_bytes
 
+Encoder = TypeVar("Encoder")
+
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
-MAX_REMEMBERED_BYTES = 16 << 20
+MAX_REMEMBERED_BYTES = 40 << 20
 
 _WORDS_PER_CALL = 128
 
@@ -45,6 +50,17 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def per_worker(
+    spark: SparkSession, kind: Callable[[Tokenizer], Encoder], tokenizer: Tokenizer
+) -> Callable[[], Encoder]:
+    """A function for tasks that gives their worker's encoder, with the words of earlier tasks.
+
+    A worker keeps its copy of a broadcast value between tasks, so the encoder is stored in that.
+    """
+    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
+    return lambda: shared.value.setdefault("encoder", kind(shared.value["tokenizer"]))
+
+
 class TextEncoder:
     """Encodes each text in one piece, which suits any tokenizer."""
 

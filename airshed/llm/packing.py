@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from airshed.llm.arrays import as_binary, flat, list_sizes, offsets, owners, ranges, text_chunks
 from airshed.llm.differencing import fit_windows
-from airshed.llm.encoding import TextEncoder, WordEncoder
+from airshed.llm.encoding import TextEncoder, WordEncoder, per_worker
 from airshed.llm.frames import Batches, hash_group, whole_text, with_stripe_counts
 from airshed.schemas import BIGINT, declare
 from airshed.sources.scratch import materialize
@@ -29,6 +29,7 @@ SEQUENCE_LENGTH = 2048
 POOL_PIECES = 4096
 ID_TYPE = np.dtype("<u4")
 
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _IDS_PER_POOL = 1 << 24
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
@@ -46,12 +47,12 @@ def cut_into_pieces(
     and ``ids``. A null or empty text is just its end id. Every row counts, also if it is repeated
     or has no id. Turn ``by_words`` off for a tokenizer that merges across words or adds a prefix.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path))
+    kind = WordEncoder if by_words else TextEncoder
+    encoder = per_worker(docs.sparkSession, kind, Tokenizer.from_file(tokenizer_path))
 
     def cut(batches: Batches) -> Batches:
-        encoder = (WordEncoder if by_words else TextEncoder)(tokenizer.value)
-        for chunk in text_chunks(batches):
-            yield _pieces(chunk["doc_id"], encoder.encode(chunk["text"]), end_id, capacity)
+        for chunk in text_chunks(batches, _TEXT_BYTES_AT_ONCE):
+            yield _pieces(chunk["doc_id"], encoder().encode(chunk["text"]), end_id, capacity)
 
     return docs.select(F.col("doc_id").cast("bigint"), whole_text()).mapInArrow(cut, _PIECES)
 
