@@ -25,7 +25,7 @@ from airshed.llm.arrays import as_lists, list_sizes, offsets, segment_sums, text
 Encoder = TypeVar("Encoder")
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
-MAX_REMEMBERED_BYTES = 40 << 20
+MAX_REMEMBERED_BYTES = 24 << 20
 
 _WORDS_PER_CALL = 128
 
