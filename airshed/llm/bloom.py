@@ -3,6 +3,9 @@
 A count is quantised to its number of binary digits, and the key is inserted once for each such
 level. Reading a count probes level after level until one is absent, so it is never too low by more
 than the quantisation (Talbot and Osborne, "Smoothed Bloom filter language models", EMNLP 2007).
+
+The upper half of a key chooses its shard, and the lower half stands for it there. So only four
+bytes of a key have to travel to its shard, to be counted or to be looked up.
 """
 
 from __future__ import annotations
@@ -25,13 +28,23 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int64)
 
 
+def short_keys(keys: np.ndarray) -> np.ndarray:
+    """What a shard knows of its keys. Of a million, one in 4,000 shares it with another."""
+    return keys.astype(np.uint32)
+
+
+def count_of_level(levels: np.ndarray) -> np.ndarray:
+    """The middle of the range of counts that each level stands for, or 0."""
+    return np.where(levels > 0, np.ldexp(np.float64(0.75), levels) - 0.5, 0)
+
+
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The bytes of a filter that is sized for these distinct keys and their positive counts."""
+    """The bytes of a filter sized for distinct keys, whole or short, and their positive counts."""
     levels = np.frexp(counts)[1]
     bits = np.zeros(64 * (1 + int(levels.sum()) * BITS_PER_ENTRY // 64), bool)
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        entries = scramble(keys, level)
+        entries = _entries(keys, level)
         for probe in range(HASHES):
             bits[_bit(entries, probe, np.uint64(len(bits)))] = True
     return np.packbits(bits, bitorder="little")
@@ -44,13 +57,13 @@ class LogFrequencyFilter(NamedTuple):
     edges: np.ndarray
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """How many levels in a row hold each key."""
-        shard = shard_of(keys, len(self.edges) - 1)
+        """How many levels in a row hold each key. A single shard also takes short keys."""
+        shard = shard_of(keys.astype(np.uint64), len(self.edges) - 1)
         starts, widths = self.edges[shard], 8 * np.diff(self.edges).astype(np.uint64)[shard]
         levels = np.zeros(len(keys), np.int64)
         found = np.flatnonzero(widths)
         for level in range(1, _MAX_LEVEL + 1):
-            entries, start, width = scramble(keys[found], level), starts[found], widths[found]
+            entries, start, width = _entries(keys[found], level), starts[found], widths[found]
             present = np.ones(len(found), np.uint8)
             for probe in range(HASHES):
                 bit = _bit(entries, probe, width)
@@ -62,9 +75,12 @@ class LogFrequencyFilter(NamedTuple):
         return levels
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The middle of the range of counts that each key's level stands for, or 0."""
-        levels = self.levels(keys)
-        return np.where(levels > 0, np.ldexp(0.75, levels) - 0.5, 0)
+        """The quantised count of each key, or 0."""
+        return count_of_level(self.levels(keys))
+
+
+def _entries(keys: np.ndarray, level: int) -> np.ndarray:
+    return scramble(short_keys(keys).astype(np.uint64), level)
 
 
 def _bit(entries: np.ndarray, probe: int, widths: np.ndarray) -> np.ndarray:

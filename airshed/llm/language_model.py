@@ -43,16 +43,19 @@ MAX_BROADCAST_BYTES = 256 << 20
 _BLOCK_BYTES = 8 << 20
 _END = np.uint64(0)
 
-_COUNTS = "shard bigint, exact boolean, keys array<bigint>, counts array<bigint>"
-_SHARDS = "shard bigint, total bigint, words binary, counts binary, filter binary"
-_SHARD_ARRAYS = {"words": np.uint64, "counts": np.int64, "filter": np.uint8}
+_COUNTS = (
+    "shard bigint, words array<bigint>, word_counts array<int>, "
+    "ngrams array<int>, ngram_counts array<int>"
+)
+_SHARDS = "shard bigint, total bigint, hashes binary, counts binary, filter binary"
+_SHARD_ARRAYS = {"hashes": np.uint64, "counts": np.int64, "filter": np.uint8}
 _BLOCKS = "doc_id bigint, text string, block bigint"
-_QUESTIONS = "shard bigint, exact boolean, keys array<bigint>, block bigint"
-_ANSWERS = "block bigint, shard bigint, exact boolean, counts array<double>"
+_QUESTIONS = "shard bigint, words array<bigint>, ngrams array<int>, block bigint"
+_ANSWERS = "block bigint, shard bigint, word_counts array<bigint>, levels array<tinyint>"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
-# Gives the counts of sorted keys: of single tokens if its first argument is true, else of n-grams.
-CountSource = Callable[[bool, np.ndarray], np.ndarray]
+# Gives the counts of distinct keys in ascending order.
+CountSource = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -100,8 +103,9 @@ class LanguageModel:
         shared = docs.sparkSession.sparkContext.broadcast(tuple(store))
 
         def score(batches: Batches) -> Batches:
+            held = _CountStore(*shared.value)
             for chunk in text_chunks(batches):
-                yield scorer.scores(chunk, _CountStore(*shared.value).counts)
+                yield scorer.scores(chunk, held.words.counts_of, held.ngrams.counts)
 
         try:
             return _computed_in_blocks(texts.mapInArrow(score, _SCORES))
@@ -123,7 +127,7 @@ def train(
 
     def count(batches: Batches) -> Batches:
         for block in text_chunks(batches, 2 * _BLOCK_BYTES):
-            yield from _counts_by_shard(block["text"], smoothing.order, shard_count)
+            yield _counts_by_shard(block["text"], smoothing.order, shard_count)
 
     counts = texts.mapInArrow(count, _COUNTS)
     shards = _computed_in_blocks(counts.groupBy("shard").applyInArrow(_build_shard, _SHARDS))
@@ -134,16 +138,43 @@ def train(
 
 
 def _computed_in_blocks(rows: DataFrame) -> DataFrame:
-    """Store a result, with Arrow batches no larger than a block, to leave room for the model."""
-    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BLOCK_BYTES)}
-    with session_settings(rows.sparkSession, limit):
+    """Store a result tightly, from Arrow batches that are small enough to sit beside the model."""
+    settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(_BLOCK_BYTES),
+        "spark.sql.parquet.compression.codec": "zstd",
+    }
+    with session_settings(rows.sparkSession, settings):
         return materialize(rows)
 
 
+class _Counts(NamedTuple):
+    """Distinct keys in ascending order, and the count of each."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, occurrences: np.ndarray) -> _Counts:
+        return cls(*np.unique(occurrences, return_counts=True))
+
+    @classmethod
+    def added_up(cls, keys: np.ndarray, partial_counts: np.ndarray) -> _Counts:
+        order = np.argsort(keys)
+        distinct, repeats = cls.of(keys[order])
+        return cls(distinct, segment_sums(partial_counts[order].astype(np.int64), repeats))
+
+    def counts_of(self, keys: np.ndarray) -> np.ndarray:
+        """The count of each of some keys, or 0."""
+        if not len(self.keys):
+            return np.zeros(len(keys), self.counts.dtype)
+        places = np.searchsorted(self.keys, keys).clip(max=len(self.keys) - 1)
+        return np.where(self.keys[places] == keys, self.counts[places], 0)
+
+
 class _CountStore(NamedTuple):
     """Sorted token hashes with their counts, and the two arrays of the n-gram filter."""
 
-    words: np.ndarray
+    word_hashes: np.ndarray
     word_counts: np.ndarray
     filter_data: np.ndarray
     filter_edges: np.ndarray
@@ -166,31 +197,36 @@ class _CountStore(NamedTuple):
                 buffer[ends[shard] : ends[shard + 1]] = np.frombuffer(part, np.uint8)
         return cls(*map(np.ndarray.view, buffers, _SHARD_ARRAYS.values()), edges[-1])
 
-    def counts(self, exact: bool, keys: np.ndarray) -> np.ndarray:
-        if exact:
-            return _values_at(keys, self.words, self.word_counts)
-        return bloom.LogFrequencyFilter(self.filter_data, self.filter_edges).counts(keys)
+    @property
+    def words(self) -> _Counts:
+        return _Counts(self.word_hashes, self.word_counts)
+
+    @property
+    def ngrams(self) -> bloom.LogFrequencyFilter:
+        return bloom.LogFrequencyFilter(self.filter_data, self.filter_edges)
 
 
 class _Scorer(NamedTuple):
     smoothing: Smoothing
     add_one_total: int
 
-    def scores(self, docs: pa.RecordBatch, source: CountSource) -> pa.RecordBatch:
-        def counts_of(exact: bool, keys: np.ndarray) -> np.ndarray:
+    def scores(
+        self, docs: pa.RecordBatch, words: CountSource, ngrams: CountSource
+    ) -> pa.RecordBatch:
+        def counts_of(source: CountSource, keys: np.ndarray) -> np.ndarray:
             distinct, positions = np.unique(keys, return_inverse=True)
-            return source(exact, distinct)[positions]
+            return source(distinct).astype(float)[positions]
 
         rule = self.smoothing
         tokens, sizes = _tokens(docs["text"])
-        counts = token_counts = counts_of(True, tokens)
+        counts = token_counts = counts_of(words, tokens)
         probability = base = (counts + 1) / self.add_one_total
         for keys, whole in _ngrams(tokens, sizes, rule.order):
             history = np.roll(counts, 1) * whole
             # An n-gram is no more frequent than its parts, which rules out most false positives.
             counts = np.minimum(history, counts)
             possible = counts > 0
-            counts[possible] = np.minimum(counts[possible], counts_of(False, keys[possible]))
+            counts[possible] = np.minimum(counts[possible], counts_of(ngrams, keys[possible]))
             weight = rule.max_weight * history / (history + rule.half_weight_count)
             probability = (1 - weight) * probability + weight * counts / np.maximum(history, 1)
         return pa.record_batch(
@@ -222,36 +258,44 @@ def _ngrams(
         yield keys, position >= length - 2
 
 
-def _counted(texts: pa.Array, order: int) -> dict[bool, tuple[np.ndarray, np.ndarray]]:
-    """The sorted keys with their counts, of single tokens (True) and of longer n-grams (False)."""
+def _counted(texts: pa.Array, order: int) -> tuple[_Counts, _Counts]:
+    """The counts of single tokens, and those of all longer n-grams."""
     tokens, sizes = _tokens(texts)
     ngrams = np.concatenate([keys[whole] for keys, whole in _ngrams(tokens, sizes, order)])
-    kinds = {True: tokens, False: ngrams}
-    return {exact: np.unique(keys, return_counts=True) for exact, keys in kinds.items()}
+    return _Counts.of(tokens), _Counts.of(ngrams)
 
 
-def _counts_by_shard(texts: pa.Array, order: int, shard_count: int) -> Batches:
-    for exact, (keys, counts) in _counted(texts, order).items():
-        shards, lengths = np.unique(bloom.shard_of(keys, shard_count), return_counts=True)
-        yield pa.record_batch(
-            {
-                "shard": shards,
-                "exact": np.full(len(shards), exact),
-                "keys": as_lists(keys.view(np.int64), lengths),
-                "counts": as_lists(counts, lengths),
-            }
-        )
+def _counts_by_shard(texts: pa.Array, order: int, shard_count: int) -> pa.RecordBatch:
+    """One row for each shard that holds some of the texts' tokens or n-grams."""
+    words, ngrams = _counted(texts, order)
+    word_homes, ngram_homes = (bloom.shard_of(kind.keys, shard_count) for kind in (words, ngrams))
+    shards = np.union1d(word_homes, ngram_homes)
+
+    def per_shard(values: np.ndarray, homes: np.ndarray) -> pa.ListArray:
+        return as_lists(values, np.diff(np.searchsorted(homes, shards), append=len(homes)))
+
+    return pa.record_batch(
+        {
+            "shard": shards,
+            "words": per_shard(words.keys.view(np.int64), word_homes),
+            "word_counts": per_shard(words.counts.astype(np.int32), word_homes),
+            "ngrams": per_shard(bloom.short_keys(ngrams.keys).view(np.int32), ngram_homes),
+            "ngram_counts": per_shard(ngrams.counts.astype(np.int32), ngram_homes),
+        }
+    )
 
 
 def _build_shard(partial_counts: pa.Table) -> pa.Table:
-    words, word_counts = _totals(partial_counts, True)
+    word_keys, ngram_keys = _keys(partial_counts)
+    words = _Counts.added_up(word_keys, flat(partial_counts["word_counts"]))
+    ngrams = _Counts.added_up(ngram_keys, flat(partial_counts["ngram_counts"]))
     return pa.table(
         {
             "shard": partial_counts["shard"][:1],
-            "total": [int(word_counts.sum())],
-            "words": [words.tobytes()],
-            "counts": [word_counts.tobytes()],
-            "filter": [bloom.build_shard(*_totals(partial_counts, False)).tobytes()],
+            "total": [int(words.counts.sum())],
+            "hashes": [words.keys.tobytes()],
+            "counts": [words.counts.tobytes()],
+            "filter": [bloom.build_shard(*ngrams).tobytes()],
         }
     )
 
@@ -268,18 +312,17 @@ def _score_in_shards(
 
     def ask(block: pa.Table) -> pa.Table:
         counts = _counts_by_shard(block["text"].combine_chunks(), order, shard_count)
-        rows = pa.Table.from_batches(counts).drop_columns("counts")
+        rows = pa.table(counts).select(["shard", "words", "ngrams"])
         return rows.append_column("block", pa.repeat(block["block"][0], len(rows)))
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
         # In the order of the shards, the counts line up with the keys, which need not travel back.
         answers = answers.sort_by("shard")
-        known = {
-            exact: (keys, flat(answers.filter(pc.equal(answers["exact"], exact))["counts"]))
-            for exact, (keys, _) in _counted(block["text"].combine_chunks(), order).items()
-        }
+        words, ngrams = _counted(block["text"].combine_chunks(), order)
+        words = _Counts(words.keys, flat(answers["word_counts"]))
+        ngrams = _Counts(ngrams.keys, bloom.count_of_level(flat(answers["levels"])))
         return pa.Table.from_batches(
-            scorer.scores(chunk, lambda exact, keys: _values_at(keys, *known[exact]))
+            scorer.scores(chunk, words.counts_of, ngrams.counts_of)
             for chunk in text_chunks(block.to_batches())
         )
 
@@ -301,11 +344,17 @@ def _answer(batches: Batches) -> Batches:
         if rows["shard"][0].as_py() != loaded:
             first = rows[:1].to_pylist()[0]
             loaded, store = first["shard"], _CountStore.of_shard(first)
-        questions = rows.select(["block", "shard", "exact", "keys"])
-        for exact in (True, False):
-            asked = questions.filter(pc.equal(rows["exact"], exact))
-            counts = as_lists(store.counts(exact, _keys(asked["keys"])), list_sizes(asked["keys"]))
-            yield asked.drop_columns("keys").append_column("counts", counts)
+        asked = rows.filter(rows["block"].is_valid())
+        words, ngrams = _keys(asked)
+        levels = store.ngrams.levels(ngrams).astype(np.int8)
+        yield pa.record_batch(
+            {
+                "block": asked["block"],
+                "shard": asked["shard"],
+                "word_counts": as_lists(store.words.counts_of(words), list_sizes(asked["words"])),
+                "levels": as_lists(levels, list_sizes(asked["ngrams"])),
+            }
+        )
 
 
 def _runs(batches: Batches, column: str) -> Batches:
@@ -315,22 +364,6 @@ def _runs(batches: Batches, column: str) -> Batches:
         yield from (batch[start:end] for start, end in zip(cuts, cuts[1:]))
 
 
-def _keys(lists: pa.Array) -> np.ndarray:
-    return flat(lists).view(np.uint64)
-
-
-def _totals(rows: pa.Table, exact: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``keys`` of tokens or of n-grams, in order, with their ``counts`` added up."""
-    rows = rows.filter(pc.equal(rows["exact"], exact))
-    keys = _keys(rows["keys"])
-    order = np.argsort(keys)
-    distinct, repeats = np.unique(keys[order], return_counts=True)
-    return distinct, segment_sums(flat(rows["counts"])[order], repeats)
-
-
-def _values_at(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The value of each key among the sorted ``known`` ones, or 0."""
-    if not len(known):
-        return np.zeros(len(keys))
-    places = np.searchsorted(known, keys).clip(max=len(known) - 1)
-    return np.where(known[places] == keys, values[places], 0.0)
+def _keys(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The token hashes and the short n-gram keys that some rows bring to a shard."""
+    return flat(rows["words"]).view(np.uint64), flat(rows["ngrams"]).view(np.uint32)
