@@ -7,6 +7,9 @@ scheme based on p-stable distributions", SoCG 2004).
 Equal vectors become one weighted point first. Only points that share a bucket are sent to it, and a
 crowded bucket is cut into tiles. A pair is checked in the first table where it meets, so tiles can
 return link counts and one edge per point, and the pairs themselves never leave a task.
+
+Near copies meet in most tables. The tiles of buckets with the same smallest point are therefore
+checked in one batch, and a vector travels once to each batch, however many seats it has there.
 """
 
 from __future__ import annotations
@@ -17,10 +20,11 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.arrays import as_lists, equal_key_pairs, flat, scramble
+from airshed.llm.arrays import as_lists, equal_key_pairs, list_sizes, owners, scramble
 from airshed.llm.frames import Batches, hash_group, one_per_id
 from airshed.llm.vectors import as_matrix, by_dimension, cosines, has_direction, normalised
 from airshed.operators.components import connected_components, united_roots
@@ -31,6 +35,7 @@ MIN_COSINE = 0.98
 MISS_RATE = 1e-7
 
 _POINTS_AT_ONCE = 512
+_TILE_SIZES_PER_BATCH = 8
 _FINDINGS = "point bigint, leader bigint, links bigint"
 
 
@@ -84,17 +89,18 @@ def near_duplicates(
     """
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "label", "embedding")
     rows = one_per_id(rows, "vec_id", "label", "embedding")
-    rows = materialize(rows.withColumn("usable", F.col("label").isNotNull() & has_direction()))
+    usable = F.col("label").isNotNull() & has_direction()
+    rows = materialize(rows.select("*", usable.alias("usable"), _identity()))
     hashing = hashing or StableHashing.sized_for(rows.count(), min_cosine)
-    points = materialize(_hashed_points(rows.where("usable"), hashing))
-    findings = materialize(_check_buckets(points, min_cosine, tile_points))
+    points = materialize(_distinct_points(rows.where("usable")))
+    findings = materialize(_check_buckets(points, hashing, min_cosine, tile_points))
 
     links = findings.groupBy("point").agg(F.sum("links").alias("links"))
     edges = findings.where(F.col("point") != F.col("leader")).select("point", "leader")
     components = connected_components(edges).toDF("point", "component")
     linked = materialize(links.join(components, "point"))
-    described = points.select("label", "embedding", "point", "copies").join(linked, "point", "left")
-    members = lookup(rows.where("usable"), described, ["label", "embedding"]).select(
+    described = points.select("identity", "point", "copies").join(linked, "point", "left")
+    members = lookup(rows.where("usable"), described, "identity").select(
         "vec_id",
         (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "point").alias("component_id"),
@@ -103,65 +109,95 @@ def near_duplicates(
     return members.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _hashed_points(rows: DataFrame, hashing: StableHashing) -> DataFrame:
-    """One ``point`` per distinct label and vector, with its ``copies`` and its ``buckets``."""
-    points = (
-        rows.groupBy("label", "embedding")
+def _identity() -> Column:
+    """128 bits that stand for a label and vector, so that rows can find their point without it."""
+    halves = (F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("low", "high"))
+    return F.struct(*halves).alias("identity")
+
+
+def _distinct_points(rows: DataFrame) -> DataFrame:
+    """One ``point`` per distinct label and vector, with its ``copies``."""
+    return (
+        rows.groupBy("identity", "label", "embedding")
         .agg(F.min("vec_id").alias("point"), F.count("*").alias("copies"))
         .withColumn("scope", F.xxhash64("label", F.size("embedding")))
     )
 
-    def add_buckets(batches: Batches) -> Batches:
+
+def _bucket_entries(points: DataFrame, hashing: StableHashing) -> DataFrame:
+    """Each point's ``bucket`` in each ``table``. They outweigh the vector, so none is stored."""
+
+    def hash_points(batches: Batches) -> Batches:
         for batch in batches:
             for first in range(0, len(batch), _POINTS_AT_ONCE):
                 for part in by_dimension(batch.slice(first, _POINTS_AT_ONCE)):
                     matrix, scopes = as_matrix(part["embedding"]), part["scope"].to_numpy()
                     buckets = hashing.buckets(matrix, scopes)
                     lists = as_lists(buckets.ravel(), np.full(len(part), hashing.tables))
-                    yield part.append_column("buckets", lists)
+                    yield pa.record_batch({"point": part["point"], "buckets": lists})
+
+    return (
+        points.select("point", "scope", "embedding")
+        .mapInArrow(hash_points, "point bigint, buckets array<bigint>")
+        .select("point", F.posexplode("buckets").alias("table", "bucket"))
+    )
 
-    schema = points.withColumn("buckets", F.lit(None).cast("array<bigint>")).schema
-    return points.mapInArrow(add_buckets, schema).drop("scope")
 
+def _seats(entries: DataFrame, tile_points: int) -> DataFrame:
+    """Cut shared buckets into stripes, and seat each point in the tiles of its stripe.
 
-def _check_buckets(points: DataFrame, min_cosine: float, tile_points: int) -> DataFrame:
-    """Cut shared buckets into stripes, and check each pair of stripes as one tile."""
-    entries = points.select("point", F.posexplode("buckets").alias("table", "bucket"))
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    stripes = F.ceil(F.col("count") / tile_points)
-    own, other = F.col("own"), F.col("other")
-    seats = materialize(
-        lookup(entries, shared, "bucket")
+    A tile pairs two stripes, which are its two ``side``s, or one stripe with itself as side 0.
+    Tiles of one ``family`` are likely to hold the same points; it has at most one in each table.
+    """
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("point").alias("first"))
+    stripes, own, other = F.ceil(F.col("size") / tile_points), F.col("own"), F.col("other")
+    pair = F.least(own, other), F.greatest(own, other)
+    return (
+        lookup(entries, materialize(sizes.where(F.col("size") > 1)), "bucket")
         .withColumn("own", hash_group(stripes, "point"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), stripes - 1)))
         .select(
             "point",
             "table",
-            F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
             F.signum(own - other).cast("tinyint").alias("side"),
+            F.xxhash64("first", *pair).alias("family"),
         )
     )
 
-    def check(tiles: pa.Table) -> pa.Table:
-        return pa.concat_tables(_check_tiles(part, min_cosine) for part in by_dimension(tiles))
 
-    # Most tiles hold two points, so many of them share one call into Python.
-    batch = hash_group(1 + seats.count() // (4 * tile_points), "tile")
-    seated = lookup(seats, points.drop("label"), "point").withColumn("batch", batch)
-    return seated.groupBy("batch").applyInArrow(check, _FINDINGS)
+def _check_buckets(
+    points: DataFrame, hashing: StableHashing, min_cosine: float, tile_points: int
+) -> DataFrame:
+    """For each point and batch in which it finds links: how many, and a point that it reaches."""
 
+    def check(batch: pa.Table) -> pa.Table:
+        parts = by_dimension(batch)
+        return pa.concat_tables(_check_tiles(part, hashing, min_cosine) for part in parts)
 
-def _check_tiles(seats: pa.Table, min_cosine: float) -> pa.Table:
-    point, copies, tile, table, side = (
-        seats[name].to_numpy() for name in ("point", "copies", "tile", "table", "side")
+    seats = materialize(_seats(_bucket_entries(points, hashing), tile_points))
+    # Most tiles hold two points, so many of them share one call into Python.
+    batch = hash_group(1 + seats.count() // (_TILE_SIZES_PER_BATCH * tile_points), "family")
+    visits = seats.groupBy("point", batch.alias("batch")).agg(
+        F.collect_list(F.struct("family", "table", "side")).alias("seats")
     )
-    matrix = as_matrix(seats["embedding"])
-    buckets = flat(seats["buckets"]).reshape(len(seats), -1).T.copy()
+    visitors = lookup(visits, points.drop("identity", "label"), "point")
+    return visitors.groupBy("batch").applyInArrow(check, _FINDINGS)
+
+
+def _check_tiles(visitors: pa.Table, hashing: StableHashing, min_cosine: float) -> pa.Table:
+    point, copies, scope = (visitors[name].to_numpy() for name in ("point", "copies", "scope"))
+    family, table, side = (part.to_numpy() for part in pc.list_flatten(visitors["seats"]).flatten())
+    holder, tile = owners(list_sizes(visitors["seats"])), family + table
+    matrix = as_matrix(visitors["embedding"])
+    blocks = (slice(n, n + _POINTS_AT_ONCE) for n in range(0, len(matrix), _POINTS_AT_ONCE))
+    buckets = np.vstack([hashing.buckets(matrix[rows], scope[rows]) for rows in blocks]).T.copy()
+
     left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-    links, root = np.zeros(len(seats), np.int64), np.arange(len(seats))
+    links, root = np.zeros(len(visitors), np.int64), np.arange(len(visitors))
     for i, j in equal_key_pairs(tile[left], tile[right]):
         once = (side[left[i]] < 0) | (left[i] < right[j])
-        a, b = _first_meetings(left[i[once]], right[j[once]], table, buckets)
+        i, j = left[i[once]], right[j[once]]
+        a, b = _first_meetings(holder[i], holder[j], table[i], buckets)
         near = cosines(matrix, a, matrix, b) >= min_cosine
         a, b = a[near], b[near]
         np.add.at(links, a, copies[b])
@@ -173,8 +209,8 @@ def _check_tiles(seats: pa.Table, min_cosine: float) -> pa.Table:
 def _first_meetings(
     a: np.ndarray, b: np.ndarray, table: np.ndarray, buckets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that share no bucket in a table before their own."""
-    for earlier in range(table.max()):
-        apart = (buckets[earlier][a] != buckets[earlier][b]) | (table[a] <= earlier)
-        a, b = a[apart], b[apart]
+    """The pairs that share no bucket in a table before the one in which they now meet."""
+    for earlier in range(table.max(initial=0)):
+        apart = (buckets[earlier][a] != buckets[earlier][b]) | (table <= earlier)
+        a, b, table = a[apart], b[apart], table[apart]
     return a, b

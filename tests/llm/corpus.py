@@ -26,7 +26,7 @@ AWKWARD_TEXTS = [
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "score label fingerprint component_id node spans ids start length offset sequence_id pool "
-    "block shard digest original point copies usable dimensions rank _hash"
+    "block shard digest original point copies usable dimensions rank _hash identity scope"
 ).split()
 
 

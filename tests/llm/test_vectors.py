@@ -85,6 +85,13 @@ def test_links_counts_and_groups_are_exact(spark, tile_points):
     assert in_order(found.collect()) == expected_groups(rows)
 
 
+def test_a_pair_that_meets_in_every_table_is_counted_once(spark):
+    rows = [(1, [1.0, 2.0, 3.0], 0), (2, [2.0, 4.0, 6.0], 0), (3, [2.0, 4.0, 6.0], 0)]
+    hashing = StableHashing(projections=4, tables=300)
+    found = embedding_duplicates.near_duplicates(embeddings(spark, rows), hashing=hashing)
+    assert in_order(found.collect()) == [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False)]
+
+
 def test_extreme_magnitudes_keep_their_direction(spark):
     rows = [(1, [1e300, 2e300], 0), (2, [1e-300, 2e-300], 0), (3, [2.0, -1.0], 0)]
     found = embedding_duplicates.near_duplicates(embeddings(spark, rows, "double"))
