@@ -138,10 +138,14 @@ def train(
 
 
 def _computed_in_blocks(rows: DataFrame) -> DataFrame:
-    """Store a result tightly, from Arrow batches that are small enough to sit beside the model."""
+    """Store a result tightly, from Arrow batches that are small enough to sit beside the model.
+
+    Nothing reads the step's shuffle once its result is stored, so Spark may free it at once.
+    """
     settings = {
         "spark.sql.execution.arrow.maxBytesPerBatch": str(_BLOCK_BYTES),
         "spark.sql.parquet.compression.codec": "zstd",
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     }
     with session_settings(rows.sparkSession, settings):
         return materialize(rows)
