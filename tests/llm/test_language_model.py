@@ -68,6 +68,18 @@ def test_the_filter_never_undercounts_and_rarely_overcounts():
     assert len(stored.data) < 3 * len(keys)
 
 
+def test_a_shard_answers_short_keys_as_the_whole_filter_answers_whole_ones():
+    keys = np.random.default_rng(1).integers(2**64, size=20_000, dtype=np.uint64)
+    homes = [keys[bloom.shard_of(keys, 4) == n] for n in range(4)]
+    held = [bloom.short_keys(own[::2]) for own in homes]
+    parts = [bloom.build_shard(own, 1 + np.arange(len(own))) for own in held]
+    whole = bloom.LogFrequencyFilter(np.concatenate(parts), np.cumsum([0, *map(len, parts)]))
+    for own, part in zip(homes, parts):
+        alone = bloom.LogFrequencyFilter(part, np.array([0, len(part)]))
+        assert whole.levels(own)[::2].min() > 0
+        assert np.array_equal(alone.levels(bloom.short_keys(own)), whole.levels(own))
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_scores_match_plain_counting_whether_broadcast_or_not(spark, order):
     rows = awkward_rows([prose(seed, 200) for seed in range(2, 12)])
