@@ -85,6 +85,9 @@ CRAWL: Options = {
     "--country": {"default": CrawlRules.country_code, "help": "country code of the records"},
     "--pollutants": {"nargs": "+", "default": CrawlRules.pollutants, "help": "parameters to keep"},
 }
+FETCHED: Options = {
+    "--fetched-from": {"type": _moment, "help": "load only readings fetched at or after this time"}
+}
 GOLD: Options = {"--time-zone": {"default": "UTC", "help": "zone in which a report day begins"}}
 
 Job = Callable[[SparkSession, Namespace], None]
@@ -122,16 +125,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     job(build_session(f"airshed {args.command}"), args)
 
 
-@command("ingest", LANDING | WAREHOUSE | CRAWL)
+@command("ingest", LANDING | WAREHOUSE | CRAWL | FETCHED)
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Append the records of all landed responses to bronze."""
-    ingest.ingest(*_folders(spark, args), _crawl_rules(args))
+    """Append the records of the landed responses to bronze."""
+    ingest.ingest(*_folders(spark, args), _crawl_rules(args), args.fetched_from)
 
 
-@command("merge", LANDING | WAREHOUSE | CRAWL)
+@command("merge", LANDING | WAREHOUSE | CRAWL | FETCHED)
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Append only the records that bronze does not hold yet."""
-    ingest.merge_new(*_folders(spark, args), _crawl_rules(args))
+    ingest.merge_new(*_folders(spark, args), _crawl_rules(args), args.fetched_from)
 
 
 @command("import-bronze", LANDING | WAREHOUSE)
@@ -147,11 +150,11 @@ def _import_database(spark: SparkSession, args: Namespace) -> None:
     ingest.import_from_database(database, args.table, warehouse, args.as_of)
 
 
-@command("ingest-database", LANDING | CRAWL | TABLE)
+@command("ingest-database", LANDING | CRAWL | FETCHED | TABLE)
 def _ingest_database(spark: SparkSession, args: Namespace) -> None:
-    """Append the records of all landed responses to a database table."""
-    database = Database.from_settings(spark)
-    ingest.ingest_to_database(_landing(spark, args), database, args.table, _crawl_rules(args))
+    """Append the records of the landed responses to a database table."""
+    database, landing = Database.from_settings(spark), _landing(spark, args)
+    ingest.ingest_to_database(landing, database, args.table, _crawl_rules(args), args.fetched_from)
 
 
 @command("build", LANDING | WAREHOUSE | AS_OF | GOLD)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airshed import schemas
+from airshed.functions.times import instant
 from airshed.sources.files import Location
 from airshed.sources.parquet import read_declared, stream_declared
 
@@ -58,13 +61,15 @@ class Landing:
         """Whether the network has a feed. One that was given its own path is always expected."""
         return feed.table in self.paths or Location(self.spark, self.path(feed)).exists()
 
-    def read(self, feed: Feed) -> DataFrame:
-        """All rows that have landed. A missing table or column is an error.
+    def read(self, feed: Feed, arrived_from: datetime | None = None) -> DataFrame:
+        """All landed rows, or those from an instant on. A missing table or column is an error.
 
         JSON compresses so well that a file of a few megabytes holds many seconds of parsing.
         Responses are therefore dealt out to all cores if their files would leave some idle.
         """
         rows = read_declared(self.spark, self.path(feed), feed.schema)
+        if arrived_from is not None:
+            rows = rows.where(F.col(feed.arrival) >= instant(arrived_from))
         cores = self.spark.sparkContext.defaultParallelism
         if "body" in feed.schema.names and rows.rdd.getNumPartitions() < cores / 2:
             return rows.repartition(cores)

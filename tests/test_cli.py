@@ -59,6 +59,15 @@ def test_jobs_fill_their_table(spark, small_dir, warehouse, command, table):
     assert not spark.read.parquet(str(Path(warehouse.root, table))).isEmpty()
 
 
+@pytest.mark.parametrize("command", ["ingest", "merge"])
+def test_a_load_can_start_at_a_later_crawl(small_dir, warehouse, command):
+    line = f"{command} --landing {small_dir} --warehouse {warehouse.root} --fetched-from"
+    run(f"{line} 2024-03-01")
+    assert warehouse.bronze.read_or_empty().isEmpty()
+    run(f"{line} 2024-01-31T20:00")
+    assert not warehouse.bronze.read().isEmpty()
+
+
 def test_the_database_load_needs_its_settings(spark, small_dir):
     with pytest.raises(DatabaseSettingsError, match="url"):
         run(f"ingest-database --landing {small_dir} --table bronze")

@@ -12,6 +12,7 @@ from airshed.plans import build
 from airshed.queries import ingest_steps, inputs, monitors, reports, views
 from airshed.queries.catalog import QUERIES
 from airshed.session import session_settings
+from airshed.sources.landing import MEASUREMENTS, Landing
 from tests.rows import NOW
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -74,6 +75,11 @@ def test_each_body_is_parsed_once(spark, odd_dir, plan_of):
     assert plan_of(ingest_steps.join_history_sensors(spark, odd_dir)).count("parseJson") == 3
 
 
+def test_the_start_of_a_load_reaches_the_scan(spark, odd_dir, plan_of):
+    plan = plan_of(Landing(spark, odd_dir).read(MEASUREMENTS, arrived_from=NOW))
+    assert "GreaterThanOrEqual(fetched_at" in plan
+
+
 def test_a_lookup_splits_the_partition_of_a_hot_key(spark, plan_of):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     filler = F.sha1(F.col("id").cast("string")).alias("filler")
