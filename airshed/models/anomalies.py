@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from airshed.functions.aqi import MAX_PM25
 from airshed.functions.geo import grid_cell, has_valid_position, wrap_cell_x
-from airshed.functions.times import HOUR, date_of, slot, slot_start
+from airshed.functions.times import DAY, HOUR, date_of, slot, slot_start
 from airshed.operators.devices import MIN_STUCK_READINGS
 from airshed.operators.joins import lookup
 from airshed.operators.sequences import mark_long_runs
+from airshed.session import small_tasks
 from airshed.sources.scratch import materialize
 
 CELLS_PER_DEGREE = 8
@@ -36,6 +37,8 @@ TOLERANCES = {
 
 # Levels are compared in steps of 1%, so a histogram has at most 623 bars.
 _STEPS_PER_E = 100
+# A bar is one number, with its count in these lowest bits and its level above them.
+_COUNT_BITS = 40
 _CELL_HOUR = ["cell_y", "cell_x", "hour"]
 
 
@@ -50,10 +53,11 @@ def anomaly_scores(silver: DataFrame, tolerances: Mapping[str, float] = TOLERANC
     ``faulty`` and ``main_symptom`` names the cause. A day below that is ``healthy`` only if it had
     neighbours. Otherwise it is ``not_compared``, and has no score.
     """
+    with small_tasks(silver.sparkSession):
+        hours = _beside_neighbours(materialize(_monitor_hours(silver)))
     past_week = Window.partitionBy("device_id").orderBy(F.unix_date("report_date"))
     days = (
-        _beside_neighbours(materialize(_monitor_hours(silver)))
-        .groupBy(
+        hours.groupBy(
             F.col("monitor_id").alias("device_id"),
             date_of(slot_start(F.col("hour"), HOUR)).alias("report_date"),
         )
@@ -88,30 +92,40 @@ def anomaly_scores(silver: DataFrame, tolerances: Mapping[str, float] = TOLERANC
 
 def _monitor_hours(silver: DataFrame) -> DataFrame:
     """Each monitor's position and odd behaviour in each hour, and the level of its sound values."""
-    placed, moment = has_valid_position(), ["is_device", "monitor_id", "recorded_at"]
-    readings = materialize(
-        silver.withColumn("is_device", F.isnull("station")).select(
-            *moment,
-            F.when(F.col("pm25").between(0, MAX_PM25), F.log1p("pm25")).alias("value"),
-            *[F.when(placed, F.col(name)).alias(name) for name in ("latitude", "longitude")],
+    value = F.when(F.col("pm25").between(0, MAX_PM25), F.log1p("pm25"))
+    y, x = (
+        F.when(has_valid_position(), grid_cell(F.col(name), CELLS_PER_DEGREE))
+        for name in ("latitude", "longitude")
+    )
+    # With the day among the keys, silver that lies by monitor and day is not shuffled again.
+    day = slot("recorded_at", DAY).alias("day")
+    moments = (
+        silver.withColumns({"is_device": F.isnull("station"), "value": value})
+        .groupBy("is_device", "monitor_id", day, "recorded_at")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count("value").alias("valid"),
+            F.sum("value").alias("total"),
+            F.max("value").alias("top"),
+            F.min("value").alias("bottom"),
+            F.max(y).alias("cell_y"),
+            F.max(x).alias("cell_x"),
         )
+        .drop("day")
     )
-    value = F.col("value")
-    series = readings.where(F.col("is_device") & value.isNotNull())
-    series = series.groupBy(moment).agg(F.max(value).alias("top"))
-    runs = mark_long_runs(series, "monitor_id", "recorded_at", ["top"], MIN_STUCK_READINGS)
-    sound = F.when(F.isnull("in_long_run"), value)
+    series = F.col("is_device") & F.isnotnull("top")
+    total, count = (F.sum(F.when(~F.col("in_long_run"), F.col(n))) for n in ("total", "valid"))
     return (
-        lookup(readings, runs.where("in_long_run"), moment, "left")
+        mark_long_runs(moments, "monitor_id", "recorded_at", ["top"], MIN_STUCK_READINGS, series)
         .groupBy("is_device", "monitor_id", slot("recorded_at", HOUR).alias("hour"))
         .agg(
-            F.count("*").alias("readings"),
-            F.count(value).alias("valid"),
-            F.count("in_long_run").alias("stuck"),
-            F.rint(F.avg(sound) * _STEPS_PER_E).cast("int").alias("level"),
-            (F.max(value) - F.min(value) > math.log(SPIKE_FACTOR)).alias("has_spike"),
-            grid_cell(F.max("latitude"), CELLS_PER_DEGREE).alias("cell_y"),
-            grid_cell(F.max("longitude"), CELLS_PER_DEGREE).alias("cell_x"),
+            F.sum("readings").alias("readings"),
+            F.sum("valid").alias("valid"),
+            F.sum(F.when(F.col("in_long_run"), F.col("readings")).otherwise(0)).alias("stuck"),
+            F.rint(F.try_divide(total, count) * _STEPS_PER_E).cast("int").alias("level"),
+            (F.max("top") - F.min("bottom") > math.log(SPIKE_FACTOR)).alias("has_spike"),
+            F.max("cell_y").alias("cell_y"),
+            F.max("cell_x").alias("cell_x"),
         )
         .withColumn("cell_x", wrap_cell_x(F.col("cell_x"), CELLS_PER_DEGREE))
     )
@@ -130,30 +144,45 @@ def _beside_neighbours(hours: DataFrame) -> DataFrame:
 
     lower, upper = among_others(0), among_others((monitors % 2).cast("int"))
     gap = (level - F.least(F.greatest(level, lower), upper)) / _STEPS_PER_E
-    beside = lookup(hours.where("is_device"), _middle_levels(hours), _CELL_HOUR, "left")
+    middles = materialize(_middle_levels(hours))
+    beside = lookup(hours.where("is_device"), middles, _CELL_HOUR, "left")
     return beside.withColumn("gap", F.when(monitors > 1, gap))
 
 
 def _middle_levels(hours: DataFrame) -> DataFrame:
     """Per neighbourhood and hour, the number of monitors and the three levels in their middle.
 
-    Whichever monitor is left out, the median of the rest is among those three.
+    Whichever monitor is left out, the median of the rest is among those three. A cell's histogram
+    goes to its neighbours as one row.
     """
     y, x = F.col("cell_y"), F.col("cell_x")
-    around = Window.partitionBy(_CELL_HOUR)
-    half = F.floor(F.sum("count").over(around) / 2)
-    past_half = F.sum("count").over(around.orderBy("level")) - half
-    middle = [F.min(F.when(F.col("past_half") >= n, F.col("level"))) for n in range(3)]
+    packed = F.shiftleft(F.col("level").cast("long"), _COUNT_BITS) + F.col("count")
+
+    def level_at(rank: Column) -> Column:
+        def climb(so_far: Column, bar: Column) -> Column:
+            left = so_far["left"] - bar.bitwiseAND((1 << _COUNT_BITS) - 1)
+            level = F.shiftright(bar, _COUNT_BITS).cast("int")
+            further = F.struct(left.alias("left"), level.alias("level"))
+            return F.when(so_far["left"] > 0, further).otherwise(so_far)
+
+        start = F.struct(rank.alias("left"), F.lit(None).cast("int").alias("level"))
+        return F.aggregate("bars", start, climb)["level"]
+
+    middle = [level_at(F.floor(F.col("monitors") / 2) + n) for n in range(3)]
     return (
         hours.where(y.isNotNull() & F.col("level").isNotNull())
         .groupBy(*_CELL_HOUR, "level")
         .count()
+        .groupBy(_CELL_HOUR)
+        .agg(F.sum("count").alias("monitors"), F.collect_list(packed).alias("bars"))
         .withColumn("cell_y", F.explode(F.sequence(y - 1, y + 1)))
         .withColumn("cell_x", F.explode(F.sequence(x - 1, x + 1)))
         .withColumn("cell_x", wrap_cell_x(x, CELLS_PER_DEGREE))
-        .groupBy(*_CELL_HOUR, "level")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("past_half", past_half)
+        .repartition(*_CELL_HOUR)
         .groupBy(_CELL_HOUR)
-        .agg(F.sum("count").alias("monitors"), F.array(*middle).alias("middle"))
+        .agg(
+            F.sum("monitors").alias("monitors"),
+            F.sort_array(F.flatten(F.collect_list("bars"))).alias("bars"),
+        )
+        .select(*_CELL_HOUR, "monitors", F.array(*middle).alias("middle"))
     )

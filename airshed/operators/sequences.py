@@ -8,8 +8,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airshed.functions.times import HOUR, shifted, slot
+from airshed.functions.times import DAY, HOUR, shifted, slot
 from airshed.operators.joins import lookup
+from airshed.sources.scratch import materialize
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -72,30 +73,50 @@ def equal_runs(
 
 
 def mark_long_runs(
-    rows: DataFrame, key: str, time: str, values: Sequence[str], min_length: int
+    rows: DataFrame,
+    key: str,
+    time: str,
+    values: Sequence[str],
+    min_length: int,
+    among: Column | bool = True,
 ) -> DataFrame:
     """Add ``in_long_run``: whether a row belongs to one of the :func:`equal_runs` of that length.
 
-    Each hour of a key is told which runs touch it, so no row is paired with all runs of its key.
+    Rows that fail the condition ``among`` neither belong to a run nor interrupt one.
+
+    Each day of a key is marked on its own, in one shuffle at most. Only its first and last
+    ``min_length - 1`` rows can depend on other days, so only those are looked at again.
     """
-    runs = equal_runs(rows, key, time, values, min_length)
-    starts = runs.select(key, F.col("started_at").alias(time), F.col("ended_at").alias("_until"))
-    timeline = rows.unionByName(starts, allowMissingColumns=True)
-    timeline = timeline.withColumn("_hour", slot(time, HOUR))
-    by_hour = Window.partitionBy(key).orderBy("_hour")
-    earlier_hours = by_hour.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timeline.groupBy(key, "_hour")
-        .agg(F.max("_until").alias("_until"))
-        .select(key, "_hour", F.max("_until").over(earlier_hours).alias("_carried"))
-    )
-    reach = F.max("_until").over(Window.partitionBy(key, "_hour").orderBy(time))
-    return (
-        lookup(timeline, carried, [key, "_hour"])
-        .withColumn("in_long_run", (F.col(time) <= F.greatest(reach, "_carried")).eqNullSafe(True))
-        .where(F.isnull("_until"))
-        .select(*rows.columns, "in_long_run")
+    state, number, reach = F.struct(*values), F.col("_number"), max(min_length - 1, 0)
+
+    def marked(part: DataFrame, in_order: WindowSpec, adjacent: Column) -> DataFrame:
+        continues = adjacent & state.eqNullSafe(F.lag(state).over(in_order))
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        start = F.max(F.when(~F.col("_continues"), F.col("_place"))).over(so_far)
+        completed = F.max("_completes").over(in_order.rowsBetween(Window.currentRow, reach))
+        return (
+            part.withColumns({"_place": F.row_number().over(in_order), "_continues": continues})
+            .withColumn("_completes", F.col("_among") & (F.col("_place") - start >= reach))
+            .withColumn("in_long_run", F.col("in_long_run") | completed)
+            .select(part.columns)
+        )
+
+    in_day = Window.partitionBy(key, "_day", "_among").orderBy(time)
+    dated = rows.withColumns({"_day": slot(time, DAY), "_among": F.lit(among).eqNullSafe(True)})
+    unmarked = dated.withColumns(
+        {
+            "_number": F.row_number().over(in_day),
+            "_near_end": F.lead("_among", reach).over(in_day).isNull(),
+            "in_long_run": F.lit(False),
+        }
     )
+    days = materialize(marked(unmarked, in_day, F.lit(True)).drop("_day"))
+
+    at_edge = F.col("_among") & ((number <= reach) | F.col("_near_end"))
+    across_days = Window.partitionBy(key).orderBy(time)
+    adjacent = (number == 1) | (number == F.lag(number).over(across_days) + 1)
+    edges = marked(days.where(at_edge), across_days, adjacent)
+    return days.where(~at_edge).unionByName(edges).select(*rows.columns, "in_long_run")
 
 
 def numbered_in_time(rows: DataFrame, key: str, time: str) -> DataFrame:

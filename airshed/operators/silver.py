@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions import aqi
 from airshed.functions.numbers import finite_or_null
-from airshed.functions.times import instant
+from airshed.functions.times import DAY, instant, slot
 from airshed.schemas import ORIGIN, SILVER
 
 # How far back the live views look.
@@ -18,6 +19,9 @@ RECENT = timedelta(hours=6)
 # Two rows are copies of one reading when they are equal in these columns.
 IDENTITY = (*ORIGIN.names, "city", "recorded_at", "pm25", "co2_ppm", "latitude", "longitude")
 
+# A way to deal readings to tasks that keeps the copies of a reading together.
+Layout = Callable[[DataFrame], DataFrame]
+
 
 def from_stations(bronze: DataFrame) -> DataFrame:
     """The PM2.5 rows of bronze that have a time, as readings with their ``arrived_at``."""
@@ -51,12 +55,24 @@ def arrivals(bronze: DataFrame, devices: DataFrame | None = None) -> DataFrame:
     return readings.unionByName(from_devices(devices), allowMissingColumns=True)
 
 
-def without_copies(readings: DataFrame) -> DataFrame:
+def by_monitor_and_day(readings: DataFrame) -> DataFrame:
+    """The :data:`Layout` that gives each UTC day of a monitor to one task."""
+    return readings.repartition("monitor_id", slot("recorded_at", DAY))
+
+
+def without_copies(readings: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Each of some :func:`arrivals` once, with its earliest ``arrived_at``.
 
     Copies collapse within each task before the shuffle, however many there are of one reading.
+    With a ``layout`` they collapse just after it, and a next step that needs that layout is spared
+    a shuffle of its own.
     """
-    return readings.groupBy(*IDENTITY).agg(F.min("arrived_at").alias("arrived_at"))
+    earliest = F.min("arrived_at").alias("arrived_at")
+    if layout is None:
+        return readings.groupBy(*IDENTITY).agg(earliest)
+    # Spark keeps a layout only if all that it was dealt by is among the keys.
+    day = slot("recorded_at", DAY).alias("_day")
+    return layout(readings).groupBy(*IDENTITY, day).agg(earliest).drop("_day")
 
 
 def classify(readings: DataFrame, pm25: str = "pm25") -> DataFrame:
@@ -66,9 +82,11 @@ def classify(readings: DataFrame, pm25: str = "pm25") -> DataFrame:
     )
 
 
-def build(bronze: DataFrame, devices: DataFrame | None = None) -> DataFrame:
+def build(
+    bronze: DataFrame, devices: DataFrame | None = None, layout: Layout | None = None
+) -> DataFrame:
     """Silver's rows, followed by their origin columns and their first ``arrived_at``."""
-    readings = classify(without_copies(arrivals(bronze, devices)))
+    readings = classify(without_copies(arrivals(bronze, devices), layout))
     return readings.select(*SILVER.names, *ORIGIN.names, "arrived_at")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators import catalogs
 from airshed.operators.gold import city_daily
-from airshed.operators.silver import arrivals, build, classify, recent
+from airshed.operators.silver import Layout, arrivals, build, classify, recent
 from airshed.schemas import SILVER
 from airshed.sources.database import URL_SETTING, Database
 from airshed.sources.landing import DEVICES, LOCATIONS, STATIONS, Landing
@@ -34,7 +34,9 @@ def listed_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogs.listed_stations(Landing(spark, data_dir).read(LOCATIONS))
 
 
-def silver(spark: SparkSession, data_dir: str, copies_matter: bool = True) -> DataFrame:
+def silver(
+    spark: SparkSession, data_dir: str, copies_matter: bool = True, layout: Layout | None = None
+) -> DataFrame:
     """Silver: the stored table if the folder is also a warehouse, else derived from the feeds.
 
     A query that only picks newest readings is not affected by copies, and can spare the shuffle
@@ -44,7 +46,7 @@ def silver(spark: SparkSession, data_dir: str, copies_matter: bool = True) -> Da
     if warehouse.silver.exists():
         return warehouse.read_silver()
     feeds = landing.read(STATIONS), landing.read_optional(DEVICES)
-    return build(*feeds) if copies_matter else classify(arrivals(*feeds))
+    return build(*feeds, layout) if copies_matter else classify(arrivals(*feeds))
 
 
 def recent_silver(

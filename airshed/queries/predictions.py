@@ -21,7 +21,7 @@ from airshed.models import (
     warning,
 )
 from airshed.models.history import HORIZON_HOURS
-from airshed.operators.silver import of_city
+from airshed.operators.silver import by_monitor_and_day, of_city
 from airshed.queries import inputs
 from airshed.queries.inputs import AS_OF
 from airshed.queries.monitors import device_station_pairs, pm25_pm10_pairs
@@ -106,7 +106,7 @@ def pollution_surface(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device-day's bias, drift, noise and other faults, with one maintenance score."""
-    return anomalies.anomaly_scores(inputs.silver(spark, data_dir))
+    return anomalies.anomaly_scores(inputs.silver(spark, data_dir, layout=by_monitor_and_day))
 
 
 def _recent_of(spark: SparkSession, data_dir: str, as_of: datetime, city: str | None) -> DataFrame:

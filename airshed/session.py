@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark sizes tasks by compressed bytes, and readings take 10 to 50 times as much in memory.
+TASK_BYTES = 16 << 20
+
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_RESIZING = Lock()
+
 
 def build_session(app_name: str = "airshed") -> SparkSession:
     """The active session, or a new one with the library's default settings."""
@@ -59,6 +69,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Aim at tasks of :data:`TASK_BYTES` for the length of a block, so that they need not spill.
+
+    A session that asks for smaller tasks keeps them.
+    """
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with ExitStack() as block:
+        # Of two jobs side by side, only one may find the session's own sizes and put them back.
+        with _RESIZING:
+            sizes = {key: spark.conf.get(key, None) for key in _TASK_SIZES}
+            larger = [key for key, size in sizes.items() if not size or in_bytes(size) > TASK_BYTES]
+            block.enter_context(session_settings(spark, dict.fromkeys(larger, str(TASK_BYTES))))
+        yield
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

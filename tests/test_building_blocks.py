@@ -15,7 +15,13 @@ from airshed.operators import proximity
 from airshed.operators.components import connected_components
 from airshed.operators.joins import asof_join, new_rows, possible_matches, without_matches
 from airshed.operators.ranking import with_position, with_rank
-from airshed.operators.sequences import equal_runs, merge_intervals, newest, numbered_in_time
+from airshed.operators.sequences import (
+    equal_runs,
+    mark_long_runs,
+    merge_intervals,
+    newest,
+    numbered_in_time,
+)
 from airshed.session import session_settings
 from tests.rows import NAN, at, frame, tuples
 
@@ -76,6 +82,22 @@ def test_equal_runs(spark, min_length):
     assert tuples(result, "key", "started_at", "ended_at", "value", "length") == expected
 
 
+@pytest.mark.parametrize("min_length", [1, 2, 6])
+def test_long_runs_reach_across_full_and_sparse_days_and_over_skipped_rows(spark, min_length):
+    rng = random.Random(7)
+    rows = [
+        (key, at(minutes=minute), rng.choice([1.0] * 6 + [2.0, None, -1.0]))
+        for key, size in enumerate((900, 400, 200, 60, 20, 1))
+        for minute in sorted(rng.sample(range(30 * 24 * 60), size))
+    ]
+    series = [row for row in rows if row[2] != -1]
+    runs = [list(run) for _, run in groupby(series, lambda row: (row[0], row[2]))]
+    marked = {row for run in runs if len(run) >= min_length for row in run}
+    among = ~F.col("value").eqNullSafe(-1)
+    result = mark_long_runs(frame(spark, rows, TIMED), "key", "time", ["value"], min_length, among)
+    assert tuples(result) == [(*row, row in marked) for row in rows]
+
+
 def test_numbered_in_time(spark):
     rows, expected = timelines(2), []
     for key, group in groupby(rows, lambda row: row[0]):
