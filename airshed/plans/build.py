@@ -13,6 +13,7 @@ from airshed.operators.gold import GoldRules
 from airshed.operators.records import CrawlRules
 from airshed.plans.ingest import ingest
 from airshed.plans.reports import StageReport, Tally
+from airshed.session import small_tasks
 from airshed.sources.landing import DEVICES, Landing
 from airshed.sources.scratch import materialize
 from airshed.sources.tables import Table
@@ -41,7 +42,8 @@ def build_gold(
 
 def build_hourly_record(bronze: DataFrame, devices: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the validated hourly record, and the table of the readings that it leaves out."""
-    judged = materialize(hourly.judged_readings(bronze, devices))
+    with small_tasks(devices.sparkSession):
+        judged = materialize(hourly.judged_readings(bronze, devices))
     rejected = with_reading_date(judged.where(F.isnotnull("reason")))
     warehouse.store("rejected_readings", rejected, READING_DATE)
     record = with_reading_date(hourly.hourly_record(judged), "hour_start")

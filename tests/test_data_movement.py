@@ -55,3 +55,9 @@ def test_anomaly_scores_drop_copies_and_mark_runs_in_one_shuffle(writes_of):
     first = writes_of("device_anomaly_scores")[0]
     assert "in_long_run" in first.plan
     assert (first.plan.count("Exchange"), first.task_sizes) == (1, SMALL)
+
+
+def test_readings_are_judged_in_small_tasks(writes_of):
+    steps = [write for write in writes_of("build_validated_hourly") if "airshed-step" in write.path]
+    assert {step.task_sizes for step in steps} == {SMALL}
+    assert next(step for step in steps if "in_long_run" in step.plan).plan.count("Exchange") == 1
