@@ -45,19 +45,26 @@ def possible_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> D
     return found.where(F.col("_bits").bitwiseAND(bits) == bits).select(rows.columns)
 
 
-def new_rows(rows: DataFrame, held: DataFrame, on: Sequence[str]) -> DataFrame:
+def new_rows(
+    rows: DataFrame, held: DataFrame, on: Sequence[str], ranges_of: str | None = None
+) -> DataFrame:
     """Each combination of ``on`` that ``rows`` has and ``held`` lacks, once, nulls being equal.
 
     Any other column of ``rows`` keeps its smallest value. One aggregation does the work of a
     distinct and an anti join, and reduces the copies on both sides before its shuffle. Of the held
     rows, only the :func:`possible_matches` are shuffled.
+
+    With ``ranges_of``, one of ``on``, each task gets a range of that column, and the copies are
+    reduced just after the shuffle.
     """
     held = possible_matches(held, rows, on)
     rest = [F.min(name).alias(name) for name in rows.columns if name not in on]
     known = held.select(*on, F.lit(True).alias("_held"))
+    both = rows.unionByName(known, allowMissingColumns=True)
+    if ranges_of:
+        both = both.repartitionByRange(ranges_of, *(name for name in on if name != ranges_of))
     return (
-        rows.unionByName(known, allowMissingColumns=True)
-        .groupBy(*on)
+        both.groupBy(*on)
         .agg(F.max("_held").alias("_held"), *rest)
         .where(F.isnull("_held"))
         .select(rows.columns)

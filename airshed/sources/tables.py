@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
@@ -47,6 +47,9 @@ class Table:
 
     A write that must not happen twice passes a ``change_id`` such as ``stream/7``, and is skipped
     if that was the stream's last change.
+
+    Rows are shuffled before they are written, so that a partition gets few files. A writer whose
+    rows already lie in tasks by ranges of time is spared that by :meth:`for_gathered_rows`.
     """
 
     spark: SparkSession
@@ -56,6 +59,7 @@ class Table:
     time_column: str | None = None
     bucket_key: str | None = None
     buckets: int = 16
+    gathered: bool = False
 
     @cached_property
     def location(self) -> Location:
@@ -65,6 +69,10 @@ class Table:
     def journal(self) -> Journal:
         return Journal(self.location)
 
+    def for_gathered_rows(self) -> Table:
+        """The same table, which writes rows from the tasks in which they lie."""
+        return replace(self, gathered=True)
+
     def exists(self) -> bool:
         self.journal.require_finished()
         return self.location.exists()
@@ -188,20 +196,26 @@ class Table:
         change_id: str | None = None,
     ) -> None:
         def stage(folder: Location) -> Collection[str]:
-            self._write(rows.select(self.schema.names), folder.path)
+            stored = rows.select(self.schema.names)
+            if self._partition_column == _BUCKET:
+                stored = stored.withColumn(_BUCKET, self._bucket())
+            self._write(stored if self.gathered else self._gather(stored), folder.path)
             return replaced(folder.children())
 
         self.journal.change(stage, change_id)
 
+    def _gather(self, rows: DataFrame) -> DataFrame:
+        """Bring a small partition together in one task, and split a large one over several."""
+        column = self._partition_column
+        if column is None:
+            return rows
+        return rows.hint("rebalance", column)
+
     def _write(self, rows: DataFrame, path: str) -> None:
         column = self._partition_column
         if column is None:
             rows.write.parquet(path)
             return
-        if column == _BUCKET:
-            rows = rows.withColumn(_BUCKET, self._bucket())
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        rows = rows.hint("rebalance", column)
         if self.time_column:
             rows = rows.withColumn(_HOUR, slot(self.time_column, HOUR))
             rows = rows.sortWithinPartitions(column, _HOUR)

@@ -13,6 +13,7 @@ from airshed.functions.times import shifted
 from airshed.operators import silver
 from airshed.operators.devices import MAX_DELAY
 from airshed.operators.joins import new_rows
+from airshed.session import small_tasks
 from airshed.sources.landing import Feed, Landing
 from airshed.sources.scratch import briefly_cached, briefly_materialized
 from airshed.sources.tables import Table
@@ -49,13 +50,13 @@ def unseen_readings(batch: DataFrame, seen: Table) -> Iterator[DataFrame]:
     """The distinct readings of a batch that ``seen`` lacks, classified and dated.
 
     Copies are recognised against stored rows and not against expiring state, so files may land in
-    any order.
+    any order. The readings come gathered by time, so they can be stored without another shuffle.
     """
     seen.journal.recover()
-    with briefly_cached(batch) as offered:
-        unseen = new_rows(offered, seen.read_hours_of(offered), batch.columns)
-        with briefly_materialized(silver.classify(unseen)) as new:
-            yield with_reading_date(new)
+    with small_tasks(batch.sparkSession), briefly_cached(batch) as offered:
+        unseen = new_rows(offered, seen.read_hours_of(offered), batch.columns, seen.time_column)
+        with briefly_materialized(unseen) as new:
+            yield with_reading_date(silver.classify(new))
 
 
 @contextmanager

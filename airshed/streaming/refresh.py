@@ -58,7 +58,7 @@ def apply_arrivals(
         days = warehouse.gold.partitions_of(new.select(rules.report_date().alias("report_date")))
         if days:
             running.note_open_days(days)
-            steps = warehouse.silver.append, partial(running.add, days=days)
+            steps = warehouse.silver.for_gathered_rows().append, partial(running.add, days=days)
             side_by_side(new.sparkSession, lambda step: step(new), steps)
     log.info("took in readings of %s", ", ".join(map(str, sorted(days))) or "no date")
     running.note_open_days(())

@@ -141,6 +141,15 @@ def test_null_differs_from_nan_and_from_null_in_another_column(spark, subtract,
     assert [row[0] for row in tuples(result)] == ids
 
 
+def test_new_rows_in_ranges_recognise_nulls_nans_and_both_zeros(spark):
+    rows = [(1, time, value) for time in (None, at()) for value in (None, -0.0, 1.0, NAN)]
+    held = [(1, time, value) for time in (None, at()) for value in (None, 0.0, NAN)]
+    tables = frame(spark, rows * 2, TIMED), frame(spark, held, TIMED)
+    with session_settings(spark, MANY_PARTITIONS):
+        result = tuples(new_rows(*tables, ["key", "time", "value"], ranges_of="time"))
+    assert result == [(1, None, 1.0), (1, at(), 1.0)]
+
+
 def test_positions_and_ranks_run_on_across_partitions(spark):
     rng = random.Random(5)
     rows = [(n, rng.choice("aaab"), rng.randrange(30)) for n in range(400)]

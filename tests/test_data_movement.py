@@ -61,3 +61,13 @@ def test_readings_are_judged_in_small_tasks(writes_of):
     steps = [write for write in writes_of("build_validated_hourly") if "airshed-step" in write.path]
     assert {step.task_sizes for step in steps} == {SMALL}
     assert next(step for step in steps if "in_long_run" in step.plan).plan.count("Exchange") == 1
+
+
+def shuffles_into(table, writes):
+    return {write.plan.count("Exchange") for write in writes if f"/{table}.journal/" in write.path}
+
+
+def test_a_refresh_stores_new_readings_without_shuffling_them_again(writes_of):
+    writes = writes_of("incremental_refresh")
+    assert any("rangepartitioning(recorded_at" in write.plan for write in writes)
+    assert shuffles_into("silver", writes) == {0}
