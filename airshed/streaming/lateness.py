@@ -67,4 +67,4 @@ def first_sightings(batch: DataFrame, seen: Table) -> Iterator[DataFrame]:
     """
     with unseen_readings(batch, seen) as new:
         yield new
-        seen.append(new)
+        seen.for_gathered_rows().append(new)

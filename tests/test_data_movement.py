@@ -71,3 +71,7 @@ def test_a_refresh_stores_new_readings_without_shuffling_them_again(writes_of):
     writes = writes_of("incremental_refresh")
     assert any("rangepartitioning(recorded_at" in write.plan for write in writes)
     assert shuffles_into("silver", writes) == {0}
+
+
+def test_the_live_trend_remembers_readings_without_shuffling_them_again(writes_of):
+    assert shuffles_into("live_trend_readings", writes_of("stream_trend")) == {0}
