@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from airshed.functions.times import EPOCH, HOUR, date_of, hour_of, slot, within_calendar
 from airshed.operators.joins import without_matches
 from airshed.schemas import BIGINT, declare
+from airshed.session import small_tasks
 from airshed.sources.files import Location
 from airshed.sources.journal import WHOLE_TABLE, Journal
 from airshed.sources.parquet import STREAM_LOG, empty_frame, read_declared
@@ -202,7 +203,8 @@ class Table:
             self._write(stored if self.gathered else self._gather(stored), folder.path)
             return replaced(folder.children())
 
-        self.journal.change(stage, change_id)
+        with small_tasks(rows.sparkSession):
+            self.journal.change(stage, change_id)
 
     def _gather(self, rows: DataFrame) -> DataFrame:
         """Bring a small partition together in one task, and split a large one over several."""

@@ -75,3 +75,7 @@ def test_a_refresh_stores_new_readings_without_shuffling_them_again(writes_of):
 
 def test_the_live_trend_remembers_readings_without_shuffling_them_again(writes_of):
     assert shuffles_into("live_trend_readings", writes_of("stream_trend")) == {0}
+
+
+def test_every_step_of_a_merge_runs_in_small_tasks(writes_of):
+    assert {write.task_sizes for write in writes_of("merge_new_into_bronze")} == {SMALL}
