@@ -29,6 +29,7 @@ PAGE_ROWS = 4096
 _BUCKET = "bucket"
 _HOUR = "epoch_hour"
 _MAX_HOUR_RANGES = 32
+_STRETCH = 6 * HOUR
 
 Revision = Callable[[DataFrame], DataFrame]
 Partition = date | int | None
@@ -211,7 +212,11 @@ class Table:
         column = self._partition_column
         if column is None:
             return rows
-        return rows.hint("rebalance", column)
+        if self.time_column is None:
+            return rows.hint("rebalance", column)
+        # Spark cannot split what one task sends under one key, and that may be a whole date.
+        stretches = rows.withColumn("_stretch", slot(self.time_column, _STRETCH))
+        return stretches.hint("rebalance", column, "_stretch").drop("_stretch")
 
     def _write(self, rows: DataFrame, path: str) -> None:
         column = self._partition_column

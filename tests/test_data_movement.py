@@ -6,9 +6,14 @@ from typing import NamedTuple
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from airshed import session
+from airshed.functions.times import HOUR, shifted
+from airshed.plans.ingest import append_bronze
 from airshed.queries.catalog import QUERIES
+from airshed.schemas import BRONZE
+from tests.rows import frame, station
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 SHUFFLE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -79,3 +84,17 @@ def test_the_live_trend_remembers_readings_without_shuffling_them_again(writes_o
 
 def test_every_step_of_a_merge_runs_in_small_tasks(writes_of):
     assert {write.task_sizes for write in writes_of("merge_new_into_bronze")} == {SMALL}
+
+
+def test_a_large_date_from_one_task_is_written_by_several(spark, warehouse):
+    day = spark.range(24_000, numPartitions=1).join(F.broadcast(frame(spark, [station()], BRONZE)))
+    time = shifted("recorded_at", HOUR, F.col("id") % 24)
+    settings = {
+        SHUFFLE_SIZE: "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.shuffle.partitions": "200",
+    }
+    with session.session_settings(spark, settings):
+        append_bronze(day.withColumns({"location_id": F.col("id"), "recorded_at": time}), warehouse)
+    files = warehouse.bronze.read().select(F.input_file_name().alias("file")).groupBy("file")
+    assert [file["count"] for file in files.count().collect()] == [6000] * 4
