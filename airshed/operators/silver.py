@@ -55,6 +55,11 @@ def arrivals(bronze: DataFrame, devices: DataFrame | None = None) -> DataFrame:
     return readings.unionByName(from_devices(devices), allowMissingColumns=True)
 
 
+def by_time(readings: DataFrame) -> DataFrame:
+    """The :data:`Layout` that gives each task a range of time. A crowded instant is split."""
+    return readings.repartitionByRange("recorded_at", *(n for n in IDENTITY if n != "recorded_at"))
+
+
 def by_monitor_and_day(readings: DataFrame) -> DataFrame:
     """The :data:`Layout` that gives each UTC day of a monitor to one task."""
     return readings.repartition("monitor_id", slot("recorded_at", DAY))

@@ -22,8 +22,8 @@ from airshed.sources.warehouse import READING_DATE, Warehouse, with_reading_date
 
 def build_silver(bronze: DataFrame, devices: DataFrame | None, warehouse: Warehouse) -> StageReport:
     """Replace stored silver. Copies, other pollutants and rows without a time count as rejected."""
-    readings = Tally(silver.build(bronze, devices))
-    warehouse.silver.overwrite(with_reading_date(readings.rows))
+    readings = Tally(silver.build(bronze, devices, silver.by_time))
+    warehouse.silver.for_gathered_rows().overwrite(with_reading_date(readings.rows))
     offered = bronze.select() if devices is None else bronze.select().union(devices.select())
     read, written = offered.count(), readings.total()
     return StageReport("silver", read, read - written, written).logged()

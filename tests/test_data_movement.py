@@ -98,3 +98,7 @@ def test_a_large_date_from_one_task_is_written_by_several(spark, warehouse):
         append_bronze(day.withColumns({"location_id": F.col("id"), "recorded_at": time}), warehouse)
     files = warehouse.bronze.read().select(F.input_file_name().alias("file")).groupBy("file")
     assert [file["count"] for file in files.count().collect()] == [6000] * 4
+
+
+def test_silver_is_built_and_stored_in_one_shuffle(writes_of):
+    assert shuffles_into("silver", writes_of("build_silver")) == {1}
