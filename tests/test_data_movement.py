@@ -102,3 +102,9 @@ def test_a_large_date_from_one_task_is_written_by_several(spark, warehouse):
 
 def test_silver_is_built_and_stored_in_one_shuffle(writes_of):
     assert shuffles_into("silver", writes_of("build_silver")) == {1}
+
+
+def test_the_whole_flow_runs_in_small_tasks_and_shuffles_silver_once(writes_of):
+    writes = writes_of("api_to_gold")
+    assert {write.task_sizes for write in writes} == {SMALL}
+    assert shuffles_into("silver", writes) == {1}
