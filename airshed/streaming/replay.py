@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.times import MINUTE, slot
-from airshed.session import side_by_side
+from airshed.session import session_settings, side_by_side
 from airshed.sources.files import Location
 from airshed.sources.landing import Feed, Landing
 from airshed.sources.scratch import scratch_folder
@@ -39,7 +39,11 @@ def replay(landing: Landing, feeds: Sequence[Feed], slices: int = SLICES) -> Ite
         sliced.write.partitionBy("slice").parquet((waiting / feed.table).path)
         (landed / feed.table).make_folder()
 
-    side_by_side(landing.spark, prepare, feeds)
+    # A task sorts all its rows by slice, unless it may open more files than there are slices.
+    # Rows without an arrival take a file too.
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(slices + 2)}
+    with session_settings(landing.spark, open_files):
+        side_by_side(landing.spark, prepare, feeds)
     paths = {feed.table: (landed / feed.table).path for feed in feeds}
     for number in range(len(cuts) + 1):
         for feed in feeds:

@@ -93,7 +93,8 @@ def start_feed(
     def store(batch: DataFrame, _: str) -> None:
         def renewed(feed: DataFrame) -> DataFrame:
             kept = silver.recent(feed, as_of).select(*silver.IDENTITY)
-            return dashboard.alert_feed(silver.classify(kept.union(batch).distinct()))
+            candidates = kept.union(_of_newest_times(batch, dashboard.FEED_LENGTH))
+            return dashboard.alert_feed(silver.classify(candidates.distinct()))
 
         feed_table(warehouse).revise(renewed)
 
@@ -136,6 +137,12 @@ def start_forecast(
     return start_updating(indexed, store, warehouse.progress("live_forecast"), interval)
 
 
+def _of_newest_times(readings: DataFrame, count: int) -> DataFrame:
+    """The readings of the last ``count`` times, which hold the newest ``count`` distinct ones."""
+    times = readings.select("recorded_at").distinct().orderBy(F.desc("recorded_at")).limit(count)
+    return readings.join(F.broadcast(times), "recorded_at", "left_semi").select(readings.columns)
+
+
 def _forecasts(hours: DataFrame, changed: DataFrame) -> DataFrame:
     """The forecasts from hourly moments whose history holds one of the ``changed`` hours."""
     due = changed.select("city", _issue_times())

@@ -13,7 +13,9 @@ from airshed.functions.times import HOUR, shifted
 from airshed.plans.ingest import append_bronze
 from airshed.queries.catalog import QUERIES
 from airshed.schemas import BRONZE
-from tests.rows import frame, station
+from airshed.sources.landing import DEVICES
+from airshed.streaming.replay import replay
+from tests.rows import at, device, frame, station, tuples
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 SHUFFLE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -108,3 +110,25 @@ def test_the_whole_flow_runs_in_small_tasks_and_shuffles_silver_once(writes_of):
     writes = writes_of("api_to_gold")
     assert {write.task_sizes for write in writes} == {SMALL}
     assert shuffles_into("silver", writes) == {1}
+
+
+def test_a_replay_may_open_a_file_for_each_slice_instead_of_sorting(spark, inbox, monkeypatch):
+    setting, allowed = "spark.sql.maxConcurrentOutputFileWriters", []
+    write = DataFrameWriter.parquet
+
+    def noting(writer, path):
+        allowed.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    inbox.land(DEVICES, [device(at(minutes=n % 3)) for n in range(9)])
+    sizes = [landed.read(DEVICES).count() for landed in replay(inbox.landing, [DEVICES])]
+    assert sizes == [3, 6, 9]
+    assert min(allowed) > len(sizes)
+    assert spark.conf.get(setting) == "0"
+
+
+def test_copies_of_the_newest_readings_push_no_others_out_of_the_live_feed(spark, inbox):
+    inbox.land(DEVICES, [device(at(minutes=-n), received_at=at()) for n in range(30)] * 25)
+    feed = QUERIES["stream_alert_feed"](spark, inbox.folder)
+    assert tuples(feed, "position", "recorded_at") == [(n + 1, at(minutes=-n)) for n in range(20)]
