@@ -132,3 +132,8 @@ def test_copies_of_the_newest_readings_push_no_others_out_of_the_live_feed(spark
     inbox.land(DEVICES, [device(at(minutes=-n), received_at=at()) for n in range(30)] * 25)
     feed = QUERIES["stream_alert_feed"](spark, inbox.folder)
     assert tuples(feed, "position", "recorded_at") == [(n + 1, at(minutes=-n)) for n in range(20)]
+
+
+def test_responses_are_joined_and_stored_in_small_tasks(writes_of):
+    writes = writes_of("ingest_api_to_bronze")
+    assert [write.task_sizes for write in writes if "/bronze.journal/" in write.path] == [SMALL]
