@@ -13,7 +13,7 @@ from airshed.operators.gold import GoldRules
 from airshed.operators.records import CrawlRules
 from airshed.plans.ingest import ingest
 from airshed.plans.reports import StageReport, Tally
-from airshed.session import small_tasks
+from airshed.session import enough_partitions, small_tasks
 from airshed.sources.landing import DEVICES, Landing
 from airshed.sources.scratch import materialize
 from airshed.sources.tables import Table
@@ -23,7 +23,8 @@ from airshed.sources.warehouse import READING_DATE, Warehouse, with_reading_date
 def build_silver(bronze: DataFrame, devices: DataFrame | None, warehouse: Warehouse) -> StageReport:
     """Replace stored silver. Copies, other pollutants and rows without a time count as rejected."""
     readings = Tally(silver.build(bronze, devices, silver.by_time))
-    warehouse.silver.for_gathered_rows().overwrite(with_reading_date(readings.rows))
+    with enough_partitions(readings.rows):
+        warehouse.silver.for_gathered_rows().overwrite(with_reading_date(readings.rows))
     offered = bronze.select() if devices is None else bronze.select().union(devices.select())
     read, written = offered.count(), readings.total()
     return StageReport("silver", read, read - written, written).logged()

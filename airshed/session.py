@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from math import ceil
 from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -28,10 +29,14 @@ DEFAULT_SETTINGS = {
 # Spark sizes tasks by compressed bytes, and readings take 10 to 50 times as much in memory.
 TASK_BYTES = 16 << 20
 
+# Readings take about this many times as much in a shuffle as in Parquet files.
+SHUFFLE_GROWTH = 4
+
 _TASK_SIZES = (
     "spark.sql.files.maxPartitionBytes",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
 )
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _RESIZING = Lock()
 
 
@@ -85,6 +90,24 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def enough_partitions(rows: DataFrame) -> Iterator[None]:
+    """Let the shuffles of a block have more partitions the larger the files behind ``rows`` are.
+
+    Adaptive execution merges small partitions, but does not split them when all are large, so with
+    a fixed number the tasks grow with the input until they spill. A session that has more
+    partitions, or has chosen an initial number for adaptive execution, keeps it.
+    """
+    spark = rows.sparkSession
+    needed = ceil(_file_bytes(rows) * SHUFFLE_GROWTH / TASK_BYTES)
+    with ExitStack() as block:
+        with _RESIZING:
+            chosen = spark.conf.get(_INITIAL_PARTITIONS, None)
+            if not chosen and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+                block.enter_context(session_settings(spark, {_INITIAL_PARTITIONS: str(needed)}))
+        yield
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -92,3 +115,12 @@ def side_by_side(
     with ThreadPoolExecutor() as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [run.result() for run in runs]
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    """The size of what a frame reads, from the listings that Spark already holds."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(sources.apply(n).computeStats().sizeInBytes()) for n in range(sources.size()))
+    # A source of unknown size, such as a database, reports a stand-in that is vast by default.
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    return sum(size for size in sizes if size != unknown)

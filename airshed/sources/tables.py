@@ -26,6 +26,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Parquet readers skip whole pages, so a read of some hours overshoots by at most a page each side.
 PAGE_ROWS = 4096
 
+# Tables of readings are the large ones. They get this codec unless the session has chosen one.
+READINGS_CODEC = "zstd"
+
 _BUCKET = "bucket"
 _HOUR = "epoch_hour"
 _MAX_HOUR_RANGES = 32
@@ -227,6 +230,9 @@ class Table:
             rows = rows.withColumn(_HOUR, slot(self.time_column, HOUR))
             rows = rows.sortWithinPartitions(column, _HOUR)
         writer = rows.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        if self.time_column:
+            chosen = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None)
+            writer = writer.option("compression", chosen or READINGS_CODEC)
         writer.partitionBy(column).parquet(path)
 
     def _partitions(self, covers: PartitionTest = _any_partition) -> set[str]:

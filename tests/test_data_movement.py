@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from airshed import session
 from airshed.functions.times import HOUR, shifted
+from airshed.plans.build import load_and_build
 from airshed.plans.ingest import append_bronze
 from airshed.queries.catalog import QUERIES
 from airshed.schemas import BRONZE
 from airshed.sources.landing import DEVICES
 from airshed.streaming.replay import replay
-from tests.rows import at, device, frame, station, tuples
+from tests.rows import at, device, files_of, frame, station, tuples
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 SHUFFLE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 SMALL = (str(16 << 20),) * 2
 
 
@@ -137,3 +140,56 @@ def test_copies_of_the_newest_readings_push_no_others_out_of_the_live_feed(spark
 def test_responses_are_joined_and_stored_in_small_tasks(writes_of):
     writes = writes_of("ingest_api_to_bronze")
     assert [write.task_sizes for write in writes if "/bronze.journal/" in write.path] == [SMALL]
+
+
+@pytest.fixture
+def tiny_tasks(spark, monkeypatch):
+    """A session of two shuffle partitions, in which some thousand rows fill a task."""
+    monkeypatch.setattr(session, "TASK_BYTES", 64 << 10)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.shuffle.partitions": "2",
+    }
+    with session.session_settings(spark, settings):
+        yield
+
+
+@pytest.mark.parametrize("readings", [20_000, 80_000])
+def test_more_readings_make_more_tasks_of_silver_and_not_larger_ones(
+    spark, inbox, warehouse, tiny_tasks, readings
+):
+    inbox.land(DEVICES, [device(at(seconds=n), device_id=n) for n in range(readings)])
+    load_and_build(inbox.landing, warehouse, at(days=1))
+    sizes = [pq.read_metadata(file).num_rows for file in files_of(warehouse.silver.path)]
+    assert sum(sizes) == readings
+    assert max(sizes) < 7000
+    assert spark.conf.get(INITIAL_PARTITIONS, None) is None
+
+
+def test_a_session_keeps_its_partitions_if_it_has_more_or_has_chosen_them(spark, inbox, tiny_tasks):
+    inbox.land(DEVICES, [device(at(seconds=n), device_id=n) for n in range(10_000)])
+
+    def initial_partitions(rows, settings):
+        with session.session_settings(spark, settings), session.enough_partitions(rows):
+            return spark.conf.get(INITIAL_PARTITIONS, None)
+
+    landed = inbox.landing.read(DEVICES)
+    of_unknown_size = spark.createDataFrame(landed.rdd, landed.schema)
+    assert int(initial_partitions(landed, {})) > 2
+    assert initial_partitions(landed, {INITIAL_PARTITIONS: "3"}) == "3"
+    assert initial_partitions(landed, {"spark.sql.shuffle.partitions": "500"}) is None
+    assert initial_partitions(of_unknown_size, {}) is None
+
+
+@pytest.mark.parametrize(
+    ("settings", "codec"), [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")]
+)
+def test_readings_are_stored_in_zstandard_unless_the_session_has_a_codec(
+    spark, inbox, warehouse, settings, codec
+):
+    with session.session_settings(spark, settings):
+        append_bronze(frame(spark, [station()], BRONZE), warehouse)
+        load_and_build(inbox.landing, warehouse, at(days=1))
+    for table in (warehouse.bronze, warehouse.silver):
+        (file,) = files_of(table.path)
+        assert pq.read_metadata(file).row_group(0).column(0).compression == codec
