@@ -12,12 +12,23 @@ from pyspark.sql import functions as F
 from airshed import session
 from airshed.functions.times import HOUR, shifted
 from airshed.plans.build import load_and_build
-from airshed.plans.ingest import append_bronze
+from airshed.plans.ingest import append_bronze, ingest
 from airshed.queries.catalog import QUERIES
 from airshed.schemas import BRONZE
-from airshed.sources.landing import DEVICES
+from airshed.sources.landing import DEVICES, LOCATIONS, MEASUREMENTS, SENSORS
 from airshed.streaming.replay import replay
-from tests.rows import at, device, files_of, frame, station, tuples
+from tests.rows import (
+    at,
+    device,
+    files_of,
+    frame,
+    listing,
+    past_value,
+    response,
+    sensor,
+    station,
+    tuples,
+)
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 SHUFFLE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -193,3 +204,25 @@ def test_readings_are_stored_in_zstandard_unless_the_session_has_a_codec(
     for table in (warehouse.bronze, warehouse.silver):
         (file,) = files_of(table.path)
         assert pq.read_metadata(file).row_group(0).column(0).compression == codec
+
+
+@pytest.mark.parametrize("sensors", [400, 1600])
+def test_more_responses_are_joined_by_more_tasks_and_not_by_larger_ones(
+    spark, inbox, warehouse, tiny_tasks, monkeypatch, sensors
+):
+    def history(sensor_id):
+        return [past_value(at(minutes=-n), sensor_id * 50 + n) for n in range(50)]
+
+    def naming_the_task(rows, warehouse):
+        append_bronze(rows.withColumn("unit", F.spark_partition_id().cast("string")), warehouse)
+
+    ids = range(1, sensors + 1)
+    inbox.land(LOCATIONS, [response(1, [listing(n) for n in ids])])
+    inbox.land(SENSORS, [response(n, [sensor(n)]) for n in ids])
+    inbox.land(MEASUREMENTS, [response(n, history(n)) for n in ids])
+    monkeypatch.setattr("airshed.plans.ingest.append_bronze", naming_the_task)
+    with session.session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ingest(inbox.landing, warehouse)
+    sizes = [task["count"] for task in warehouse.bronze.read().groupBy("unit").count().collect()]
+    assert sum(sizes) == sensors * 50
+    assert max(sizes) < 7000
